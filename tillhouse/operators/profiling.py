@@ -1,0 +1,50 @@
+"""A first look at a delivery, column by column, before anything is loaded."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillhouse.operators.frames import union_all
+from tillhouse.schema import Table
+
+
+def profile_delivery(delivery: Mapping[Table, DataFrame]) -> DataFrame:
+    """Missing cells, distinct values, longest value and most frequent value of every column.
+
+    Cells compare as exact text. Each table is read once, and equal cells are counted before the
+    shuffle.
+    """
+    value_counts = (
+        union_all(_cells(lines, table) for table, lines in delivery.items())
+        .groupBy("table_name", "column_name", "cell")
+        .agg(F.expr("sum(weight) AS lines"))
+    )
+    return (
+        value_counts.groupBy("table_name", "column_name")
+        .agg(
+            F.expr("sum(lines) AS row_count"),
+            F.expr("sum(IF(cell IS NULL, lines, 0)) AS missing_count"),
+            F.expr("count(cell) AS distinct_count"),
+            F.expr("max(length(cell)) AS max_length"),
+            F.expr("min(struct(-lines AS rarity, cell)) FILTER (WHERE cell IS NOT NULL) AS top"),
+        )
+        .selectExpr("* EXCEPT (top)", "top.cell AS top_value", "coalesce(-top.rarity, 0) AS top_count")
+    )
+
+
+def _cells(lines: DataFrame, table: Table) -> DataFrame:
+    """One row per cell. A weightless blank line keeps the columns of an empty table in view."""
+    blank_line = lines.sparkSession.sql("SELECT 0 AS weight")
+    stacked = ", ".join(f"'{column}', nullif({column}, '')" for column in table.columns)
+    return (
+        lines.selectExpr(*table.columns, "1 AS weight")
+        .unionByName(blank_line, allowMissingColumns=True)
+        .selectExpr(
+            f"'{table.name}' AS table_name",
+            f"stack({len(table.columns)}, {stacked}) AS (column_name, cell)",
+            "weight",
+        )
+    )
