@@ -81,7 +81,7 @@ class _Builder(Random):
                 (
                     event,
                     self.skewed(14),
-                    self.mostly(self.choice(EVENT_TYPES), ["Purchase", "click"], 0.04),
+                    self.mostly(self.choice(EVENT_TYPES), ["Purchase", ""], 0.04),
                     self.mostly(self.skewed(8), [None, 26]),
                     self.time(),
                     self.mostly(self.time(), [None]),
@@ -122,7 +122,8 @@ class _Builder(Random):
             "context": '{"user_id": "x", "note": "a\\"],[ 🌿"}',
         }
         kept = [key for key in usual if self.random() < 0.95]
-        return "{" + ", ".join(f'"{key}": {self.mostly(usual[key], ODD_JSON)}' for key in kept) + "}"
+        members = (f'"{key}": {self.mostly(usual[key], ODD_JSON)}' for key in kept)
+        return "{" + ", ".join(members) + "}"
 
     def requests(self) -> list[tuple]:
         arrays = [",\n".join(self.element() for _ in range(self.randint(1, 6))) for _ in range(90)]
@@ -138,7 +139,8 @@ class _Builder(Random):
             f"Status: {self.mostly('Completed', ['', 'a: b', *ODD_TEXTS])}",
             f"Timestamp: {self.mostly(self.time().isoformat(), ODD_TIMES)}  ",
         ]
-        lines += self.mostly([], [["Amount:"], [" Amount: 1"], ["junk\rAmount: 2"], ["Status"]], 0.3)
+        stray = [["Amount:"], [" Amount: 1"], ["junk\rAmount: 2"], ["Status"]]
+        lines += self.mostly([], stray, 0.3)
         return self.sample(lines, len(lines) - self.mostly(0, [1]))
 
     def content(self) -> str:
@@ -149,7 +151,7 @@ class _Builder(Random):
 
     def feed(self) -> list[tuple]:
         contents = [None, "", " \n\t\n", "junk", "\r", *(self.content() for _ in range(45))]
-        names = ["feed", "FEED", "_hidden", ".dot", "a b+c%20", "in/dir:x", "é*[1]", "🌿", "￮"]
+        names = ["feed", "FEED", "_hidden", ".dot", "a b+c%20", "in/dir:x", "é*[1]", "🌿", "\uFFEE"]
         files = []
         for number, content in enumerate(contents + self.sample(contents, 8)):
             start = self.time()

@@ -1,12 +1,16 @@
 from __future__ import annotations
 
-import pytest
+from contextlib import contextmanager
 
-pytest.register_assert_rewrite("tests.support")
+import pytest
 
 from tests.awkward import awkward_tables
-from tests.support import LIKE_A_CLUSTER, sample_data, settings, write_dataset
-from tillhouse.session import build_session
+from tests.shop import write_delivery
+from tests.support import LIKE_A_CLUSTER, sample_data, write_dataset
+from tillhouse.plans.reload import reload_folder
+from tillhouse.schema import TABLES
+from tillhouse.session import build_session, settings
+from tillhouse.sources.folders import Location
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -61,3 +65,45 @@ def warehouse(spark, tmp_path):
     created = Warehouse(spark, str(tmp_path / "ware house"))
     created.create_tables()
     return created
+
+
+@pytest.fixture(scope="session")
+def tiny_shop(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("shop")
+    loaded = Warehouse(spark, str(folder / "warehouse"))
+    reload_folder(write_delivery(folder / "delivery"), loaded)
+    return loaded.snapshot()
+
+
+@pytest.fixture
+def shop(warehouse, tiny_shop):
+    """A warehouse that holds the tiny shop."""
+    with warehouse.change() as change:
+        for table in TABLES:
+            change.create(table.name, table.schema, tiny_shop.paths(table.name))
+    return warehouse
+
+
+@pytest.fixture
+def crash(monkeypatch):
+    """Within `crash(n)`, a job dies at its n-th publication: just before it, or just after."""
+    publish = Location.publish_text
+
+    @contextmanager
+    def at(publication: int = 1, after: bool = False):
+        seen = []
+
+        def dying(location: Location, text: str) -> None:
+            if "/_listings/" in str(location):
+                seen.append(location)
+            dies = len(seen) == publication and seen[-1] is location
+            if after or not dies:
+                publish(location, text)
+            if dies:
+                raise InterruptedError("simulated crash")
+
+        with monkeypatch.context() as patched, pytest.raises(Exception, match="simulated crash"):
+            patched.setattr(Location, "publish_text", dying)
+            yield
+
+    return at

@@ -39,7 +39,8 @@ def active_users(events: DataFrame) -> DataFrame:
     )
     moves = ["'daily_users', event_day, users", "'new_users', event_day, newcomers"]
     for name, days in _ACTIVE_FOR.items():
-        moves += [f"'{name}', event_day, users", f"'{name}', event_day + least(pause, {days}), -users"]
+        moves.append(f"'{name}', event_day, users")
+        moves.append(f"'{name}', event_day + least(pause, {days}), -users")
     counts = ["daily_users", *_ACTIVE_FOR, "new_users"]
     daily = (
         stays.selectExpr(f"stack({len(moves)}, {', '.join(moves)}) AS (name, event_day, change)")

@@ -14,6 +14,7 @@ from tillhouse.analytics.products import paid_items
 from tillhouse.arguments import require_positive
 from tillhouse.functions.measures import item_amount
 from tillhouse.operators.ordering import as_of_join, max_before, scan_in_order, sum_before
+from tillhouse.operators.skew import lookup
 from tillhouse.sources.scratch import checkpoint
 
 
@@ -26,7 +27,7 @@ def purchase_order_match(
     """
     require_positive(minutes=minutes)
     ordered = (
-        order_items.join(orders, "order_id")
+        lookup(order_items, orders, ["order_id"])
         .groupBy(*SHOPPER_AND_PRODUCT, F.col("order_date").alias("time"))
         .agg(F.expr("min(struct(order_id, status)) AS booked"))
     )

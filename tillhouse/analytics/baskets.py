@@ -85,7 +85,9 @@ def frequent_baskets(
     pairs = checkpoint(repeated_pairs(baskets, support))
     levels = [
         frequent(baskets.selectExpr("array(product_id) AS product_ids")),
-        pairs.selectExpr("array(product_a, product_b) AS product_ids", "pair_orders AS basket_count"),
+        pairs.selectExpr(
+            "array(product_a, product_b) AS product_ids", "pair_orders AS basket_count"
+        ),
     ]
 
     # Both lists hold frequent products only. However large the shop or an order, there are at

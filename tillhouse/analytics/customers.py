@@ -96,7 +96,10 @@ def rfm_scores(orders: DataFrame) -> DataFrame:
     stacked = ", ".join(f"'{name}', CAST({by} AS decimal(22,2))" for name, by in _SCORED.items())
     values = measured.selectExpr(f"stack(3, {stacked}) AS (score, value)")
     ranked = scan_in_order(
-        values.groupBy("score", "value").count(), ["score"], ["value"], {"worse": sum_before("count")}
+        values.groupBy("score", "value").count(),
+        keys=["score"],
+        order=["value"],
+        folds={"worse": sum_before("count")},
     )
     steps = {
         f"{name}_{fifths}": f"min(IF(score = '{name}' AND 5 * worse >= {fifths} * n, value, NULL))"
@@ -128,7 +131,10 @@ def cohort_revenue(users: DataFrame, orders: DataFrame) -> DataFrame:
         .withColumn("month_offset", F.expr(months_since))
         .where("month_offset >= 0")
         .groupBy("signup_month", "month_offset")
-        .agg(F.count("*").alias("buyer_count"), F.expr("CAST(sum(spent) AS decimal(20,2)) AS revenue"))
+        .agg(
+            F.count("*").alias("buyer_count"),
+            F.sum("spent").cast("decimal(20,2)").alias("revenue"),
+        )
         .join(sizes, "signup_month")
         .withColumn("running", F.sum("revenue").over(through_offset))
         .select(
@@ -153,6 +159,6 @@ def duplicate_accounts(users: DataFrame) -> DataFrame:
             F.expr("count(*) AS account_count"),
         ],
         salt_by="user_id",
-        having="account_count > 1",
+        refine=lambda addresses: addresses.where("account_count > 1"),
     )
     return shared.select("user_id", "email_key", "first_user_id", "account_count")

@@ -10,7 +10,7 @@ from tillhouse.functions.clock import day_of, month_label
 from tillhouse.functions.measures import sums
 from tillhouse.operators.ordering import number_rows
 from tillhouse.operators.skew import lookup
-from tillhouse.sources.scratch import checkpoint, checkpoint_with_totals
+from tillhouse.sources.scratch import checkpoint_with_totals
 
 # 2^14 HyperLogLog registers: at most 16 KiB a sketch, with a standard error of 0.8%.
 _USER_SKETCH = "hll_sketch_agg(user_id, 14)"
@@ -37,7 +37,10 @@ def active_user_estimates(sketches: DataFrame) -> DataFrame:
     return (
         sketches.withColumn("period", F.explode(periods))
         .groupBy("event_type", "period")
-        .agg(*sums("event_count"), F.expr("hll_sketch_estimate(hll_union_agg(users)) AS approx_users"))
+        .agg(
+            *sums("event_count"),
+            F.hll_sketch_estimate(F.hll_union_agg("users")).alias("approx_users"),
+        )
     )
 
 
@@ -97,10 +100,10 @@ def category_overlap(events: DataFrame, products: DataFrame) -> DataFrame:
     """
     categories = products.select("product_id", "category").where("category IS NOT NULL")
     audiences, size = checkpoint_with_totals(
-        events.join(categories, "product_id").groupBy("category").agg(F.expr(_USER_SKETCH)),
+        lookup(events, categories, ["product_id"]).groupBy("category").agg(F.expr(_USER_SKETCH)),
         categories=F.count("*"),
     )
-    numbered = checkpoint(number_rows(audiences.toDF("category", "users"), ["category"], "position"))
+    numbered = number_rows(audiences.toDF("category", "users"), ["category"], "position")
     earlier = numbered.where(f"position < {size['categories']}").selectExpr(
         "category AS category_a",
         "users AS users_a",

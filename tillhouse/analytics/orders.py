@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.json_values import to_json_text
 from tillhouse.functions.measures import item_amount, or_zero
 from tillhouse.operators.ordering import top_per_group
+from tillhouse.operators.skew import lookup
 
 NO_ORDERS = "No orders found for this user"
 
@@ -22,7 +23,8 @@ def user_orders(
     """The newest orders of every user, or of one, with their items nested in item order.
 
     An order without items has one entry whose fields are all null. Orders are cut to `limit`
-    before items are joined, so a shared account costs no more than any other.
+    before items are joined, so a shared account costs no more than any other. The only list that
+    is collected is the result's own: the items of one order.
     """
     newest_first = [F.desc("order_date"), F.desc("order_id")]
     if user_id is not None:
@@ -38,8 +40,8 @@ def user_orders(
     )
     in_item_order = F.sort_array(F.collect_list(F.struct("order_item_id", item.alias("item"))))
     history = (
-        newest.join(order_items, "order_id", "left")
-        .join(catalogue, "product_id", "left")
+        lookup(order_items, newest, ["order_id"], "right")
+        .transform(lookup, catalogue, ["product_id"], "left")
         .groupBy("user_id", "order_id", "order_date", "status", "total_amount")
         .agg(in_item_order["item"].alias("items"))
     )
@@ -47,7 +49,11 @@ def user_orders(
 
 
 def order_documents(
-    users: DataFrame, orders: DataFrame, order_items: DataFrame, products: DataFrame, limit: int = 10
+    users: DataFrame,
+    orders: DataFrame,
+    order_items: DataFrame,
+    products: DataFrame,
+    limit: int = 10,
 ) -> DataFrame:
     """Every user's order history as one JSON `document`, newest order first."""
     order = "struct(order_id, order_date, status, total_amount, items)"

@@ -9,6 +9,7 @@ from tillhouse.arguments import require_positive
 from tillhouse.functions.clock import day_of
 from tillhouse.operators.feed import feed_records, file_totals, good_record_percentage, parse_files
 from tillhouse.operators.ordering import as_of_join
+from tillhouse.operators.skew import lookup
 from tillhouse.sources.scratch import checkpoint
 
 
@@ -82,9 +83,9 @@ def payment_order_match(
     Of orders placed at the same time the higher id wins. `order_id` is null without a match.
     """
     require_positive(hours=hours)
-    records = checkpoint(feed_records(files).drop("status"))
-    payments = records.where("is_good").withColumnRenamed("transaction_time", "time")
-    charges = orders.join(users, "user_id").selectExpr(
+    good = feed_records(files).where("is_good").drop("status", "is_good")
+    payments = checkpoint(good.withColumnRenamed("transaction_time", "time"))
+    charges = lookup(orders, users, ["user_id"]).selectExpr(
         "trim(full_name) AS customer", "total_amount AS amount", "order_date AS time", "order_id"
     )
     return as_of_join(payments, charges, ["customer", "amount"], "time").selectExpr(

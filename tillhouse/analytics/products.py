@@ -16,6 +16,7 @@ from tillhouse.arguments import require_positive
 from tillhouse.functions.clock import day_of, month_label
 from tillhouse.functions.measures import item_amount, or_zero, percentage, sums
 from tillhouse.operators.ordering import scan_in_order, sum_before, top_per_group
+from tillhouse.operators.skew import lookup
 from tillhouse.sources.scratch import checkpoint
 
 SALES = ("total_units_sold", "total_revenue")
@@ -37,7 +38,8 @@ def _best_first() -> list[Column]:
 
 def paid_items(order_items: DataFrame, orders: DataFrame) -> DataFrame:
     """The items of paid orders, with the order's `user_id` and `order_date`."""
-    return order_items.join(paid(orders).select("order_id", "user_id", "order_date"), "order_id")
+    headers = paid(orders).select("order_id", "user_id", "order_date")
+    return lookup(order_items, headers, ["order_id"])
 
 
 def _product_sales(
@@ -100,7 +102,7 @@ def top_products_rolling(
     )
     report_days = orders.select(day_of("order_date").alias("report_day")).distinct()
     windows = (
-        daily.withColumn("report_day", F.expr(f"explode(sequence(sale_day, sale_day + {days - 1}))"))
+        daily.selectExpr("*", f"explode(sequence(sale_day, sale_day + {days - 1})) AS report_day")
         # At most one row per calendar day.
         .join(F.broadcast(report_days), "report_day", "left_semi")
         .groupBy("report_day", "product_id")
@@ -124,10 +126,11 @@ def product_revenue_share(
         .withColumns(or_zero("total_revenue"))
     )
     folds = {"products_before": sum_before("1"), "revenue_before": sum_before("total_revenue")}
+    overall = catalogue.select(F.sum("total_revenue").cast("decimal(33,2)")).scalar()
     hundredfold = "CAST(revenue_before AS decimal(33,2)) * 100"
     return (
         scan_in_order(catalogue, [], _best_first(), folds)
-        .withColumn("overall", catalogue.select(F.sum("total_revenue").cast("decimal(33,2)")).scalar())
+        .withColumn("overall", overall)
         .selectExpr(
             "product_id",
             "total_revenue",
@@ -152,7 +155,7 @@ def category_revenue_rollup(
     """
     sold = (
         paid_items(order_items, orders)
-        .join(products.select("product_id", "category"), "product_id")
+        .transform(lookup, products.select("product_id", "category"), ["product_id"])
         .withColumn("category", F.expr("coalesce(category, '(none)')"))
     )
     # From here on, null in `category` or `order_month` stands for all of them.

@@ -16,7 +16,8 @@ def signups(users: DataFrame) -> DataFrame:
 
 
 def with_retention_percentage(cohorts: DataFrame) -> DataFrame:
-    return cohorts.withColumn("retention_percentage", percentage("returned_users", "total_signups", 5))
+    share = percentage("returned_users", "total_signups", 5)
+    return cohorts.withColumn("retention_percentage", share)
 
 
 def retention(users: DataFrame, events: DataFrame, day: int = 7) -> DataFrame:

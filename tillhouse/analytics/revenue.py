@@ -45,6 +45,7 @@ def daily_revenue_between(orders: DataFrame, start: date | str, end: date | str)
 
 def revenue_trend(orders: DataFrame) -> DataFrame:
     """Daily revenue without gaps, with its 7-day sum, running total and change on a week before."""
+    week_change = percentage("daily_revenue - week_ago", "week_ago", 24)
     # The window holds one row per calendar day.
     by_day = Window.orderBy("order_day")
     return (
@@ -56,7 +57,7 @@ def revenue_trend(orders: DataFrame) -> DataFrame:
                 "week_ago": F.lag("daily_revenue", 7).over(by_day),
             }
         )
-        .withColumn("week_change_percentage", percentage("daily_revenue - week_ago", "week_ago", 24))
+        .withColumn("week_change_percentage", week_change)
         .drop("week_ago")
     )
 

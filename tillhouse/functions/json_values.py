@@ -8,25 +8,20 @@ from pyspark.sql import functions as F
 # Results keep their null fields, and times are ISO 8601 to the microsecond.
 JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def json_array_elements(text: str) -> Column:
     """The elements of a JSON array, or null if the text is anything but one whole array.
 
     Spark's parser stops after the first value and would accept `[1] junk`. The text is therefore
-    parsed as `[<text>,<seal>]`: the seal lands in second place only if the text is a single value.
+    parsed as `[<text>,[<seal>]]`: the seal lands in second place only if the text is one value.
     """
-    seal = f"CAST(xxhash64({text}) AS string)"
-    sealed = f"try_parse_json(concat('[', {text}, ',', {seal}, ']'))"
-    return F.expr(
-        f"""transform(
-            array({sealed}),
-            pair -> IF(
-                try_variant_get(pair, '$[1]', 'string') = {seal},
-                try_variant_get(pair, '$[0]', 'array<variant>'),
-                NULL
-            )
-        )[0]"""
-    )
+    seal = F.expr(f"concat('[', xxhash64({text}), ']')")
+    sealed = F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))
+    parsed = F.from_json(sealed, "array<array<variant>>", _STRICT)
+    intact = F.filter(F.array(parsed), lambda pair: F.get(pair, 1).cast("string") == seal)
+    return F.get(F.get(intact, 0), 0)
 
 
 def json_kind(value: str) -> Column:

@@ -23,7 +23,9 @@ _FEATURES = (
 )
 
 
-def predict_cart_conversion(events: DataFrame, products: DataFrame, cutoff: date | str) -> DataFrame:
+def predict_cart_conversion(
+    events: DataFrame, products: DataFrame, cutoff: date | str
+) -> DataFrame:
     """The purchase probability of every cart addition from `cutoff` on, beside what happened.
 
     A cart is judged by its price and by how often its user and its product went from cart to

@@ -25,7 +25,7 @@ def revenue_forecast(orders: DataFrame, days: int = 28) -> DataFrame:
     daily = orders.groupBy(day_of("order_date").alias("order_day")).agg(
         F.expr("sum(IF(status = 'paid', total_amount, 0)) AS revenue")
     )
-    first_forecast_day = daily.selectExpr(f"max(order_day) - {days - 1} AS order_day", "0 AS revenue")
+    first_forecast_day = daily.selectExpr(f"max(order_day) - {days - 1}", "0 AS revenue")
     calendar = fill_calendar(
         daily.union(first_forecast_day.dropna()).groupBy("order_day").agg(*sums("revenue")),
         "order_day",

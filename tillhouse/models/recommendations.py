@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.arguments import parse_day, require_positive
 from tillhouse.functions.clock import moment
-from tillhouse.operators.frames import union_all
 from tillhouse.operators.ordering import number_rows, scan_in_order, sum_before, top_per_group
 from tillhouse.operators.skew import lookup
 from tillhouse.sources.scratch import checkpoint
@@ -17,12 +16,12 @@ from tillhouse.sources.scratch import checkpoint
 # Two products are related by a user who first meets them at most this many products apart.
 _REACH = 3
 
-# Popularity only orders the products that nothing else speaks for.
-_POPULARITY_WEIGHT = 1e-6
+# Votes are whole numbers, so a score does not depend on the order in which they are summed.
+_VOTES_PER_PRODUCT = 1_000_000
 
 
 def recommend_products(
-    events: DataFrame, cutoff: date | str, limit: int = 10, neighbours: int = 20
+    events: DataFrame, cutoff: date | str, limit: int = 10, neighbours: int = 10
 ) -> DataFrame:
     """The `limit` best products that each user had no event for before `cutoff`.
 
@@ -41,22 +40,27 @@ def recommend_products(
         scan_in_order(first_met, ["user_id"], ["time", "product_id"], {"step": sum_before("1")})
     )
     votes = lookup(history, _related_products(history, neighbours), ["product_id"]).selectExpr(
-        "user_id", "related AS product_id", "strength AS score"
+        "user_id", "related AS product_id", "votes"
     )
-    # A row without a score rules its product out for that user.
-    known = history.selectExpr("user_id", "product_id", "CAST(NULL AS double) AS score")
+    known = history.selectExpr("user_id", "product_id", "true AS is_known")
     candidates = (
-        union_all([votes, _popular_products(history, limit), known])
+        votes.unionByName(_popular_products(history, limit), allowMissingColumns=True)
+        .unionByName(known, allowMissingColumns=True)
         .groupBy("user_id", "product_id")
-        .agg(F.expr("round(sum(score), 12) AS score"), F.expr("bool_or(score IS NULL) AS is_known"))
-        .where("NOT is_known")
+        .agg(
+            F.expr(f"coalesce(sum(votes), 0) / {_VOTES_PER_PRODUCT} AS score"),
+            F.expr("min(place) AS place"),
+            F.expr("count(is_known) AS known"),
+        )
+        .where("known = 0")
     )
-    best = top_per_group(candidates, ["user_id"], [F.desc("score"), "product_id"], limit, "list_rank")
-    return best.select("user_id", "list_rank", "product_id", "score")
+    best_first = [F.desc("score"), F.asc_nulls_last("place"), "product_id"]
+    lists = top_per_group(candidates, ["user_id"], best_first, limit, "list_rank")
+    return lists.select("user_id", "list_rank", "product_id", "score")
 
 
 def _related_products(history: DataFrame, neighbours: int) -> DataFrame:
-    """Each product's nearest neighbours, with the share of its encounters as `strength`."""
+    """Each product's nearest neighbours, which share its `votes` by how often they meet it."""
     ahead = history.selectExpr(
         "user_id", "product_id AS earlier", f"explode(sequence(step + 1, step + {_REACH})) AS step"
     )
@@ -70,7 +74,7 @@ def _related_products(history: DataFrame, neighbours: int) -> DataFrame:
     return (
         top_per_group(encounters, ["product_id"], [F.desc("count"), "related"], neighbours, "place")
         .join(totals, "product_id")
-        .selectExpr("product_id", "related", "count / total AS strength")
+        .selectExpr("product_id", "related", f"{_VOTES_PER_PRODUCT} * count DIV total AS votes")
     )
 
 
@@ -80,6 +84,4 @@ def _popular_products(history: DataFrame, limit: int) -> DataFrame:
     chart = number_rows(history.groupBy("product_id").count(), by_popularity, "place")
     places = f"IF(step = 0, sequence(1, {limit} + 1), array(step + {limit} + 1))"
     wanted = history.selectExpr("user_id", f"explode({places}) AS place")
-    return lookup(wanted, chart, ["place"]).selectExpr(
-        "user_id", "product_id", f"{_POPULARITY_WEIGHT}D / place AS score"
-    )
+    return lookup(wanted, chart.drop("count"), ["place"])

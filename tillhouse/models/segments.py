@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -11,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.analytics.customers import buyers
 from tillhouse.arguments import require_positive
-from tillhouse.session import side_by_side
 from tillhouse.sources.scratch import checkpoint_with_totals
 
 _AXES = {
@@ -20,13 +17,12 @@ _AXES = {
 }
 
 
-def customer_segments(orders: DataFrame, segments: int = 5, starts: int = 3) -> DataFrame:
+def customer_segments(orders: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:
     """Every buyer's k-means `segment`, numbered from the lowest spending to the highest.
 
-    The three measures are taken as logarithms and standardised. K-means can settle in a poor
-    optimum, so the tightest result of several `starts` is kept.
+    The three measures are taken as logarithms and standardised.
     """
-    require_positive(segments=segments, starts=starts)
+    require_positive(segments=segments)
     measured, spread = checkpoint_with_totals(
         buyers(orders),
         buyers=F.count("*"),
@@ -40,11 +36,7 @@ def customer_segments(orders: DataFrame, segments: int = 5, starts: int = 3) ->
         for name, axis in _AXES.items()
     ]
     points = measured.withColumn("features", array_to_vector(F.array(standardised)))
-    fits = (
-        partial(KMeans(k=segments, seed=seed, maxIter=100, tol=2e-3).fit, points)
-        for seed in range(starts)
-    )
-    model = min(side_by_side(orders.sparkSession, fits), key=lambda fit: fit.summary.trainingCost)
+    model = KMeans(k=segments, seed=seed, maxIter=100, tol=5e-3).fit(points)
     spending = [(centre[-1], cluster) for cluster, centre in enumerate(model.clusterCenters())]
     numbers = F.lit([sorted(spending).index(cluster) for cluster in spending])
     return model.transform(points).select(

@@ -9,18 +9,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.cells import read_money, read_time
+from tillhouse.functions.cells import read_field
+from tillhouse.operators.frames import computed_once
 from tillhouse.operators.ordering import number_rows
-
-# The keys of a record, by the column they are read into.
-RECORD_KEYS = {
-    "transaction_id": "Transaction ID",
-    "customer": "Customer",
-    "amount": "Amount",
-    "status": "Status",
-    "transaction_time": "Timestamp",
+from tillhouse.schema import Field, Kind
+
+# The keys of a record, with the columns they are read into.
+RECORD_FIELDS = {
+    "Transaction ID": Field("transaction_id", Kind.TEXT),
+    "Customer": Field("customer", Kind.TEXT),
+    "Amount": Field("amount", Kind.MONEY),
+    "Status": Field("status", Kind.TEXT),
+    "Timestamp": Field("transaction_time", Kind.TIME),
 }
-RECORD_COLUMNS = ("record_no", *RECORD_KEYS, "is_good")
+RECORD_COLUMNS = ("record_no", *(field.name for field in RECORD_FIELDS.values()), "is_good")
 TOTALS = ("raw_lines", "records_ok", "transactions", "amount_total")
 
 PROCESS_ID = "FileProcessor"
@@ -38,8 +40,8 @@ JOB_SCHEMA = """
 
 
 def _value_of(key: str) -> Column:
-    """The value on the record's first line with this key; null if there is none or it is empty."""
-    return F.expr(f"nullif(trim(regexp_extract(record, '(?dm)^{key}:(.*)')), '')")
+    """The value on the record's first line with this key, or an empty text."""
+    return F.expr(rf"trim(regexp_extract(concat('\n', record), r'\n{key}:([^\n]*)'))")
 
 
 def parse_files(files: DataFrame) -> DataFrame:
@@ -48,22 +50,19 @@ def parse_files(files: DataFrame) -> DataFrame:
     A file without records keeps one row whose `record_no` is null. A field that is missing or
     unreadable is null, and a record is good if none is.
     """
+    kept = [column for column in files.columns if column != "content"]
     padded = r"concat('\n\n', replace(content, '\r\n', '\n'), '\n\n')"
     records = rf"array_remove(split({padded}, r'\n[ \t\n]*\n'), '')"
+    is_good = " AND ".join(f"{field.name} IS NOT NULL" for field in RECORD_FIELDS.values())
     return (
-        files.selectExpr("* EXCEPT (content)", f"posexplode_outer({records}) AS (record_no, record)")
-        .withColumns({column: _value_of(key) for column, key in RECORD_KEYS.items()})
-        .withColumns(
-            {
-                "record_no": F.expr("record_no + 1"),
-                "amount": read_money("amount"),
-                "transaction_time": read_time("transaction_time"),
-            }
-        )
-        .selectExpr(
-            "* EXCEPT (record)",
-            " AND ".join(f"{column} IS NOT NULL" for column in RECORD_KEYS) + " AS is_good",
+        files.selectExpr(*kept, f"posexplode_outer({records}) AS (position, record)")
+        .withColumns({field.name: _value_of(key) for key, field in RECORD_FIELDS.items()})
+        .select(
+            *kept,
+            F.expr("position + 1 AS record_no"),
+            computed_once(*map(read_field, RECORD_FIELDS.values())),
         )
+        .withColumn("is_good", F.expr(is_good))
     )
 
 

@@ -5,7 +5,13 @@ from __future__ import annotations
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty frame that the optimizer knows to be empty."""
+    return spark.createDataFrame([], schema).limit(0)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -13,6 +19,15 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), frames)
 
 
+def computed_once(*columns: Column) -> Column:
+    """Select costly named columns so that later filters use their values instead of copying them.
+
+    Spark pushes a filter below a projection by repeating the projection's expressions inside it,
+    but it never does so with the output of a generator.
+    """
+    return F.inline(F.array(F.struct(*columns)))
+
+
 def fill_calendar(daily: DataFrame, day: str) -> DataFrame:
     """Add the missing days between the first and the last, with 0 in every other column.
 

@@ -9,6 +9,9 @@ from tillhouse.functions.measures import sums
 from tillhouse.operators.skew import lookup
 from tillhouse.sources.scratch import checkpoint, checkpoint_with_totals, written
 
+# A node's outgoing edges are kept in pieces of about this many, so that a hub spans many tasks.
+EDGES_PER_PIECE = 10_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """`node` and `component` of every node that has a neighbour.
@@ -20,12 +23,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges: list[DataFrame] = []
     remaining = written(_undirected(edges))
     while not merges or not remaining.isEmpty():
-        both_ways = remaining.selectExpr(
-            "stack(2, source, target, target, source) AS (node, neighbour)"
+        node, neighbour = (
+            f"struct(xxhash64({end}, {len(merges)}) AS lot, {end} AS id)"
+            for end in ("node", "neighbour")
+        )
+        merge = checkpoint(
+            remaining.selectExpr("stack(2, source, target, target, source) AS (node, neighbour)")
+            .groupBy("node")
+            .agg(F.expr(f"min(least({node}, {neighbour})).id AS component"))
         )
-        drawn = f"named_struct('lot', xxhash64({{0}}, {len(merges)}), 'node', {{0}})"
-        winner = f"min(least({drawn.format('node')}, {drawn.format('neighbour')})).node"
-        merge = checkpoint(both_ways.groupBy("node").agg(F.expr(winner).alias("component")))
         for end in ("source", "target"):
             moved = lookup(remaining, merge.withColumnRenamed("node", end), [end])
             remaining = moved.drop(end).withColumnRenamed("component", end)
@@ -35,12 +41,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     # The latest merges are the smallest, so they are resolved first.
     components = merges.pop()
     for merge in reversed(merges):
-        later = components.toDF("component", "final")
-        resolved = lookup(merge, later, ["component"], "left")
-        components = checkpoint(
-            resolved.selectExpr("node", "coalesce(final, component) AS component")
-        )
-    return components
+        resolved = lookup(merge, components.toDF("component", "final"), ["component"], "left")
+        components = resolved.selectExpr("node", "coalesce(final, component) AS component")
+    return checkpoint(components)
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
@@ -51,38 +54,59 @@ def _undirected(edges: DataFrame) -> DataFrame:
     )
 
 
-def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
+def page_rank(
+    edges: DataFrame, iterations: int, damping: float, piece_size: int = EDGES_PER_PIECE
+) -> DataFrame:
     """`node`, `score`, `in_weight` and `out_weight` for edges that also have a `weight`.
 
     Scores start equal and always sum to 1: what is not passed along an edge, be it the damped
-    share or the score of a node without outgoing edges, is spread evenly over all nodes.
+    share or the score of a node without outgoing edges, is spread evenly over all nodes. The edges
+    are partitioned once and stay in place; only scores are shuffled in an iteration.
     """
     edges = checkpoint(edges)
     ends = edges.selectExpr(
         "stack(2, source, 0L, weight, target, weight, 0L) AS (node, in_weight, out_weight)"
     )
+    pieces = F.expr(f"1 + count_if(out_weight > 0) DIV {piece_size} AS pieces")
     nodes, size = checkpoint_with_totals(
-        ends.groupBy("node").agg(*sums("in_weight", "out_weight")), nodes=F.count("*")
-    )
-    even_share = 1 / max(size["nodes"], 1)
-    links = written(
-        lookup(edges.withColumnRenamed("source", "node"), nodes, ["node"]).selectExpr(
-            "node", "target", f"{damping!r}D * weight / out_weight AS share"
-        )
+        ends.groupBy("node").agg(*sums("in_weight", "out_weight"), pieces), nodes=F.count("*")
     )
+    # The cache only keeps the partitioning. If an executor is lost, it refills from the checkpoint.
+    links = checkpoint(_links(edges, nodes, damping)).repartition("node", "piece").persist()
 
     # A node's score is the `base` that all nodes have plus what it `received` along edges.
-    base, inflow = even_share, nodes.selectExpr("node", "0D AS received").limit(0)
-    for _ in range(iterations):
-        passed_on = (
-            lookup(links, inflow, ["node"], "left")
-            .groupBy("target")
-            .agg(F.expr(f"sum(share * ({base!r}D + coalesce(received, 0)))"))
-        )
-        inflow, moved = checkpoint_with_totals(
-            passed_on.toDF("node", "received"), total=F.expr("coalesce(sum(received), 0)")
-        )
-        base = (1 - moved["total"]) * even_share
+    base = even_share = 1 / max(size["nodes"], 1)
+    inflow = nodes.selectExpr("node", "pieces", "0D AS received")
+    try:
+        for _ in range(iterations):
+            offers = inflow.selectExpr("*", "explode(sequence(0, pieces - 1)) AS piece")
+            passed_on = (
+                links.join(offers.hint("shuffle_hash"), ["node", "piece"], "left")
+                .groupBy("target", "target_pieces")
+                .agg(F.expr(f"sum(share * ({base!r}D + coalesce(received, 0)))"))
+            )
+            inflow, moved = checkpoint_with_totals(
+                passed_on.toDF(*inflow.columns), total=F.expr("coalesce(sum(received), 0)")
+            )
+            base = (1 - moved["total"]) * even_share
+    finally:
+        links.unpersist()
     return nodes.join(inflow, "node", "left").selectExpr(
         "node", f"{base!r}D + coalesce(received, 0) AS score", "in_weight", "out_weight"
     )
+
+
+def _links(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
+    """Every edge with its piece and the `share` of its source's score that it carries."""
+    targets = nodes.selectExpr("node AS target", "pieces AS target_pieces")
+    return (
+        lookup(edges.withColumnRenamed("source", "node"), nodes, ["node"])
+        .transform(lookup, targets, ["target"])
+        .selectExpr(
+            "node",
+            "pmod(xxhash64(target), pieces) AS piece",
+            "target",
+            "target_pieces",
+            f"{damping!r}D * weight / out_weight AS share",
+        )
+    )

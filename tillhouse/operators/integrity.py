@@ -3,13 +3,14 @@
 Parquet enforces neither types, ranges, keys nor references, so loads check them before writing.
 Lines have a unique `line_no` and one text cell per column. `with_values` adds the typed values,
 the `mark_*` functions add what has to be looked up, and the `*_violations` functions list the
-offending cells.
+offending cells. A cell is read only once it is needed, which keeps the shuffled rows narrow.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,9 +22,12 @@ from tillhouse.operators.skew import lookup, with_group_totals
 from tillhouse.schema import Field, Kind, Table
 
 
-def with_values(lines: DataFrame, table: Table) -> DataFrame:
-    """Add `<column>_value`: the cell as its stored type, null if missing or unreadable."""
-    return lines.withColumns({f"{field.name}_value": read_field(field) for field in table.fields})
+def with_values(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """Add `<column>_value` unless it is there: the cell as its stored type, or null."""
+    unread = [field for field in fields if f"{field.name}_value" not in lines.columns]
+    if not unread:
+        return lines
+    return lines.withColumns({f"{field.name}_value": read_field(field) for field in unread})
 
 
 def to_stored_rows(lines: DataFrame, table: Table, loaded_at: datetime) -> DataFrame:
@@ -45,37 +49,38 @@ def delivered_keys(lines: DataFrame, table: Table) -> DataFrame:
     return lines.select(read_id(table.key).alias(table.key)).distinct()
 
 
-def mark_repeats(lines: DataFrame, table: Table) -> DataFrame:
-    """Add `<column>_first_line` for unique columns: the lowest line with the same value.
+def mark_keys(lines: DataFrame, table: Table, stored: DataFrame | None = None) -> DataFrame:
+    """For unique columns, add the lowest line with the same value and whether it is `stored`.
 
-    A value counts from its first line on, even if that line is rejected. Missing and unreadable
-    values never match, so such a line is its own first.
+    These are `<column>_first_line` and `<column>_stored`. A value counts from its first line on,
+    even if that line is rejected. Missing and unreadable values never match.
     """
     for field in table.unique_fields:
-        first_line = f"{field.name}_first_line"
-        lines = (
-            with_group_totals(
-                lines,
-                [f"{field.name}_value"],
-                [F.expr(f"min(line_no) AS {first_line}"), F.expr("count(*) AS _lines")],
-                salt_by="line_no",
-                having="_lines > 1",
-                how="left",
-            )
-            .withColumn(first_line, F.expr(f"coalesce({first_line}, line_no)"))
-            .drop("_lines")
+        lines = with_group_totals(
+            with_values(lines, [field]),
+            [f"{field.name}_value"],
+            [F.expr("min(line_no) AS _first_line"), F.expr("count(*) AS _lines")],
+            salt_by="line_no",
+            how="left",
+            refine=partial(_colliding_values, field=field, table=table, stored=stored),
+        ).selectExpr(
+            "* EXCEPT (_first_line, _lines, _stored)",
+            f"coalesce(_first_line, line_no) AS {field.name}_first_line",
+            f"_stored IS TRUE AS {field.name}_stored",
         )
     return lines
 
 
-def mark_stored(lines: DataFrame, table: Table, stored: DataFrame) -> DataFrame:
-    """Add `<column>_stored` for unique columns: whether a stored row has the same value."""
-    for field in table.unique_fields:
-        values = stored.select(field.name)
-        if field.name != table.key:
-            values = values.distinct()
-        lines = _mark_present(lines, field, values, f"{field.name}_stored")
-    return lines
+def _colliding_values(
+    values: DataFrame, field: Field, table: Table, stored: DataFrame | None
+) -> DataFrame:
+    """Of the distinct delivered values, the few that are repeated or taken."""
+    if stored is None:
+        return values.where("_lines > 1").withColumn("_stored", F.lit(False))
+    taken = stored.selectExpr(f"{field.name} AS {field.name}_value", "true AS _stored")
+    if field.name != table.key:
+        taken = taken.distinct()
+    return values.join(taken, f"{field.name}_value", "left").where("_lines > 1 OR _stored")
 
 
 def mark_references(
@@ -83,17 +88,15 @@ def mark_references(
 ) -> DataFrame:
     """Add `<column>_known` for references. Each frame in `parents` holds every key only once."""
     for field in table.reference_fields:
-        keys = parents[field.references].select(field.references.key)
-        lines = _mark_present(lines, field, keys, f"{field.name}_known")
+        value = f"{field.name}_value"
+        parent = field.references
+        keys = parents[parent].selectExpr(f"{parent.key} AS {value}", "true AS _found")
+        lines = lookup(with_values(lines, [field]), keys, [value], "left").selectExpr(
+            "* EXCEPT (_found)", f"_found IS NOT NULL AS {field.name}_known"
+        )
     return lines
 
 
-def _mark_present(lines: DataFrame, field: Field, values: DataFrame, flag: str) -> DataFrame:
-    value = f"{field.name}_value"
-    present = values.toDF(value).selectExpr(value, f"true AS {flag}")
-    return lookup(lines, present, [value], "left").withColumn(flag, F.expr(f"{flag} IS NOT NULL"))
-
-
 def cell_problem(field: Field) -> Column:
     """`missing`, `too_long` or `wrong_type` if the cell cannot be stored, else null."""
     missing = "'missing'" if field.required else "NULL"
@@ -135,20 +138,20 @@ def _failing_cells(lines: DataFrame, table: Table, findings: Mapping[str, Column
 def schema_violations(lines: DataFrame, table: Table) -> DataFrame:
     """The cells that cannot be stored in their column, with the `problem`."""
     problems = {field.name: cell_problem(field) for field in table.fields}
-    failing = _failing_cells(with_values(lines, table), table, problems)
+    failing = _failing_cells(with_values(lines, table.fields), table, problems)
     return failing.withColumnRenamed("finding", "problem")
 
 
 def domain_violations(lines: DataFrame, table: Table) -> DataFrame:
     """The cells whose typed value breaks a range or a value list, with the delivered `cell`."""
     cells = {name: F.when(breaks, F.col(name)) for name, breaks in domain_breaks(table).items()}
-    failing = _failing_cells(with_values(lines, table), table, cells)
+    failing = _failing_cells(with_values(lines, table.fields), table, cells)
     return failing.withColumnRenamed("finding", "cell")
 
 
 def unique_violations(lines: DataFrame, table: Table, stored: DataFrame) -> DataFrame:
     """The unique cells whose value stands on an earlier line or in a stored row."""
-    marked = mark_stored(mark_repeats(with_values(lines, table), table), table, stored)
+    marked = mark_keys(lines, table, stored)
     collisions = {
         name: F.expr(
             f"""CASE WHEN {name}_first_line < line_no OR {name}_stored
@@ -164,7 +167,7 @@ def reference_violations(
     lines: DataFrame, table: Table, parents: Mapping[Table, DataFrame]
 ) -> DataFrame:
     """The readable references that name no parent, with the `missing_id`."""
-    marked = mark_references(with_values(lines, table), table, parents)
+    marked = mark_references(lines, table, parents)
     dangling = {
         field.name: F.expr(f"IF({field.name}_known, NULL, {field.name}_value)")
         for field in table.reference_fields

@@ -89,9 +89,12 @@ def scan_in_order(
     # Only the first and the last group of a range can continue in another range.
     at_cuts = ranged
     if keys:
-        ends = F.expr("explode(array(min(_position), max(_position))) AS _position")
-        end_positions = ranged.groupBy("_range").agg(ends).select("_position")
-        cut_groups = ranged.join(F.broadcast(end_positions), "_position").select("_range", "_group")
+        first, last = (
+            ", ".join(f"{end}({key}, _position) AS {key}" for key in keys)
+            for end in ("min_by", "max_by")
+        )
+        ends = F.expr(f"explode(array(struct({first}), struct({last}))) AS _group")
+        cut_groups = ranged.groupBy("_range").agg(ends)
         at_cuts = ranged.join(F.broadcast(cut_groups), ["_range", "_group"], "left_semi")
     carried = (
         at_cuts.groupBy("_range", "_group")

@@ -25,9 +25,9 @@ NOT_AN_INTEGER = "{} must be an integer"
 def explode_batches(batches: DataFrame) -> DataFrame:
     """One row per array element, or one row with index -1 and a `refusal` for any other body.
 
-    `element` is the variant value and `event` its JSON text. Rows with the same `batch_id` are one
-    request. Spark treats a key that is repeated in an object as malformed JSON unless told
-    otherwise, so this switches the session to the usual rule: the last one counts.
+    `element` is a variant value, and rows with the same `batch_id` are one request. Spark treats a
+    key that is repeated in an object as malformed JSON unless told otherwise, so this switches the
+    session to the usual rule: the last one counts.
     """
     batches.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     refusal = f"""CASE
@@ -39,18 +39,15 @@ def explode_batches(batches: DataFrame) -> DataFrame:
         .select("batch_id", "received_at", json_array_elements("body").alias("elements"))
         .withColumn("refusal", F.expr(refusal))
         .selectExpr("* EXCEPT (elements)", "posexplode_outer(elements) AS (position, element)")
-        .select(
-            "batch_id",
-            "received_at",
-            F.expr("coalesce(position, -1) AS element_index"),
-            json_kind("element").alias("json_kind"),
-            F.expr("to_json(element) AS event"),
-            "element",
-            "refusal",
-        )
+        .selectExpr("* EXCEPT (position)", "coalesce(position, -1) AS element_index")
     )
 
 
+def with_json_text(elements: DataFrame) -> DataFrame:
+    """Add each element's `json_kind`, and its JSON text as `event`."""
+    return elements.withColumns({"json_kind": json_kind("element"), "event": F.to_json("element")})
+
+
 def validate_payloads(elements: DataFrame) -> DataFrame:
     """Add the four typed event values and the array `errors` to exploded elements.
 
@@ -66,8 +63,6 @@ def validate_payloads(elements: DataFrame) -> DataFrame:
         .selectExpr("*", *(f"try_cast({key}_json AS string) AS {key}_text" for key in EVENT_KEYS))
         .withColumns(
             {
-                "user_id_kind": json_kind("user_id_json"),
-                "product_id_kind": json_kind("product_id_json"),
                 "user_id": read_id("user_id_text"),
                 "event_type": F.col("event_type_text"),
                 "product_id": read_id("product_id_text"),
@@ -90,5 +85,6 @@ def validate_payloads(elements: DataFrame) -> DataFrame:
 
 def _integer_rule(key: str, applies: str) -> Rule:
     """Any JSON number or boolean passes, and so does a string of digits."""
-    passes = rf"{key}_kind IN ('number', 'boolean') OR {key}_text RLIKE r'^ *[+-]?\d+ *\z'"
-    return Rule(NOT_AN_INTEGER.format(key), F.expr(f"{applies} AND ({passes}) IS NOT TRUE"))
+    not_digits = F.expr(rf"{applies} AND ({key}_text RLIKE r'^ *[+-]?\d+ *\z') IS NOT TRUE")
+    broken = not_digits & ~json_kind(f"{key}_json").isin("number", "boolean")
+    return Rule(NOT_AN_INTEGER.format(key), broken)

@@ -31,7 +31,9 @@ def profile_delivery(delivery: Mapping[Table, DataFrame]) -> DataFrame:
             F.expr("max(length(cell)) AS max_length"),
             F.expr("min(struct(-lines AS rarity, cell)) FILTER (WHERE cell IS NOT NULL) AS top"),
         )
-        .selectExpr("* EXCEPT (top)", "top.cell AS top_value", "coalesce(-top.rarity, 0) AS top_count")
+        .selectExpr(
+            "* EXCEPT (top)", "top.cell AS top_value", "coalesce(-top.rarity, 0) AS top_count"
+        )
     )
 
 

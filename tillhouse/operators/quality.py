@@ -35,35 +35,41 @@ def check_stored(tables: Mapping[Table, DataFrame]) -> DataFrame:
     return _report(
         tables,
         negative_orders=tables[ORDERS].where("total_amount < 0"),
-        orphans=orphan_items(tables[ORDER_ITEMS], tables[ORDERS]),
+        item_orders=tables[ORDER_ITEMS],
+        order_ids=tables[ORDERS],
     )
 
 
 def check_delivery(delivery: Mapping[Table, DataFrame]) -> DataFrame:
     """The same checks for delivered lines, every one of which counts."""
     return _report(
-        delivery,
+        {**delivery, EVENTS: delivery[EVENTS].where("event_type != ''")},
         negative_orders=delivery[ORDERS].where(is_negative("total_amount")),
-        orphans=orphan_lines(delivery[ORDER_ITEMS], delivery[ORDERS]),
+        item_orders=delivery[ORDER_ITEMS].select(read_id("order_id").alias("order_id")),
+        order_ids=delivered_keys(delivery[ORDERS], ORDERS),
     )
 
 
 def _report(
-    tables: Mapping[Table, DataFrame], negative_orders: DataFrame, orphans: DataFrame
+    tables: Mapping[Table, DataFrame],
+    negative_orders: DataFrame,
+    item_orders: DataFrame,
+    order_ids: DataFrame,
 ) -> DataFrame:
-    unknown_events = tables[EVENTS].where(~F.col("event_type").isin("", *EVENT_TYPES))
+    unknown_events = tables[EVENTS].where(~F.col("event_type").isin(*EVENT_TYPES))
+    orphans = orphan_items(item_orders.groupBy("order_id").count(), order_ids)
     checks = [
-        ("users_populated", tables[USERS], "> 0"),
-        ("products_populated", tables[PRODUCTS], "> 0"),
-        ("negative_amounts", negative_orders, "= 0"),
-        ("invalid_event_types", unknown_events, "= 0"),
-        ("orphan_order_items", orphans, "= 0"),
+        ("users_populated", tables[USERS], "count(*)", "> 0"),
+        ("products_populated", tables[PRODUCTS], "count(*)", "> 0"),
+        ("negative_amounts", negative_orders, "count(*)", "= 0"),
+        ("invalid_event_types", unknown_events, "count(*)", "= 0"),
+        ("orphan_order_items", orphans, "coalesce(sum(count), 0)", "= 0"),
     ]
     return union_all(
         rows.selectExpr(
-            f"'{name}' AS check_name", "count(*) AS observed", f"count(*) {expected} AS passed"
+            f"'{name}' AS check_name", f"{count} AS observed", f"{count} {expected} AS passed"
         )
-        for name, rows, expected in checks
+        for name, rows, count, expected in checks
     )
 
 

@@ -102,7 +102,8 @@ def orphan_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_batch_explode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every element of every posted body, and the refusal of bodies that have none."""
     elements = payloads.explode_batches(Dataset(spark, data_dir).event_batches)
-    return elements.select("batch_id", "element_index", "json_kind", "event", "refusal")
+    described = payloads.with_json_text(elements)
+    return described.select("batch_id", "element_index", "json_kind", "event", "refusal")
 
 
 def validate_event_payloads(spark: SparkSession, data_dir: str) -> DataFrame:

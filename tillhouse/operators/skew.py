@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,22 +29,21 @@ def with_group_totals(
     keys: Sequence[str],
     totals: Sequence[Column],
     salt_by: str,
-    having: str = "true",
     how: str = "inner",
+    refine: Callable[[DataFrame], DataFrame] = lambda groups: groups,
 ) -> DataFrame:
     """Attach aggregates of its group to every row, without bringing a group into one task.
 
-    Rows are salted by the column `salt_by`. The totals are combined map-side, filtered by `having`
-    and copied only to the salts that occur in their group, so the copies never outnumber the rows.
-    Rows with a null key belong to no group.
+    The totals are combined map-side into one row per group, which `refine` may filter or add
+    columns to. Rows are salted by the column `salt_by`, and a group's row is copied only to the
+    salts that occur in it, so the copies never outnumber the rows. A null key has no group.
     """
     salted = rows.withColumn("_salt", F.expr(f"pmod(hash({salt_by}), {_SALTS})"))
     salts = f"filter(sequence(0, {_SALTS - 1}), salt -> bit_get(_salts, salt) = 1)"
     copies = (
         salted.groupBy(*keys)
         .agg(*totals, F.expr("bit_or(shiftleft(1L, _salt)) AS _salts"))
-        .where(having)
-        .withColumn("_salt", F.expr(f"explode({salts})"))
-        .drop("_salts")
+        .transform(refine)
+        .selectExpr("* EXCEPT (_salts)", f"explode({salts}) AS _salt")
     )
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")

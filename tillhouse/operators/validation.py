@@ -14,11 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import cells
-from tillhouse.operators.integrity import cell_problem, domain_breaks, mark_repeats, with_values
+from tillhouse.operators.integrity import cell_problem, domain_breaks, mark_keys, with_values
 from tillhouse.schema import Field, Kind, Table
 
 ERRORS = "validation_errors"
 SEPARATOR = "; "
+MALFORMED = "Malformed row (more fields than the header)"
 
 # The validated columns of each table with their messages, in the order they are reported.
 _MESSAGES = {
@@ -61,13 +62,24 @@ class Split(NamedTuple):
 
 def messages(rules: Sequence[Rule]) -> Column:
     """The messages of the broken rules as an array."""
-    return F.array_compact(F.array(*(F.when(rule.broken, rule.message) for rule in rules)))
+    found = (F.when(rule.broken, rule.message).otherwise("") for rule in rules)
+    return F.array_remove(F.array(*found), "")
 
 
 def joined_messages(rules: Sequence[Rule]) -> Column:
-    """The messages of the broken rules as one text, or null if none is broken."""
-    text = F.concat_ws(SEPARATOR, *(F.when(rule.broken, rule.message) for rule in rules))
-    return F.nullif(text, F.lit(""))
+    """The messages of the broken rules as one text, which is empty if none is broken."""
+    return F.concat_ws(SEPARATOR, *(F.when(rule.broken, rule.message) for rule in rules))
+
+
+def with_errors(lines: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Add `validation_errors`, null for a line that breaks no rule.
+
+    A CSV row that could not be bound to its header has no cells to judge, and says just that.
+    """
+    errors = joined_messages(rules)
+    if "malformed_row" in lines.columns:
+        errors = F.nvl2("malformed_row", F.lit(MALFORMED), errors)
+    return lines.withColumn(ERRORS, F.nullif(errors, F.lit("")))
 
 
 def _is_acceptable(field: Field) -> Column:
@@ -82,15 +94,8 @@ def _is_acceptable(field: Field) -> Column:
     return cells.looks_like_email(field.name)
 
 
-def layout_rules(lines: DataFrame) -> list[Rule]:
-    """Rejects the rows that the CSV reader could not bind to their header."""
-    if "malformed_row" not in lines.columns:
-        return []
-    return [Rule("Malformed row (more fields than the header)", F.isnotnull("malformed_row"))]
-
-
 def repeat_rules(table: Table) -> list[Rule]:
-    """Rejects every occurrence of a unique value after the first. Needs `mark_repeats`."""
+    """Rejects every occurrence of a unique value after the first. Needs `mark_keys`."""
     return [
         Rule(f"Duplicate {field.name}", F.expr(f"{field.name}_first_line < line_no"))
         for field in table.unique_fields
@@ -106,9 +111,9 @@ def format_rules(table: Table) -> list[Rule]:
     ]
 
 
-def validation_rules(lines: DataFrame, table: Table) -> list[Rule]:
+def validation_rules(table: Table) -> list[Rule]:
     """Everything that can be said about a delivery without looking at stored data."""
-    return [*layout_rules(lines), *repeat_rules(table), *format_rules(table)]
+    return [*repeat_rules(table), *format_rules(table)]
 
 
 def column_rules(table: Table) -> list[Rule]:
@@ -122,7 +127,7 @@ def column_rules(table: Table) -> list[Rule]:
 
 
 def stored_key_rules(table: Table) -> list[Rule]:
-    """Rejects unique values that are taken. Needs `mark_stored`."""
+    """Rejects unique values that are taken. Needs `mark_keys` with the stored rows."""
     return [
         Rule(f"Already stored {field.name}", F.expr(f"{field.name}_stored"))
         for field in table.unique_fields
@@ -142,9 +147,9 @@ def reference_rules(table: Table) -> list[Rule]:
 
 def validate(lines: DataFrame, table: Table, extra_rules: Sequence[Rule] = ()) -> DataFrame:
     """The lines with `validation_errors`, which is null for a valid line."""
-    marked = mark_repeats(with_values(lines, table), table)
-    errors = joined_messages([*validation_rules(lines, table), *extra_rules])
-    return marked.select(*lines.columns, errors.alias(ERRORS))
+    marked = with_values(mark_keys(lines, table), table.fields)
+    judged = with_errors(marked, [*validation_rules(table), *extra_rules])
+    return judged.select(*lines.columns, ERRORS)
 
 
 def split(lines: DataFrame, table: Table, extra_rules: Sequence[Rule] = ()) -> Split:

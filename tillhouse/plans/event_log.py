@@ -11,7 +11,6 @@ from tillhouse.analytics.estimates import daily_user_sketches
 from tillhouse.arguments import parse_day
 from tillhouse.functions.clock import day_of, month_of
 from tillhouse.schema import EVENTS
-from tillhouse.sources.scratch import checkpoint
 from tillhouse.sources.warehouse import Warehouse
 
 USER_SKETCHES = "daily_user_sketches"
@@ -61,11 +60,11 @@ def monthly_layout(warehouse: Warehouse) -> DataFrame:
 
 
 def store_user_sketches(warehouse: Warehouse, since: date | str | None = None) -> None:
-    """Store one user sketch per day and event type, for all days or again for those from `since`."""
+    """Store one user sketch per day and event type; with `since`, renew only the days from then."""
+    warehouse.ensure_tables({USER_SKETCHES: _SKETCH_SCHEMA})
     with warehouse.change() as change:
-        change.ensure(USER_SKETCHES, _SKETCH_SCHEMA)
         if since is None:
             change.replace(USER_SKETCHES, daily_user_sketches(change.read(EVENTS.name)))
         else:
             recent = daily_user_sketches(events_between(warehouse, since, date.max))
-            change.upsert(USER_SKETCHES, checkpoint(recent), ["event_day"])
+            change.upsert(USER_SKETCHES, recent, ["event_day"])

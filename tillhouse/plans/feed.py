@@ -60,7 +60,9 @@ def process_folder(folder: str, warehouse: Warehouse, options: FeedOptions = Fee
     return process_files(read_text_files(warehouse.spark, folder), warehouse, options)
 
 
-def process_files(files: DataFrame, warehouse: Warehouse, options: FeedOptions = FeedOptions()) -> int:
+def process_files(
+    files: DataFrame, warehouse: Warehouse, options: FeedOptions = FeedOptions()
+) -> int:
     """Process the rows of `file_name` and `content` that have no finished job; return how many."""
     warehouse.ensure_tables(SCHEMAS)
     if options.escaped_names:
@@ -89,13 +91,14 @@ def _open_jobs(pending: DataFrame, change: Change, reverse: bool) -> DataFrame:
     """Open a job for every file that has none; return all files with `job_id` and `start_time`."""
     left_open = change.read(JOBS).selectExpr("file AS file_name", "job_id")
     started = pending.select("file_name", "site_name", moment(now()).alias("start_time"))
-    opened_before = change.marks.get(_OPENED_MARK, 0)
+    new = started.join(left_open, "file_name", "left_anti")
+    opened_before = change.mark(_OPENED_MARK, 0)
     opened, counts = checkpoint_with_totals(
-        feed.with_job_ids(started.join(left_open, "file_name", "left_anti"), opened_before + 1, reverse),
+        feed.with_job_ids(new, opened_before + 1, reverse),
         jobs=F.count("*"),
     )
     change.append(JOBS, feed.open_job_records(opened))
-    change.marks[_OPENED_MARK] = opened_before + counts["jobs"]
+    change.set_mark(_OPENED_MARK, opened_before + counts["jobs"])
     return opened.unionByName(started.join(left_open, "file_name"))
 
 

@@ -93,6 +93,7 @@ def _with_unknown_ids(elements: DataFrame, stored: Snapshot) -> DataFrame:
     return (
         elements.withColumn("is_valid", F.expr("size(errors) = 0"))
         .withColumn("errors", F.when(F.col("is_valid"), unknown).otherwise(F.col("errors")))
+        .withColumn("event", F.expr("IF(size(errors) > 0, to_json(element), NULL)"))
         .select(*_ARRIVAL_ORDER, *EVENT_KEYS, "event", "refusal", "is_valid", "errors")
     )
 
@@ -118,12 +119,13 @@ def _roll_back_requests(elements: DataFrame) -> DataFrame:
 
 def _answers(judged: DataFrame) -> DataFrame:
     """The list of rejected positions is never longer than the one body it comes from."""
+    position = F.expr("IF(rejected, element_index, NULL)")
     return (
         judged.groupBy("batch_id", "received_at", "refusal")
         .agg(
             F.expr("count_if(accepted) AS inserted"),
             F.expr("count_if(rejected) AS rejected"),
-            F.expr("sort_array(collect_list(IF(rejected, element_index, NULL))) AS rejected_indexes"),
+            F.sort_array(F.collect_list(position)).alias("rejected_indexes"),
             F.expr("bool_or(rolls_back) AS rolled_back"),
         )
         .selectExpr(
@@ -144,13 +146,14 @@ def _append_events(
 ) -> None:
     highest = _highest_event_id(change)
     events = with_generated_ids(accepted, EVENTS, _ARRIVAL_ORDER, highest, loaded_at or now())
-    side_by_side(change.spark, (partial(change.append, name, events) for name in (EVENTS.name, RECEIPTS)))
-    change.marks[_HIGHEST_ID_MARK] = {_event_log_state(change): highest + count}
+    appends = [partial(change.append, table, events) for table in (EVENTS.name, RECEIPTS)]
+    side_by_side(change.spark, appends)
+    change.set_mark(_HIGHEST_ID_MARK, {_event_log_state(change): highest + count})
 
 
 def _highest_event_id(stored: Snapshot) -> int:
     """The log is scanned only if something other than an ingest has changed it since the last."""
-    remembered = stored.marks.get(_HIGHEST_ID_MARK, {}).get(_event_log_state(stored))
+    remembered = stored.mark(_HIGHEST_ID_MARK, {}).get(_event_log_state(stored))
     if remembered is not None:
         return remembered
     return stored.read(EVENTS.name).selectExpr("coalesce(max(event_id), 0)").first()[0]
@@ -164,9 +167,9 @@ def ingested_events(warehouse: Warehouse) -> DataFrame:
     """The stored events that came from requests, each with its batch and position."""
     stored = warehouse.snapshot()
     receipts = stored.read(RECEIPTS).drop("created_at")
-    return receipts.join(stored.read(EVENTS.name), "event_id").select(
-        *receipts.columns, *EVENT_KEYS
-    )
+    is_recent = F.col("event_id") >= receipts.select(F.min("event_id")).scalar()
+    events = stored.read(EVENTS.name).where(is_recent)
+    return receipts.join(events, "event_id").select(*receipts.columns, *EVENT_KEYS)
 
 
 def responses(warehouse: Warehouse) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.clock import moment, now
 from tillhouse.operators import integrity, validation
-from tillhouse.operators.validation import ERRORS, joined_messages
+from tillhouse.operators.validation import ERRORS
 from tillhouse.plans.quarantine import write_quarantine
 from tillhouse.plans.summary import adjust_summary
 from tillhouse.schema import ORDER_ITEMS, ORDERS, USERS
@@ -40,14 +40,15 @@ def merge_orders(
             "order_id", f"struct({values}) AS old", "created_at"
         )
         changed = checkpoint(delivered.join(stored, "order_id", "left").where("NOT new <=> old"))
-        created_at = F.when(F.isnull("old"), moment(loaded_at or now())).otherwise(F.col("created_at"))
+        created_at = F.nvl2("old", "created_at", moment(loaded_at or now()))
         merged = changed.select("order_id", "new.*", created_at.alias("created_at"))
+        replaced = changed.where("old IS NOT NULL").select("order_id", "old.*")
         side_by_side(
             change.spark,
             [
-                partial(write_quarantine, judged.where(f"{ERRORS} IS NOT NULL"), ORDERS, quarantine),
-                partial(change.upsert, ORDERS.name, merged, ["order_id"]),
-                partial(adjust_summary, change, added=merged, removed=changed.select("old.*")),
+                partial(write_quarantine, judged, ORDERS, quarantine),
+                partial(change.rewrite, ORDERS.name, replaced.select("order_id"), add=merged),
+                partial(adjust_summary, change, added=merged, removed=replaced),
             ],
         )
     return changed.selectExpr("order_id", "IF(old IS NULL, 'inserted', 'updated') AS merge_action")
@@ -56,13 +57,12 @@ def merge_orders(
 def _judge_lines(lines: DataFrame, users: DataFrame) -> DataFrame:
     """Unlike in a load, a repeated or stored order id is welcome here."""
     rules = [
-        *validation.layout_rules(lines),
         *validation.format_rules(ORDERS),
         *validation.column_rules(ORDERS),
         *validation.reference_rules(ORDERS),
     ]
-    marked = integrity.mark_references(integrity.with_values(lines, ORDERS), ORDERS, {USERS: users})
-    return marked.withColumn(ERRORS, joined_messages(rules))
+    marked = integrity.mark_references(lines, ORDERS, {USERS: users})
+    return validation.with_errors(integrity.with_values(marked, ORDERS.fields), rules)
 
 
 def delete_orders(order_ids: DataFrame, warehouse: Warehouse) -> None:

@@ -25,10 +25,11 @@ from tillhouse.sources.scratch import scratch_path
 
 
 def validated_load_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the delivery, storing nothing of a table if one of its valid lines breaks a constraint."""
+    """Load the delivery; a valid line that breaks a constraint fails its whole table."""
     data = Dataset(spark, data_dir)
     warehouse = data.new_warehouse()
-    loads = load_delivery(data.delivery(), warehouse, scratch_path(spark, "quarantine"), strict=True)
+    rejects = scratch_path(spark, "quarantine")
+    loads = load_delivery(data.delivery(), warehouse, rejects, strict=True)
     return table_report(
         loads, warehouse, "rows_read", "rows_invalid", "rows_breaking", "rows_inserted", "status"
     )
@@ -118,7 +119,8 @@ def orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the delivered orders, and return all orders with what happened to each."""
     data = Dataset(spark, data_dir)
     warehouse = data.new_warehouse()
-    changed = orders.merge_orders(data.delivered(ORDERS), warehouse, scratch_path(spark, "quarantine"))
+    rejects = scratch_path(spark, "quarantine")
+    changed = orders.merge_orders(data.delivered(ORDERS), warehouse, rejects)
     merged = warehouse.read(ORDERS.name).select(ORDERS.columns)
     return merged.join(changed, "order_id", "left").fillna({"merge_action": "unchanged"})
 

@@ -12,7 +12,6 @@ from tillhouse.operators import quality
 from tillhouse.plans.exports import RevenueExport, export_daily_revenue
 from tillhouse.plans.reload import TableReload, reload_folder
 from tillhouse.plans.views import publish_views
-from tillhouse.schema import TABLES
 from tillhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -28,23 +27,18 @@ class Refresh:
 
 
 def daily_refresh(
-    folder: str,
-    warehouse: Warehouse,
-    export_folder: str,
-    quarantine: str | None = None,
-    multiline: bool = True,
+    folder: str, warehouse: Warehouse, export_folder: str, quarantine: str | None = None
 ) -> Refresh:
     """Run the four steps on the CSV delivery in `folder`. A failed step blocks the export."""
-    tables = reload_folder(folder, warehouse, quarantine, multiline)
+    tables = reload_folder(folder, warehouse, quarantine)
     bad = [f"{table.table_name} ({table.rows_bad})" for table in tables if table.rows_bad]
     if bad:
         return _failed(tables, f"lines break the stored constraints: {', '.join(bad)}")
 
     publish_views(warehouse)
 
-    stored = warehouse.snapshot()
     try:
-        quality.enforce(quality.check_stored({table: stored.read(table.name) for table in TABLES}))
+        quality.enforce(quality.check_stored(warehouse.snapshot().shop_tables()))
     except quality.QualityError as error:
         return _failed(tables, str(error))
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.clock import now
 from tillhouse.operators import integrity, validation
-from tillhouse.operators.validation import ERRORS, joined_messages
+from tillhouse.operators.validation import ERRORS
 from tillhouse.plans.quarantine import write_quarantine
 from tillhouse.plans.summary import SUMMARY, build_summary
 from tillhouse.schema import TABLES, Table
@@ -28,7 +28,7 @@ from tillhouse.sources.warehouse import Warehouse
 
 @dataclass(frozen=True)
 class TableReload:
-    """What a reload found for one table. `status` is `loaded` for all tables or `failed` for all."""
+    """What a reload found for one table. All tables share one `status`: `loaded` or `failed`."""
 
     table_name: str
     status: str
@@ -37,11 +37,10 @@ class TableReload:
 
 
 def reload_folder(
-    folder: str, warehouse: Warehouse, quarantine: str | None = None, multiline: bool = True
+    folder: str, warehouse: Warehouse, quarantine: str | None = None
 ) -> list[TableReload]:
     """Reload from the CSV delivery in `folder`; see `reload_delivery`."""
-    delivery = read_delivery(warehouse.spark, folder, multiline=multiline)
-    return reload_delivery(delivery, warehouse, quarantine)
+    return reload_delivery(read_delivery(warehouse.spark, folder), warehouse, quarantine)
 
 
 def reload_delivery(
@@ -66,7 +65,7 @@ def reload_delivery(
             rows_bad=F.count(ERRORS),
         )
         if quarantine:
-            write_quarantine(judged.where(f"{ERRORS} IS NOT NULL"), table, quarantine)
+            write_quarantine(judged, table, quarantine)
         return integrity.to_stored_rows(judged, table, loaded_at), counts
 
     rows, counts = zip(*side_by_side(warehouse.spark, (partial(check, table) for table in TABLES)))
@@ -87,22 +86,17 @@ def _judge_lines(delivery: Mapping[Table, DataFrame], table: Table) -> DataFrame
     """References must name a line of the delivery, since the stored rows are about to go."""
     lines = delivery[table]
     parents = {
-        field.references: integrity.delivered_keys(delivery[field.references], field.references)
-        for field in table.reference_fields
+        parent: integrity.delivered_keys(delivery[parent], parent) for parent in table.parents
     }
     rules = [
-        *validation.layout_rules(lines),
         *validation.repeat_rules(table),
         *validation.column_rules(table),
         *validation.reference_rules(table),
     ]
     return (
-        integrity.with_values(lines, table)
-        .transform(integrity.mark_repeats, table)
+        lines.transform(integrity.mark_keys, table)
         .transform(integrity.mark_references, table, parents)
-        .select(
-            *lines.columns,
-            *(f"{column}_value" for column in table.columns),
-            joined_messages(rules).alias(ERRORS),
-        )
+        .transform(integrity.with_values, table.fields)
+        .transform(validation.with_errors, rules)
+        .select(*lines.columns, *(f"{column}_value" for column in table.columns), ERRORS)
     )

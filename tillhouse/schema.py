@@ -59,6 +59,10 @@ class Table:
     def reference_fields(self) -> list[Field]:
         return [field for field in self.fields if field.references]
 
+    @property
+    def parents(self) -> list[Table]:
+        return [field.references for field in self.reference_fields]
+
     @property
     def schema(self) -> str:
         declared = [f"{field.name} {field.kind.value}" for field in self.fields]

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import schema
 from tillhouse.schema import EVENT_BATCH_SCHEMA, FEED_FILE_SCHEMA, TABLES, Table
+from tillhouse.sources.arrivals import arriving
 from tillhouse.sources.scratch import scratch_path
 from tillhouse.sources.warehouse import Warehouse
 
@@ -83,4 +84,4 @@ class Dataset:
 
     def _read_stream(self, name: str, columns: str) -> DataFrame:
         # A file stream takes a folder or a pattern; as a pattern, the name may be a single file.
-        return self.spark.readStream.schema(columns).parquet(f"{self.folder}/{{{name}.parquet}}")
+        return arriving(self.spark, f"{self.folder}/{{{name}.parquet}}", columns)

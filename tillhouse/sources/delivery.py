@@ -18,12 +18,12 @@ def csv_path(folder: str, table: Table) -> str:
 
 
 def read_delivery(
-    spark: SparkSession, folder: str, tables: Sequence[Table] = TABLES, multiline: bool = True
+    spark: SparkSession, folder: str, tables: Sequence[Table] = TABLES
 ) -> dict[Table, DataFrame]:
     """The lines of every table that has a file in `folder`; see `read_lines`."""
     delivered = [table for table in tables if Location(spark, csv_path(folder, table)).exists()]
     reads = (
-        partial(read_lines, spark, csv_path(folder, table), table.columns, multiline)
+        partial(read_lines, spark, csv_path(folder, table), table.columns)
         for table in delivered
     )
     return dict(zip(delivered, side_by_side(spark, reads)))

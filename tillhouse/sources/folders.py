@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from copy import copy
 from uuid import uuid4
 
+from py4j.java_gateway import JavaClass
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
@@ -13,18 +15,19 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._hadoop = spark._jvm.org.apache.hadoop.fs
         self._settings = spark._jsc.hadoopConfiguration()
-        given = self._hadoop.Path(str(path))
+        self._new_path = self._hadoop("Path")
+        given = self._new_path(str(path))
         self._system = given.getFileSystem(self._settings)
         self._path = self._system.makeQualified(given)
-        self._text = self._path.toString()
 
     def __str__(self) -> str:
-        return self._text
+        return self._path.toString()
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self._spark, f"{self}/{name}")
+        child = copy(self)
+        child._path = self._new_path(f"{self}/{name}")
+        return child
 
     def exists(self) -> bool:
         return self._system.exists(self._path)
@@ -54,17 +57,21 @@ class Location:
 
     def publish_text(self, text: str) -> None:
         """Make this file appear whole or not at all; raise `FileExistsError` if it is there."""
-        draft = self._hadoop.Path(self._path.getParent(), f".draft-{uuid4().hex}")
+        draft = self._new_path(self._path.getParent(), f".draft-{uuid4().hex}")
         stream = self._system.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        context = self._hadoop.FileContext.getFileContext(self._path.toUri(), self._settings)
-        never_overwrite = self._spark.sparkContext._gateway.new_array(self._hadoop.Options.Rename, 0)
+        context = self._hadoop("FileContext").getFileContext(self._path.toUri(), self._settings)
+        gateway = self._spark.sparkContext._gateway
+        never_overwrite = gateway.new_array(self._hadoop("Options$Rename"), 0)
         try:
             context.rename(draft, self._path, never_overwrite)
         except Py4JJavaError as error:
             if self.exists():
                 raise FileExistsError(str(self)) from error
             raise
+
+    def _hadoop(self, name: str) -> JavaClass:
+        return getattr(self._spark._jvm, f"org.apache.hadoop.fs.{name}")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import tempfile
-from functools import cache
 from threading import Lock
 from typing import Any
 from uuid import uuid4
@@ -15,6 +14,7 @@ from tillhouse.sources.folders import Location
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _set_up = Lock()
+_application_folders: dict[tuple[str, str], str] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,14 +32,14 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
-@cache
-def _application_folder(spark: SparkSession, shared: str) -> str:
-    return str(Location(spark, shared).temporary_folder("tillhouse"))
-
-
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder, for output that is needed only by this application."""
-    return f"{_application_folder(spark, shared_folder(spark))}/{purpose}-{uuid4().hex[:12]}"
+    shared = shared_folder(spark)
+    owner = (spark.sparkContext.applicationId, shared)
+    with _set_up:
+        if owner not in _application_folders:
+            _application_folders[owner] = str(Location(spark, shared).temporary_folder("tillhouse"))
+    return f"{_application_folders[owner]}/{purpose}-{uuid4().hex[:12]}"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

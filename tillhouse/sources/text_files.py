@@ -9,8 +9,9 @@ from __future__ import annotations
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.operators.frames import no_rows
+from tillhouse.sources.arrivals import arriving
 from tillhouse.sources.folders import Location
-from tillhouse.sources.warehouse import no_rows
 
 _BINARY_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -47,8 +48,20 @@ def read_empty_files(spark: SparkSession, folder: str) -> DataFrame:
     return _empty_among(spark.read.load(folder, "binaryFile", _BINARY_SCHEMA))
 
 
-def stream_text_files(spark: SparkSession, folder: str, bytes_per_batch: int = 2**37) -> DataFrame:
+def stream_text_files(spark: SparkSession, folder: str) -> DataFrame:
     """The files that arrive in `folder`, each once."""
-    reader = spark.readStream.option("maxBytesPerTrigger", bytes_per_batch)
-    # Without the age option, Spark ignores a file that is a week older than the newest one.
-    return _as_text(reader.load(folder, "binaryFile", _BINARY_SCHEMA, maxFileAge="36500d"))
+    return _as_text(arriving(spark, folder, _BINARY_SCHEMA, "binaryFile"))
+
+
+def stream_request_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Request bodies that arrive as one file each, as `batch_id`, `received_at` and `body`.
+
+    A file named `<number>.json` has that number as its id; any other has a hash of its name.
+    """
+    name = "substring_index(path, '/', -1)"
+    number = rf"try_cast(regexp_extract({name}, r'^(0|[1-9]\d*)\.json\z') AS bigint)"
+    return arriving(spark, folder, _BINARY_SCHEMA, "binaryFile").selectExpr(
+        f"coalesce({number}, xxhash64({name})) AS batch_id",
+        "convert_timezone('UTC', CAST(modificationTime AS timestamp_ntz)) AS received_at",
+        "try_validate_utf8(CAST(content AS string)) AS body",
+    )

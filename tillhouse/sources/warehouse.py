@@ -1,16 +1,16 @@
 """Parquet tables in one folder, changed all or nothing.
 
-Plain Parquet has no transactions, so jobs never write into live data. They write new folders and
-then publish a small numbered listing of the paths that make up each table. Readers go by the
-newest listing: a job that stops half way has changed nothing, and of two jobs that start from the
-same listing only the first can publish. Nothing is ever overwritten or deleted.
+Plain Parquet has no transactions, so jobs never write into live data. They write new folders with
+Spark and then publish a small numbered listing of the paths that make up each table. Readers go by
+the newest listing, so a job that stops half way has changed nothing. No file is ever overwritten or
+deleted.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from typing import Any
 from urllib.parse import unquote
 from uuid import uuid4
@@ -18,41 +18,54 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillhouse.operators.frames import no_rows
+from tillhouse.operators.skew import lookup
 from tillhouse.schema import TABLES, Table
 from tillhouse.sources.folders import Location
+from tillhouse.sources.scratch import checkpoint
 
 # Session setting that names the warehouse whose tables are registered for SQL.
 _REGISTERED = "tillhouse.registeredWarehouse"
 
 
 class ConcurrentChangeError(RuntimeError):
-    """Another job published first. Nothing was changed, and the job can simply be run again."""
+    """Another job changed a table that this one used. Nothing was stored; run the job again."""
 
 
 class Snapshot:
-    """The tables of a warehouse as one listing has them.
+    """The tables of a warehouse as one listing has them."""
 
-    `marks` holds small values that jobs publish together with their data, such as the last
-    micro-batch a stream has stored.
-    """
-
-    def __init__(self, spark: SparkSession, listing: dict[str, Any]):
+    def __init__(self, spark: SparkSession, listing: Mapping[str, Any]):
         self.spark = spark
-        self.marks: dict[str, Any] = listing["marks"]
-        self._tables: dict[str, dict[str, Any]] = listing["tables"]
+        self._listing = listing
+
+    def names(self) -> list[str]:
+        return sorted(name for name, entry in self._listing.items() if "paths" in entry)
 
     def has(self, table: str) -> bool:
-        return table in self._tables
+        return "paths" in self._entry(table)
 
     def paths(self, table: str) -> list[str]:
         """The files and folders that hold the table's rows."""
-        return list(self._tables[table]["paths"])
+        if not self.has(table):
+            raise FileNotFoundError(f"the warehouse has no table {table}")
+        return list(self._entry(table)["paths"])
 
     def read(self, table: str) -> DataFrame:
         return self._read_paths(table, self.paths(table))
 
+    def shop_tables(self) -> dict[Table, DataFrame]:
+        return {table: self.read(table.name) for table in TABLES}
+
+    def mark(self, name: str, default: Any) -> Any:
+        """A small value that a job published with its data, such as a stream's last batch."""
+        return self._entry(name).get("mark", default)
+
+    def _entry(self, name: str) -> Mapping[str, Any]:
+        return self._listing.get(name, {})
+
     def _read_paths(self, table: str, paths: Sequence[str]) -> DataFrame:
-        schema = self._tables[table]["schema"]
+        schema = self._entry(table)["schema"]
         if not paths:
             return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
@@ -64,32 +77,31 @@ class Change(Snapshot):
     Different tables may be written from different threads.
     """
 
-    def __init__(self, spark: SparkSession, listing: dict[str, Any], root: str):
+    def __init__(self, spark: SparkSession, listing: Mapping[str, Any], root: str):
         super().__init__(spark, listing)
         self._root = root
+        self.written: dict[str, Any] = {}
+        self._used: set[str] = set()
 
     def create(self, table: str, schema: str, paths: Sequence[str] = ()) -> None:
         """Start the table afresh: empty, or over existing Parquet `paths`, which are not copied."""
-        self._tables[table] = {
-            "schema": schema,
-            "paths": [str(Location(self.spark, path)) for path in paths],
-        }
+        qualified = [str(Location(self.spark, path)) for path in paths]
+        self.written[table] = {"schema": schema, "paths": qualified}
 
-    def ensure(self, table: str, schema: str) -> None:
-        """Create the table unless it exists."""
-        if not self.has(table):
-            self.create(table, schema)
+    def set_mark(self, name: str, value: Any) -> None:
+        self.written[name] = {"mark": value}
 
     def append(self, table: str, rows: DataFrame, folder: str | None = None) -> None:
         """Add `rows`, matched by column name, in the table's own folder or under `folder`."""
-        self._tables[table]["paths"].append(self._write(table, rows, folder=folder))
+        self._write(table, rows, keep=self.paths(table), folder=folder)
 
     def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Make `rows` the whole table, in one folder per value of the extra `partition_by`."""
-        self._tables[table]["paths"] = [self._write(table, rows, partition_by)]
+        self._write(table, rows, keep=[], partition_by=partition_by)
 
     def upsert(self, table: str, rows: DataFrame, keys: Sequence[str]) -> None:
         """Put `rows` in place of the stored rows with the same `keys`."""
+        rows = checkpoint(rows) if self.paths(table) else rows
         self.rewrite(table, remove=rows.select(*keys), add=rows)
 
     def rewrite(self, table: str, remove: DataFrame, add: DataFrame | None = None) -> None:
@@ -97,27 +109,33 @@ class Change(Snapshot):
 
         Only the files that hold a dropped row are written again.
         """
-        files = self._files_matching(table, remove)
-        if not files:
+        if files := self._files_matching(table, remove):
+            rows = lookup(self._read_paths(table, sorted(files)), remove, remove.columns, "anti")
             if add is not None:
-                self.append(table, add)
-            return
-        rows = self._read_paths(table, sorted(files)).join(remove, remove.columns, "left_anti")
-        if add is not None:
-            rows = rows.unionByName(add.select(rows.columns))
-        untouched = self._paths_without(table, files)
-        self._tables[table]["paths"] = [*untouched, self._write(table, rows)]
+                rows = rows.unionByName(add.select(rows.columns))
+            self._write(table, rows, keep=self._paths_without(table, files))
+        elif add is not None:
+            self.append(table, add)
+
+    def conflicts_with(self, listing: Mapping[str, Any]) -> list[str]:
+        """What this change has read or written that is different in a newer listing."""
+        touched = self._used | self.written.keys()
+        return sorted(name for name in touched if listing.get(name) != self._listing.get(name))
+
+    def _entry(self, name: str) -> Mapping[str, Any]:
+        self._used.add(name)
+        return self.written.get(name) or super()._entry(name)
 
     def _files_matching(self, table: str, keys: DataFrame) -> set[str]:
         """A subset of the table's file names, which Spark already holds in order to plan a scan."""
         if not self.paths(table):
             return set()
         located = self.read(table).select(*keys.columns, "_metadata.file_path")
-        files = located.join(keys, keys.columns, "left_semi").select("file_path").distinct()
+        files = lookup(located, keys, keys.columns, "semi").select("file_path").distinct()
         return {_plain_path(row.file_path) for row in files.collect()}
 
     def _paths_without(self, table: str, files: set[str]) -> list[str]:
-        folders = {file[:at] for file in files for at, sign in enumerate(file) if sign == "/"}
+        folders = _folders_above(files)
         whole = [path for path in self.paths(table) if path not in folders and path not in files]
         broken_up = [path for path in self.paths(table) if path in folders]
         siblings = map(_plain_path, self._read_paths(table, broken_up).inputFiles())
@@ -127,16 +145,18 @@ class Change(Snapshot):
         self,
         table: str,
         rows: DataFrame,
+        keep: Sequence[str],
         partition_by: Sequence[str] = (),
         folder: str | None = None,
-    ) -> str:
-        path = str(Location(self.spark, f"{folder or f'{self._root}/{table}'}/{uuid4().hex}"))
+    ) -> None:
+        schema = self._entry(table)["schema"]
+        path = str(Location(self.spark, folder or f"{self._root}/{table}") / uuid4().hex)
         stored = [
             f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}"
-            for field in StructType.fromDDL(self._tables[table]["schema"])
+            for field in StructType.fromDDL(schema)
         ]
         rows.selectExpr(*stored, *partition_by).write.partitionBy(*partition_by).parquet(path)
-        return path
+        self.written[table] = {"schema": schema, "paths": [*keep, path]}
 
 
 class Warehouse:
@@ -144,10 +164,10 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = str(Location(spark, root))
-        self._listings = Location(spark, f"{self.root}/_listings")
-        published = (name for name in self._listings.names() if name.endswith(".json"))
-        self._version = max((int(name.removesuffix(".json")) for name in published), default=0)
+        self._folder = Location(spark, root)
+        self.root = str(self._folder)
+        listings = (name for name in (self._folder / "_listings").names() if name.endswith(".json"))
+        self._version = max((int(name.removesuffix(".json")) for name in listings), default=0)
 
     def snapshot(self) -> Snapshot:
         """All tables as they are now; later changes do not affect it."""
@@ -158,17 +178,19 @@ class Warehouse:
 
     @contextmanager
     def change(self) -> Iterator[Change]:
-        """Collect writes, and publish all of them if the block ends without an exception."""
-        version, listing = self._newest()
-        before = json.dumps(listing, indent=1)
-        yield Change(self.spark, listing, self.root)
-        after = json.dumps(listing, indent=1)
-        if after == before:
-            return
-        try:
-            self._listing(version + 1).publish_text(after)
-        except FileExistsError as error:
-            raise ConcurrentChangeError(f"{self.root} was changed by another job") from error
+        """Collect writes, and publish all of them if the block ends without an exception.
+
+        Jobs may run at the same time as long as none changes a table that another one uses.
+        """
+        change = Change(self.spark, self._newest()[1], self.root)
+        yield change
+        while change.written:
+            version, listing = self._newest()
+            if conflicts := change.conflicts_with(listing):
+                raise ConcurrentChangeError(f"another job has changed {', '.join(conflicts)}")
+            with suppress(FileExistsError):
+                self._listing(version + 1).publish_text(json.dumps(listing | change.written))
+                break
         if self.spark.conf.get(_REGISTERED, None) == self.root:
             self.register_tables()
 
@@ -182,34 +204,42 @@ class Warehouse:
         """Create those of the named tables that do not exist yet."""
         with self.change() as change:
             for table, schema in schemas.items():
-                change.ensure(table, schema)
+                if not change.has(table):
+                    change.create(table, schema)
 
     def register_tables(self) -> None:
-        """Let SQL read the shop tables by name, and follow this session's changes to them."""
+        """Let SQL read the tables by name, and follow this session's changes to them."""
         snapshot = self.snapshot()
-        for table in TABLES:
-            if snapshot.has(table.name):
-                snapshot.read(table.name).createOrReplaceTempView(table.name)
+        for name in snapshot.names():
+            snapshot.read(name).createOrReplaceTempView(name)
         self.spark.conf.set(_REGISTERED, self.root)
 
+    def unused_folders(self) -> list[str]:
+        """The data folders that no table uses now. They can be removed while no job is running."""
+        snapshot = self.snapshot()
+        paths = {path for name in snapshot.names() for path in snapshot.paths(name)}
+        present = (
+            f"{self.root}/{table}/{name}"
+            for table in snapshot.names()
+            for name in (self._folder / table).names()
+        )
+        return sorted(set(present) - paths - _folders_above(paths))
+
     def _listing(self, version: int) -> Location:
-        return self._listings / f"{version:010d}.json"
+        return self._folder / f"_listings/{version:010d}.json"
 
     def _newest(self) -> tuple[int, dict[str, Any]]:
         version = self._version
         while self._listing(version + 1).exists():
             version += 1
         self._version = version
-        if version == 0:
-            return 0, {"tables": {}, "marks": {}}
-        return version, json.loads(self._listing(version).read_text())
-
-
-def no_rows(spark: SparkSession, schema: str) -> DataFrame:
-    """An empty frame that the optimizer knows to be empty."""
-    return spark.createDataFrame([], schema).limit(0)
+        return version, json.loads(self._listing(version).read_text()) if version else {}
 
 
 def _plain_path(uri: str) -> str:
     """A file's URI as Spark reports it, in the form that listings use."""
     return unquote(uri).replace(":///", ":/", 1)
+
+
+def _folders_above(paths: set[str]) -> set[str]:
+    return {path[:at] for path in paths for at, sign in enumerate(path) if sign == "/"}

@@ -12,6 +12,7 @@ from tillhouse.arguments import require_positive
 from tillhouse.functions.clock import hour_of
 from tillhouse.functions.measures import stage_counts, stage_rates
 from tillhouse.operators.payloads import EVENT_KEYS
+from tillhouse.session import settings
 from tillhouse.sources.scratch import checkpoint
 from tillhouse.sources.warehouse import Change
 from tillhouse.streaming.sink import Sink
@@ -33,6 +34,13 @@ _RETENTION_SCHEMA = (
     "signup_day date, total_signups bigint, returned_users bigint, "
     "retention_percentage decimal(5,2)"
 )
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def follow_hourly_funnel(events: DataFrame, sink: Sink) -> StreamingQuery:
@@ -52,7 +60,7 @@ def follow_distinct_events(events: DataFrame, sink: Sink) -> StreamingQuery:
     `dropDuplicates` would send all copies of an event to one task, while an aggregation combines
     them before the shuffle. It reports a group again whenever a copy arrives, so a group is stored
     only while all its rows come from a single micro-batch, as told by the batch's timestamp. The
-    state has a row per distinct event; run this with the RocksDB state store.
+    state has a row per distinct event, so it is kept on disk by RocksDB and not in memory.
     """
 
     def store(seen: DataFrame, change: Change) -> None:
@@ -68,10 +76,13 @@ def follow_distinct_events(events: DataFrame, sink: Sink) -> StreamingQuery:
         )
     )
     sink.warehouse.ensure_tables({DISTINCT_EVENTS: _DISTINCT_SCHEMA})
-    return sink.start(DISTINCT_EVENTS, groups, store, "update")
+    with settings(events.sparkSession, _STATE_ON_DISK):
+        return sink.start(DISTINCT_EVENTS, groups, store, "update")
 
 
-def follow_retention(users: DataFrame, events: DataFrame, sink: Sink, day: int = 7) -> StreamingQuery:
+def follow_retention(
+    users: DataFrame, events: DataFrame, sink: Sink, day: int = 7
+) -> StreamingQuery:
     """Keep `live_retention` current for a fixed table of `users`.
 
     Users who have returned on that `day` are remembered, so each of them counts once.
@@ -91,7 +102,7 @@ def follow_retention(users: DataFrame, events: DataFrame, sink: Sink, day: int =
             .withColumn("returned_users", F.expr("returned_users + count"))
         )
         change.append(_RETURNED_USERS, returned)
-        change.upsert(RETENTION, checkpoint(with_retention_percentage(grown)), ["signup_day"])
+        change.upsert(RETENTION, with_retention_percentage(grown), ["signup_day"])
 
     with sink.warehouse.change() as change:
         if not change.has(RETENTION):

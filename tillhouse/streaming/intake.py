@@ -20,7 +20,9 @@ def follow_event_batches(batches: DataFrame, sink: Sink, strict: bool = False) -
     return sink.start("event_batches", batches, partial(ingest.store_batches, strict=strict))
 
 
-def follow_feed(files: DataFrame, sink: Sink, options: FeedOptions = FeedOptions()) -> StreamingQuery:
+def follow_feed(
+    files: DataFrame, sink: Sink, options: FeedOptions = FeedOptions()
+) -> StreamingQuery:
     """Process a stream of rows with `file_name` and `content` like `process_files`."""
 
     def process(batch: DataFrame, _number: int) -> None:

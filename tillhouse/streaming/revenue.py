@@ -50,13 +50,10 @@ def follow_product_revenue(
     """
 
     def store(batch: DataFrame, change: Change) -> None:
-        new_orders = batch.where("is_paid IS NOT NULL").select("order_id", "is_paid")
-        items = (
-            batch.where("is_paid IS NULL")
-            .groupBy("order_id", "product_id")
-            .agg(*sales_totals())
-            .unionByName(change.read(_WAITING_ITEMS))
-        )
+        news = checkpoint(batch.groupBy("order_id", "product_id", "is_paid").agg(*sales_totals()))
+        new_orders = news.where("is_paid IS NOT NULL").select("order_id", "is_paid")
+        new_items = news.where("is_paid IS NULL").drop("is_paid")
+        items = change.read(_WAITING_ITEMS).unionByName(new_items)
         arrived = change.read(_ARRIVED_ORDERS).unionByName(new_orders)
         matched = checkpoint(lookup(items, arrived, ["order_id"], "left"))
         side_by_side(
@@ -86,4 +83,4 @@ def _add_sales(change: Change, sales: DataFrame, products: DataFrame) -> None:
         .agg(*sums(*SALES))
         .join(products, "product_id")
     )
-    change.upsert(PRODUCT_REVENUE, checkpoint(totals), ["product_id"])
+    change.upsert(PRODUCT_REVENUE, totals, ["product_id"])

@@ -49,10 +49,10 @@ def follow_sessions(events: DataFrame, sink: Sink) -> StreamingQuery:
 
 def _store_sessions(batch: DataFrame, change: Change) -> None:
     """Stored visits within reach of the batch are cut again together with it."""
-    fragments = session_fragments(batch)
-    reach = batch.groupBy("user_id").agg(
-        (F.min("event_timestamp") - F.lit(SESSION_GAP)).alias("reach_start"),
-        (F.max("event_timestamp") + F.lit(SESSION_GAP)).alias("reach_end"),
+    fragments = checkpoint(session_fragments(batch))
+    reach = fragments.groupBy("user_id").agg(
+        (F.min("session_start") - F.lit(SESSION_GAP)).alias("reach_start"),
+        (F.max("session_end") + F.lit(SESSION_GAP)).alias("reach_end"),
     )
     affected = checkpoint(
         change.read(SESSIONS)
@@ -81,6 +81,7 @@ def follow_open_carts(events: DataFrame, sink: Sink) -> StreamingQuery:
 
 def _store_carts(batch: DataFrame, change: Change) -> None:
     """Per user and product, only the latest purchase and the additions after it are kept."""
+    batch = checkpoint(batch)
     touched = checkpoint(batch.select(SHOPPER_AND_PRODUCT).distinct())
     stored = lookup(change.read(_CART_MOMENTS), touched, SHOPPER_AND_PRODUCT, "left_semi")
     moments = batch.unionByName(stored)

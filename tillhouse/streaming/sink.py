@@ -7,12 +7,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.sources.scratch import checkpoint
 from tillhouse.sources.warehouse import Change, Warehouse
 
 
@@ -37,15 +35,18 @@ class Sink:
         """Call `store` with every micro-batch of `rows` and the change to record it in.
 
         The batch's number is published with that change, so a batch that Spark replays after a
-        stop is recognised and skipped.
+        stop is recognised and not stored again.
         """
         mark = f"last batch of {name}"
 
         def store_once(batch: DataFrame, number: int) -> None:
             with self.warehouse.change() as change:
-                if number > change.marks.get(mark, -1):
+                if number > change.mark(mark, -1):
                     store(batch, change)
-                    change.marks[mark] = number
+                    change.set_mark(mark, number)
+                else:
+                    # A replayed batch still has to run, because that is what saves its state.
+                    batch.write.save(format="noop", mode="append")
 
         return self.start_idempotent(name, rows, store_once, output_mode)
 
@@ -57,24 +58,10 @@ class Sink:
         output_mode: str = "append",
     ) -> StreamingQuery:
         """Call `handle`, which must cope with a repeat, with every micro-batch and its number."""
-
-        def run(batch: DataFrame, number: int) -> None:
-            computed = checkpoint(batch)
-            # The stream's own session runs without adaptive execution, which the joins that
-            # follow need in order to split hot keys. A global view hands the rows over.
-            view = f"batch_{uuid4().hex}"
-            computed.createGlobalTempView(view)
-            try:
-                handed_over = self.warehouse.spark.table(f"{shared_views}.{view}")
-            finally:
-                self.warehouse.spark.catalog.dropGlobalTempView(view)
-            handle(handed_over, number)
-
-        shared_views = self.warehouse.spark.conf.get("spark.sql.globalTempDatabase")
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         return (
             rows.writeStream.outputMode(output_mode)
-            .foreachBatch(run)
+            .foreachBatch(handle)
             .option("checkpointLocation", f"{self.warehouse.root}/_streams/{name}")
             .trigger(**trigger)
             .start()
