@@ -15,6 +15,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.operators.pruning import PRUNE_ABOVE
 from tillhouse.schema import EVENT_BATCH_SCHEMA, FEED_FILE_SCHEMA, TABLES
 
 SCHEMAS = {
@@ -28,6 +29,7 @@ SCHEMAS = {
 LIKE_A_CLUSTER = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    PRUNE_ABOVE: "1",
 }
 
 _ARROW_TYPES = {

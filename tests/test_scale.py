@@ -13,6 +13,7 @@ from tests.support import LIKE_A_CLUSTER
 from tillhouse.analytics import queries as analytics
 from tillhouse.operators import queries as operators
 from tillhouse.operators.ordering import scan_in_order, sum_before
+from tillhouse.operators.pruning import pruned_to
 from tillhouse.operators.sessions import session_fragments
 from tillhouse.operators.skew import lookup, with_group_totals
 from tillhouse.session import settings
@@ -72,6 +73,13 @@ def test_a_busy_user_is_a_few_rows_before_sessions_are_cut(spark):
     assert session_fragments(one_day).count() == 48
 
 
+def test_a_small_batch_does_not_shuffle_a_large_table(spark):
+    stored, batch = spark.range(10**12), spark.range(3)
+    plan = plan_of(pruned_to(stored, batch, ["id"]))
+    assert "BroadcastHashJoin LeftSemi" in plan and "hashpartitioning" not in plan
+    assert pruned_to(batch, stored, ["id"]) is batch
+
+
 def test_a_date_range_and_its_columns_reach_the_scan(spark, sample):
     plan = plan_of(analytics.daily_revenue_range(spark, sample))
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(order_date.*EqualTo\(status", plan)

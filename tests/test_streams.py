@@ -8,8 +8,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support import SCHEMAS, assert_matches_sql, tuples
+from tillhouse.operators.pruning import PRUNE_ABOVE
 from tillhouse.plain_sql import plain_sql
 from tillhouse.plans import feed, ingest
+from tillhouse.schema import ORDERS
+from tillhouse.session import settings
 from tillhouse.sources.dataset import Dataset
 from tillhouse.streaming import events, intake, queries, revenue, shoppers
 from tillhouse.streaming.sink import Sink
@@ -52,7 +55,8 @@ class Arrivals:
 
 @pytest.fixture
 def arrivals(spark, awkward, tmp_path, crash):
-    return Arrivals(Dataset(spark, awkward), tmp_path, crash)
+    with settings(spark, {PRUNE_ABOVE: "1"}):
+        yield Arrivals(Dataset(spark, awkward), tmp_path, crash)
 
 
 def test_daily_revenue(arrivals):
@@ -123,3 +127,19 @@ def test_feed_files(arrivals, awkward):
     expected = f"SELECT {columns} FROM ({plain_sql('plans/feed_jobs')})"
     assert_matches_sql(jobs.drop("job_id"), awkward, expected)
     assert set(tuples(jobs, "job_id")) == {(f"JOB_{number + 1}",) for number in range(jobs.count())}
+
+
+def test_a_micro_batch_that_collides_with_another_job_is_tried_again(spark, awkward, warehouse):
+    attempts = []
+
+    def store(batch, change):
+        change.append("orders", batch)
+        if not attempts:
+            with warehouse.change() as other_job:
+                other_job.append("orders", batch.limit(1))
+        attempts.append(change)
+
+    data = Dataset(spark, awkward)
+    Sink(warehouse).start("orders", data.stream(ORDERS), store).awaitTermination()
+    assert len(attempts) == 2
+    assert warehouse.read("orders").count() == data.orders.count() + 1

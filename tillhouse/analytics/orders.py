@@ -23,13 +23,27 @@ def user_orders(
     """The newest orders of every user, or of one, with their items nested in item order.
 
     An order without items has one entry whose fields are all null. Orders are cut to `limit`
-    before items are joined, so a shared account costs no more than any other. The only list that
-    is collected is the result's own: the items of one order.
+    before items are joined, so a shared account costs no more than any other.
     """
     newest_first = [F.desc("order_date"), F.desc("order_id")]
     if user_id is not None:
         orders = orders.where(F.col("user_id") == int(user_id))
     newest = top_per_group(orders, ["user_id"], newest_first, limit, "age")
+    nested = _nested_items(lookup(order_items, newest, ["order_id"], "left_semi"), products)
+    all_null = F.from_json(F.lit("[{}]"), nested.schema["items"].dataType)
+    history = newest.join(nested, "order_id", "left").select(
+        "user_id",
+        "order_id",
+        "order_date",
+        "status",
+        "total_amount",
+        F.coalesce("items", all_null).alias("items"),
+    )
+    return history if user_id is None else history.orderBy(newest_first)
+
+
+def _nested_items(order_items: DataFrame, products: DataFrame) -> DataFrame:
+    """The array of each order's items. It is collected last, and is a value of the result."""
     catalogue = products.selectExpr("product_id", "product_id AS stored_id", "product_name")
     item = F.struct(
         F.col("stored_id").alias("product_id"),
@@ -39,13 +53,11 @@ def user_orders(
         item_amount().alias("subtotal"),
     )
     in_item_order = F.sort_array(F.collect_list(F.struct("order_item_id", item.alias("item"))))
-    history = (
-        lookup(order_items, newest, ["order_id"], "right")
-        .transform(lookup, catalogue, ["product_id"], "left")
-        .groupBy("user_id", "order_id", "order_date", "status", "total_amount")
+    return (
+        lookup(order_items, catalogue, ["product_id"], "left")
+        .groupBy("order_id")
         .agg(in_item_order["item"].alias("items"))
     )
-    return history if user_id is None else history.orderBy(newest_first)
 
 
 def order_documents(

@@ -8,7 +8,7 @@ offending cells. A cell is read only once it is needed, which keeps the shuffled
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 from functools import partial
 
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.cells import read_field, read_id
 from tillhouse.functions.clock import moment
 from tillhouse.operators.ordering import number_rows
+from tillhouse.operators.pruning import pruned_to
 from tillhouse.operators.skew import lookup, with_group_totals
 from tillhouse.schema import Field, Kind, Table
 
@@ -31,9 +32,14 @@ def with_values(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
 
 
 def to_stored_rows(lines: DataFrame, table: Table, loaded_at: datetime) -> DataFrame:
-    """The typed values under their column names, stamped with `created_at`."""
-    values = lines.selectExpr(*(f"{column}_value AS {column}" for column in table.columns))
-    return values.withColumn("created_at", moment(loaded_at))
+    """Put the typed values in place of their cells, and stamp the rows with `created_at`."""
+    values = {column: F.col(f"{column}_value") for column in table.columns}
+    return lines.withColumns({**values, "created_at": moment(loaded_at)})
+
+
+def as_lines(rows: DataFrame, table: Table) -> DataFrame:
+    """Let typed rows that have a `line_no` go through the checks for delivered lines."""
+    return rows.selectExpr("*", *(f"{column} AS {column}_value" for column in table.columns))
 
 
 def with_generated_ids(
@@ -49,6 +55,17 @@ def delivered_keys(lines: DataFrame, table: Table) -> DataFrame:
     return lines.select(read_id(table.key).alias(table.key)).distinct()
 
 
+def referenced_parents(
+    lines: DataFrame, table: Table, read: Callable[[Table], DataFrame]
+) -> dict[Table, DataFrame]:
+    """The stored keys that the lines may refer to, as `mark_references` takes them."""
+    parents = {}
+    for field, parent in zip(table.reference_fields, table.parents):
+        named = lines.select(read_id(field.name).alias(parent.key))
+        parents[parent] = pruned_to(read(parent).select(parent.key), named, [parent.key])
+    return parents
+
+
 def mark_keys(lines: DataFrame, table: Table, stored: DataFrame | None = None) -> DataFrame:
     """For unique columns, add the lowest line with the same value and whether it is `stored`.
 
@@ -78,6 +95,7 @@ def _colliding_values(
     if stored is None:
         return values.where("_lines > 1").withColumn("_stored", F.lit(False))
     taken = stored.selectExpr(f"{field.name} AS {field.name}_value", "true AS _stored")
+    taken = pruned_to(taken, values, [f"{field.name}_value"])
     if field.name != table.key:
         taken = taken.distinct()
     return values.join(taken, f"{field.name}_value", "left").where("_lines > 1 OR _stored")

@@ -51,7 +51,7 @@ _MESSAGES = {
 class Rule(NamedTuple):
     """A line gets `message` where `broken` is true."""
 
-    message: str
+    message: str | Column
     broken: Column
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tillhouse.analytics.payments import latest_transactions
 from tillhouse.functions.clock import moment, now
 from tillhouse.operators import feed
+from tillhouse.operators.pruning import pruned_to
 from tillhouse.session import side_by_side
 from tillhouse.sources.scratch import checkpoint, checkpoint_with_totals
 from tillhouse.sources.text_files import read_text_files
@@ -70,16 +71,16 @@ def process_files(
     if "site_name" not in files.columns:
         files = files.withColumn("site_name", F.lit(options.site_name).cast("string"))
     with warehouse.change() as change:
-        done = change.read(JOBS).where("input_processor.status != 'processing'")
+        logged = _logged_jobs(change, files)
         pending, counts = checkpoint_with_totals(
             files.select("file_name", "site_name", "content")
-            .join(done, F.expr("file_name = file"), "left_anti")
-            .dropDuplicates(["file_name"]),
+            .dropDuplicates(["file_name"])
+            .join(logged.where("status != 'processing'"), "file_name", "left_anti"),
             files=F.count("*"),
         )
         if not counts["files"]:
             return 0
-        jobs = _open_jobs(pending, change, options.reverse)
+        jobs = _open_jobs(pending, logged.drop("status"), change, options.reverse)
     with warehouse.change() as finishing:
         if finishing.paths(JOBS) != change.paths(JOBS):
             raise ConcurrentChangeError("another run is processing the same feed")
@@ -87,11 +88,15 @@ def process_files(
     return counts["files"]
 
 
-def _open_jobs(pending: DataFrame, change: Change, reverse: bool) -> DataFrame:
+def _logged_jobs(stored: Snapshot, files: DataFrame) -> DataFrame:
+    jobs = stored.read(JOBS).selectExpr("file AS file_name", "job_id", "input_processor.status")
+    return pruned_to(jobs, files, ["file_name"])
+
+
+def _open_jobs(pending: DataFrame, logged: DataFrame, change: Change, reverse: bool) -> DataFrame:
     """Open a job for every file that has none; return all files with `job_id` and `start_time`."""
-    left_open = change.read(JOBS).selectExpr("file AS file_name", "job_id")
     started = pending.select("file_name", "site_name", moment(now()).alias("start_time"))
-    new = started.join(left_open, "file_name", "left_anti")
+    new = started.join(logged, "file_name", "left_anti")
     opened_before = change.mark(_OPENED_MARK, 0)
     opened, counts = checkpoint_with_totals(
         feed.with_job_ids(new, opened_before + 1, reverse),
@@ -99,7 +104,7 @@ def _open_jobs(pending: DataFrame, change: Change, reverse: bool) -> DataFrame:
     )
     change.append(JOBS, feed.open_job_records(opened))
     change.set_mark(_OPENED_MARK, opened_before + counts["jobs"])
-    return opened.unionByName(started.join(left_open, "file_name"))
+    return opened.unionByName(started.join(logged, "file_name"))
 
 
 def _finish_jobs(pending: DataFrame, jobs: DataFrame, change: Change, options: FeedOptions) -> None:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.clock import now
 from tillhouse.operators.integrity import with_generated_ids
 from tillhouse.operators.payloads import EVENT_KEYS, explode_batches, validate_payloads
+from tillhouse.operators.pruning import pruned_to
 from tillhouse.operators.skew import lookup
 from tillhouse.operators.validation import Rule, messages
 from tillhouse.schema import EVENTS
@@ -59,7 +60,8 @@ def store_batches(
     batches: DataFrame, change: Change, strict: bool = False, loaded_at: datetime | None = None
 ) -> None:
     """Add the events, receipts, rejections and answers of the unanswered requests to `change`."""
-    unanswered = batches.join(change.read(REQUESTS), "batch_id", "left_anti")
+    answered = pruned_to(change.read(REQUESTS).select("batch_id"), batches, ["batch_id"])
+    unanswered = batches.dropDuplicates(["batch_id"]).join(answered, "batch_id", "left_anti")
     elements = _with_unknown_ids(validate_payloads(explode_batches(unanswered)), change)
     judged, counts = checkpoint_with_totals(
         _roll_back_requests(elements) if strict else _reject_events(elements),
@@ -80,10 +82,10 @@ def store_batches(
 
 def _with_unknown_ids(elements: DataFrame, stored: Snapshot) -> DataFrame:
     """Add `is_valid` for elements that pass validation, and their broken references as errors."""
-    for field in EVENTS.reference_fields:
-        parent = stored.read(field.references.name)
-        known = parent.selectExpr(field.name, f"true AS {field.name}_known")
-        elements = lookup(elements, known, [field.name], "left")
+    marked = elements
+    for parent in EVENTS.parents:
+        known = stored.read(parent.name).selectExpr(parent.key, f"true AS {parent.key}_known")
+        marked = lookup(marked, pruned_to(known, elements, [parent.key]), [parent.key], "left")
     unknown = messages(
         [
             Rule("Unknown user_id", F.expr("user_id_known IS NULL")),
@@ -91,7 +93,7 @@ def _with_unknown_ids(elements: DataFrame, stored: Snapshot) -> DataFrame:
         ]
     )
     return (
-        elements.withColumn("is_valid", F.expr("size(errors) = 0"))
+        marked.withColumn("is_valid", F.expr("size(errors) = 0"))
         .withColumn("errors", F.when(F.col("is_valid"), unknown).otherwise(F.col("errors")))
         .withColumn("event", F.expr("IF(size(errors) > 0, to_json(element), NULL)"))
         .select(*_ARRIVAL_ORDER, *EVENT_KEYS, "event", "refusal", "is_valid", "errors")

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.clock import moment, now
 from tillhouse.operators import integrity, validation
+from tillhouse.operators.pruning import pruned_to
 from tillhouse.operators.validation import ERRORS
 from tillhouse.plans.quarantine import write_quarantine
 from tillhouse.plans.summary import adjust_summary
-from tillhouse.schema import ORDER_ITEMS, ORDERS, USERS
+from tillhouse.schema import ORDER_ITEMS, ORDERS
 from tillhouse.session import side_by_side
 from tillhouse.sources.scratch import checkpoint
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import Snapshot, Warehouse
 
 
 def merge_orders(
@@ -29,14 +30,14 @@ def merge_orders(
     """
     values = ", ".join(ORDERS.columns[1:])
     with warehouse.change() as change:
-        judged = checkpoint(_judge_lines(lines, change.read(USERS.name)))
+        judged = checkpoint(_judge_lines(lines, change))
         delivered = (
             judged.where(f"{ERRORS} IS NULL")
             .selectExpr("line_no", *(f"{column}_value AS {column}" for column in ORDERS.columns))
             .groupBy("order_id")
             .agg(F.expr(f"max_by(struct({values}), line_no) AS new"))
         )
-        stored = change.read(ORDERS.name).selectExpr(
+        stored = pruned_to(change.read(ORDERS.name), delivered, ["order_id"]).selectExpr(
             "order_id", f"struct({values}) AS old", "created_at"
         )
         changed = checkpoint(delivered.join(stored, "order_id", "left").where("NOT new <=> old"))
@@ -54,14 +55,15 @@ def merge_orders(
     return changed.selectExpr("order_id", "IF(old IS NULL, 'inserted', 'updated') AS merge_action")
 
 
-def _judge_lines(lines: DataFrame, users: DataFrame) -> DataFrame:
+def _judge_lines(lines: DataFrame, stored: Snapshot) -> DataFrame:
     """Unlike in a load, a repeated or stored order id is welcome here."""
     rules = [
         *validation.format_rules(ORDERS),
         *validation.column_rules(ORDERS),
         *validation.reference_rules(ORDERS),
     ]
-    marked = integrity.mark_references(lines, ORDERS, {USERS: users})
+    parents = integrity.referenced_parents(lines, ORDERS, lambda parent: stored.read(parent.name))
+    marked = integrity.mark_references(lines, ORDERS, parents)
     return validation.with_errors(integrity.with_values(marked, ORDERS.fields), rules)
 
 

@@ -1,7 +1,8 @@
 """The full reload: replace all five tables with a delivery, or leave all of them as they are.
 
-Only the stored constraints apply, not the validation rules, and nothing is quarantined away: one
-bad line fails the whole delivery.
+Only the stored constraints apply, not the validation rules, and one bad line fails the whole
+delivery. The new tables are written first, audited where they lie and only then published. That way
+whole rows are never shuffled; the checks of keys and references read just those columns.
 """
 
 from __future__ import annotations
@@ -16,14 +17,14 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.clock import now
 from tillhouse.operators import integrity, validation
-from tillhouse.operators.validation import ERRORS
+from tillhouse.operators.validation import ERRORS, Rule
 from tillhouse.plans.quarantine import write_quarantine
 from tillhouse.plans.summary import SUMMARY, build_summary
 from tillhouse.schema import TABLES, Table
 from tillhouse.session import side_by_side
 from tillhouse.sources.delivery import read_delivery
 from tillhouse.sources.scratch import checkpoint_with_totals
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import Change, Snapshot, Warehouse
 
 
 @dataclass(frozen=True)
@@ -53,50 +54,61 @@ def reload_delivery(
 
     If a `quarantine` folder is given, the bad lines are written there with their reasons.
     """
-    missing = [table.name for table in TABLES if table not in delivery]
-    if missing:
+    if missing := [table.name for table in TABLES if table not in delivery]:
         raise FileNotFoundError(f"a reload needs every table; missing: {', '.join(missing)}")
     loaded_at = loaded_at or now()
-
-    def check(table: Table) -> tuple[DataFrame, dict[str, int]]:
-        judged, counts = checkpoint_with_totals(
-            _judge_lines(delivery, table),
-            rows_read=F.count("*"),
-            rows_bad=F.count(ERRORS),
-        )
-        if quarantine:
-            write_quarantine(judged, table, quarantine)
-        return integrity.to_stored_rows(judged, table, loaded_at), counts
-
-    rows, counts = zip(*side_by_side(warehouse.spark, (partial(check, table) for table in TABLES)))
-    failed = any(count["rows_bad"] for count in counts)
-    if not failed:
-        with warehouse.change() as change:
-            for table in TABLES:
-                change.create(table.name, table.schema)
-            appends = (partial(change.append, table.name, new) for table, new in zip(TABLES, rows))
-            side_by_side(change.spark, appends)
-            if change.has(SUMMARY):
-                build_summary(change)
+    with warehouse.change() as change:
+        drafts = (partial(_draft, change, table, delivery[table], loaded_at) for table in TABLES)
+        side_by_side(change.spark, drafts)
+        audits = (partial(_audit, change, table, delivery[table], quarantine) for table in TABLES)
+        counts = side_by_side(change.spark, audits)
+        failed = any(rows_bad for _, rows_bad in counts)
+        if failed:
+            change.discard()
+        else:
+            _adopt_drafts(change)
     status = "failed" if failed else "loaded"
-    return [TableReload(table.name, status, **count) for table, count in zip(TABLES, counts)]
+    return [TableReload(table.name, status, *count) for table, count in zip(TABLES, counts)]
+
+
+def _draft(change: Change, table: Table, lines: DataFrame, loaded_at: datetime) -> None:
+    """Write the typed rows, each with its line number and what is wrong with its own cells."""
+    typed = integrity.with_values(lines, table.fields)
+    judged = validation.with_errors(typed, validation.column_rules(table))
+    change.create(table.name, f"{table.schema}, line_no bigint, {ERRORS} string")
+    change.append(table.name, integrity.to_stored_rows(judged, table, loaded_at))
 
 
-def _judge_lines(delivery: Mapping[Table, DataFrame], table: Table) -> DataFrame:
-    """References must name a line of the delivery, since the stored rows are about to go."""
-    lines = delivery[table]
+def _audit(
+    drafts: Snapshot, table: Table, lines: DataFrame, quarantine: str | None
+) -> tuple[int, int]:
+    """Count a draft's lines and its bad ones. A reference must name a line of the delivery."""
+    draft = drafts.read(table.name)
     parents = {
-        parent: integrity.delivered_keys(delivery[parent], parent) for parent in table.parents
+        parent: drafts.read(parent.name).select(parent.key).distinct() for parent in table.parents
     }
     rules = [
         *validation.repeat_rules(table),
-        *validation.column_rules(table),
+        Rule(F.col(ERRORS), F.isnotnull(ERRORS)),
         *validation.reference_rules(table),
     ]
-    return (
-        lines.transform(integrity.mark_keys, table)
+    bad, counts = checkpoint_with_totals(
+        integrity.as_lines(draft, table)
+        .transform(integrity.mark_keys, table)
         .transform(integrity.mark_references, table, parents)
-        .transform(integrity.with_values, table.fields)
         .transform(validation.with_errors, rules)
-        .select(*lines.columns, *(f"{column}_value" for column in table.columns), ERRORS)
+        .where(f"{ERRORS} IS NOT NULL")
+        .select("line_no", ERRORS),
+        lines=F.count("*"),
     )
+    if quarantine:
+        write_quarantine(lines.join(bad, "line_no"), table, quarantine)
+    return draft.count(), counts["lines"]
+
+
+def _adopt_drafts(change: Change) -> None:
+    """Keep the drafts' files as the tables, without the columns that only the audit needed."""
+    for table in TABLES:
+        change.create(table.name, table.schema, change.paths(table.name))
+    if change.has(SUMMARY):
+        build_summary(change)

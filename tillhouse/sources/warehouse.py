@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillhouse.operators.frames import no_rows
+from tillhouse.operators.pruning import pruned_to
 from tillhouse.operators.skew import lookup
 from tillhouse.schema import TABLES, Table
 from tillhouse.sources.folders import Location
@@ -117,6 +118,10 @@ class Change(Snapshot):
         elif add is not None:
             self.append(table, add)
 
+    def discard(self) -> None:
+        """Forget all writes so far, so that none of them is published."""
+        self.written.clear()
+
     def conflicts_with(self, listing: Mapping[str, Any]) -> list[str]:
         """What this change has read or written that is different in a newer listing."""
         touched = self._used | self.written.keys()
@@ -131,6 +136,7 @@ class Change(Snapshot):
         if not self.paths(table):
             return set()
         located = self.read(table).select(*keys.columns, "_metadata.file_path")
+        located = pruned_to(located, keys, keys.columns)
         files = lookup(located, keys, keys.columns, "semi").select("file_path").distinct()
         return {_plain_path(row.file_path) for row in files.collect()}
 

@@ -12,6 +12,7 @@ from tillhouse.arguments import require_positive
 from tillhouse.functions.clock import hour_of
 from tillhouse.functions.measures import stage_counts, stage_rates
 from tillhouse.operators.payloads import EVENT_KEYS
+from tillhouse.operators.pruning import pruned_to
 from tillhouse.session import settings
 from tillhouse.sources.scratch import checkpoint
 from tillhouse.sources.warehouse import Change
@@ -91,11 +92,9 @@ def follow_retention(
     expected = signups(users).withColumn("event_day", F.date_add("signup_day", day))
 
     def store(batch: DataFrame, change: Change) -> None:
-        returned = checkpoint(
-            expected.join(active_days(batch), ["user_id", "event_day"], "left_semi").join(
-                change.read(_RETURNED_USERS), "user_id", "left_anti"
-            )
-        )
+        on_time = expected.join(active_days(batch), ["user_id", "event_day"], "left_semi")
+        counted = pruned_to(change.read(_RETURNED_USERS), on_time, ["user_id"])
+        returned = checkpoint(on_time.join(counted, "user_id", "left_anti"))
         grown = (
             change.read(RETENTION)
             .join(returned.groupBy("signup_day").count(), "signup_day")

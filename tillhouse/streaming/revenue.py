@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.analytics.products import SALES, sales_totals
 from tillhouse.analytics.revenue import DAILY_REVENUE_SCHEMA, revenue_by_day
 from tillhouse.functions.measures import sums
+from tillhouse.operators.pruning import pruned_to
 from tillhouse.operators.skew import lookup
 from tillhouse.session import side_by_side
 from tillhouse.sources.scratch import checkpoint
@@ -54,8 +55,8 @@ def follow_product_revenue(
         new_orders = news.where("is_paid IS NOT NULL").select("order_id", "is_paid")
         new_items = news.where("is_paid IS NULL").drop("is_paid")
         items = change.read(_WAITING_ITEMS).unionByName(new_items)
-        arrived = change.read(_ARRIVED_ORDERS).unionByName(new_orders)
-        matched = checkpoint(lookup(items, arrived, ["order_id"], "left"))
+        earlier = pruned_to(change.read(_ARRIVED_ORDERS), items, ["order_id"])
+        matched = checkpoint(lookup(items, earlier.unionByName(new_orders), ["order_id"], "left"))
         side_by_side(
             change.spark,
             [

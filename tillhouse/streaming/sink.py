@@ -6,12 +6,16 @@ No stream has a watermark: a row counts however late it arrives, as it does in t
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import suppress
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.sources.warehouse import Change, Warehouse
+from tillhouse.sources.warehouse import Change, ConcurrentChangeError, Warehouse
+
+# How often a micro-batch is tried again after another job has changed a table under it.
+RETRIES = 3
 
 
 @dataclass(frozen=True)
@@ -58,10 +62,17 @@ class Sink:
         output_mode: str = "append",
     ) -> StreamingQuery:
         """Call `handle`, which must cope with a repeat, with every micro-batch and its number."""
+
+        def handle_with_retries(batch: DataFrame, number: int) -> None:
+            for _ in range(RETRIES):
+                with suppress(ConcurrentChangeError):
+                    return handle(batch, number)
+            return handle(batch, number)
+
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         return (
             rows.writeStream.outputMode(output_mode)
-            .foreachBatch(handle)
+            .foreachBatch(handle_with_retries)
             .option("checkpointLocation", f"{self.warehouse.root}/_streams/{name}")
             .trigger(**trigger)
             .start()
