@@ -33,6 +33,7 @@ def test_load_check_and_report(run, tmp_path):
     assert '"rows_inserted": 4' in run("load", folder, "--quarantine", tmp_path)
     run("init")
     run("check")
+    assert "order_item_id" in run("inspect", "keys", folder)
     again = run("load", folder, "--quarantine", tmp_path, "--strict", exit_code=1)
     assert "nothing was stored" in again
     assert "Trowel" not in run("report", "top_products", "limit=1")
@@ -64,13 +65,18 @@ def test_intake_and_upkeep(run, shop, tmp_path):
     run("delete-orders", "--status", "cancelled")
     run("compact")
     run("summarise")
+    run("compact", "feed_jobs")
+    assert "/feed_jobs/" in run("unused")
+    assert "north" in run("report", "feed_site_daily")
+    assert "T1" in run("report", "feed_latest_transactions")
+    assert "2024-05" in run("report", "approx_active_users")
     assert tuples(shop.read("ingest_requests"), "batch_id", "status_code") == [(17, 201)]
     counts = {"orders": 3, "events": 4, "live_daily_revenue": 1, "daily_revenue": 2}
     assert {table: shop.read(table).count() for table in counts} == counts
 
 
-def test_every_listed_function_asks_only_for_shop_tables():
+def test_every_listed_function_asks_only_for_stored_tables():
     for function in (*catalog.REPORTS.values(), *catalog.STREAMS.values()):
         parameters = signature(function, eval_str=True).parameters.values()
         tables = {parameter.name for parameter in parameters if parameter.annotation is DataFrame}
-        assert tables and tables <= {table.name for table in TABLES}
+        assert tables and tables <= {"files", "records", "sketches", *(t.name for t in TABLES)}

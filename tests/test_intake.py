@@ -36,6 +36,9 @@ def test_a_request_is_stored_once_whatever_happens(spark, shop, crash):
             (2, 400, 0, 0, [], "Events array cannot be empty"),
         ]
         assert tuples(shop.read("events"), "event_id") == [(1,), (2,), (7,), (8,), (9,)]
+    assert tuples(shop.read(ingest.REJECTIONS))[1:] == [
+        (2, -1, "[]", ["Events array cannot be empty"])
+    ]
     (rejection,) = tuples(ingest.responses(shop), "batch_id", "invalid_events")[0][1]
     assert (rejection["index"], rejection["errors"]) == (1, ["Unknown user_id"])
     assert json.loads(rejection["event"]) == VIEW | {"user_id": 9}

@@ -14,6 +14,7 @@ from tillhouse.analytics.products import product_revenue
 from tillhouse.analytics.revenue import daily_revenue
 from tillhouse.operators.validation import ERRORS
 from tillhouse.plain_sql import plain_sql
+from tillhouse.plans.event_log import compact_events
 from tillhouse.plans.exports import read_daily_revenue
 from tillhouse.plans.load import load_delivery, load_folder
 from tillhouse.plans.quarantine import read_quarantine
@@ -25,7 +26,7 @@ from tillhouse.schema import EVENTS, ORDER_ITEMS, ORDERS, PRODUCTS, TABLES, USER
 from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.warehouse import Warehouse
 
-# A user with a bad address, an order of that user, an item of that order and a damaged event.
+# Made up: a user with a bad address, their order, an item of that order and a damaged event.
 BAD_LINES = {
     "users": "3,nobody,Cy,2024-03-01\n",
     "orders": "5,3,2024-03-05,paid,1\n",
@@ -107,6 +108,20 @@ def test_views_show_a_later_load_and_equal_the_reports(spark, warehouse, tmp_pat
     assert spark.table("v_top_products").collect() == by_product.collect()
 
 
+def test_catalog_views_follow_the_jobs_of_other_sessions(spark, warehouse, tmp_path):
+    spark.sql(f"CREATE DATABASE published LOCATION '{tmp_path}/database'")
+    publish_views(warehouse, "published")
+    reader, writer = spark.newSession(), Warehouse(spark.newSession(), warehouse.root)
+    assert reader.table("published.v_top_products").isEmpty()
+    load_folder(write_delivery(tmp_path / "in"), writer, str(tmp_path))
+    compact_events(writer)
+    with writer.change() as change:
+        change.append("events", change.read("events").limit(1))
+    assert tuples(reader.table("published.v_top_products"), "total_revenue") == [(10,), (40,)]
+    assert reader.table("published.v_daily_revenue").count() == 2
+    assert reader.table("published.events").count() == 4
+
+
 def test_a_bad_delivery_replaces_nothing(spark, shop, tmp_path):
     before = shop.snapshot().paths("users")
     bad_event = "7,1,purchase,9,2024\n"

@@ -95,9 +95,13 @@ def test_segments_are_tight(spark, sample):
     assert distances[buyers.index, buyers.segment].sum() <= 0.36 * (points**2).to_numpy().sum()
 
 
-def test_identical_buyers_share_a_segment(spark):
-    orders = frame(spark, ORDERS.schema, [(n, n, "2024-01-01", "paid", "-5") for n in (1, 2, 3)])
-    assert tuples(customer_segments(orders), "segment") == [(0,)] * 3
+@pytest.mark.parametrize(
+    "amounts, segments", [(["7"], [0]), (["-5"] * 3, [0, 0, 0]), (["90", "1", "90"], [1, 0, 1])]
+)
+def test_fewer_kinds_of_buyer_than_segments(spark, amounts, segments):
+    rows = [(n, n, "2024-01-01", "paid", amount) for n, amount in enumerate(amounts)]
+    buyers = customer_segments(frame(spark, ORDERS.schema, rows))
+    assert tuples(buyers, "user_id", "segment") == list(enumerate(segments))
 
 
 def test_churn_is_predicted(spark, sample):

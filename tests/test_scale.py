@@ -80,6 +80,11 @@ def test_a_small_batch_does_not_shuffle_a_large_table(spark):
     assert pruned_to(batch, stored, ["id"]) is batch
 
 
+def test_the_ids_of_recent_orders_reach_the_scan_of_items(spark, sample, like_a_cluster):
+    plan = plan_of(analytics.top_products_recent(spark, sample))
+    assert re.search(r"shop_order_items.*\nPushedFilters: .*GreaterThanOrEqual\(order_id", plan)
+
+
 def test_a_date_range_and_its_columns_reach_the_scan(spark, sample):
     plan = plan_of(analytics.daily_revenue_range(spark, sample))
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(order_date.*EqualTo\(status", plan)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.json_values import to_json_text
 from tillhouse.functions.measures import item_amount, or_zero
 from tillhouse.operators.ordering import top_per_group
+from tillhouse.operators.pruning import pruned_to
 from tillhouse.operators.skew import lookup
 
 NO_ORDERS = "No orders found for this user"
@@ -28,6 +29,7 @@ def user_orders(
     newest_first = [F.desc("order_date"), F.desc("order_id")]
     if user_id is not None:
         orders = orders.where(F.col("user_id") == int(user_id))
+        order_items = pruned_to(order_items, orders, ["order_id"])
     newest = top_per_group(orders, ["user_id"], newest_first, limit, "age")
     nested = _nested_items(lookup(order_items, newest, ["order_id"], "left_semi"), products)
     all_null = F.from_json(F.lit("[{}]"), nested.schema["items"].dataType)

@@ -16,6 +16,7 @@ from tillhouse.arguments import require_positive
 from tillhouse.functions.clock import day_of, month_label
 from tillhouse.functions.measures import item_amount, or_zero, percentage, sums
 from tillhouse.operators.ordering import scan_in_order, sum_before, top_per_group
+from tillhouse.operators.pruning import pruned_to
 from tillhouse.operators.skew import lookup
 from tillhouse.sources.scratch import checkpoint
 
@@ -69,7 +70,8 @@ def top_products_recent(
     require_positive(days=days)
     cutoff = orders.select(F.max("order_date") - F.lit(timedelta(days=days))).scalar()
     recent = orders.where(F.col("order_date") >= cutoff)
-    return top_products(products, order_items, recent, limit).drop("category")
+    recent_items = pruned_to(order_items, paid(recent), ["order_id"])
+    return top_products(products, recent_items, recent, limit).drop("category")
 
 
 def top_products_per_category(

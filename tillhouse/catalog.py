@@ -1,4 +1,4 @@
-"""The reports and streams by name, and calling them with tables and text options."""
+"""Reports, inspections and streams by name, and calling them with tables and text options."""
 
 from __future__ import annotations
 
@@ -18,11 +18,15 @@ from tillhouse.analytics import (
     estimates,
     funnels,
     orders,
+    payments,
     products,
     retention,
     revenue,
 )
 from tillhouse.models import cart_conversion, categories, churn, forecast, recommendations, segments
+from tillhouse.operators import inspection, quality
+from tillhouse.plans import event_log, feed
+from tillhouse.sources.warehouse import Snapshot
 from tillhouse.streaming import events as live_events
 from tillhouse.streaming import revenue as live_revenue
 from tillhouse.streaming import shoppers as live_shoppers
@@ -61,6 +65,10 @@ REPORTS = {
     "product_families": baskets.product_families,
     "frequent_baskets": baskets.frequent_baskets,
     "product_page_rank": browsing.product_page_rank,
+    "feed_site_daily": payments.site_health,
+    "feed_order_match": payments.payment_order_match,
+    "feed_latest_transactions": payments.latest_transactions,
+    "approx_active_users": estimates.active_user_estimates,
     "approx_order_value_quantiles": estimates.order_value_quantiles,
     "approx_heavy_hitters": estimates.heavy_hitters,
     "approx_category_overlap": estimates.category_overlap,
@@ -72,6 +80,16 @@ REPORTS = {
     "category_suggestion": categories.suggest_categories,
 }
 
+# Each takes a delivery and the stored tables.
+INSPECTIONS = {
+    "profile": lambda delivery, _: inspection.profile(delivery),
+    "types": lambda delivery, _: inspection.schema_violations(delivery),
+    "ranges": lambda delivery, _: inspection.domain_violations(delivery),
+    "keys": inspection.unique_violations,
+    "references": inspection.reference_violations,
+    "quality": lambda delivery, _: quality.check_delivery(delivery),
+}
+
 STREAMS = {
     "daily_revenue": live_revenue.follow_daily_revenue,
     "product_revenue": live_revenue.follow_product_revenue,
@@ -83,6 +101,14 @@ STREAMS = {
 }
 
 
+def report_input(stored: Snapshot, parameter: str) -> DataFrame:
+    """The stored rows that a report's parameter stands for."""
+    if parameter == "files":
+        return feed.processed_files(stored)
+    tables = {"records": feed.RECORDS, "sketches": event_log.USER_SKETCHES}
+    return stored.read(tables.get(parameter, parameter))
+
+
 def call(
     function: Callable[..., Any],
     table: Callable[[str], DataFrame],

@@ -8,6 +8,7 @@ import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
+from functools import partial
 from pathlib import Path
 from typing import Any
 
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tillhouse import catalog
 from tillhouse.operators import quality
+from tillhouse.operators.frames import no_rows
 from tillhouse.plans import database_sync, event_log, exports, feed, orders
 from tillhouse.plans.load import load_folder
 from tillhouse.plans.refresh import daily_refresh
@@ -35,6 +37,7 @@ from tillhouse.session import build_session
 from tillhouse.sources.arrivals import arriving
 from tillhouse.sources.csv_files import read_lines
 from tillhouse.sources.database import Database
+from tillhouse.sources.delivery import read_delivery
 from tillhouse.sources.text_files import stream_request_files
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming import intake
@@ -171,7 +174,20 @@ def _summarise(warehouse: Warehouse, args: Namespace) -> None:
 def _report(warehouse: Warehouse, args: Namespace) -> None:
     """Run a report or model on the stored tables."""
     options = dict(option.partition("=")[::2] for option in args.options)
-    _deliver(catalog.call(catalog.REPORTS[args.name], warehouse.snapshot().read, options), args)
+    tables = partial(catalog.report_input, warehouse.snapshot())
+    _deliver(catalog.call(catalog.REPORTS[args.name], tables, options), args)
+
+
+def _inspect(warehouse: Warehouse, args: Namespace) -> None:
+    """Examine a CSV delivery without loading it."""
+    nothing = {table: no_rows(warehouse.spark, table.line_schema) for table in TABLES}
+    delivery = nothing | read_delivery(warehouse.spark, args.folder)
+    _deliver(catalog.INSPECTIONS[args.name](delivery, warehouse.snapshot().shop_tables()), args)
+
+
+def _views(warehouse: Warehouse, args: Namespace) -> None:
+    """Publish the tables and the revenue views in a database of Spark's catalog."""
+    publish_views(warehouse, args.database)
 
 
 def _sql(warehouse: Warehouse, args: Namespace) -> None:
@@ -239,6 +255,7 @@ def build_parser() -> ArgumentParser:
     payments.add_argument("--escaped-names", action="store_true", help="names are URL-encoded")
 
     command("check", _check)
+    command("views", _views).add_argument("database")
     command("compact", _compact).add_argument("table", nargs="?", default=EVENTS.name)
     command("unused", _unused)
     command("summarise", _summarise)
@@ -247,7 +264,10 @@ def build_parser() -> ArgumentParser:
     report.add_argument("name", choices=catalog.REPORTS, metavar="name", help="one of %(choices)s")
     report.add_argument("options", nargs="*", metavar="option=value")
     sql.add_argument("query")
-    for job in (report, sql):
+    inspect = command("inspect", _inspect)
+    inspect.add_argument("name", choices=catalog.INSPECTIONS)
+    inspect.add_argument("folder", help="folder with users.csv, products.csv and so on")
+    for job in (report, sql, inspect):
         job.add_argument("--export", help="write all rows to this folder as JSON lines")
         job.add_argument("--show", type=int, default=20, help="rows to print without --export")
 

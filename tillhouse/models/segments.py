@@ -36,7 +36,8 @@ def customer_segments(orders: DataFrame, segments: int = 5, seed: int = 0) -> Da
         for name, axis in _AXES.items()
     ]
     points = measured.withColumn("features", array_to_vector(F.array(standardised)))
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=5e-3).fit(points)
+    # The block solver fails when there are fewer distinct points than segments.
+    model = KMeans(k=segments, seed=seed, maxIter=100, tol=5e-3, solver="row").fit(points)
     spending = [(centre[-1], cluster) for cluster, centre in enumerate(model.clusterCenters())]
     numbers = F.lit([sorted(spending).index(cluster) for cluster in spending])
     return model.transform(points).select(

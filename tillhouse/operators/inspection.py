@@ -1,4 +1,4 @@
-"""A first look at a delivery, column by column, before anything is loaded."""
+"""Examining a whole delivery before anything is loaded: its profile and its broken constraints."""
 
 from __future__ import annotations
 
@@ -7,11 +7,51 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators import integrity
 from tillhouse.operators.frames import union_all
 from tillhouse.schema import Table
 
+Tables = Mapping[Table, DataFrame]
 
-def profile_delivery(delivery: Mapping[Table, DataFrame]) -> DataFrame:
+
+def schema_violations(delivery: Tables) -> DataFrame:
+    """The cells that cannot be stored in their column."""
+    return union_all(integrity.schema_violations(lines, table) for table, lines in delivery.items())
+
+
+def domain_violations(delivery: Tables) -> DataFrame:
+    """The values that break a range or a value list."""
+    return union_all(
+        integrity.domain_violations(lines, table)
+        for table, lines in delivery.items()
+        if integrity.domain_breaks(table)
+    )
+
+
+def unique_violations(delivery: Tables, stored: Tables) -> DataFrame:
+    """The keys that repeat in the delivery or collide with stored rows."""
+    return union_all(
+        integrity.unique_violations(lines, table, stored[table])
+        for table, lines in delivery.items()
+    )
+
+
+def reference_violations(delivery: Tables, stored: Tables) -> DataFrame:
+    """The references to a row that is neither stored nor on any delivered line."""
+    known = {
+        parent: integrity.delivered_keys(delivery[parent], parent)
+        .union(stored[parent].select(parent.key))
+        .distinct()
+        for parent in {parent for table in delivery for parent in table.parents}
+    }
+    return union_all(
+        integrity.reference_violations(lines, table, known)
+        for table, lines in delivery.items()
+        if table.parents
+    )
+
+
+def profile(delivery: Tables) -> DataFrame:
     """Missing cells, distinct values, longest value and most frequent value of every column.
 
     Cells compare as exact text. Each table is read once, and equal cells are counted before the

@@ -23,7 +23,7 @@ NOT_AN_INTEGER = "{} must be an integer"
 
 
 def explode_batches(batches: DataFrame) -> DataFrame:
-    """One row per array element, or one row with index -1 and a `refusal` for any other body.
+    """One row per array element; any other body has one with index -1, `refusal` and its text.
 
     `element` is a variant value, and rows with the same `batch_id` are one request. Spark treats a
     key that is repeated in an object as malformed JSON unless told otherwise, so this switches the
@@ -36,8 +36,9 @@ def explode_batches(batches: DataFrame) -> DataFrame:
     END"""
     return (
         batches.dropDuplicates(["batch_id"])
-        .select("batch_id", "received_at", json_array_elements("body").alias("elements"))
+        .select("batch_id", "received_at", "body", json_array_elements("body").alias("elements"))
         .withColumn("refusal", F.expr(refusal))
+        .selectExpr("* EXCEPT (body)", "IF(refusal IS NULL, NULL, body) AS refused_body")
         .selectExpr("* EXCEPT (elements)", "posexplode_outer(elements) AS (position, element)")
         .selectExpr("* EXCEPT (position)", "coalesce(position, -1) AS element_index")
     )

@@ -4,10 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.operators import feed, integrity, payloads, quality, validation
-from tillhouse.operators.frames import union_all
-from tillhouse.operators.profiling import profile_delivery
-from tillhouse.schema import EVENTS, ORDER_ITEMS, ORDERS, PRODUCTS, TABLES, USERS, Table
+from tillhouse.operators import feed, inspection, payloads, quality, validation
+from tillhouse.schema import EVENTS, ORDER_ITEMS, ORDERS, PRODUCTS, USERS, Table
 from tillhouse.sources.dataset import Dataset
 
 
@@ -43,46 +41,29 @@ def validate_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing cells, distinct values, longest and most frequent value per delivered column."""
-    return profile_delivery(Dataset(spark, data_dir).delivery())
+    return inspection.profile(Dataset(spark, data_dir).delivery())
 
 
 def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered cells that cannot be stored in their column."""
-    delivery = Dataset(spark, data_dir).delivery()
-    return union_all(integrity.schema_violations(lines, table) for table, lines in delivery.items())
+    return inspection.schema_violations(Dataset(spark, data_dir).delivery())
 
 
 def check_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered values that break a range or a value list."""
-    data = Dataset(spark, data_dir)
-    return union_all(
-        integrity.domain_violations(data.delivered(table), table)
-        for table in (PRODUCTS, ORDERS, ORDER_ITEMS, EVENTS)
-    )
+    return inspection.domain_violations(Dataset(spark, data_dir).delivery())
 
 
 def unique_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered keys that repeat in the delivery or collide with stored rows."""
     data = Dataset(spark, data_dir)
-    return union_all(
-        integrity.unique_violations(data.delivered(table), table, data.stored(table))
-        for table in TABLES
-    )
+    return inspection.unique_violations(data.delivery(), data.stored_tables())
 
 
 def fk_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered references to a user, product or order that is neither stored nor delivered."""
     data = Dataset(spark, data_dir)
-    parents = {
-        table: integrity.delivered_keys(data.delivered(table), table)
-        .union(data.stored(table).select(table.key))
-        .distinct()
-        for table in (USERS, PRODUCTS, ORDERS)
-    }
-    return union_all(
-        integrity.reference_violations(data.delivered(table), table, parents)
-        for table in (ORDERS, ORDER_ITEMS, EVENTS)
-    )
+    return inspection.reference_violations(data.delivery(), data.stored_tables())
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from tillhouse.functions.clock import moment, now
 from tillhouse.operators import feed
 from tillhouse.operators.pruning import pruned_to
 from tillhouse.session import side_by_side
-from tillhouse.sources.scratch import checkpoint, checkpoint_with_totals
+from tillhouse.sources.scratch import checkpoint, checkpoint_with_totals, written
 from tillhouse.sources.text_files import read_text_files
 from tillhouse.sources.warehouse import Change, ConcurrentChangeError, Snapshot, Warehouse
 
@@ -57,7 +57,10 @@ class FeedOptions:
 
 
 def process_folder(folder: str, warehouse: Warehouse, options: FeedOptions = FeedOptions()) -> int:
-    """Process the pending text files in `folder`; see `process_files`."""
+    """Process the pending text files in `folder`; see `process_files`.
+
+    This opens every file there. For a folder that keeps growing, use `follow_feed_folder`.
+    """
     return process_files(read_text_files(warehouse.spark, folder), warehouse, options)
 
 
@@ -110,7 +113,7 @@ def _open_jobs(pending: DataFrame, logged: DataFrame, change: Change, reverse: b
 def _finish_jobs(pending: DataFrame, jobs: DataFrame, change: Change, options: FeedOptions) -> None:
     parsed = checkpoint(feed.parse_files(pending.drop("site_name")))
     totals = checkpoint(feed.file_totals(parsed).join(jobs, "file_name"))
-    failed = feed.with_routing(totals).where("outcome = 'error'")
+    failed = written(feed.with_routing(totals).where("outcome = 'error'").select("file_name"))
     finished = feed.job_records(totals.withColumn("end_time", moment(now())))
     appends = [
         (RECORDS, parsed.where("is_good"), None),
@@ -147,11 +150,21 @@ def job_report(stored: Snapshot) -> DataFrame:
 def audit_jobs(stored: Snapshot) -> DataFrame:
     """Every job with the number of its file's rows in the record table, as `records_stored`."""
     kept = stored.read(RECORDS).groupBy("file_name").count()
-    return job_report(stored).join(kept, "file_name", "left").selectExpr(
+    jobs = job_report(stored).join(kept, "file_name", "left")
+    return jobs.selectExpr(
         "file_name", "job_id", "status", "raw_lines", "coalesce(count, 0) AS records_stored"
     )
 
 
+def processed_files(stored: Snapshot) -> DataFrame:
+    """Every file with its site, times and content, as the payment reports take them."""
+    jobs = current_jobs(stored).selectExpr("file AS file_name", "input_processor.*")
+    contents = stored.read(OK_FILES).union(stored.read(ERROR_FILES))
+    return jobs.join(contents, "file_name", "left").select(
+        "file_name", "site_name", "start_time", "end_time", "content"
+    )
+
+
 def store_latest_transactions(records: DataFrame, warehouse: Warehouse) -> None:
     """Replace `feed_transactions` with one current row per payment among the good `records`."""
     with warehouse.change() as change:

@@ -72,7 +72,7 @@ def store_batches(
         return
     writes = [
         partial(change.append, REQUESTS, _answers(judged)),
-        partial(change.append, REJECTIONS, judged.where("rejected OR rolls_back")),
+        partial(change.append, REJECTIONS, _rejections(judged)),
     ]
     if counts["accepted"]:
         accepted = judged.where("accepted").select(*_ARRIVAL_ORDER, *EVENT_KEYS)
@@ -92,15 +92,17 @@ def _with_unknown_ids(elements: DataFrame, stored: Snapshot) -> DataFrame:
             Rule("Unknown product_id", F.expr("has_product AND product_id_known IS NULL")),
         ]
     )
+    as_sent = "coalesce(to_json(element), refused_body)"
     return (
         marked.withColumn("is_valid", F.expr("size(errors) = 0"))
         .withColumn("errors", F.when(F.col("is_valid"), unknown).otherwise(F.col("errors")))
-        .withColumn("event", F.expr("IF(size(errors) > 0, to_json(element), NULL)"))
+        .withColumn("event", F.expr(f"IF(size(errors) > 0, {as_sent}, NULL)"))
         .select(*_ARRIVAL_ORDER, *EVENT_KEYS, "event", "refusal", "is_valid", "errors")
     )
 
 
 def _reject_events(elements: DataFrame) -> DataFrame:
+    """Any error rejects its element, and nothing else."""
     return elements.selectExpr(
         "*",
         "size(errors) = 0 AS accepted",
@@ -110,6 +112,7 @@ def _reject_events(elements: DataFrame) -> DataFrame:
 
 
 def _roll_back_requests(elements: DataFrame) -> DataFrame:
+    """An invalid element is rejected; a valid one with a broken reference fails its request."""
     elements = checkpoint(elements.selectExpr("*", "is_valid AND size(errors) > 0 AS rolls_back"))
     failed = elements.where("rolls_back").selectExpr("batch_id", "true AS failed").distinct()
     return lookup(elements, failed, ["batch_id"], "left").selectExpr(
@@ -119,6 +122,12 @@ def _roll_back_requests(elements: DataFrame) -> DataFrame:
     )
 
 
+def _rejections(judged: DataFrame) -> DataFrame:
+    """The elements that have errors, and every refused body whole, under index -1."""
+    reasons = F.expr("IF(refusal IS NULL, errors, array(refusal))")
+    return judged.where("size(errors) > 0").withColumn("errors", reasons)
+
+
 def _answers(judged: DataFrame) -> DataFrame:
     """The list of rejected positions is never longer than the one body it comes from."""
     position = F.expr("IF(rejected, element_index, NULL)")
@@ -178,7 +187,9 @@ def responses(warehouse: Warehouse) -> DataFrame:
     """Every answer, with its rejected elements nested as `invalid_events`."""
     stored = warehouse.snapshot()
     nested = "sort_array(collect_list(struct(element_index AS index, event, errors)))"
-    rejections = stored.read(REJECTIONS).groupBy("batch_id").agg(F.expr(nested).alias("nested"))
-    return stored.read(REQUESTS).join(rejections, "batch_id", "left").selectExpr(
+    elements = stored.read(REJECTIONS).where("element_index >= 0")
+    rejections = elements.groupBy("batch_id").agg(F.expr(nested).alias("nested"))
+    answers = stored.read(REQUESTS).join(rejections, "batch_id", "left")
+    return answers.selectExpr(
         "* EXCEPT (rejected_indexes, nested)", "coalesce(nested, array()) AS invalid_events"
     )

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from tillhouse.schema import TABLES
 from tillhouse.sources.warehouse import Warehouse
 
 VIEWS = {
     "v_daily_revenue": """
-        SELECT order_day, sum(total_amount) AS daily_revenue, count(*) AS total_orders
-        FROM (SELECT CAST(order_date AS date) AS order_day, * FROM orders WHERE status = 'paid')
+        SELECT
+            CAST(order_date AS date) AS order_day,
+            sum(total_amount) AS daily_revenue,
+            count(*) AS total_orders
+        FROM {orders}
+        WHERE status = 'paid'
         GROUP BY order_day
         ORDER BY order_day DESC
     """,
@@ -17,22 +22,24 @@ VIEWS = {
                 product_id,
                 sum(quantity) AS total_units_sold,
                 sum(quantity * unit_price) AS total_revenue
-            FROM order_items
-            LEFT SEMI JOIN (SELECT order_id FROM orders WHERE status = 'paid') USING (order_id)
+            FROM {order_items}
+            LEFT SEMI JOIN (SELECT order_id FROM {orders} WHERE status = 'paid') USING (order_id)
             GROUP BY product_id
         )
         SELECT product_id, product_name, category, total_units_sold, total_revenue
-        FROM sales JOIN products USING (product_id)
+        FROM sales JOIN {products} USING (product_id)
         ORDER BY total_revenue DESC, product_id
     """,
 }
 
 
-def publish_views(warehouse: Warehouse) -> None:
-    """Create or replace `v_daily_revenue` and `v_top_products` in the warehouse's session.
+def publish_views(warehouse: Warehouse, database: str | None = None) -> None:
+    """Create or replace `v_daily_revenue` and `v_top_products`, in this session or a `database`.
 
     They name their tables instead of holding their files, so they show whatever is loaded later.
     """
-    warehouse.register_tables()
+    warehouse.register_tables(database)
+    kind, prefix = ("VIEW", f"{database}.") if database else ("TEMPORARY VIEW", "")
+    tables = {table.name: prefix + table.name for table in TABLES}
     for name, query in VIEWS.items():
-        warehouse.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {query}")
+        warehouse.spark.sql(f"CREATE OR REPLACE {kind} {prefix}{name} AS {query.format(**tables)}")

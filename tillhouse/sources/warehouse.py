@@ -24,9 +24,7 @@ from tillhouse.operators.skew import lookup
 from tillhouse.schema import TABLES, Table
 from tillhouse.sources.folders import Location
 from tillhouse.sources.scratch import checkpoint
-
-# Session setting that names the warehouse whose tables are registered for SQL.
-_REGISTERED = "tillhouse.registeredWarehouse"
+from tillhouse.sources.sql_names import DATABASE_MARK, SESSION_WAREHOUSE, point_views
 
 
 class ConcurrentChangeError(RuntimeError):
@@ -52,6 +50,9 @@ class Snapshot:
             raise FileNotFoundError(f"the warehouse has no table {table}")
         return list(self._entry(table)["paths"])
 
+    def schema(self, table: str) -> StructType:
+        return StructType.fromDDL(self._entry(table)["schema"])
+
     def read(self, table: str) -> DataFrame:
         return self._read_paths(table, self.paths(table))
 
@@ -155,14 +156,13 @@ class Change(Snapshot):
         partition_by: Sequence[str] = (),
         folder: str | None = None,
     ) -> None:
-        schema = self._entry(table)["schema"]
         path = str(Location(self.spark, folder or f"{self._root}/{table}") / uuid4().hex)
         stored = [
             f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}"
-            for field in StructType.fromDDL(schema)
+            for field in self.schema(table)
         ]
         rows.selectExpr(*stored, *partition_by).write.partitionBy(*partition_by).parquet(path)
-        self.written[table] = {"schema": schema, "paths": [*keep, path]}
+        self.written[table] = {**self._entry(table), "paths": [*keep, path]}
 
 
 class Warehouse:
@@ -197,8 +197,7 @@ class Warehouse:
             with suppress(FileExistsError):
                 self._listing(version + 1).publish_text(json.dumps(listing | change.written))
                 break
-        if self.spark.conf.get(_REGISTERED, None) == self.root:
-            self.register_tables()
+        point_views(self.snapshot(), self.root, change.written)
 
     def create_tables(self, tables: Sequence[Table] = TABLES) -> None:
         """Start the shop tables afresh, empty."""
@@ -213,12 +212,20 @@ class Warehouse:
                 if not change.has(table):
                     change.create(table, schema)
 
-    def register_tables(self) -> None:
-        """Let SQL read the tables by name, and follow this session's changes to them."""
-        snapshot = self.snapshot()
-        for name in snapshot.names():
-            snapshot.read(name).createOrReplaceTempView(name)
-        self.spark.conf.set(_REGISTERED, self.root)
+    def register_tables(self, database: str | None = None) -> None:
+        """Let SQL read the tables by name.
+
+        Without `database` they are temporary views, which follow this session's changes. In a
+        database of the catalog they are for all its users, and follow the changes of every job.
+        """
+        if database:
+            self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", [database])
+            with self.change() as change:
+                change.set_mark(DATABASE_MARK, database)
+        else:
+            self.spark.conf.set(SESSION_WAREHOUSE, self.root)
+        stored = self.snapshot()
+        point_views(stored, self.root, stored.names())
 
     def unused_folders(self) -> list[str]:
         """The data folders that no table uses now. They can be removed while no job is running."""
