@@ -9,8 +9,8 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import dicts, frame, tuples
-from tillhouse.operators.graph import connected_components
+from tests.support import assert_same_rows, dicts, frame, tuples
+from tillhouse.operators.graph import connected_components, page_rank
 from tillhouse.operators.ordering import (
     as_of_join,
     max_before,
@@ -20,6 +20,7 @@ from tillhouse.operators.ordering import (
     sum_before,
 )
 from tillhouse.operators.pairs import repeated_pairs
+from tillhouse.operators.skew import lookup
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
@@ -83,3 +84,17 @@ def test_a_huge_basket_counts_without_being_paired_up(spark):
     huge = spark.range(200_000).selectExpr("0L AS order_id", "id AS product_id")
     small = frame(spark, "order_id bigint, product_id bigint", [(1, 7), (1, 9), (2, 7), (2, -1)])
     assert tuples(repeated_pairs(huge.union(small), 2)) == [(7, 9, 2, 3, 2)]
+
+
+def test_a_lookup_matches_keys_of_different_widths(spark):
+    narrow = frame(spark, "id int", [(7,), (None,)])
+    wide = frame(spark, "id bigint", [(7,), (2**40,), (None,)])
+    assert tuples(lookup(narrow, wide, ["id"])) == tuples(lookup(wide, narrow, ["id"])) == [(7,)]
+
+
+def test_page_rank_does_not_depend_on_how_hubs_are_cut(spark):
+    spokes = [(0, node, node) for node in range(1, 30)] + [(node, 0, 1) for node in range(1, 20)]
+    edges = frame(spark, "source bigint, target bigint, weight bigint", spokes)
+    whole, in_pieces = (dicts(page_rank(edges, 3, 0.85, size)) for size in (100, 4))
+    assert_same_rows(in_pieces, whole)
+    assert sum(node["score"] for node in whole) == pytest.approx(1)

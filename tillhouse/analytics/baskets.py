@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from fractions import Fraction
+from itertools import chain, islice
 from math import ceil
 
 from pyspark.sql import DataFrame
@@ -52,10 +54,8 @@ def product_families(
     )
     for end in ("source", "target"):
         links = lookup(links, products.selectExpr(f"product_id AS {end}"), [end], "left_semi")
-    members = (
-        products.join(connected_components(links), F.expr("product_id = node"), "left")
-        .selectExpr("product_id", "coalesce(component, product_id) AS component")
-    )
+    labelled = products.join(connected_components(links), F.expr("product_id = node"), "left")
+    members = labelled.selectExpr("product_id", "coalesce(component, product_id) AS component")
     totals = [F.min("product_id").alias("family_id"), F.count("*").alias("family_size")]
     return with_group_totals(members, ["component"], totals, "product_id").drop("component")
 
@@ -67,56 +67,61 @@ def frequent_baskets(
     min_baskets: int = 3,
     min_share: Fraction = Fraction("0.0002"),
 ) -> DataFrame:
-    """The sets of up to `max_size` products found in `min_baskets` and `min_share` of all baskets.
-
-    Sets grow a product at a time. A basket offers a set only those further products that form a
-    frequent pair with every member, and only frequent sets grow on, so no basket lists its subsets.
-    """
+    """The sets of up to `max_size` products found in `min_baskets` and `min_share` of all."""
     require_positive(max_size=max_size)
     if min_share <= 0:
         raise ValueError(f"min_share must be above 0, got {min_share!r}")
     baskets = _baskets(orders, order_items)
     support = max(min_baskets, ceil(min_share * _basket_count(baskets).first()[0]))
+    pairs = checkpoint(repeated_pairs(baskets, support))
+    by_size = chain(
+        [
+            _frequent(baskets.selectExpr("array(product_id) AS members"), support),
+            pairs.selectExpr("array(product_a, product_b) AS members", "pair_orders AS count"),
+        ],
+        _larger_sets(baskets, pairs, support),
+    )
+    return union_all(islice(by_size, max_size)).selectExpr(
+        "sort_array(members) AS product_ids", "size(members) AS set_size", "count AS basket_count"
+    )
 
-    def frequent(occurrences: DataFrame) -> DataFrame:
-        counted = occurrences.groupBy("product_ids").agg(F.count("*").alias("basket_count"))
-        return counted.where(f"basket_count >= {support}")
 
-    pairs = checkpoint(repeated_pairs(baskets, support))
-    levels = [
-        frequent(baskets.selectExpr("array(product_id) AS product_ids")),
-        pairs.selectExpr(
-            "array(product_a, product_b) AS product_ids", "pair_orders AS basket_count"
-        ),
-    ]
+def _frequent(occurrences: DataFrame, support: int) -> DataFrame:
+    return occurrences.groupBy("members").count().where(f"count >= {support}")
 
+
+def _larger_sets(baskets: DataFrame, pairs: DataFrame, support: int) -> Iterator[DataFrame]:
+    """The frequent sets of three products, then those of four, and so on.
+
+    A set grows from its rarest product to its most common. A basket offers it only the products
+    that form a frequent pair with every member, and only frequent sets grow on, so no basket lists
+    its subsets.
+    """
     # Both lists hold frequent products only. However large the shop or an order, there are at
-    # most (mean basket size / min_share) of those.
-    partners = pairs.groupBy(F.col("product_a").alias("added")).agg(
-        F.collect_list("product_b").alias("partners")
+    # most (mean basket size / minimum share) of those.
+    partners = pairs.groupBy(F.expr("IF(orders_a <= orders_b, product_a, product_b) AS added")).agg(
+        F.expr("collect_list(IF(orders_a <= orders_b, product_b, product_a)) AS partners")
     )
     paired = pairs.selectExpr("explode(array(product_a, product_b)) AS product_id").distinct()
-    occurrences = (
+    offers = (
         lookup(baskets, paired, ["product_id"], "left_semi")
         .groupBy("order_id")
         .agg(F.collect_list("product_id").alias("offered"))
         .where("size(offered) >= 3")
-        .selectExpr("CAST(array() AS array<bigint>) AS product_ids", "offered")
     )
-    for size in range(1, max_size + 1):
-        occurrences = occurrences.selectExpr("*", "explode(offered) AS added").withColumn(
-            "product_ids", F.expr("array_append(product_ids, added)")
-        )
-        if size > 2:
-            levels.append(checkpoint(frequent(occurrences)))
-            occurrences = lookup(occurrences, levels[-1], ["product_ids"], "left_semi")
-        occurrences = (
+
+    def grown(occurrences: DataFrame) -> DataFrame:
+        return (
             lookup(occurrences, partners, ["added"])
-            .selectExpr("product_ids", "array_intersect(partners, offered) AS offered")
-            .where("size(offered) > 0")
+            .selectExpr("members", "array_intersect(partners, offered) AS offered")
+            .selectExpr("*", "explode(offered) AS added")
+            .withColumn("members", F.expr("array_append(members, added)"))
         )
-        if 2 <= size < max_size - 1:
-            occurrences = checkpoint(occurrences)
-    return union_all(levels[:max_size]).selectExpr(
-        "product_ids", "size(product_ids) AS set_size", "basket_count"
-    )
+
+    singles = offers.selectExpr("offered", "explode(offered) AS added")
+    occurrences = grown(singles.withColumn("members", F.array("added")))
+    while True:
+        occurrences = grown(occurrences)
+        frequent = checkpoint(_frequent(occurrences, support))
+        yield frequent
+        occurrences = lookup(occurrences, frequent, ["members"], "left_semi")

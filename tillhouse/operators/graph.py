@@ -11,6 +11,7 @@ from tillhouse.sources.scratch import checkpoint, checkpoint_with_totals, writte
 
 # A node's outgoing edges are kept in pieces of about this many, so that a hub spans many tasks.
 EDGES_PER_PIECE = 10_000
+_EDGES_PER_TASK = 200_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -63,7 +64,7 @@ def page_rank(
     share or the score of a node without outgoing edges, is spread evenly over all nodes. The edges
     are partitioned once and stay in place; only scores are shuffled in an iteration.
     """
-    edges = checkpoint(edges)
+    edges, count = checkpoint_with_totals(edges, edges=F.count("*"))
     ends = edges.selectExpr(
         "stack(2, source, 0L, weight, target, weight, 0L) AS (node, in_weight, out_weight)"
     )
@@ -71,8 +72,10 @@ def page_rank(
     nodes, size = checkpoint_with_totals(
         ends.groupBy("node").agg(*sums("in_weight", "out_weight"), pieces), nodes=F.count("*")
     )
+    most_tasks = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(2 + count["edges"] // _EDGES_PER_TASK, most_tasks)
     # The cache only keeps the partitioning. If an executor is lost, it refills from the checkpoint.
-    links = checkpoint(_links(edges, nodes, damping)).repartition("node", "piece").persist()
+    links = checkpoint(_links(edges, nodes, damping)).repartition(tasks, "node", "piece").persist()
 
     # A node's score is the `base` that all nodes have plus what it `received` along edges.
     base = even_share = 1 / max(size["nodes"], 1)

@@ -7,7 +7,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# One salt per bit of the mask that records which salts a group's rows have.
+# One salt per bit of the mask that records which salts a group's rows have. Adaptive execution
+# splits a salt further if it is still too large.
 _SALTS = 64
 
 
@@ -19,7 +20,10 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     case, a table that was just aggregated by the same keys. Joining on a hash of the keys as well
     gives the join shuffles of its own, so it can always be split.
     """
-    digest = F.expr(f"hash({', '.join(keys)}) AS _digest")
+    # Equal values hash alike only if they have the same type.
+    types = dict(rows.dtypes)
+    typed_keys = ", ".join(f"try_cast({key} AS {types[key]})" for key in keys)
+    digest = F.expr(f"hash({typed_keys}) AS _digest")
     joined = rows.select("*", digest).join(table.select("*", digest), [*keys, "_digest"], how)
     return joined.drop("_digest")
 

@@ -46,13 +46,9 @@ _STATE_ON_DISK = {
 
 def follow_hourly_funnel(events: DataFrame, sink: Sink) -> StreamingQuery:
     """Keep `live_hourly_funnel` current. The stream's state is one row per hour."""
-
-    def store(changed_hours: DataFrame, change: Change) -> None:
-        change.upsert(HOURLY_FUNNEL, changed_hours.withColumns(stage_rates()), ["event_hour"])
-
     hourly = events.groupBy(hour_of("event_timestamp").alias("event_hour")).agg(*stage_counts())
     sink.warehouse.ensure_tables({HOURLY_FUNNEL: _FUNNEL_SCHEMA})
-    return sink.start(HOURLY_FUNNEL, hourly, store, "update")
+    return sink.start_by_period(HOURLY_FUNNEL, hourly.withColumns(stage_rates()), "event_hour")
 
 
 def follow_distinct_events(events: DataFrame, sink: Sink) -> StreamingQuery:

@@ -32,12 +32,8 @@ _PRODUCT_SCHEMAS = {
 
 def follow_daily_revenue(orders: DataFrame, sink: Sink) -> StreamingQuery:
     """Keep `live_daily_revenue` current. The stream's state is one row per day."""
-
-    def store(changed_days: DataFrame, change: Change) -> None:
-        change.upsert(DAILY_REVENUE, changed_days, ["order_day"])
-
     sink.warehouse.ensure_tables({DAILY_REVENUE: DAILY_REVENUE_SCHEMA})
-    return sink.start(DAILY_REVENUE, revenue_by_day(orders), store, "update")
+    return sink.start_by_period(DAILY_REVENUE, revenue_by_day(orders), "order_day")
 
 
 def follow_product_revenue(

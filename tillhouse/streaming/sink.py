@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.session import settings
 from tillhouse.sources.warehouse import Change, ConcurrentChangeError, Warehouse
 
 # How often a micro-batch is tried again after another job has changed a table under it.
@@ -54,6 +55,18 @@ class Sink:
 
         return self.start_idempotent(name, rows, store_once, output_mode)
 
+    def start_by_period(self, table: str, totals: DataFrame, period: str) -> StreamingQuery:
+        """Keep `table` equal to a streaming aggregate that has one row per `period`.
+
+        The calendar bounds its state, so a few state partitions do however large the cluster is.
+        """
+
+        def store(changed: DataFrame, change: Change) -> None:
+            change.upsert(table, changed, [period])
+
+        with settings(totals.sparkSession, {"spark.sql.shuffle.partitions": "4"}):
+            return self.start(table, totals, store, "update")
+
     def start_idempotent(
         self,
         name: str,
