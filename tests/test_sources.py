@@ -42,7 +42,7 @@ def test_only_surplus_fields_make_a_row_malformed(spark, tmp_path):
 
 
 def test_a_large_file_is_read_in_splits_and_stays_in_order(spark, tmp_path):
-    names = [f"name {number}" for number in range(3000)]
+    names = [f'pan {number}" wide' for number in range(3000)]
     (tmp_path / "a.csv").write_text("name,id\n" + "".join(f"{name},1\n" for name in names))
     (tmp_path / "b.csv").write_text("id,name\n" + '1,"two\nlines"\n' * 1000)
     (tmp_path / "c.csv").write_text("id,name\n1,small\n")

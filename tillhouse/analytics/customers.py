@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.revenue import paid
 from tillhouse.functions.clock import day_of, month_of
 from tillhouse.functions.measures import or_zero, ratio, sums
 from tillhouse.operators.ordering import scan_in_order, sum_before
-from tillhouse.operators.skew import with_group_totals
-from tillhouse.sources.scratch import checkpoint
+from tillhouse.operators.skew import group_totals, join_totals
+from tillhouse.sources.scratch import checkpoint_with_totals
 
 # What each score ranks buyers by; a higher value is better.
 _SCORED = {
@@ -89,32 +90,31 @@ def rfm_scores(orders: DataFrame) -> DataFrame:
     """Every buyer's exact quintile, 1 to 5, on recency, frequency and spending.
 
     A score rises by one with each fifth of the buyers that is strictly worse, so equal values get
-    equal scores. Only distinct values are ranked, and buyers are compared with the twelve values
-    at which a score steps up.
+    equal scores. Only distinct values are ranked, and buyers are compared with the few values at
+    which a score steps up.
     """
-    measured = checkpoint(buyers(orders))
+    measured, size = checkpoint_with_totals(buyers(orders), buyers=F.count("*"))
+    steps = _score_steps(measured, size["buyers"])
+
+    def score(name: str) -> Column:
+        reached = (F.expr(f"IF({_SCORED[name]} >= {value}, {to}, 1)") for to, value in steps[name])
+        return F.array_max(F.array(F.lit(1), *reached))
+
+    return measured.withColumns({name: score(name) for name in _SCORED})
+
+
+def _score_steps(measured: DataFrame, buyer_count: int) -> dict[str, list[tuple[int, Decimal]]]:
+    """For each of the three scores, its up to five levels and the lowest value that has each."""
     stacked = ", ".join(f"'{name}', CAST({by} AS decimal(22,2))" for name, by in _SCORED.items())
-    values = measured.selectExpr(f"stack(3, {stacked}) AS (score, value)")
+    values = measured.selectExpr(f"stack({len(_SCORED)}, {stacked}) AS (name, value)")
     ranked = scan_in_order(
-        values.groupBy("score", "value").count(),
-        keys=["score"],
-        order=["value"],
-        folds={"worse": sum_before("count")},
+        values.groupBy("name", "value").count(), ["name"], ["value"], {"worse": sum_before("count")}
     )
-    steps = {
-        f"{name}_{fifths}": f"min(IF(score = '{name}' AND 5 * worse >= {fifths} * n, value, NULL))"
-        for name in _SCORED
-        for fifths in range(1, 5)
-    }
-    thresholds = ranked.withColumn("n", measured.groupBy().count().scalar()).select(
-        F.struct(*(F.expr(step).alias(name) for name, step in steps.items()))
-    )
-    scores = [
-        " + ".join(f"IF({by} >= steps.{name}_{fifths}, 1, 0)" for fifths in range(1, 5))
-        + f" + 1 AS {name}"
-        for name, by in _SCORED.items()
-    ]
-    return measured.withColumn("steps", thresholds.scalar()).selectExpr(*measured.columns, *scores)
+    levels = ranked.groupBy("name", F.expr(f"1 + 5 * worse DIV {max(buyer_count, 1)}")).min("value")
+    steps = {name: [] for name in _SCORED}
+    for name, level, lowest in levels.collect():
+        steps[name].append((level, lowest))
+    return steps
 
 
 def cohort_revenue(users: DataFrame, orders: DataFrame) -> DataFrame:
@@ -151,14 +151,12 @@ def cohort_revenue(users: DataFrame, orders: DataFrame) -> DataFrame:
 def duplicate_accounts(users: DataFrame) -> DataFrame:
     """The users whose emails differ only in ASCII case or outer spaces, with the oldest of them."""
     email_key = F.translate(F.trim("email"), ascii_uppercase, ascii_lowercase)
-    shared = with_group_totals(
-        users.select("user_id", "signup_date", email_key.alias("email_key")),
-        ["email_key"],
-        [
-            F.expr("min(struct(signup_date, user_id)).user_id AS first_user_id"),
-            F.expr("count(*) AS account_count"),
-        ],
-        salt_by="user_id",
-        refine=lambda addresses: addresses.where("account_count > 1"),
+    accounts = users.select("user_id", "signup_date", email_key.alias("email_key"))
+    totals = [
+        F.expr("min(struct(signup_date, user_id)).user_id AS first_user_id"),
+        F.expr("count(*) AS account_count"),
+    ]
+    shared = group_totals(accounts, ["email_key"], totals, "user_id").where("account_count > 1")
+    return join_totals(accounts, shared, ["email_key"], "user_id").select(
+        "user_id", "email_key", "first_user_id", "account_count"
     )
-    return shared.select("user_id", "email_key", "first_user_id", "account_count")

@@ -22,8 +22,9 @@ SHOPPER_AND_PRODUCT = ["user_id", "product_id"]
 
 
 def product_events(events: DataFrame, *event_types: str) -> DataFrame:
-    """The events of the given types that name a product."""
-    return events.where(F.col("event_type").isin(*event_types)).where("product_id IS NOT NULL")
+    """The events of the given types that name a user and a product."""
+    named = events.where("user_id IS NOT NULL AND product_id IS NOT NULL")
+    return named.where(F.col("event_type").isin(*event_types))
 
 
 def funnel(events: DataFrame) -> DataFrame:

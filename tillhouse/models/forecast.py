@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.arguments import require_positive
 from tillhouse.functions.clock import day_of
-from tillhouse.functions.measures import sums
 from tillhouse.operators.frames import fill_calendar
 
 # After this many days, a day counts half: the weekly rhythm changes slowly, the level faster.
@@ -25,12 +24,14 @@ def revenue_forecast(orders: DataFrame, days: int = 28) -> DataFrame:
     daily = orders.groupBy(day_of("order_date").alias("order_day")).agg(
         F.expr("sum(IF(status = 'paid', total_amount, 0)) AS revenue")
     )
-    first_forecast_day = daily.selectExpr(f"max(order_day) - {days - 1}", "0 AS revenue")
-    calendar = fill_calendar(
-        daily.union(first_forecast_day.dropna()).groupBy("order_day").agg(*sums("revenue")),
-        "order_day",
-    )
     # Every window here holds at most one row per calendar day.
+    calendar = (
+        daily.withColumn("first_day", F.expr(f"max(order_day) OVER () - {days - 1}"))
+        .selectExpr("stack(2, order_day, revenue, first_day, NULL) AS (order_day, revenue)")
+        .groupBy("order_day")
+        .agg(F.expr("coalesce(sum(revenue), 0) AS revenue"))
+        .transform(fill_calendar, "order_day")
+    )
     by_weekday = _weighted("revenue", "1", _RHYTHM_HALF_LIFE, "PARTITION BY weekday(order_day)")
     overall = _weighted("revenue", "1", _RHYTHM_HALF_LIFE)
     return (

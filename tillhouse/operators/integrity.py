@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +18,7 @@ from tillhouse.functions.cells import read_field, read_id
 from tillhouse.functions.clock import moment
 from tillhouse.operators.ordering import number_rows
 from tillhouse.operators.pruning import pruned_to
-from tillhouse.operators.skew import lookup, with_group_totals
+from tillhouse.operators.skew import group_totals, join_totals, lookup
 from tillhouse.schema import Field, Kind, Table
 
 
@@ -72,33 +71,33 @@ def mark_keys(lines: DataFrame, table: Table, stored: DataFrame | None = None) -
     These are `<column>_first_line` and `<column>_stored`. A value counts from its first line on,
     even if that line is rejected. Missing and unreadable values never match.
     """
+    marked = lines
     for field in table.unique_fields:
-        lines = with_group_totals(
-            with_values(lines, [field]),
-            [f"{field.name}_value"],
-            [F.expr("min(line_no) AS _first_line"), F.expr("count(*) AS _lines")],
-            salt_by="line_no",
-            how="left",
-            refine=partial(_colliding_values, field=field, table=table, stored=stored),
+        colliding = _colliding_values(lines, field, table, stored)
+        marked = join_totals(
+            with_values(marked, [field]), colliding, [f"{field.name}_value"], "line_no", "left"
         ).selectExpr(
             "* EXCEPT (_first_line, _lines, _stored)",
             f"coalesce(_first_line, line_no) AS {field.name}_first_line",
             f"_stored IS TRUE AS {field.name}_stored",
         )
-    return lines
+    return marked
 
 
 def _colliding_values(
-    values: DataFrame, field: Field, table: Table, stored: DataFrame | None
+    lines: DataFrame, field: Field, table: Table, stored: DataFrame | None
 ) -> DataFrame:
     """Of the distinct delivered values, the few that are repeated or taken."""
+    value = f"{field.name}_value"
+    totals = [F.expr("min(line_no) AS _first_line"), F.expr("count(*) AS _lines")]
+    values = group_totals(with_values(lines, [field]), [value], totals, salt_by="line_no")
     if stored is None:
         return values.where("_lines > 1").withColumn("_stored", F.lit(False))
-    taken = stored.selectExpr(f"{field.name} AS {field.name}_value", "true AS _stored")
-    taken = pruned_to(taken, values, [f"{field.name}_value"])
+    taken = stored.selectExpr(f"{field.name} AS {value}", "true AS _stored")
+    taken = pruned_to(taken, values, [value])
     if field.name != table.key:
         taken = taken.distinct()
-    return values.join(taken, f"{field.name}_value", "left").where("_lines > 1 OR _stored")
+    return values.join(taken, value, "left").where("_lines > 1 OR _stored")
 
 
 def mark_references(

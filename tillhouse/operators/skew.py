@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,26 +28,37 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return joined.drop("_digest")
 
 
-def with_group_totals(
-    rows: DataFrame,
-    keys: Sequence[str],
-    totals: Sequence[Column],
-    salt_by: str,
-    how: str = "inner",
-    refine: Callable[[DataFrame], DataFrame] = lambda groups: groups,
+def group_totals(
+    rows: DataFrame, keys: Sequence[str], totals: Sequence[Column], salt_by: str
+) -> DataFrame:
+    """One row of `totals` per group, combined map-side, that remembers the salts of its rows.
+
+    The column `salt_by` should differ between the rows of a group.
+    """
+    salts = F.expr(f"bit_or(shiftleft(1L, {_salt(salt_by)})) AS _salts")
+    return rows.groupBy(*keys).agg(*totals, salts)
+
+
+def join_totals(
+    rows: DataFrame, groups: DataFrame, keys: Sequence[str], salt_by: str, how: str = "inner"
 ) -> DataFrame:
-    """Attach aggregates of its group to every row, without bringing a group into one task.
+    """Give rows their group's `group_totals`, without bringing a group into one task.
 
-    The totals are combined map-side into one row per group, which `refine` may filter or add
-    columns to. Rows are salted by the column `salt_by`, and a group's row is copied only to the
-    salts that occur in it, so the copies never outnumber the rows. A null key has no group.
+    The groups may have been filtered or given more columns. Each is copied only to the salts that
+    occur in it, so the copies never outnumber the rows. A null key has no group.
     """
-    salted = rows.withColumn("_salt", F.expr(f"pmod(hash({salt_by}), {_SALTS})"))
     salts = f"filter(sequence(0, {_SALTS - 1}), salt -> bit_get(_salts, salt) = 1)"
-    copies = (
-        salted.groupBy(*keys)
-        .agg(*totals, F.expr("bit_or(shiftleft(1L, _salt)) AS _salts"))
-        .transform(refine)
-        .selectExpr("* EXCEPT (_salts)", f"explode({salts}) AS _salt")
-    )
+    copies = groups.selectExpr("* EXCEPT (_salts)", f"explode({salts}) AS _salt")
+    salted = rows.selectExpr("*", f"{_salt(salt_by)} AS _salt")
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def with_group_totals(
+    rows: DataFrame, keys: Sequence[str], totals: Sequence[Column], salt_by: str
+) -> DataFrame:
+    """Attach aggregates of its group to every row: a window over `keys` that hot keys survive."""
+    return join_totals(rows, group_totals(rows, keys, totals, salt_by), keys, salt_by)
+
+
+def _salt(column: str) -> str:
+    return f"pmod(hash({column}), {_SALTS})"

@@ -79,6 +79,6 @@ def delete_orders(order_ids: DataFrame, warehouse: Warehouse) -> None:
             [
                 partial(change.rewrite, ORDERS.name, remove=doomed.select("order_id")),
                 partial(change.rewrite, ORDER_ITEMS.name, remove=doomed.select("order_id")),
-                partial(adjust_summary, change, added=doomed.limit(0), removed=doomed),
+                partial(adjust_summary, change, removed=doomed),
             ],
         )

@@ -56,7 +56,8 @@ def stream_text_files(spark: SparkSession, folder: str) -> DataFrame:
 def stream_request_files(spark: SparkSession, folder: str) -> DataFrame:
     """Request bodies that arrive as one file each, as `batch_id`, `received_at` and `body`.
 
-    A file named `<number>.json` has that number as its id; any other has a hash of its name.
+    A file named `<number>.json` has that number as its id; any other has a hash of its name. A
+    file of length 0 is not seen.
     """
     name = "substring_index(path, '/', -1)"
     number = rf"try_cast(regexp_extract({name}, r'^(0|[1-9]\d*)\.json\z') AS bigint)"
