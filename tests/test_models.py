@@ -155,6 +155,18 @@ def test_cart_probability_ignores_later_events(spark, awkward):
     assert_same_rows(dicts(informed.join(blind, "event_id", "left_semi")), dicts(blind))
 
 
+def test_a_storm_of_retries_does_not_change_cart_probabilities(spark, awkward):
+    data = Dataset(spark, awkward)
+    retried = data.events.where("event_timestamp < '2024-03-04' AND user_id = 1 AND product_id = 1")
+    storm = retried.withColumn("event_id", F.expr("explode(sequence(10001L, 10200L))"))
+    calm, stormy = (
+        dicts(predict_cart_conversion(events, data.products, "2024-03-09"))
+        for events in (data.events, data.events.union(storm))
+    )
+    assert storm.count() > data.events.count()
+    assert_same_rows(stormy, calm)
+
+
 def test_forecast_is_no_worse_than_a_flat_one(spark, sample):
     days = table(queries.revenue_forecast(spark, sample))
     first = days.order_day.min()
@@ -179,6 +191,13 @@ def test_forecast_repeats_the_weekly_rhythm_whatever_then_happens(spark):
         assert day["actual_revenue"] == (999 if is_saturday else 0)
 
 
+def test_one_huge_day_hardly_moves_the_forecast(spark):
+    days = [datetime(2024, 1, 1) + timedelta(days=day) for day in range(400)]
+    rows = [(n, 1, day, "paid", "1000000" if n == 200 else "100") for n, day in enumerate(days)]
+    for day in dicts(revenue_forecast(frame(spark, ORDERS.schema, rows))):
+        assert day["forecast_revenue"] == pytest.approx(100, rel=0.03)
+
+
 def test_forecast_without_history_is_zero(spark):
     orders = frame(spark, ORDERS.schema, [(1, 1, "2024-01-31", "cancelled", "5")])
     assert tuples(revenue_forecast(orders), "forecast_revenue", "actual_revenue") == [(0, 0)] * 28

@@ -7,11 +7,12 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.analytics.funnels import cart_outcomes, product_events
+from tillhouse.analytics.funnels import SHOPPER_AND_PRODUCT, cart_outcomes, product_events
 from tillhouse.arguments import parse_day
 from tillhouse.functions.clock import day_of
 from tillhouse.models.logistic import learn_probability
 from tillhouse.operators.skew import lookup
+from tillhouse.schema import EVENT_KEYS
 from tillhouse.sources.scratch import checkpoint
 
 _FEATURES = (
@@ -30,43 +31,40 @@ def predict_cart_conversion(
 
     A cart is judged by its price and by how often its user and its product went from cart to
     purchase on earlier days. The model learns from the carts whose 24 hours ended before `cutoff`.
+    Copies of an event count once, so a storm of retries teaches it nothing.
     """
     cutoff = parse_day(cutoff)
-    carts = lookup(cart_outcomes(events), _track_record(events, "user"), ["user_id", "cart_day"])
-    priced = _track_record(events, "product").join(
+    steps = product_events(events, "add_to_cart", "purchase")
+    actions = checkpoint(steps.select(*EVENT_KEYS).distinct())
+    priced = _track_record(actions, "product").join(
         products.select("product_id", "price"), "product_id", "left"
     )
     carts = checkpoint(
-        lookup(carts, priced, ["product_id", "cart_day"]).drop("event_type", "created_at")
+        cart_outcomes(events)
+        .select("event_id", *SHOPPER_AND_PRODUCT, "event_timestamp", "cart_day", "converted")
+        .transform(lookup, _track_record(actions, "user"), ["user_id", "cart_day"])
+        .transform(lookup, priced, ["product_id", "cart_day"])
     )
     settled = carts.where(F.col("cart_day") < cutoff - timedelta(days=1))
-    probability = learn_probability(settled, _FEATURES, "converted")
+    examples = checkpoint(settled.drop("event_id").distinct())
+    probability = learn_probability(examples, _FEATURES, "converted")
     return carts.where(F.col("cart_day") >= cutoff).select(
         "event_id", probability.alias("purchase_probability"), "converted"
     )
 
 
-def _track_record(events: DataFrame, subject: str) -> DataFrame:
+def _track_record(actions: DataFrame, subject: str) -> DataFrame:
     """The carts and purchases of each user or product before every day on which it has a cart."""
     # One row per day, so the calendar bounds the window.
-    earlier = (
-        Window.partitionBy(f"{subject}_id")
-        .orderBy("cart_day")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
+    so_far = Window.partitionBy(f"{subject}_id").orderBy("cart_day")
+    counts = ("carts", "purchases")
     return (
-        product_events(events, "add_to_cart", "purchase")
-        .groupBy(f"{subject}_id", day_of("event_timestamp").alias("cart_day"))
+        actions.groupBy(f"{subject}_id", day_of("event_timestamp").alias("cart_day"))
         .agg(
             F.expr("count_if(event_type = 'add_to_cart') AS carts"),
             F.expr("count_if(event_type = 'purchase') AS purchases"),
         )
-        .withColumns(
-            {
-                f"{subject}_{count}": F.zeroifnull(F.sum(count).over(earlier))
-                for count in ("carts", "purchases")
-            }
-        )
+        .withColumns({f"{subject}_{n}": F.sum(n).over(so_far) - F.col(n) for n in counts})
         .where("carts > 0")
-        .drop("carts", "purchases")
+        .drop(*counts)
     )

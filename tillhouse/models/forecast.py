@@ -18,7 +18,8 @@ def revenue_forecast(orders: DataFrame, days: int = 28) -> DataFrame:
     """Forecast the last `days` days of the data from the days before them.
 
     A day's forecast is the usual revenue of its weekday, scaled by how the latest weeks compare
-    with the usual. Both are exponentially weighted means in which days without revenue count as 0.
+    with the usual. Both are exponentially weighted means in which days without revenue count as 0,
+    and in which a one-off peak counts as no more than two busy days.
     """
     require_positive(days=days)
     daily = orders.groupBy(day_of("order_date").alias("order_day")).agg(
@@ -32,12 +33,14 @@ def revenue_forecast(orders: DataFrame, days: int = 28) -> DataFrame:
         .agg(F.expr("coalesce(sum(revenue), 0) AS revenue"))
         .transform(fill_calendar, "order_day")
     )
-    by_weekday = _weighted("revenue", "1", _RHYTHM_HALF_LIFE, "PARTITION BY weekday(order_day)")
-    overall = _weighted("revenue", "1", _RHYTHM_HALF_LIFE)
+    busy_day = "percentile(IF(age >= 0 AND revenue > 0, revenue, NULL), 0.9) OVER ()"
+    by_weekday = _weighted("ordinary", "1", _RHYTHM_HALF_LIFE, "PARTITION BY weekday(order_day)")
+    overall = _weighted("ordinary", "1", _RHYTHM_HALF_LIFE)
     return (
         calendar.withColumn("age", F.expr(f"datediff(max(order_day) OVER (), order_day) - {days}"))
+        .withColumn("ordinary", F.expr(f"least(revenue, 2 * {busy_day})"))
         .withColumn("usual", F.expr(f"coalesce({by_weekday}, {overall})"))
-        .withColumn("level", F.expr(_weighted("revenue", "usual", _LEVEL_HALF_LIFE)))
+        .withColumn("level", F.expr(_weighted("ordinary", "usual", _LEVEL_HALF_LIFE)))
         .where("age < 0")
         .selectExpr(
             "order_day",

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.analytics.customers import buyers
 from tillhouse.arguments import require_positive
+from tillhouse.session import side_by_side
 from tillhouse.sources.scratch import checkpoint_with_totals
 
 _AXES = {
@@ -17,12 +20,13 @@ _AXES = {
 }
 
 
-def customer_segments(orders: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:
+def customer_segments(orders: DataFrame, segments: int = 5, starts: int = 3) -> DataFrame:
     """Every buyer's k-means `segment`, numbered from the lowest spending to the highest.
 
-    The three measures are taken as logarithms and standardised.
+    The three measures are taken as logarithms and standardised. K-means can settle in a poor
+    optimum, so the tightest result of several `starts` is kept.
     """
-    require_positive(segments=segments)
+    require_positive(segments=segments, starts=starts)
     measured, spread = checkpoint_with_totals(
         buyers(orders),
         buyers=F.count("*"),
@@ -37,7 +41,11 @@ def customer_segments(orders: DataFrame, segments: int = 5, seed: int = 0) -> Da
     ]
     points = measured.withColumn("features", array_to_vector(F.array(standardised)))
     # The block solver fails when there are fewer distinct points than segments.
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=5e-3, solver="row").fit(points)
+    fits = (
+        partial(KMeans(k=segments, seed=seed, maxIter=100, tol=1e-2, solver="row").fit, points)
+        for seed in range(starts)
+    )
+    model = min(side_by_side(orders.sparkSession, fits), key=lambda fit: fit.summary.trainingCost)
     spending = [(centre[-1], cluster) for cluster, centre in enumerate(model.clusterCenters())]
     numbers = F.lit([sorted(spending).index(cluster) for cluster in spending])
     return model.transform(points).select(

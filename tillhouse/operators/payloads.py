@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from tillhouse.functions.cells import is_one_of, read_id, read_time
 from tillhouse.functions.json_values import json_array_elements, json_kind
 from tillhouse.operators.validation import Rule, messages
-from tillhouse.schema import EVENT_TYPES
+from tillhouse.schema import EVENT_KEYS, EVENT_TYPES
 
-EVENT_KEYS = ("user_id", "event_type", "product_id", "event_timestamp")
 REQUIRED_KEYS = ("user_id", "event_type", "event_timestamp")
 
 # What callers are told about a refused body or a rejected event.

@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.clock import now
 from tillhouse.operators.integrity import with_generated_ids
-from tillhouse.operators.payloads import EVENT_KEYS, explode_batches, validate_payloads
+from tillhouse.operators.payloads import explode_batches, validate_payloads
 from tillhouse.operators.pruning import pruned_to
 from tillhouse.operators.skew import lookup
 from tillhouse.operators.validation import Rule, messages
-from tillhouse.schema import EVENTS
+from tillhouse.schema import EVENT_KEYS, EVENTS
 from tillhouse.session import side_by_side
 from tillhouse.sources.scratch import checkpoint, checkpoint_with_totals
 from tillhouse.sources.warehouse import Change, Snapshot, Warehouse

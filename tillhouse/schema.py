@@ -128,6 +128,9 @@ TABLES = (USERS, PRODUCTS, ORDERS, ORDER_ITEMS, EVENTS)
 # Tables of one generation refer only to earlier generations, so they can load side by side.
 GENERATIONS = ((USERS, PRODUCTS), (ORDERS, EVENTS), (ORDER_ITEMS,))
 
+# What a caller says about an event. Events that are equal in all four are copies of each other.
+EVENT_KEYS = ("user_id", "event_type", "product_id", "event_timestamp")
+
 EVENT_BATCH_SCHEMA = "batch_id bigint, received_at timestamp_ntz, body string"
 FEED_FILE_SCHEMA = (
     "file_name string, site_name string, start_time timestamp_ntz, end_time timestamp_ntz, "

@@ -11,8 +11,8 @@ from tillhouse.analytics.retention import signups, with_retention_percentage
 from tillhouse.arguments import require_positive
 from tillhouse.functions.clock import hour_of
 from tillhouse.functions.measures import stage_counts, stage_rates
-from tillhouse.operators.payloads import EVENT_KEYS
 from tillhouse.operators.pruning import pruned_to
+from tillhouse.schema import EVENT_KEYS
 from tillhouse.session import settings
 from tillhouse.sources.scratch import checkpoint
 from tillhouse.sources.warehouse import Change
