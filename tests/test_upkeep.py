@@ -108,6 +108,19 @@ def test_a_time_range_opens_only_its_months_and_later_appends(spark, shop, tmp_p
     assert tuples(april, "event_id") == [(7,), (8,)]
 
 
+def test_compaction_can_leave_earlier_work_alone(spark, shop):
+    event_log.compact_events(shop)
+    settled = set(shop.read("events").inputFiles())
+    for event_id in (8, 9):
+        with shop.change() as change:
+            late = frame(spark, EVENTS.schema, [(event_id, 2, "purchase", 1, "2024-03-30")])
+            change.append("events", late)
+    for _ in range(2):
+        event_log.compact_events(shop, only_new=True)
+        (added,) = set(shop.read("events").inputFiles()) ^ settled
+        assert "/event_month=2024-03-01/" in added and shop.read("events").count() == 5
+
+
 def test_recent_sketches_can_be_renewed_alone(spark, shop):
     event_log.store_user_sketches(shop)
     with shop.change() as change:

@@ -152,7 +152,7 @@ def _follow(warehouse: Warehouse, args: Namespace) -> None:
 def _compact(warehouse: Warehouse, args: Namespace) -> None:
     """Rewrite a table of many small files into a few large ones; the event log by month."""
     if args.table == EVENTS.name:
-        event_log.compact_events(warehouse)
+        event_log.compact_events(warehouse, args.only_new)
     else:
         with warehouse.change() as change:
             change.replace(args.table, change.read(args.table).hint("rebalance"))
@@ -256,7 +256,9 @@ def build_parser() -> ArgumentParser:
 
     command("check", _check)
     command("views", _views).add_argument("database")
-    command("compact", _compact).add_argument("table", nargs="?", default=EVENTS.name)
+    compact = command("compact", _compact)
+    compact.add_argument("table", nargs="?", default=EVENTS.name)
+    compact.add_argument("--only-new", action="store_true", help="skip events compacted before")
     command("unused", _unused)
     command("summarise", _summarise)
 

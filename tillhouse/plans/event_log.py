@@ -15,22 +15,29 @@ from tillhouse.sources.warehouse import Warehouse
 
 USER_SKETCHES = "daily_user_sketches"
 _SKETCH_SCHEMA = "event_type string, event_day date, event_count bigint, users binary"
+_COMPACTED_MARK = "compacted event folders"
 
 
-def compact_events(warehouse: Warehouse) -> None:
+def compact_events(warehouse: Warehouse, only_new: bool = False) -> None:
     """Rewrite the log into one folder per month of `event_timestamp`, sorted by time.
 
     Tasks get ranges of equal size rather than months, so a busy month is written by many of them.
-    Readers keep the old files until the new ones are complete.
+    Readers keep the old files until the new ones are complete. With `only_new`, what earlier runs
+    wrote is left alone, so a daily run costs a day's events and not the whole log.
     """
     with warehouse.change() as change:
+        paths = set(change.paths(EVENTS.name))
+        settled = paths & set(change.mark(_COMPACTED_MARK, [])) if only_new else set()
+        if paths == settled:
+            return
         by_month = (
-            change.read(EVENTS.name)
+            change.read(EVENTS.name, sorted(paths - settled))
             .repartitionByRange("event_timestamp", "event_id")
             .withColumn("event_month", month_of("event_timestamp"))
             .sortWithinPartitions("event_month", "event_timestamp")
         )
-        change.replace(EVENTS.name, by_month, partition_by=["event_month"])
+        change.replace(EVENTS.name, by_month, sorted(settled), partition_by=["event_month"])
+        change.set_mark(_COMPACTED_MARK, change.paths(EVENTS.name))
 
 
 def events_between(warehouse: Warehouse, start: date | str, end: date | str) -> DataFrame:

@@ -53,8 +53,13 @@ class Snapshot:
     def schema(self, table: str) -> StructType:
         return StructType.fromDDL(self._entry(table)["schema"])
 
-    def read(self, table: str) -> DataFrame:
-        return self._read_paths(table, self.paths(table))
+    def read(self, table: str, paths: Sequence[str] | None = None) -> DataFrame:
+        """The table's rows, or only those in some of its `paths`."""
+        paths = self.paths(table) if paths is None else paths
+        schema = self._entry(table)["schema"]
+        if not paths:
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
     def shop_tables(self) -> dict[Table, DataFrame]:
         return {table: self.read(table.name) for table in TABLES}
@@ -66,12 +71,6 @@ class Snapshot:
     def _entry(self, name: str) -> Mapping[str, Any]:
         return self._listing.get(name, {})
 
-    def _read_paths(self, table: str, paths: Sequence[str]) -> DataFrame:
-        schema = self._entry(table)["schema"]
-        if not paths:
-            return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
-
 
 class Change(Snapshot):
     """Writes that become visible together. Reads see the writes made so far.
@@ -97,9 +96,18 @@ class Change(Snapshot):
         """Add `rows`, matched by column name, in the table's own folder or under `folder`."""
         self._write(table, rows, keep=self.paths(table), folder=folder)
 
-    def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Make `rows` the whole table, in one folder per value of the extra `partition_by`."""
-        self._write(table, rows, keep=[], partition_by=partition_by)
+    def replace(
+        self,
+        table: str,
+        rows: DataFrame,
+        keep: Sequence[str] = (),
+        partition_by: Sequence[str] = (),
+    ) -> None:
+        """Make the table `rows` and the paths in `keep`.
+
+        `partition_by` names extra columns of `rows` whose values each get a folder.
+        """
+        self._write(table, rows, keep, partition_by)
 
     def upsert(self, table: str, rows: DataFrame, keys: Sequence[str]) -> None:
         """Put `rows` in place of the stored rows with the same `keys`."""
@@ -112,7 +120,7 @@ class Change(Snapshot):
         Only the files that hold a dropped row are written again.
         """
         if files := self._files_matching(table, remove):
-            rows = lookup(self._read_paths(table, sorted(files)), remove, remove.columns, "anti")
+            rows = lookup(self.read(table, sorted(files)), remove, remove.columns, "anti")
             if add is not None:
                 rows = rows.unionByName(add.select(rows.columns))
             self._write(table, rows, keep=self._paths_without(table, files))
@@ -145,7 +153,7 @@ class Change(Snapshot):
         folders = _folders_above(files)
         whole = [path for path in self.paths(table) if path not in folders and path not in files]
         broken_up = [path for path in self.paths(table) if path in folders]
-        siblings = map(_plain_path, self._read_paths(table, broken_up).inputFiles())
+        siblings = map(_plain_path, self.read(table, broken_up).inputFiles())
         return whole + sorted(set(siblings) - files)
 
     def _write(
