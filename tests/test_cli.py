@@ -73,6 +73,8 @@ def test_intake_and_upkeep(run, shop, tmp_path):
     assert tuples(shop.read("ingest_requests"), "batch_id", "status_code") == [(17, 201)]
     counts = {"orders": 3, "events": 4, "live_daily_revenue": 1, "daily_revenue": 2}
     assert {table: shop.read(table).count() for table in counts} == counts
+    run("init", "--reset")
+    assert shop.read("orders").isEmpty() and shop.read("daily_revenue").isEmpty()
 
 
 def test_every_listed_function_asks_only_for_stored_tables():

@@ -22,7 +22,7 @@ from tillhouse.plans import database_sync, event_log, exports, feed, orders
 from tillhouse.plans.load import load_folder
 from tillhouse.plans.refresh import daily_refresh
 from tillhouse.plans.reload import reload_folder
-from tillhouse.plans.summary import build_summary
+from tillhouse.plans.summary import build_summary, rebuild_summary
 from tillhouse.plans.views import publish_views
 from tillhouse.schema import (
     EVENT_BATCH_SCHEMA,
@@ -75,6 +75,8 @@ def _init(warehouse: Warehouse, args: Namespace) -> None:
     """Create the five shop tables."""
     if args.reset:
         warehouse.create_tables()
+        with warehouse.change() as change:
+            rebuild_summary(change)
     else:
         warehouse.ensure_tables({table.name: table.schema for table in TABLES})
 

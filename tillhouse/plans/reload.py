@@ -19,7 +19,7 @@ from tillhouse.functions.clock import now
 from tillhouse.operators import integrity, validation
 from tillhouse.operators.validation import ERRORS, Rule
 from tillhouse.plans.quarantine import write_quarantine
-from tillhouse.plans.summary import SUMMARY, build_summary
+from tillhouse.plans.summary import rebuild_summary
 from tillhouse.schema import TABLES, Table
 from tillhouse.session import side_by_side
 from tillhouse.sources.delivery import read_delivery
@@ -110,5 +110,4 @@ def _adopt_drafts(change: Change) -> None:
     """Keep the drafts' files as the tables, without the columns that only the audit needed."""
     for table in TABLES:
         change.create(table.name, table.schema, change.paths(table.name))
-    if change.has(SUMMARY):
-        build_summary(change)
+    rebuild_summary(change)
