@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from copy import copy
 from uuid import uuid4
 
-from py4j.java_gateway import JavaClass
+from py4j.java_gateway import JavaClass, JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
@@ -57,12 +58,24 @@ class Location:
 
     def publish_text(self, text: str) -> None:
         """Make this file appear whole or not at all; raise `FileExistsError` if it is there."""
-        draft = self._new_path(self._path.getParent(), f".draft-{uuid4().hex}")
+        draft = self._draft()
         stream = self._system.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+        self._take_over(draft)
+
+    def publish_folder(self, write: Callable[[str], None]) -> None:
+        """Make this folder appear whole or not at all, once `write` has filled a hidden one."""
+        draft = self._draft()
+        write(draft.toString())
+        self._take_over(draft)
+
+    def _draft(self) -> JavaObject:
+        return self._new_path(self._path.getParent(), f".draft-{uuid4().hex}")
+
+    def _take_over(self, draft: JavaObject) -> None:
         context = self._hadoop("FileContext").getFileContext(self._path.toUri(), self._settings)
         gateway = self._spark.sparkContext._gateway
         never_overwrite = gateway.new_array(self._hadoop("Options$Rename"), 0)
