@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Callable
 from threading import Lock
 from typing import Any
 from uuid import uuid4
@@ -50,17 +51,28 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def checkpoint_with_totals(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
     """`checkpoint`, evaluating the aggregates in `totals` during the same pass."""
-    observation = Observation()
-    named = [total.alias(name) for name, total in totals.items()]
-    return checkpoint(rows.observe(observation, *named)), observation.get
+    return _with_totals(checkpoint, rows, totals)
 
 
-def written(rows: DataFrame) -> DataFrame:
+def written(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Store `rows` as Parquet and read them back.
 
     Unlike a checkpoint this tells Spark their true size, so a later join broadcasts them when they
     are below the session's threshold and shuffles them when they are not.
     """
     path = scratch_path(rows.sparkSession, "table")
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def written_with_totals(rows: DataFrame, /, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """`written`, evaluating the aggregates in `totals` during the same pass."""
+    return _with_totals(written, rows, totals)
+
+
+def _with_totals(
+    store: Callable[[DataFrame], DataFrame], rows: DataFrame, totals: dict[str, Column]
+) -> tuple[DataFrame, dict[str, Any]]:
+    observation = Observation()
+    named = [total.alias(name) for name, total in totals.items()]
+    return store(rows.observe(observation, *named)), observation.get
