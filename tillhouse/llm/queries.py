@@ -6,15 +6,27 @@ The folder holds `documents` (doc_id, text, lang, source), `labels` (doc_id, qua
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.exact_dedup import DedupStream
 from tillhouse.llm.host_quality import judge_by_host
+from tillhouse.llm.mentions import KNOWN_KINDS
+from tillhouse.llm.mixing import cycled_weights, plan_mix
+from tillhouse.llm.packing import pack
+from tillhouse.llm.pii import find_personal_data
+from tillhouse.llm.quality_classifier import MIN_SCORE, QualityModel, train_quality_model
+from tillhouse.llm.sharding import assign_shards
 from tillhouse.llm.simhash import near_duplicate_groups
+from tillhouse.llm.tokens import token_pieces, tokenizer_file
+from tillhouse.llm.toxicity import DEFAULT_THRESHOLD, score_toxicity, train_toxicity_model
 from tillhouse.llm.url_filter import judge_urls
 from tillhouse.sources.scratch import scratch_path
 
+SOURCE_WEIGHTS = (5, 2, 1)
+SEQUENCE_LENGTH = 2048
+VOCABULARY, END_OF_DOCUMENT = "word_bpe_49k.json", 0
+SHARDS = 40
 # The crawl policy: a verdict for a host with its subdomains, and a path prefix.
 URL_RULES = """
     VALUES ('allow', 'com', '/'),
@@ -30,6 +42,101 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def held_out() -> Column:
+    """Marks the fifth of the documents whose labels no model learns from."""
+    return F.expr("crc32(string(doc_id)) % 5 <=> 0").alias("held_out")
+
+
+def training_labels(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+    labels = read_table(spark, data_dir, "labels").where(~held_out())
+    return labels.select("doc_id", F.col(kind).alias("label"))
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
+    docs = read_table(spark, data_dir, "documents")
+    return train_quality_model(docs, training_labels(spark, data_dir, "quality"))
+
+
+def source_mix(docs: DataFrame) -> DataFrame:
+    return plan_mix(docs, cycled_weights(docs, SOURCE_WEIGHTS))
+
+
+def training_pieces(docs: DataFrame) -> DataFrame:
+    """The token pieces of `docs`, with `ids_crc32` as a checksum of their ids."""
+    vocabulary = tokenizer_file(VOCABULARY)
+    pieces = token_pieces(docs, vocabulary, SEQUENCE_LENGTH, END_OF_DOCUMENT, by_word=True)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
+
+
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity: `predicted` at the default threshold, `flagged` at its language's."""
+    docs = read_table(spark, data_dir, "documents")
+    model = train_toxicity_model(docs, training_labels(spark, data_dir, "toxic"))
+    return score_toxicity(docs, model).select(
+        *_prediction(DEFAULT_THRESHOLD), "lang", "threshold", "flagged"
+    )
+
+
+def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score, and whether it is good enough to keep."""
+    score = quality_model(spark, data_dir).score().alias("score")
+    scored = read_table(spark, data_dir, "documents").select("doc_id", score)
+    return scored.select(*_prediction(MIN_SCORE))
+
+
+def _prediction(threshold: float) -> list[Column | str]:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return ["doc_id", held_out(), "score", predicted]
+
+
+def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a mix of the corpus's own size takes."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "source")
+    return source_mix(docs).selectExpr(
+        "doc_id", "size", "source_size", "target", "size * copies AS taken", "copies", "rate"
+    )
+
+
+def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every token piece in a training sequence, with a checksum instead of its ids."""
+    pieces = training_pieces(read_table(spark, data_dir, "documents"))
+    return pack(pieces.drop("ids"), SEQUENCE_LENGTH)
+
+
+def sharding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's shard and slot. Bytes are balanced, so no `grown_shard` is promised."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return assign_shards(docs, SHARDS).selectExpr(
+        "doc_id",
+        "size",
+        "checksum AS text_crc32",
+        "'bytes' AS law",
+        "shard",
+        "slot",
+        "int(NULL) AS grown_shard",
+        "tokens",
+    )
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's spans of personal data, with counts and a digest of those of known kinds."""
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        fields = ("kind", "start", "end")
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", *map(s.getField, fields))), ",")
+
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return find_personal_data(docs).documents.select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("bigint").alias(f"n_{kind}") for kind in KNOWN_KINDS),
+        F.sha2(listed(of_kind(*KNOWN_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint in hex, and the smallest id among its near copies."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
