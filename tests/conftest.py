@@ -72,7 +72,9 @@ def tiny_shop(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("shop")
     loaded = Warehouse(spark, str(folder / "warehouse"))
     reload_folder(write_delivery(folder / "delivery"), loaded)
-    return loaded.snapshot()
+    for table, rows in loaded.snapshot().shop_tables().items():
+        rows.write.parquet(str(folder / table.name))
+    return folder
 
 
 @pytest.fixture
@@ -80,7 +82,7 @@ def shop(warehouse, tiny_shop):
     """A warehouse that holds the tiny shop."""
     with warehouse.change() as change:
         for table in TABLES:
-            change.create(table.name, table.schema, tiny_shop.paths(table.name))
+            change.create(table.name, table.schema, str(tiny_shop / table.name))
     return warehouse
 
 
@@ -94,7 +96,7 @@ def crash(monkeypatch):
         seen = []
 
         def dying(location: Location, text: str) -> None:
-            if "/_listings/" in str(location):
+            if "/_pointers/" in str(location):
                 seen.append(location)
             dies = len(seen) == publication and seen[-1] is location
             if after or not dies:

@@ -15,7 +15,6 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.operators.pruning import PRUNE_ABOVE
 from tillhouse.schema import EVENT_BATCH_SCHEMA, FEED_FILE_SCHEMA, TABLES
 
 SCHEMAS = {
@@ -29,7 +28,6 @@ SCHEMAS = {
 LIKE_A_CLUSTER = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    PRUNE_ABOVE: "1",
 }
 
 _ARROW_TYPES = {
@@ -43,6 +41,8 @@ _FROM_TEXT = {"decimal(10,2)": Decimal, "timestamp_ntz": datetime.fromisoformat}
 
 
 def sample_data(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError(f"set TEST_DATA_DIR to the folder that holds {scale}")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 

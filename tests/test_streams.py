@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from random import Random
 
 import pyarrow.parquet as pq
 import pytest
 
 from tests.support import SCHEMAS, assert_matches_sql, tuples
-from tillhouse.operators.pruning import PRUNE_ABOVE
 from tillhouse.plain_sql import plain_sql
 from tillhouse.plans import feed, ingest
 from tillhouse.schema import ORDERS
-from tillhouse.session import settings
 from tillhouse.sources.dataset import Dataset
 from tillhouse.streaming import events, intake, queries, revenue, shoppers
 from tillhouse.streaming.sink import Sink
@@ -55,8 +54,7 @@ class Arrivals:
 
 @pytest.fixture
 def arrivals(spark, awkward, tmp_path, crash):
-    with settings(spark, {PRUNE_ABOVE: "1"}):
-        yield Arrivals(Dataset(spark, awkward), tmp_path, crash)
+    return Arrivals(Dataset(spark, awkward), tmp_path, crash)
 
 
 def test_daily_revenue(arrivals):
@@ -94,6 +92,40 @@ def test_sessions(arrivals, awkward):
     assert_matches_sql(sessions, awkward, plain_sql("streaming/sessions"))
 
 
+def test_a_small_batch_writes_few_rows_until_the_next_compaction(spark, sample, tmp_path):
+    data, root = Dataset(spark, sample), tmp_path / "warehouse"
+    sink = Sink(data.new_warehouse(str(root)), compact_every=3)
+    arrivals = Arrivals(data, tmp_path, None)
+    log, items, orders = map(arrivals.stream, ("shop_events", "shop_order_items", "shop_orders"))
+
+    def rows_written(wave, **parts):
+        before = set(root.glob("live_*/**/*.parquet"))
+        for table, part in parts.items():
+            rows = pq.read_table(f"{sample}/shop_{table}.parquet")[part]
+            pq.write_table(rows, tmp_path / f"shop_{table}/{wave}.parquet")
+        for stream in [
+            shoppers.follow_sessions(log, sink),
+            shoppers.follow_open_carts(log, sink),
+            revenue.follow_product_revenue(data.products, items, orders, sink),
+        ]:
+            stream.awaitTermination()
+        written = Counter()
+        for file in set(root.glob("live_*/**/*.parquet")) - before:
+            written[file.relative_to(root).parts[0]] += pq.read_metadata(file).num_rows
+        return written
+
+    first = rows_written(0, events=slice(-200), order_items=slice(-50))
+    assert min(first[f"live_{name}"] for name in ("sessions", "open_carts", "waiting_items")) > 1000
+    second = rows_written(
+        1, events=slice(-200, None), order_items=slice(-50, None), orders=slice(9)
+    )
+    assert max(second.values()) <= 200 and second["live_waiting_items_removed"] > 0
+    rows_written(2, orders=slice(9, None))
+    assert not sink.warehouse.snapshot().removals(revenue.PRODUCT_REVENUE)
+    live = sink.warehouse.read(revenue.PRODUCT_REVENUE)
+    assert_matches_sql(live, sample, plain_sql("analytics/product_revenue"))
+
+
 def assert_one_of_each_event(log, data):
     assert_matches_sql(log.drop("event_id"), data.folder, plain_sql("streaming/distinct_events"))
     assert log.subtract(data.events.select(log.columns)).isEmpty()

@@ -109,15 +109,18 @@ def test_a_time_range_opens_only_its_months_and_later_appends(spark, shop, tmp_p
 
 
 def test_compaction_can_leave_earlier_work_alone(spark, shop):
+    def files_read():
+        return {file for (file,) in tuples(shop.read("events").selectExpr("input_file_name()"))}
+
     event_log.compact_events(shop)
-    settled = set(shop.read("events").inputFiles())
+    settled = files_read()
     for event_id in (8, 9):
         with shop.change() as change:
             late = frame(spark, EVENTS.schema, [(event_id, 2, "purchase", 1, "2024-03-30")])
             change.append("events", late)
     for _ in range(2):
         event_log.compact_events(shop, only_new=True)
-        (added,) = set(shop.read("events").inputFiles()) ^ settled
+        (added,) = files_read() ^ settled
         assert "/event_month=2024-03-01/" in added and shop.read("events").count() == 5
 
 

@@ -1,10 +1,14 @@
-"""Changes are all or nothing, and touch as few files as they can."""
+"""Changes are all or nothing, and write no more than they change."""
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.support import frame, tuples
+from tillhouse.plans.upkeep import compact_table, unused_folders
 from tillhouse.sources.warehouse import ConcurrentChangeError, Warehouse
 
 SCHEMA = "id bigint, name string"
@@ -12,7 +16,7 @@ SCHEMA = "id bigint, name string"
 
 @pytest.fixture
 def names(spark, warehouse):
-    """A warehouse whose table `names` has three files: two in one folder, one in another."""
+    """A warehouse whose table `names` has five rows in two batches."""
     with warehouse.change() as change:
         change.create("names", SCHEMA)
         change.append("names", spark.range(4, numPartitions=2).selectExpr("'old' AS name", "id"))
@@ -30,6 +34,16 @@ def test_a_stopped_change_leaves_no_trace(spark, names):
     assert reopened.read("names").count() == 5 and not reopened.has("others")
 
 
+def test_the_batch_of_a_stopped_append_never_counts(spark, names):
+    with pytest.raises(InterruptedError), names.change() as change:
+        change.append("names", frame(spark, SCHEMA, [(8, "lost")]))
+        raise InterruptedError
+    with names.change() as change:
+        change.append("names", frame(spark, SCHEMA, [(9, "new")]))
+    assert tuples(names.read("names"))[4:] == [(4, "old"), (9, "new")]
+    assert [folder.split("/")[-1] for folder in unused_folders(names)] == ["batch=3"]
+
+
 def test_of_two_overlapping_changes_only_the_first_to_finish_counts(spark, names):
     with pytest.raises(ConcurrentChangeError), names.change() as slow:
         slow.replace("names", frame(spark, SCHEMA, [(1, "slow")]))
@@ -45,27 +59,43 @@ def test_changes_to_different_tables_do_not_get_in_each_others_way(spark, names)
     assert names.read("names").count() == 6 and names.snapshot().has("others")
 
 
-def test_a_change_fails_if_what_it_has_read_is_out_of_date(spark, names):
-    with pytest.raises(ConcurrentChangeError, match="names"), names.change() as copying:
-        copying.create("copy", SCHEMA)
-        copying.append("copy", copying.read("names"))
-        with names.change() as emptying:
-            emptying.create("names", SCHEMA)
+def test_a_removal_and_a_rewrite_of_one_table_do_not_both_count(spark, names):
+    steps = [lambda c: c.remove("names", spark.range(1)), lambda c: compact_table(c, "names")]
+    for first, second in (steps, steps[::-1]):
+        with pytest.raises(ConcurrentChangeError, match="names"), names.change() as slow:
+            first(slow)
+            with names.change() as fast:
+                second(fast)
 
 
-def test_an_upsert_rewrites_only_the_files_it_must(spark, names):
+def test_upserts_and_removals_leave_the_old_files_until_a_compaction(spark, names):
     before = names.read("names")
     with names.change() as change:
         change.upsert("names", frame(spark, SCHEMA, [(0, "new"), (9, "new")]), ["id"])
-    assert len(set(before.inputFiles()) & set(names.read("names").inputFiles())) == 2
-    assert names.unused_folders() == []
     with names.change() as change:
-        change.rewrite("names", remove=frame(spark, "id bigint", [(3,), (4,)]))
-    assert tuples(names.read("names")) == [(0, "new"), (1, "old"), (2, "old"), (9, "new")]
-    assert len(names.unused_folders()) == 2
+        change.remove("names", frame(spark, "id bigint", [(3,), (4,)]))
+    expected = [(0, "new"), (1, "old"), (2, "old"), (9, "new")]
+    assert tuples(names.read("names")) == expected
+    assert set(before.inputFiles()) < set(names.read("names").inputFiles())
+    assert unused_folders(names) == []
+
+    with names.change() as change:
+        compact_table(change, "names")
+    assert tuples(names.read("names")) == expected and not names.snapshot().removals("names")
+    assert len(unused_folders(names)) == 2
     assert tuples(before) == [(number, "old") for number in range(5)]
 
 
+def test_the_pointer_does_not_grow_with_the_appends(spark, names, monkeypatch):
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda writer, path: None)
+    rows = frame(spark, SCHEMA, [])
+    with names.change() as change:
+        for _ in range(500):
+            change.append("names", rows)
+    *_, before, after = sorted(Path(names.root.removeprefix("file:")).glob("_pointers/*.json"))
+    assert after.stat().st_size < before.stat().st_size + 10
+
+
 def test_an_unknown_table_is_reported_by_name(warehouse):
     with pytest.raises(FileNotFoundError, match="no table nothing"):
         warehouse.read("nothing")

@@ -5,28 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillhouse.operators.skew import lookup
-from tillhouse.sources.scratch import written
-
-# Session setting: up to this many bytes, shuffling a stored table is cheaper than an extra pass.
-PRUNE_ABOVE = "tillhouse.pruneAboveBytes"
-_DEFAULT_BYTES = 2**30
 
 
 def pruned_to(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """`stored`, possibly without the rows whose `keys` do not occur in `batch`.
+    """The rows of `stored` whose `keys` occur in `batch`.
 
-    Spark would shuffle the whole stored table even for ten rows if they are the kept side of an
-    outer or anti join, or if it cannot tell in advance how few they are. So the batch's keys are
-    written out first. Their range lets the scan skip most of a table whose ids follow arrival, and
-    their size lets Spark broadcast them if they are few.
+    Spark cannot broadcast a batch that is the kept side of an outer or anti join, however small it
+    is. In this semi join it can, and then only the matching stored rows go on to that join.
     """
-    size = int(stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    if size <= int(stored.sparkSession.conf.get(PRUNE_ABOVE, str(_DEFAULT_BYTES))):
-        return stored
-    wanted = written(batch.select(*keys).distinct())
-    for key in (name for name, kind in wanted.dtypes if kind == "bigint"):
-        stored = stored.where(F.col(key).between(*wanted.agg(F.min(key), F.max(key)).first()))
-    return lookup(stored, wanted, keys, "left_semi")
+    return lookup(stored, batch.select(*keys).distinct(), keys, "left_semi")

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from tillhouse.analytics.estimates import daily_user_sketches
 from tillhouse.arguments import parse_day
-from tillhouse.functions.clock import day_of, month_of
+from tillhouse.functions.clock import month_of
 from tillhouse.schema import EVENTS
 from tillhouse.sources.warehouse import Warehouse
 
 USER_SKETCHES = "daily_user_sketches"
 _SKETCH_SCHEMA = "event_type string, event_day date, event_count bigint, users binary"
-_COMPACTED_MARK = "compacted event folders"
+_COMPACTED_MARK = "version of the compacted events"
 
 
 def compact_events(warehouse: Warehouse, only_new: bool = False) -> None:
@@ -26,35 +26,29 @@ def compact_events(warehouse: Warehouse, only_new: bool = False) -> None:
     wrote is left alone, so a daily run costs a day's events and not the whole log.
     """
     with warehouse.change() as change:
-        paths = set(change.paths(EVENTS.name))
-        settled = paths & set(change.mark(_COMPACTED_MARK, [])) if only_new else set()
-        if paths == settled:
+        home, last_batch = change.version(EVENTS.name)
+        compacted_home, compacted_batch = change.mark(_COMPACTED_MARK, (None, None))
+        settled = compacted_batch if only_new and compacted_home == home else None
+        if settled == last_batch:
             return
         by_month = (
-            change.read(EVENTS.name, sorted(paths - settled))
+            change.read(EVENTS.name, after_batch=settled)
             .repartitionByRange("event_timestamp", "event_id")
-            .withColumn("event_month", month_of("event_timestamp"))
-            .sortWithinPartitions("event_month", "event_timestamp")
+            .sortWithinPartitions(month_of("event_timestamp"), "event_timestamp")
         )
-        change.replace(EVENTS.name, by_month, sorted(settled), partition_by=["event_month"])
-        change.set_mark(_COMPACTED_MARK, change.paths(EVENTS.name))
+        change.replace(EVENTS.name, by_month, after_batch=settled)
+        change.set_mark(_COMPACTED_MARK, change.version(EVENTS.name))
 
 
 def events_between(warehouse: Warehouse, start: date | str, end: date | str) -> DataFrame:
     """The events from `start` through `end`. Files in other months' folders are not opened."""
-    start, end = parse_day(start), parse_day(end)
-    month = F.regexp_extract("_metadata.file_path", r"/event_month=([0-9-]+)/[^/]+$", 1)
-    return (
-        warehouse.read(EVENTS.name)
-        .where((month == "") | month.between(start.replace(day=1).isoformat(), end.isoformat()))
-        .where(day_of("event_timestamp").between(start, end))
-    )
+    return warehouse.snapshot().read_between(EVENTS.name, parse_day(start), parse_day(end))
 
 
 def monthly_layout(warehouse: Warehouse) -> DataFrame:
     """Per month: its events, users, first and last time, and the files that hold it."""
-    events = warehouse.read(EVENTS.name).select(
-        "*", "_metadata.file_path", month_of("event_timestamp").alias("event_month")
+    events = warehouse.read(EVENTS.name).withColumns(
+        {"file_path": F.input_file_name(), "event_month": month_of("event_timestamp")}
     )
     contents = events.groupBy("event_month").agg(
         F.count("*").alias("event_count"),

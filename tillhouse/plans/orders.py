@@ -44,11 +44,12 @@ def merge_orders(
         created_at = F.nvl2("old", "created_at", moment(loaded_at or now()))
         merged = changed.select("order_id", "new.*", created_at.alias("created_at"))
         replaced = changed.where("old IS NOT NULL").select("order_id", "old.*")
+        change.remove(ORDERS.name, replaced.select("order_id"))
         side_by_side(
             change.spark,
             [
                 partial(write_quarantine, judged, ORDERS, quarantine),
-                partial(change.rewrite, ORDERS.name, replaced.select("order_id"), add=merged),
+                partial(change.append, ORDERS.name, merged),
                 partial(adjust_summary, change, added=merged, removed=replaced),
             ],
         )
@@ -77,8 +78,8 @@ def delete_orders(order_ids: DataFrame, warehouse: Warehouse) -> None:
         side_by_side(
             change.spark,
             [
-                partial(change.rewrite, ORDERS.name, remove=doomed.select("order_id")),
-                partial(change.rewrite, ORDER_ITEMS.name, remove=doomed.select("order_id")),
+                partial(change.remove, ORDERS.name, doomed.select("order_id")),
+                partial(change.remove, ORDER_ITEMS.name, doomed.select("order_id")),
                 partial(adjust_summary, change, removed=doomed),
             ],
         )

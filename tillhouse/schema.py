@@ -128,6 +128,13 @@ TABLES = (USERS, PRODUCTS, ORDERS, ORDER_ITEMS, EVENTS)
 # Tables of one generation refer only to earlier generations, so they can load side by side.
 GENERATIONS = ((USERS, PRODUCTS), (ORDERS, EVENTS), (ORDER_ITEMS,))
 
+# The stored tables that are partitioned by month: the partition column, and the time it comes from.
+MONTH_PARTITIONS = {
+    "orders": ("order_month", "order_date"),
+    "events": ("event_month", "event_timestamp"),
+    "live_sessions": ("session_month", "session_end"),
+}
+
 # What a caller says about an event. Events that are equal in all four are copies of each other.
 EVENT_KEYS = ("user_id", "event_type", "product_id", "event_timestamp")
 

@@ -76,7 +76,7 @@ class Dataset:
         with warehouse.change() as change:
             for table in TABLES:
                 path = f"{self.folder}/shop_{table.name}.parquet"
-                change.create(table.name, table.schema, [path])
+                change.create(table.name, table.schema, path)
         return warehouse
 
     def _read(self, name: str, columns: str) -> DataFrame:

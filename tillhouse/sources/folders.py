@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from copy import copy
 from uuid import uuid4
 
@@ -33,6 +34,14 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def has_matches(self) -> bool:
+        """Whether anything matches this path as a pattern."""
+        return bool(self._system.globStatus(self._path))
+
+    def claim(self) -> bool:
+        """Create this as an empty file; false if it is there already."""
+        return self._system.createNewFile(self._path)
+
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
         if not self.exists():
@@ -49,6 +58,16 @@ class Location:
         self._system.deleteOnExit(made._path)
         return made
 
+    @contextmanager
+    def passing_folder(self, prefix: str) -> Iterator[Location]:
+        """Make a new folder inside this one that goes away when the block ends."""
+        made = self / f"{prefix}-{uuid4().hex}"
+        made.make_folder()
+        try:
+            yield made
+        finally:
+            self._system.delete(made._path, True)
+
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:

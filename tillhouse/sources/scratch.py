@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from threading import Lock
 from typing import Any
 from uuid import uuid4
@@ -14,6 +15,9 @@ from tillhouse.sources.folders import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# A local property, so that threads started by `side_by_side` inherit it.
+_STEP_FOLDER = "tillhouse.stepFolder"
+
 _set_up = Lock()
 _application_folders: dict[tuple[str, str], str] = {}
 
@@ -35,12 +39,30 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder, for output that is needed only by this application."""
+    folder = spark.sparkContext.getLocalProperty(_STEP_FOLDER) or _application_folder(spark)
+    return f"{folder}/{purpose}-{uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_step(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch tables of a block at its end, so that long jobs do not pile them up."""
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_STEP_FOLDER)
+    with Location(spark, _application_folder(spark)).passing_folder("step") as folder:
+        context.setLocalProperty(_STEP_FOLDER, str(folder))
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_STEP_FOLDER, outer)
+
+
+def _application_folder(spark: SparkSession) -> str:
     shared = shared_folder(spark)
     owner = (spark.sparkContext.applicationId, shared)
     with _set_up:
         if owner not in _application_folders:
             _application_folders[owner] = str(Location(spark, shared).temporary_folder("tillhouse"))
-    return f"{_application_folders[owner]}/{purpose}-{uuid4().hex[:12]}"
+    return _application_folders[owner]
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from os.path import commonprefix
+from collections.abc import Iterable, Sequence
 from typing import TYPE_CHECKING
 
 if TYPE_CHECKING:
@@ -16,10 +15,15 @@ SESSION_WAREHOUSE = "tillhouse.registeredWarehouse"
 DATABASE_MARK = "database of the views"
 
 
+def in_batches(ranges: Sequence[Sequence[int]]) -> str:
+    """The partition filter that keeps these ranges of batches."""
+    return " OR ".join(f"batch BETWEEN {first} AND {last}" for first, last in ranges) or "false"
+
+
 def point_views(stored: Snapshot, root: str, tables: Iterable[str]) -> None:
-    """Point the views of `tables`, if any are registered, at the files that `stored` lists."""
+    """Point the views of `tables`, if any are registered, at the batches that count in `stored`."""
     spark = stored.spark
-    for table in filter(stored.has, tables):
+    for table in filter(stored.has, {name.removesuffix("_removed") for name in tables}):
         if spark.conf.get(SESSION_WAREHOUSE, None) == root:
             stored.read(table).createOrReplaceTempView(table)
         if database := stored.mark(DATABASE_MARK, None):
@@ -28,10 +32,23 @@ def point_views(stored: Snapshot, root: str, tables: Iterable[str]) -> None:
 
 def _query(stored: Snapshot, table: str) -> str:
     """A query that reads the table without the help of this library."""
-    columns, paths = stored.schema(table), stored.paths(table)
-    if not paths:
-        return f"SELECT inline(CAST(array() AS array<{columns.simpleString()}>))"
-    folder = commonprefix(paths).rpartition("/")[0]
-    names = ",".join(path.removeprefix(f"{folder}/") for path in paths)
-    files = f"parquet.`{folder}/{{{names}}}` WITH (recursiveFileLookup = true)"
-    return f"SELECT {', '.join(columns.names)} FROM {files}"
+    query = f"SELECT {', '.join(stored.schema(table).names)} FROM ({_scan(stored, table)}) AS kept"
+    if removals := stored.removals(table):
+        *keys, _ = stored.schema(removals).names
+        query += f" ANTI JOIN ({_scan(stored, removals)}) AS gone ON kept.batch <= through_batch"
+        query += "".join(f" AND kept.{key} = gone.{key}" for key in keys)
+    return query
+
+
+def _scan(stored: Snapshot, table: str) -> str:
+    schema = stored.schema(table)
+    columns = ", ".join(schema.names)
+    parts = [f"SELECT inline(CAST(array() AS array<{schema.simpleString()}>)), 0 AS batch"]
+    for path, ranges in stored.folders(table).items():
+        if ranges is None:
+            parts.append(f"SELECT {columns}, 0 FROM parquet.`{path}`")
+        # A partitioned write of no rows leaves no file for SQL to learn the columns from.
+        elif not stored.spark.read.schema(schema).parquet(path).isEmpty():
+            counted = in_batches(ranges)
+            parts.append(f"SELECT {columns}, batch FROM parquet.`{path}` WHERE {counted}")
+    return " UNION ALL ".join(parts)

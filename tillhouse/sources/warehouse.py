@@ -1,9 +1,8 @@
-"""Parquet tables in one folder, changed all or nothing.
+"""Partitioned Parquet tables in one folder, changed all or nothing.
 
-Plain Parquet has no transactions, so jobs never write into live data. They write new folders with
-Spark and then publish a small numbered listing of the paths that make up each table. Readers go by
-the newest listing, so a job that stops half way has changed nothing. No file is ever overwritten or
-deleted.
+Spark writes each change to a table as a new partition `batch=<n>`. One small pointer file then says
+which batches count, and readers filter on it, so a job that stops half way has changed nothing. No
+file is ever overwritten or deleted.
 """
 
 from __future__ import annotations
@@ -11,55 +10,69 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager, suppress
+from datetime import date
+from itertools import count
 from typing import Any
-from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.operators.frames import no_rows
-from tillhouse.operators.pruning import pruned_to
-from tillhouse.operators.skew import lookup
-from tillhouse.schema import TABLES, Table
+from tillhouse.functions.clock import month_of
+from tillhouse.operators.frames import no_rows, union_all
+from tillhouse.schema import MONTH_PARTITIONS, TABLES, Table
 from tillhouse.sources.folders import Location
 from tillhouse.sources.scratch import checkpoint
-from tillhouse.sources.sql_names import DATABASE_MARK, SESSION_WAREHOUSE, point_views
+from tillhouse.sources.sql_names import DATABASE_MARK, SESSION_WAREHOUSE, in_batches, point_views
 
 
 class ConcurrentChangeError(RuntimeError):
-    """Another job changed a table that this one used. Nothing was stored; run the job again."""
+    """Another job changed a table that this one wrote. Nothing was stored; run the job again."""
 
 
 class Snapshot:
-    """The tables of a warehouse as one listing has them."""
+    """The tables of a warehouse as one pointer has them."""
 
-    def __init__(self, spark: SparkSession, listing: Mapping[str, Any]):
+    def __init__(self, spark: SparkSession, pointer: Mapping[str, Any]):
         self.spark = spark
-        self._listing = listing
+        self._pointer = pointer
 
     def names(self) -> list[str]:
-        return sorted(name for name, entry in self._listing.items() if "paths" in entry)
+        return sorted(filter(self.has, self._pointer))
 
     def has(self, table: str) -> bool:
-        return "paths" in self._entry(table)
-
-    def paths(self, table: str) -> list[str]:
-        """The files and folders that hold the table's rows."""
-        if not self.has(table):
-            raise FileNotFoundError(f"the warehouse has no table {table}")
-        return list(self._entry(table)["paths"])
+        return "schema" in self._entry(table)
 
     def schema(self, table: str) -> StructType:
-        return StructType.fromDDL(self._entry(table)["schema"])
-
-    def read(self, table: str, paths: Sequence[str] | None = None) -> DataFrame:
-        """The table's rows, or only those in some of its `paths`."""
-        paths = self.paths(table) if paths is None else paths
-        schema = self._entry(table)["schema"]
-        if not paths:
-            return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+        return StructType.fromDDL(self._table(table)["schema"])
+
+    def version(self, table: str) -> tuple[str, int]:
+        """The table's own folder, new whenever it is replaced, and its last batch."""
+        entry = self._table(table)
+        return entry["home"], entry["last_batch"]
+
+    def folders(self, table: str) -> dict[str, list[list[int]] | None]:
+        """The ranges of batches that count in each folder; `None` for plain Parquet taken over."""
+        return dict(self._table(table)["folders"])
+
+    def removals(self, table: str) -> str | None:
+        """The table of keys that were removed from `table` since it was last rewritten, if any."""
+        return f"{table}_removed" if self.has(f"{table}_removed") else None
+
+    def read(self, table: str, after_batch: int | None = None) -> DataFrame:
+        """The table's rows, or only those written after a batch."""
+        rows = self._scan(table)
+        if after_batch is not None:
+            rows = rows.where(f"batch > {after_batch}")
+        return self._current(table, rows)
+
+    def read_between(self, table: str, start: date, end: date = date.max) -> DataFrame:
+        """The rows dated `start` through `end`. Other months' partitions are not opened."""
+        month, time = MONTH_PARTITIONS[table]
+        in_months = f"{month} BETWEEN DATE '{start.replace(day=1)}' AND DATE '{end}'"
+        in_days = f"date({time}) BETWEEN DATE '{start}' AND DATE '{end}'"
+        return self._current(table, self._scan(table).where(in_months).where(in_days))
 
     def shop_tables(self) -> dict[Table, DataFrame]:
         return {table: self.read(table.name) for table in TABLES}
@@ -68,8 +81,33 @@ class Snapshot:
         """A small value that a job published with its data, such as a stream's last batch."""
         return self._entry(name).get("mark", default)
 
+    def _scan(self, table: str) -> DataFrame:
+        """The rows of the batches that count, with their partition columns."""
+        schema = self._table(table)["schema"]
+        derived = {"batch": F.lit(0), **_month_column(table)}
+        partitioned = ", ".join([schema, "batch int", *(f"{m} date" for m in list(derived)[1:])])
+        parts = [
+            self.spark.read.schema(schema).parquet(path).withColumns(derived)
+            if ranges is None
+            else self.spark.read.schema(partitioned).parquet(path).where(in_batches(ranges))
+            for path, ranges in self.folders(table).items()
+        ]
+        return union_all(parts or [no_rows(self.spark, partitioned)])
+
+    def _current(self, table: str, rows: DataFrame) -> DataFrame:
+        if removals := self.removals(table):
+            removed = self._scan(removals).drop("batch")
+            same_key = [rows[key] == removed[key] for key in removed.columns[:-1]]
+            rows = rows.join(removed, [*same_key, F.expr("batch <= through_batch")], "left_anti")
+        return rows.drop("batch", *_month_column(table))
+
+    def _table(self, table: str) -> Mapping[str, Any]:
+        if not self.has(table):
+            raise FileNotFoundError(f"the warehouse has no table {table}")
+        return self._entry(table)
+
     def _entry(self, name: str) -> Mapping[str, Any]:
-        return self._listing.get(name, {})
+        return self._pointer.get(name, {})
 
 
 class Change(Snapshot):
@@ -78,99 +116,87 @@ class Change(Snapshot):
     Different tables may be written from different threads.
     """
 
-    def __init__(self, spark: SparkSession, listing: Mapping[str, Any], root: str):
-        super().__init__(spark, listing)
+    def __init__(self, spark: SparkSession, pointer: Mapping[str, Any], root: str):
+        super().__init__(spark, pointer)
         self._root = root
         self.written: dict[str, Any] = {}
-        self._used: set[str] = set()
 
-    def create(self, table: str, schema: str, paths: Sequence[str] = ()) -> None:
-        """Start the table afresh: empty, or over existing Parquet `paths`, which are not copied."""
-        qualified = [str(Location(self.spark, path)) for path in paths]
-        self.written[table] = {"schema": schema, "paths": qualified}
+    def create(self, table: str, schema: str, existing: str | None = None) -> None:
+        """Start the table afresh: empty, or over `existing` Parquet, which is not copied."""
+        if removals := self.removals(table):
+            self.written[removals] = {}
+        self.written[table] = {
+            "schema": schema,
+            "home": f"{self._root}/{table}/{uuid4().hex}",
+            "folders": {str(Location(self.spark, existing)): None} if existing else {},
+            "last_batch": 0,
+        }
+
+    def narrow(self, table: str, schema: str) -> None:
+        """Keep the table's files, but show only the columns of `schema` from now on."""
+        self._update(table, schema=schema)
 
     def set_mark(self, name: str, value: Any) -> None:
         self.written[name] = {"mark": value}
 
     def append(self, table: str, rows: DataFrame, folder: str | None = None) -> None:
-        """Add `rows`, matched by column name, in the table's own folder or under `folder`."""
-        self._write(table, rows, keep=self.paths(table), folder=folder)
-
-    def replace(
-        self,
-        table: str,
-        rows: DataFrame,
-        keep: Sequence[str] = (),
-        partition_by: Sequence[str] = (),
-    ) -> None:
-        """Make the table `rows` and the paths in `keep`.
-
-        `partition_by` names extra columns of `rows` whose values each get a folder.
+        """Add `rows`, matched by column name, in the table's own folder or in `folder`."""
+        home, last = self.version(table)
+        target = Location(self.spark, folder or home)
+        # A job that was stopped, or is still running, may have taken the next numbers.
+        batch = next(n for n in count(last + 1) if (target / f"_claim-{n}").claim())
+        columns = self.schema(table)
+        month = _month_column(table)
+        stored = rows.selectExpr(
+            *(f"CAST({c.name} AS {c.dataType.simpleString()}) AS {c.name}" for c in columns)
+        )
+        stored.withColumns(month).write.partitionBy(*month).parquet(f"{target}/batch={batch}")
+
+        folders = self.folders(table)
+        ranges = list(folders.get(str(target), []))
+        first = ranges.pop()[0] if ranges and ranges[-1][1] == batch - 1 else batch
+        folders[str(target)] = [*ranges, [first, batch]]
+        self._update(table, folders=folders, last_batch=batch)
+
+    def replace(self, table: str, rows: DataFrame, after_batch: int | None = None) -> None:
+        """Put `rows` in place of the whole table, or of what was appended after a batch."""
+        if after_batch is None:
+            self.create(table, self._table(table)["schema"])
+        else:
+            earlier = {
+                path: ranges and [[a, min(b, after_batch)] for a, b in ranges if a <= after_batch]
+                for path, ranges in self.folders(table).items()
+            }
+            self._update(table, folders=earlier)
+        self.append(table, rows)
+
+    def remove(self, table: str, keys: DataFrame) -> None:
+        """Drop the rows stored so far that match a row of `keys`, always the same key columns.
+
+        Only the keys are written. Reads leave their rows out until the table is next replaced.
         """
-        self._write(table, rows, keep, partition_by)
+        if self.folders(table):
+            marked = keys.withColumn("through_batch", F.lit(self.version(table)[1]))
+            if not self.removals(table):
+                self.create(f"{table}_removed", ", ".join(map(" ".join, marked.dtypes)))
+            self.append(self.removals(table), marked)
+            self._update(table, last_removal=self.version(self.removals(table))[1])
 
     def upsert(self, table: str, rows: DataFrame, keys: Sequence[str]) -> None:
         """Put `rows` in place of the stored rows with the same `keys`."""
-        rows = checkpoint(rows) if self.paths(table) else rows
-        self.rewrite(table, remove=rows.select(*keys), add=rows)
-
-    def rewrite(self, table: str, remove: DataFrame, add: DataFrame | None = None) -> None:
-        """Drop the rows that match a row of `remove` in all its columns, and store `add`.
-
-        Only the files that hold a dropped row are written again.
-        """
-        if files := self._files_matching(table, remove):
-            rows = lookup(self.read(table, sorted(files)), remove, remove.columns, "anti")
-            if add is not None:
-                rows = rows.unionByName(add.select(rows.columns))
-            self._write(table, rows, keep=self._paths_without(table, files))
-        elif add is not None:
-            self.append(table, add)
+        rows = checkpoint(rows) if self.folders(table) else rows
+        self.remove(table, rows.select(*keys).distinct())
+        self.append(table, rows)
 
     def discard(self) -> None:
         """Forget all writes so far, so that none of them is published."""
         self.written.clear()
 
-    def conflicts_with(self, listing: Mapping[str, Any]) -> list[str]:
-        """What this change has read or written that is different in a newer listing."""
-        touched = self._used | self.written.keys()
-        return sorted(name for name in touched if listing.get(name) != self._listing.get(name))
+    def _update(self, table: str, **fields: Any) -> None:
+        self.written[table] = {**self._table(table), **fields}
 
     def _entry(self, name: str) -> Mapping[str, Any]:
-        self._used.add(name)
-        return self.written.get(name) or super()._entry(name)
-
-    def _files_matching(self, table: str, keys: DataFrame) -> set[str]:
-        """A subset of the table's file names, which Spark already holds in order to plan a scan."""
-        if not self.paths(table):
-            return set()
-        located = self.read(table).select(*keys.columns, "_metadata.file_path")
-        located = pruned_to(located, keys, keys.columns)
-        files = lookup(located, keys, keys.columns, "semi").select("file_path").distinct()
-        return {_plain_path(row.file_path) for row in files.collect()}
-
-    def _paths_without(self, table: str, files: set[str]) -> list[str]:
-        folders = _folders_above(files)
-        whole = [path for path in self.paths(table) if path not in folders and path not in files]
-        broken_up = [path for path in self.paths(table) if path in folders]
-        siblings = map(_plain_path, self.read(table, broken_up).inputFiles())
-        return whole + sorted(set(siblings) - files)
-
-    def _write(
-        self,
-        table: str,
-        rows: DataFrame,
-        keep: Sequence[str],
-        partition_by: Sequence[str] = (),
-        folder: str | None = None,
-    ) -> None:
-        path = str(Location(self.spark, folder or f"{self._root}/{table}") / uuid4().hex)
-        stored = [
-            f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}"
-            for field in self.schema(table)
-        ]
-        rows.selectExpr(*stored, *partition_by).write.partitionBy(*partition_by).parquet(path)
-        self.written[table] = {**self._entry(table), "paths": [*keep, path]}
+        return self.written.get(name, super()._entry(name))
 
 
 class Warehouse:
@@ -180,8 +206,8 @@ class Warehouse:
         self.spark = spark
         self._folder = Location(spark, root)
         self.root = str(self._folder)
-        listings = (name for name in (self._folder / "_listings").names() if name.endswith(".json"))
-        self._version = max((int(name.removesuffix(".json")) for name in listings), default=0)
+        pointers = (name for name in (self._folder / "_pointers").names() if name.endswith(".json"))
+        self._number = max((int(name.removesuffix(".json")) for name in pointers), default=0)
 
     def snapshot(self) -> Snapshot:
         """All tables as they are now; later changes do not affect it."""
@@ -194,16 +220,17 @@ class Warehouse:
     def change(self) -> Iterator[Change]:
         """Collect writes, and publish all of them if the block ends without an exception.
 
-        Jobs may run at the same time as long as none changes a table that another one uses.
+        Jobs may run at the same time as long as they write different tables.
         """
-        change = Change(self.spark, self._newest()[1], self.root)
+        before = self._newest()[1]
+        change = Change(self.spark, before, self.root)
         yield change
         while change.written:
-            version, listing = self._newest()
-            if conflicts := change.conflicts_with(listing):
-                raise ConcurrentChangeError(f"another job has changed {', '.join(conflicts)}")
+            number, newest = self._newest()
+            if moved := [name for name in change.written if newest.get(name) != before.get(name)]:
+                raise ConcurrentChangeError(f"another job has changed {', '.join(moved)}")
             with suppress(FileExistsError):
-                self._listing(version + 1).publish_text(json.dumps(listing | change.written))
+                self._pointer(number + 1).publish_text(json.dumps(newest | change.written))
                 break
         point_views(self.snapshot(), self.root, change.written)
 
@@ -235,32 +262,20 @@ class Warehouse:
         stored = self.snapshot()
         point_views(stored, self.root, stored.names())
 
-    def unused_folders(self) -> list[str]:
-        """The data folders that no table uses now. They can be removed while no job is running."""
-        snapshot = self.snapshot()
-        paths = {path for name in snapshot.names() for path in snapshot.paths(name)}
-        present = (
-            f"{self.root}/{table}/{name}"
-            for table in snapshot.names()
-            for name in (self._folder / table).names()
-        )
-        return sorted(set(present) - paths - _folders_above(paths))
-
-    def _listing(self, version: int) -> Location:
-        return self._folder / f"_listings/{version:010d}.json"
+    def _pointer(self, number: int) -> Location:
+        return self._folder / f"_pointers/{number:010d}.json"
 
     def _newest(self) -> tuple[int, dict[str, Any]]:
-        version = self._version
-        while self._listing(version + 1).exists():
-            version += 1
-        self._version = version
-        return version, json.loads(self._listing(version).read_text()) if version else {}
-
-
-def _plain_path(uri: str) -> str:
-    """A file's URI as Spark reports it, in the form that listings use."""
-    return unquote(uri).replace(":///", ":/", 1)
-
-
-def _folders_above(paths: set[str]) -> set[str]:
-    return {path[:at] for path in paths for at, sign in enumerate(path) if sign == "/"}
+        number = self._number
+        while self._pointer(number + 1).exists():
+            number += 1
+        self._number = number
+        return number, json.loads(self._pointer(number).read_text()) if number else {}
+
+
+def _month_column(table: str) -> dict[str, Column]:
+    """The table's partition column below `batch`, if it has one."""
+    if table not in MONTH_PARTITIONS:
+        return {}
+    month, time = MONTH_PARTITIONS[table]
+    return {month: month_of(time)}

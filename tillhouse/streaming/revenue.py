@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.analytics.products import SALES, sales_totals
@@ -13,7 +14,7 @@ from tillhouse.functions.measures import sums
 from tillhouse.operators.pruning import pruned_to
 from tillhouse.operators.skew import lookup
 from tillhouse.session import side_by_side
-from tillhouse.sources.scratch import checkpoint
+from tillhouse.sources.scratch import written
 from tillhouse.sources.warehouse import Change
 from tillhouse.streaming.sink import Sink
 
@@ -47,17 +48,21 @@ def follow_product_revenue(
     """
 
     def store(batch: DataFrame, change: Change) -> None:
-        news = checkpoint(batch.groupBy("order_id", "product_id", "is_paid").agg(*sales_totals()))
+        news = written(batch.groupBy("order_id", "product_id", "is_paid").agg(*sales_totals()))
         new_orders = news.where("is_paid IS NOT NULL").select("order_id", "is_paid")
         new_items = news.where("is_paid IS NULL").drop("is_paid")
-        items = change.read(_WAITING_ITEMS).unionByName(new_items)
-        earlier = pruned_to(change.read(_ARRIVED_ORDERS), items, ["order_id"])
-        matched = checkpoint(lookup(items, earlier.unionByName(new_orders), ["order_id"], "left"))
+        released = lookup(change.read(_WAITING_ITEMS), new_orders, ["order_id"])
+        earlier = pruned_to(change.read(_ARRIVED_ORDERS), new_items, ["order_id"])
+        fresh = lookup(new_items, earlier.unionByName(new_orders), ["order_id"], "left")
+        matched = written(
+            fresh.unionByName(released.withColumn("waited", F.lit(True)), allowMissingColumns=True)
+        )
+        change.remove(_WAITING_ITEMS, matched.where("waited").select("order_id").distinct())
         side_by_side(
             change.spark,
             [
                 partial(change.append, _ARRIVED_ORDERS, new_orders),
-                partial(change.replace, _WAITING_ITEMS, matched.where("is_paid IS NULL")),
+                partial(change.append, _WAITING_ITEMS, matched.where("is_paid IS NULL")),
                 partial(_add_sales, change, matched.where("is_paid"), products),
             ],
         )

@@ -1,7 +1,8 @@
 """Each user's visits and open cart, kept current while events arrive out of order.
 
 A late event can change old rows, and a shared account has too many events for one state-store
-entry. So the state lives in tables, and every micro-batch is merged into them with joins.
+entry. So the state lives in tables, and every micro-batch is merged into them with joins. It
+writes only the rows that it changes, and the keys of those that they replace.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from tillhouse.functions.measures import sums
 from tillhouse.operators.sessions import SESSION_GAP, join_fragments, session_fragments
 from tillhouse.operators.skew import lookup
 from tillhouse.session import side_by_side
-from tillhouse.sources.scratch import checkpoint
+from tillhouse.sources.scratch import checkpoint, written, written_with_totals
 from tillhouse.sources.warehouse import Change
 from tillhouse.streaming.sink import Sink
 
@@ -49,22 +50,22 @@ def follow_sessions(events: DataFrame, sink: Sink) -> StreamingQuery:
 
 def _store_sessions(batch: DataFrame, change: Change) -> None:
     """Stored visits within reach of the batch are cut again together with it."""
-    fragments = checkpoint(session_fragments(batch))
+    first_day = (F.min("session_start") - F.lit(SESSION_GAP)).cast("date")
+    fragments, extent = written_with_totals(
+        session_fragments(batch), since=F.greatest(first_day, F.expr("DATE '0001-01-01'"))
+    )
     reach = fragments.groupBy("user_id").agg(
         (F.min("session_start") - F.lit(SESSION_GAP)).alias("reach_start"),
         (F.max("session_end") + F.lit(SESSION_GAP)).alias("reach_end"),
     )
     affected = checkpoint(
-        change.read(SESSIONS)
+        change.read_between(SESSIONS, extent["since"])
         .join(reach, "user_id")
         .where("session_end >= reach_start AND session_start <= reach_end")
         .select(fragments.columns)
     )
-    change.rewrite(
-        SESSIONS,
-        remove=affected.select("user_id", "session_start"),
-        add=join_fragments(fragments.unionByName(affected)),
-    )
+    change.remove(SESSIONS, affected.select("user_id", "session_start"))
+    change.append(SESSIONS, join_fragments(fragments.unionByName(affected)))
 
 
 def follow_open_carts(events: DataFrame, sink: Sink) -> StreamingQuery:
@@ -82,7 +83,7 @@ def follow_open_carts(events: DataFrame, sink: Sink) -> StreamingQuery:
 def _store_carts(batch: DataFrame, change: Change) -> None:
     """Per user and product, only the latest purchase and the additions after it are kept."""
     batch = checkpoint(batch)
-    touched = checkpoint(batch.select(SHOPPER_AND_PRODUCT).distinct())
+    touched = written(batch.select(SHOPPER_AND_PRODUCT).distinct())
     stored = lookup(change.read(_CART_MOMENTS), touched, SHOPPER_AND_PRODUCT, "left_semi")
     moments = batch.unionByName(stored)
     bought = (
@@ -105,10 +106,10 @@ def _store_carts(batch: DataFrame, change: Change) -> None:
             F.max("time").alias("last_added"),
         )
     )
-    side_by_side(
-        change.spark,
-        [
-            partial(change.rewrite, _CART_MOMENTS, remove=touched, add=kept),
-            partial(change.rewrite, OPEN_CARTS, remove=touched, add=still_open),
-        ],
-    )
+
+    def renew(table: str, rows: DataFrame) -> None:
+        change.remove(table, touched)
+        change.append(table, rows)
+
+    renewals = [partial(renew, _CART_MOMENTS, kept), partial(renew, OPEN_CARTS, still_open)]
+    side_by_side(change.spark, renewals)

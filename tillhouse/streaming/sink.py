@@ -12,7 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.plans.upkeep import compact_table
 from tillhouse.session import settings
+from tillhouse.sources.scratch import scratch_step
 from tillhouse.sources.warehouse import Change, ConcurrentChangeError, Warehouse
 
 # How often a micro-batch is tried again after another job has changed a table under it.
@@ -24,11 +26,14 @@ class Sink:
     """Where streams store their results, and how often.
 
     With `every`, such as `"1 minute"`, a stream runs until it is stopped. Without, it works through
-    what has arrived and ends. Either way, starting it again resumes where it left off.
+    what has arrived and ends. Either way, starting it again resumes where it left off. A
+    micro-batch writes only the rows and removals that it causes; after every `compact_every` of
+    them, the tables with removals are rewritten.
     """
 
     warehouse: Warehouse
     every: str | None = None
+    compact_every: int = 256
 
     def start(
         self,
@@ -49,6 +54,9 @@ class Sink:
                 if number > change.mark(mark, -1):
                     store(batch, change)
                     change.set_mark(mark, number)
+                    if (number + 1) % self.compact_every == 0:
+                        for table in filter(change.removals, list(change.written)):
+                            compact_table(change, table)
                 else:
                     # A replayed batch still has to run, because that is what saves its state.
                     batch.write.save(format="noop", mode="append")
@@ -67,6 +75,11 @@ class Sink:
         with settings(totals.sparkSession, {"spark.sql.shuffle.partitions": "4"}):
             return self.start(table, totals, store, "update")
 
+    def start_polling(self, name: str, job: Callable[[], object]) -> StreamingQuery:
+        """Run a `job` that finds its own new input at every trigger."""
+        ticks = self.warehouse.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
+        return self.start_idempotent(name, ticks, lambda _tick, _number: job())
+
     def start_idempotent(
         self,
         name: str,
@@ -77,10 +90,11 @@ class Sink:
         """Call `handle`, which must cope with a repeat, with every micro-batch and its number."""
 
         def handle_with_retries(batch: DataFrame, number: int) -> None:
-            for _ in range(RETRIES):
-                with suppress(ConcurrentChangeError):
-                    return handle(batch, number)
-            return handle(batch, number)
+            with scratch_step(self.warehouse.spark):
+                for _ in range(RETRIES):
+                    with suppress(ConcurrentChangeError):
+                        return handle(batch, number)
+                return handle(batch, number)
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         return (
