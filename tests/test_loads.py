@@ -8,7 +8,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.shop import ROW_COUNTS, write_delivery
+from tests.shop import CSV, ROW_COUNTS, write_delivery
 from tests.support import assert_matches_sql, tuples
 from tillhouse.analytics.products import product_revenue
 from tillhouse.analytics.revenue import daily_revenue
@@ -17,9 +17,11 @@ from tillhouse.plain_sql import plain_sql
 from tillhouse.plans.event_log import compact_events
 from tillhouse.plans.exports import read_daily_revenue
 from tillhouse.plans.load import load_delivery, load_folder
-from tillhouse.plans.quarantine import read_quarantine
+from tillhouse.plans.orders import delete_orders
+from tillhouse.plans.quarantine import read_quarantine, read_refusals
 from tillhouse.plans.refresh import daily_refresh
 from tillhouse.plans.reload import reload_folder
+from tillhouse.plans.replay import OUTVOTED, replay_quarantine
 from tillhouse.plans.reports import table_report
 from tillhouse.plans.views import publish_views
 from tillhouse.schema import EVENTS, ORDER_ITEMS, ORDERS, PRODUCTS, TABLES, USERS
@@ -120,10 +122,12 @@ def test_catalog_views_follow_the_jobs_of_other_sessions(spark, warehouse, tmp_p
     assert tuples(reader.table("published.v_top_products"), "total_revenue") == [(10,), (40,)]
     assert reader.table("published.v_daily_revenue").count() == 2
     assert reader.table("published.events").count() == 4
+    delete_orders(writer.spark.range(3).toDF("order_id"), writer)
+    assert tuples(reader.table("published.orders"), "order_id") == [(3,), (4,)]
 
 
 def test_a_bad_delivery_replaces_nothing(spark, shop, tmp_path):
-    before = shop.snapshot().paths("users")
+    before = shop.snapshot().version("users")
     bad_event = "7,1,purchase,9,2024\n"
     folder = write_delivery(tmp_path / "in", users=BAD_LINES["users"], events=bad_event)
     reloads = reload_folder(folder, shop, str(tmp_path))
@@ -136,7 +140,47 @@ def test_a_bad_delivery_replaces_nothing(spark, shop, tmp_path):
     ]
     with pytest.raises(FileNotFoundError, match="missing: orders"):
         reload_folder(write_delivery(tmp_path / "partial", orders=None), shop)
-    assert shop.snapshot().paths("users") == before
+    assert shop.snapshot().version("users") == before
+
+
+def test_a_file_without_a_sound_header_erases_nothing(spark, shop, tmp_path):
+    folder, exports = write_delivery(tmp_path / "in"), tmp_path / "exports"
+    Path(folder, "events.csv").write_text("")
+    Path(folder, "products.csv").write_text(CSV["products"].replace("category", "Category"))
+    before = [shop.snapshot().version(table.name) for table in TABLES]
+    outcome = daily_refresh(folder, shop, str(exports), str(tmp_path), extra_columns=True)
+    assert "products, events" in outcome.failure and not exports.exists()
+    assert {table.status for table in outcome.tables} == {"failed"}
+    assert [shop.snapshot().version(table.name) for table in TABLES] == before
+    assert tuples(read_refusals(spark, str(tmp_path)).drop("table_name", "status")) == [
+        ("events.csv", sorted(EVENTS.columns), [], 0),
+        ("products.csv", ["category"], ["Category"], 2),
+    ]
+
+
+def test_a_load_takes_only_the_accepted_files(spark, warehouse, tmp_path):
+    surplus = "".join(f",extra{number}" for number in range(96))
+    (tmp_path / "products_a.csv").write_text("product_id,product_name,price\n1,Pan,2\n")
+    (tmp_path / "products_b.csv").write_text(f"{','.join(PRODUCTS.columns)}{surplus}\n2,Pot,,3\n")
+    for extra_columns, refused, stored in ((False, 1, [(1,)]), (True, 0, [(1,), (2,)])):
+        loads = load_folder(str(tmp_path), warehouse, str(tmp_path), extra_columns=extra_columns)
+        assert loads[1].files_refused == read_refusals(spark, str(tmp_path)).count() == refused
+        assert tuples(warehouse.read("products"), "product_id") == stored
+
+
+def test_a_replay_recovers_corrections_once_even_after_a_stop(spark, warehouse, tmp_path, crash):
+    corrections = "3,cy@x.example,Cy,2024-03-01\n3,cy@x.example,Cyrus,2024-03-01\n"
+    lines = {"users": BAD_LINES["users"] + corrections, "orders": BAD_LINES["orders"]}
+    left_out = {"products": None, "order_items": None, "events": None}
+    quarantine = str(tmp_path / "quarantine")
+    load_folder(write_delivery(tmp_path / "in", **lines, **left_out), warehouse, quarantine)
+    with crash(2, after=True):
+        replay_quarantine(quarantine, warehouse)
+    waiting = tuples(read_quarantine(spark, USERS, quarantine), "line_no", ERRORS)
+    assert waiting == [(3, "Invalid email format"), (4, OUTVOTED)]
+    assert set(tuples(replay_quarantine(quarantine, warehouse), "outcome")) == {("superseded",)}
+    assert tuples(warehouse.read("users"), "user_id", "full_name")[2:] == [(3, "Cyrus")]
+    assert warehouse.read("orders").count() == 5
 
 
 def test_the_daily_job_exports_one_file_also_after_a_stop(spark, warehouse, tmp_path, crash):

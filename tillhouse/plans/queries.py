@@ -17,6 +17,7 @@ from tillhouse.operators.feed import feed_records
 from tillhouse.plans import event_log, exports, feed, ingest, orders, quarantine, summary
 from tillhouse.plans.load import load_delivery
 from tillhouse.plans.reload import reload_delivery
+from tillhouse.plans.replay import replay_quarantine
 from tillhouse.plans.reports import table_report
 from tillhouse.plans.views import publish_views
 from tillhouse.schema import EVENTS, ORDER_ITEMS, ORDERS, PRODUCTS, USERS
@@ -70,6 +71,14 @@ def quarantine_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine.summarise_quarantine(spark, folder)
 
 
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the delivery, replay its quarantine once, and return what became of each line there."""
+    data = Dataset(spark, data_dir)
+    warehouse, rejects = data.new_warehouse(), scratch_path(spark, "quarantine")
+    load_delivery(data.delivery(), warehouse, rejects)
+    return replay_quarantine(rejects, warehouse)
+
+
 def daily_revenue_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export daily revenue as CSV, and return the file's rows."""
     folder = scratch_path(spark, "export")

@@ -27,10 +27,16 @@ class Refresh:
 
 
 def daily_refresh(
-    folder: str, warehouse: Warehouse, export_folder: str, quarantine: str | None = None
+    folder: str,
+    warehouse: Warehouse,
+    export_folder: str,
+    quarantine: str | None = None,
+    extra_columns: bool = False,
 ) -> Refresh:
     """Run the four steps on the CSV delivery in `folder`. A failed step blocks the export."""
-    tables = reload_folder(folder, warehouse, quarantine)
+    tables = reload_folder(folder, warehouse, quarantine, extra_columns)
+    if refused := [table.table_name for table in tables if table.files_refused]:
+        return _failed(tables, f"files have no header or a wrong one: {', '.join(refused)}")
     bad = [f"{table.table_name} ({table.rows_bad})" for table in tables if table.rows_bad]
     if bad:
         return _failed(tables, f"lines break the stored constraints: {', '.join(bad)}")

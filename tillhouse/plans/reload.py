@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.clock import now
 from tillhouse.operators import integrity, validation
 from tillhouse.operators.validation import ERRORS, Rule
-from tillhouse.plans.quarantine import write_quarantine
+from tillhouse.plans.quarantine import record_refusals, write_quarantine
 from tillhouse.plans.summary import rebuild_summary
 from tillhouse.schema import TABLES, Table
 from tillhouse.session import side_by_side
@@ -33,15 +33,22 @@ class TableReload:
 
     table_name: str
     status: str
-    rows_read: int
-    rows_bad: int
+    rows_read: int = 0
+    rows_bad: int = 0
+    files_refused: int = 0
 
 
 def reload_folder(
-    folder: str, warehouse: Warehouse, quarantine: str | None = None
+    folder: str, warehouse: Warehouse, quarantine: str | None = None, extra_columns: bool = False
 ) -> list[TableReload]:
-    """Reload from the CSV delivery in `folder`; see `reload_delivery`."""
-    return reload_delivery(read_delivery(warehouse.spark, folder), warehouse, quarantine)
+    """Reload from the CSV delivery in `folder`, unless a file is refused; see `reload_delivery`."""
+    delivery = read_delivery(warehouse.spark, folder, extra_columns=extra_columns)
+    if quarantine:
+        record_refusals(warehouse.spark, delivery, quarantine)
+    refused = {table.name: delivery.refused_files(table) for table in TABLES}
+    if any(refused.values()):
+        return [TableReload(name, "failed", files_refused=files) for name, files in refused.items()]
+    return reload_delivery(delivery.lines, warehouse, quarantine)
 
 
 def reload_delivery(
@@ -109,5 +116,5 @@ def _audit(
 def _adopt_drafts(change: Change) -> None:
     """Keep the drafts' files as the tables, without the columns that only the audit needed."""
     for table in TABLES:
-        change.create(table.name, table.schema, change.paths(table.name))
+        change.narrow(table.name, table.schema)
     rebuild_summary(change)

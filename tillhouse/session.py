@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -45,6 +45,13 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+def fixed_splits(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, two scans of the same files split them alike, even if executors go."""
+    setting = "spark.sql.files.minPartitionNum"
+    chosen = spark.conf.get(setting, None) or str(spark.sparkContext.defaultParallelism)
+    return settings(spark, {setting: chosen})
+
+
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent actions together, so a small one never leaves the cluster idle.
 

@@ -1,29 +1,98 @@
-"""A delivery: a folder with one `<table>.csv` per table, each a file or a folder of files."""
+"""A delivery: a folder of CSV files named `<table>.csv` or `<table>_<anything>.csv`.
+
+Each name may also be a folder of files. A file is refused whole if its header is absent, lacks a
+required column or has an unknown name, since loading it could empty a table or blank a column.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillhouse.operators.frames import no_rows, union_all
 from tillhouse.schema import TABLES, Table
-from tillhouse.session import side_by_side
-from tillhouse.sources.csv_files import read_lines
+from tillhouse.session import fixed_splits, side_by_side
+from tillhouse.sources.csv_files import CsvFiles
 from tillhouse.sources.folders import Location
 
+VERDICT_SCHEMA = (
+    "file_name string, table_name string, status string, missing_columns array<string>, "
+    "unknown_columns array<string>, row_count bigint"
+)
+
+
+@dataclass(frozen=True)
+class Delivery:
+    """For every delivered table, its files and the lines of those that were accepted."""
+
+    files: Mapping[Table, CsvFiles]
+    lines: Mapping[Table, DataFrame]
+
+    def refused_files(self, table: Table) -> int:
+        return self.files[table].refused_files if table in self.files else 0
+
 
 def csv_path(folder: str, table: Table) -> str:
     return f"{folder}/{table.name}.csv"
 
 
-def read_delivery(
-    spark: SparkSession, folder: str, tables: Sequence[Table] = TABLES
-) -> dict[Table, DataFrame]:
-    """The lines of every table that has a file in `folder`; see `read_lines`."""
-    delivered = [table for table in tables if Location(spark, csv_path(folder, table)).exists()]
-    reads = (
-        partial(read_lines, spark, csv_path(folder, table), table.columns)
-        for table in delivered
+def scan_table(
+    spark: SparkSession, path: str, table: Table, extra_columns: bool = False
+) -> CsvFiles:
+    """Judge the headers of the files at `path`.
+
+    With `extra_columns`, unknown names are ignored in a header that has all of the table's own.
+    """
+    required = F.lit([field.name for field in table.fields if field.required])
+    misnamed = F.expr(
+        f"size(unknown_columns) > 0 AND (size(missing_columns) > 0 OR NOT {extra_columns})"
     )
-    return dict(zip(delivered, side_by_side(spark, reads)))
+    refuse = F.arrays_overlap("missing_columns", required) | misnamed
+    return CsvFiles.scan(spark, path, table.columns, refuse)
+
+
+def read_delivery(
+    spark: SparkSession, folder: str, tables: Sequence[Table] = TABLES, extra_columns: bool = False
+) -> Delivery:
+    """Judge and read the files of every table that has any in `folder`."""
+    paths, files, lines = _delivered_paths(spark, folder, tables), {}, {}
+
+    def read(table: Table) -> None:
+        files[table] = scan_table(spark, paths[table], table, extra_columns)
+        lines[table] = files[table].lines()
+
+    with fixed_splits(spark):
+        side_by_side(spark, (partial(read, table) for table in paths))
+    return Delivery(files, lines)
+
+
+def judge_files(spark: SparkSession, folder: str, extra_columns: bool = False) -> DataFrame:
+    """The `file_verdicts` of a delivery, without reading its cells."""
+    paths = _delivered_paths(spark, folder, TABLES)
+    scans = (partial(scan_table, spark, paths[table], table, extra_columns) for table in paths)
+    return file_verdicts(spark, dict(zip(paths, side_by_side(spark, scans))))
+
+
+def file_verdicts(spark: SparkSession, files: Mapping[Table, CsvFiles]) -> DataFrame:
+    """One row per file: `accepted` or `refused`, the columns at fault, and its number of rows."""
+    verdicts = [
+        scanned.files().selectExpr(
+            rf"regexp_extract(path, r'/({table.name}(_[^/]*)?\.csv(/[^/]*)?)\z') AS file_name",
+            f"'{table.name}' AS table_name",
+            "IF(refused, 'refused', 'accepted') AS status",
+            "missing_columns",
+            "unknown_columns",
+            "row_count",
+        )
+        for table, scanned in files.items()
+    ]
+    return union_all(verdicts or [no_rows(spark, VERDICT_SCHEMA)])
+
+
+def _delivered_paths(spark: SparkSession, folder: str, tables: Sequence[Table]) -> dict[Table, str]:
+    patterns = {table: f"{folder}/{table.name}{{,_*}}.csv" for table in tables}
+    return {table: path for table, path in patterns.items() if Location(spark, path).has_matches()}
