@@ -12,9 +12,9 @@ from tillhouse.operators.queries import feed_job_ledger
 from tillhouse.plain_sql import plain_sql
 from tillhouse.plans import feed, ingest, queries
 from tillhouse.plans.feed import FeedOptions
-from tillhouse.schema import EVENT_BATCH_SCHEMA, EVENTS
+from tillhouse.schema import EVENT_BATCH_SCHEMA, EVENTS, USERS
 from tillhouse.sources.dataset import Dataset
-from tillhouse.streaming.intake import follow_feed_folder
+from tillhouse.streaming.intake import follow_feed_folder, follow_request_folder
 from tillhouse.streaming.sink import Sink
 
 VIEW = {"user_id": 1, "event_type": "page_view", "event_timestamp": "2024-05-01T10:00:00+02:00"}
@@ -63,6 +63,26 @@ def test_a_strict_request_stores_all_its_valid_events_or_none(spark, shop):
     assert tuples(ingest.ingested_events(shop), "batch_id", "event_id") == [(2, 8)]
 
 
+def test_every_request_file_is_answered(shop, tmp_path):
+    folder = tmp_path / "requests"
+    folder.mkdir()
+    for name, body in {"1.json": "", "2.json": json.dumps([VIEW])}.items():
+        (folder / name).write_text(body)
+        follow_request_folder(str(folder), Sink(shop)).awaitTermination()
+    assert tuples(shop.read(ingest.REQUESTS), "batch_id", "status_code") == [(1, 400), (2, 201)]
+
+
+def test_an_id_that_a_double_would_round_names_nobody(spark, shop):
+    with shop.change() as change:
+        user = (2**53, "c@x.example", "C", "2024-01-01")
+        change.append("users", frame(spark, USERS.schema, [user]))
+    ids = {1: f"{2**53 + 1}e0", 2: str(2**53), 3: "1e0"}
+    body = json.dumps([VIEW | {"user_id": "?"}])
+    rows = [(batch, "2024-05-01", body.replace('"?"', number)) for batch, number in ids.items()]
+    answers = ingest.ingest_batches(frame(spark, EVENT_BATCH_SCHEMA, rows), shop)
+    assert tuples(answers, "batch_id", "inserted") == [(1, 0), (2, 1), (3, 1)]
+
+
 def test_ids_follow_arrival_and_share_one_load_time(spark, dataset):
     receipts = queries.assign_event_ids(spark, dataset)
     events = plain_sql("plans/ingested_events")
@@ -104,8 +124,34 @@ def test_files_are_routed_with_their_content(spark, warehouse, inbox, tmp_path):
         ("JOB_3", "B empty.txt", "error", 0, 0),
     ]
     ok, error = (tuples(spark.read.parquet(f"{tmp_path}/{name}/*")) for name in ("ok", "error"))
-    assert ok == [("a.txt", (inbox / "a.txt").read_text())]
-    assert error == [("B empty.txt", ""), ("c.txt", "junk")]
+    assert ok == [("a.txt", (inbox / "a.txt").read_bytes())]
+    assert error == [("B empty.txt", b""), ("c.txt", b"junk")]
+
+
+def test_no_name_or_encoding_keeps_a_file_from_its_destination(warehouse, inbox):
+    good = payment("T5").encode()
+    contents = dict.fromkeys(["_x.txt", ".x.txt", "ж" * 60, "a:b"], good)
+    contents["latin"] = good + b"\xe9"
+    for name, content in (contents | {"unreadable\udce9": good}).items():
+        (inbox / name).write_bytes(content)
+    assert feed.process_folder(str(inbox), warehouse) == 9
+    routed = {name: rest for name, *rest in tuples(feed.routed_files(warehouse.snapshot()))}
+    for name, content in contents.items():
+        assert routed[name] == [content, "error" if name == "latin" else "ok"]
+    assert routed["unreadable\\xe9"] == [None, "error"] and len(jobs(warehouse)) == 9
+
+
+def test_a_second_run_opens_no_finished_file(warehouse, inbox, monkeypatch):
+    feed.process_folder(str(inbox), warehouse)
+    (inbox / "d.txt").write_text(payment("T4"))
+    opened, read = [], feed.with_contents
+
+    def watched(files, folder):
+        opened.extend(tuples(files, "name"))
+        return read(files, folder)
+
+    monkeypatch.setattr(feed, "with_contents", watched)
+    assert feed.process_folder(str(inbox), warehouse) == 1 and opened == [("d.txt",)]
 
 
 def test_open_jobs_are_finished_under_their_ids(warehouse, inbox, crash):

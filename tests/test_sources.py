@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+import csv
 import gzip
-import json
+import io
 from random import Random
 
 import pytest
 
 from tests.support import frame, tuples
-from tillhouse.session import settings
+from tillhouse.session import settings, side_by_side
 from tillhouse.sources import scratch
 from tillhouse.sources.csv_files import read_lines, read_own_csv, write_csv
 from tillhouse.sources.editions import current_edition, new_edition
-from tillhouse.sources.text_files import read_text_files
+from tillhouse.sources.folders import Location
+from tillhouse.sources.text_files import list_files, with_contents
 
 
 def test_files_bind_by_their_own_headers_and_keep_their_order(spark, tmp_path, like_a_cluster):
@@ -33,12 +35,30 @@ def test_files_bind_by_their_own_headers_and_keep_their_order(spark, tmp_path, l
     ]
 
 
-def test_only_surplus_fields_make_a_row_malformed(spark, tmp_path):
-    (tmp_path / "a.csv").write_text('id,name\n1\n2,"b,b",x\n3,c,\n4,d\n' + "5," * 80 + "\n")
-    short, long, trailing, fine, endless = tuples(read_lines(spark, str(tmp_path), ["id", "name"]))
-    assert (short, fine) == ((1, "1", None, None), (4, "4", "d", None))
-    assert long[:3] == (2, None, None) and json.loads(long[3]) == ["2", "b,b", "x"]
-    assert trailing[3] and endless[3]
+def test_a_malformed_row_is_kept_whole(spark, tmp_path):
+    wide, unclosed = "5," * 80, '6,"never\r\nclosed'
+    (tmp_path / "a.csv").write_text(f'id,name\n1\n2,"b,b",x\n3,c,\n4,d\n{wide}\n{unclosed}\n')
+    assert tuples(read_lines(spark, str(tmp_path), ["id", "name"])) == [
+        (1, "1", None, None),
+        (2, None, None, '2,"b,b",x'),
+        (3, None, None, "3,c,"),
+        (4, "4", "d", None),
+        (5, None, None, wide),
+        (6, None, None, unclosed),
+    ]
+
+
+@pytest.mark.parametrize("split_bytes", ["128m", "150"])
+def test_rows_do_not_depend_on_where_a_file_is_split(spark, tmp_path, split_bytes):
+    pieces = ["a", " ", "\uffff", ",", ",", '"', '""', "\n", "\r\n"]
+    header = ",".join(["b", "a", *(f"extra{number}" for number in range(98))])
+    long_cell = '"' + "line\r\n" * 100 + '"\n'
+    text = f"\n{header}\n{long_cell}" + "".join(Random(1).choices(pieces, k=4000)) + 'a"\n'
+    (tmp_path / "a.csv").write_bytes(text.encode())
+    _, *rows = filter(None, csv.reader(io.StringIO(text, newline="")))
+    expected = [(n, [*row, ""][1] or None, row[0] or None, None) for n, row in enumerate(rows, 1)]
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        assert tuples(read_lines(spark, str(tmp_path), ["a", "b"])) == expected
 
 
 def test_a_large_file_is_read_in_splits_and_stays_in_order(spark, tmp_path):
@@ -48,7 +68,7 @@ def test_a_large_file_is_read_in_splits_and_stays_in_order(spark, tmp_path):
     (tmp_path / "c.csv").write_text("id,name\n1,small\n")
     names += [*["two\nlines"] * 1000, "small"]
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
-        lines = read_lines(spark, str(tmp_path), ["id", "name"], split_above=4096)
+        lines = read_lines(spark, str(tmp_path), ["id", "name"])
     assert lines.rdd.getNumPartitions() > 5
     assert tuples(lines, "line_no", "name") == list(enumerate(names, 1))
 
@@ -68,15 +88,14 @@ def test_any_text_survives_a_round_trip(spark, tmp_path):
     assert tuples(read_lines(spark, path, ["b", "a"]), "a", "b") == tuples(written, "a", "b")
 
 
-def test_text_files_include_empty_and_unreadable_ones(spark, tmp_path):
-    contents = {"a b+%20[1].txt": b"x\r\n", "e m+%20.txt": b"", "binary": b"\xff", ".upload": b"x"}
-    for name, content in contents.items():
-        (tmp_path / name).write_bytes(content)
-    assert tuples(read_text_files(spark, str(tmp_path))) == [
-        ("a b+%20[1].txt", "x\r\n"),
-        ("binary", None),
-        ("e m+%20.txt", ""),
-    ]
+def test_every_regular_file_is_read_with_its_bytes(spark, tmp_path):
+    inbox = tmp_path / "in box%20"
+    (inbox / "a folder").mkdir(parents=True)
+    contents = {"a b+%20[1]:.txt": b"x\r\n", "_empty": b"", ".x.gz": b"\xff", "ж" * 120: b"x"}
+    for name, content in (contents | {"~upload": b"x", "latin\udce9": b"x"}).items():
+        (inbox / name).write_bytes(content)
+    files = with_contents(list_files(spark, str(inbox), upload_prefix="~"), str(inbox))
+    assert dict(tuples(files, "name", "content")) == contents | {"latin\\xe9": None}
 
 
 def test_a_failed_edition_leaves_the_previous_one_current(spark, tmp_path):
@@ -91,6 +110,14 @@ def test_a_failed_edition_leaves_the_previous_one_current(spark, tmp_path):
     assert current_edition(spark, str(tmp_path)) == third
 
 
+def test_a_step_frees_its_own_scratch_tables_only(spark):
+    lasting = scratch.written(spark.range(3))
+    with scratch.scratch_step(spark):
+        (passing,) = side_by_side(spark, [lambda: scratch.written(spark.range(3))])
+    assert lasting.count() == 3
+    assert not any(Location(spark, file).exists() for file in passing.inputFiles())
+
+
 def test_scratch_follows_the_session_setting(spark, tmp_path):
     scratch.shared_folder(spark)
     allow_core_settings = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}

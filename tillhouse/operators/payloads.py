@@ -63,9 +63,9 @@ def validate_payloads(elements: DataFrame) -> DataFrame:
         .selectExpr("*", *(f"try_cast({key}_json AS string) AS {key}_text" for key in EVENT_KEYS))
         .withColumns(
             {
-                "user_id": read_id("user_id_text"),
+                "user_id": _exact_id("user_id"),
                 "event_type": F.col("event_type_text"),
-                "product_id": read_id("product_id_text"),
+                "product_id": _exact_id("product_id"),
                 "event_timestamp": read_time("event_timestamp_text"),
                 "has_product": F.expr("product_id_text IS NOT NULL"),
             }
@@ -83,6 +83,13 @@ def validate_payloads(elements: DataFrame) -> DataFrame:
     return keyed.select(*elements.columns, *EVENT_KEYS, "has_product", errors)
 
 
+def _exact_id(key: str) -> Column:
+    """A number with an exponent is parsed as a double, which from 2**53 on may be another id."""
+    rounded = f"""abs(try_cast({key}_text AS double)) >= {2**53}
+        AND schema_of_variant({key}_json) = 'DOUBLE'"""
+    return F.when(F.expr(rounded), None).otherwise(read_id(f"{key}_text"))
+
+
 def _integer_rule(key: str, applies: str) -> Rule:
     """Any JSON number or boolean passes, and so does a string of digits."""
     not_digits = F.expr(rf"{applies} AND ({key}_text RLIKE r'^ *[+-]?\d+ *\z') IS NOT TRUE")

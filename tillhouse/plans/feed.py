@@ -7,6 +7,7 @@ and the next run finishes them under the same ids. Input files are left where th
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -18,8 +19,8 @@ from tillhouse.functions.clock import moment, now
 from tillhouse.operators import feed
 from tillhouse.operators.pruning import pruned_to
 from tillhouse.session import side_by_side
-from tillhouse.sources.scratch import checkpoint, checkpoint_with_totals, written
-from tillhouse.sources.text_files import read_text_files
+from tillhouse.sources.scratch import written, written_with_totals
+from tillhouse.sources.text_files import list_files, with_contents
 from tillhouse.sources.warehouse import Change, ConcurrentChangeError, Snapshot, Warehouse
 
 JOBS = "feed_jobs"
@@ -35,9 +36,10 @@ _PAYMENT = (
 SCHEMAS = {
     JOBS: feed.JOB_SCHEMA,
     RECORDS: f"{_PAYMENT}, record_no int",
-    OK_FILES: "file_name string, content string",
-    ERROR_FILES: "file_name string, content string",
+    OK_FILES: "file_name string, content binary",
+    ERROR_FILES: "file_name string, content binary",
 }
+_AS_TEXT = "try_validate_utf8(string(content)) AS content"
 _OPENED_MARK = "feed jobs opened"
 
 
@@ -46,7 +48,8 @@ class FeedOptions:
     """Where routed files go, if not into the warehouse's own folder, and how jobs are labelled.
 
     `site_name` is used for files that come without one. `escaped_names` is for senders that
-    URL-encode file names, because not every name is allowed on every file system.
+    URL-encode file names, because not every name is allowed on every file system. Files whose names
+    begin with `upload_prefix` are still being written and wait until they are renamed.
     """
 
     ok_folder: str | None = None
@@ -54,76 +57,114 @@ class FeedOptions:
     reverse: bool = False
     site_name: str | None = None
     escaped_names: bool = False
+    upload_prefix: str | None = None
 
 
 def process_folder(folder: str, warehouse: Warehouse, options: FeedOptions = FeedOptions()) -> int:
-    """Process the pending text files in `folder`; see `process_files`.
+    """Process the files in `folder` that have no finished job; return how many.
 
-    This opens every file there. For a folder that keeps growing, use `follow_feed_folder`.
+    No other file is opened. Each is delivered byte for byte, whatever its name. One that is not
+    UTF-8 has no records; so has one that cannot be read, whose content is null.
     """
-    return process_files(read_text_files(warehouse.spark, folder), warehouse, options)
+
+    def opened(pending: DataFrame) -> DataFrame:
+        return written(with_contents(pending, folder))
+
+    name = F.url_decode("name") if options.escaped_names else F.col("name")
+    listed = list_files(warehouse.spark, folder, options.upload_prefix)
+    return _process(listed.select("name", name.alias("file_name")), opened, warehouse, options)
 
 
 def process_files(
     files: DataFrame, warehouse: Warehouse, options: FeedOptions = FeedOptions()
 ) -> int:
     """Process the rows of `file_name` and `content` that have no finished job; return how many."""
+    columns = [name for name in ("file_name", "site_name", "content") if name in files.columns]
+    distinct = files.select(columns).dropDuplicates(["file_name"])
+    return _process(distinct, lambda pending: pending, warehouse, options)
+
+
+def _process(
+    files: DataFrame,
+    with_content: Callable[[DataFrame], DataFrame],
+    warehouse: Warehouse,
+    options: FeedOptions,
+) -> int:
     warehouse.ensure_tables(SCHEMAS)
-    if options.escaped_names:
-        files = files.withColumn("file_name", F.url_decode("file_name"))
     if "site_name" not in files.columns:
         files = files.withColumn("site_name", F.lit(options.site_name).cast("string"))
     with warehouse.change() as change:
-        logged = _logged_jobs(change, files)
-        pending, counts = checkpoint_with_totals(
-            files.select("file_name", "site_name", "content")
-            .dropDuplicates(["file_name"])
-            .join(logged.where("status != 'processing'"), "file_name", "left_anti"),
-            files=F.count("*"),
+        pending, counts = written_with_totals(
+            _unfinished(files, change), files=F.count("*"), new=F.count_if(F.isnull("job_id"))
         )
         if not counts["files"]:
             return 0
-        jobs = _open_jobs(pending, logged.drop("status"), change, options.reverse)
+        jobs, contents = side_by_side(
+            change.spark,
+            [
+                partial(_open_jobs, pending, counts["new"], change, options.reverse),
+                partial(with_content, pending),
+            ],
+        )
     with warehouse.change() as finishing:
-        if finishing.paths(JOBS) != change.paths(JOBS):
+        if finishing.version(JOBS) != change.version(JOBS):
             raise ConcurrentChangeError("another run is processing the same feed")
-        _finish_jobs(pending, jobs, finishing, options)
+        _finish_jobs(contents.select("file_name", "content"), jobs, finishing, options)
     return counts["files"]
 
 
-def _logged_jobs(stored: Snapshot, files: DataFrame) -> DataFrame:
-    jobs = stored.read(JOBS).selectExpr("file AS file_name", "job_id", "input_processor.status")
-    return pruned_to(jobs, files, ["file_name"])
+def _unfinished(files: DataFrame, stored: Snapshot) -> DataFrame:
+    """The files without a finished job, with the `job_id` of an open one."""
+    logged = stored.read(JOBS).selectExpr("file AS file_name", "job_id", "input_processor.status")
+    jobs = (
+        pruned_to(logged, files, ["file_name"])
+        .groupBy("file_name", "job_id")
+        .agg(F.expr("bool_or(status != 'processing') AS finished"))
+    )
+    return files.join(jobs, "file_name", "left").where("finished IS NOT TRUE").drop("finished")
 
 
-def _open_jobs(pending: DataFrame, logged: DataFrame, change: Change, reverse: bool) -> DataFrame:
-    """Open a job for every file that has none; return all files with `job_id` and `start_time`."""
-    started = pending.select("file_name", "site_name", moment(now()).alias("start_time"))
-    new = started.join(logged, "file_name", "left_anti")
+def _open_jobs(pending: DataFrame, new: int, change: Change, reverse: bool) -> DataFrame:
+    """Open jobs for the `new` files that have none; return all with `job_id` and `start_time`."""
+    started = pending.select("file_name", "site_name", "job_id", moment(now()).alias("start_time"))
     opened_before = change.mark(_OPENED_MARK, 0)
-    opened, counts = checkpoint_with_totals(
-        feed.with_job_ids(new, opened_before + 1, reverse),
-        jobs=F.count("*"),
-    )
+    jobless = started.where("job_id IS NULL").drop("job_id")
+    opened = feed.with_job_ids(jobless, opened_before + 1, reverse)
     change.append(JOBS, feed.open_job_records(opened))
-    change.set_mark(_OPENED_MARK, opened_before + counts["jobs"])
-    return opened.unionByName(started.join(logged, "file_name"))
+    change.set_mark(_OPENED_MARK, opened_before + new)
+    return opened.unionByName(started.where("job_id IS NOT NULL"))
 
 
-def _finish_jobs(pending: DataFrame, jobs: DataFrame, change: Change, options: FeedOptions) -> None:
-    parsed = checkpoint(feed.parse_files(pending.drop("site_name")))
-    totals = checkpoint(feed.file_totals(parsed).join(jobs, "file_name"))
-    failed = written(feed.with_routing(totals).where("outcome = 'error'").select("file_name"))
+def _finish_jobs(files: DataFrame, jobs: DataFrame, change: Change, options: FeedOptions) -> None:
+    parsed = written(feed.parse_files(files.selectExpr("file_name", _AS_TEXT)))
+    totals = written(feed.file_totals(parsed).join(jobs, "file_name"))
+    failed = feed.with_routing(totals).where("outcome = 'error'").select("file_name")
     finished = feed.job_records(totals.withColumn("end_time", moment(now())))
     appends = [
         (RECORDS, parsed.where("is_good"), None),
-        (OK_FILES, pending.join(failed, "file_name", "left_anti"), options.ok_folder),
-        (ERROR_FILES, pending.join(failed, "file_name", "left_semi"), options.error_folder),
+        (OK_FILES, files.join(failed, "file_name", "left_anti"), options.ok_folder),
+        (ERROR_FILES, files.join(failed, "file_name", "left_semi"), options.error_folder),
         (JOBS, finished, None),
     ]
     side_by_side(change.spark, (partial(change.append, *append) for append in appends))
 
 
+def routed_files(stored: Snapshot) -> DataFrame:
+    """Every delivered file's name and bytes, and the `outcome` that names its destination."""
+    ok = stored.read(OK_FILES).withColumn("outcome", F.lit("ok"))
+    return ok.union(stored.read(ERROR_FILES).withColumn("outcome", F.lit("error")))
+
+
+def archive_listing(routed: DataFrame) -> DataFrame:
+    """What has arrived at the destinations: each file with its size and its SHA-256."""
+    return routed.selectExpr(
+        "file_name",
+        "outcome",
+        "bigint(length(content)) AS byte_count",
+        "sha2(content, 256) AS checksum",
+    )
+
+
 def current_jobs(stored: Snapshot) -> DataFrame:
     """The latest record of every job."""
     latest = "max_by(struct(*), input_processor.status != 'processing')"
@@ -132,8 +173,7 @@ def current_jobs(stored: Snapshot) -> DataFrame:
 
 def job_report(stored: Snapshot) -> DataFrame:
     """One flat row per job: its file, the destination that holds it, its status and totals."""
-    destinations = stored.read(OK_FILES).selectExpr("file_name", "'ok' AS outcome")
-    destinations = destinations.union(stored.read(ERROR_FILES).selectExpr("file_name", "'error'"))
+    destinations = routed_files(stored).drop("content")
     return (
         current_jobs(stored)
         .join(destinations, F.expr("file = file_name"), "left")
@@ -159,7 +199,7 @@ def audit_jobs(stored: Snapshot) -> DataFrame:
 def processed_files(stored: Snapshot) -> DataFrame:
     """Every file with its site, times and content, as the payment reports take them."""
     jobs = current_jobs(stored).selectExpr("file AS file_name", "input_processor.*")
-    contents = stored.read(OK_FILES).union(stored.read(ERROR_FILES))
+    contents = routed_files(stored).selectExpr("file_name", _AS_TEXT)
     return jobs.join(contents, "file_name", "left").select(
         "file_name", "site_name", "start_time", "end_time", "content"
     )

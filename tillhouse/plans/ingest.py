@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from datetime import datetime
 from functools import partial
-from hashlib import sha256
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +20,8 @@ from tillhouse.operators.skew import lookup
 from tillhouse.operators.validation import Rule, messages
 from tillhouse.schema import EVENT_KEYS, EVENTS
 from tillhouse.session import side_by_side
-from tillhouse.sources.scratch import checkpoint, checkpoint_with_totals
+from tillhouse.sources.scratch import checkpoint, checkpoint_with_totals, written
+from tillhouse.sources.text_files import list_files, with_contents
 from tillhouse.sources.warehouse import Change, Snapshot, Warehouse
 
 REQUESTS = "ingest_requests"
@@ -56,13 +56,43 @@ def ingest_batches(batches: DataFrame, warehouse: Warehouse, strict: bool = Fals
     return warehouse.read(REQUESTS).join(batches, "batch_id", "left_semi")
 
 
+def ingest_folder(
+    folder: str, warehouse: Warehouse, strict: bool = False, upload_prefix: str | None = None
+) -> None:
+    """Ingest a folder with one request body per file, opening only the unanswered ones.
+
+    A file named `<number>.json` has that number as its id; any other has a hash of its name. One
+    that is empty, unreadable or not UTF-8 is answered with 400.
+    """
+    number = r"try_cast(regexp_extract(name, r'^(0|[1-9]\d*)\.json\z') AS bigint)"
+    files = list_files(warehouse.spark, folder, upload_prefix).selectExpr(
+        "name", f"coalesce({number}, xxhash64(name)) AS batch_id", "modified AS received_at"
+    )
+    warehouse.ensure_tables(SCHEMAS)
+    with warehouse.change() as change:
+        opened = with_contents(_unanswered(files, change), folder)
+        batches = opened.selectExpr("*", "try_validate_utf8(string(content)) AS body")
+        _store_unanswered(batches, change, strict)
+
+
 def store_batches(
     batches: DataFrame, change: Change, strict: bool = False, loaded_at: datetime | None = None
 ) -> None:
     """Add the events, receipts, rejections and answers of the unanswered requests to `change`."""
-    answered = pruned_to(change.read(REQUESTS).select("batch_id"), batches, ["batch_id"])
-    unanswered = batches.dropDuplicates(["batch_id"]).join(answered, "batch_id", "left_anti")
-    elements = _with_unknown_ids(validate_payloads(explode_batches(unanswered)), change)
+    _store_unanswered(_unanswered(batches, change), change, strict, loaded_at)
+
+
+def _unanswered(requests: DataFrame, stored: Snapshot) -> DataFrame:
+    answered = pruned_to(stored.read(REQUESTS).select("batch_id"), requests, ["batch_id"])
+    return lookup(requests, answered, ["batch_id"], "left_anti")
+
+
+def _store_unanswered(
+    batches: DataFrame, change: Change, strict: bool, loaded_at: datetime | None = None
+) -> None:
+    # Stored, so that looking up their ids does not parse the bodies again.
+    parsed = written(validate_payloads(explode_batches(batches)))
+    elements = _with_unknown_ids(parsed, change)
     judged, counts = checkpoint_with_totals(
         _roll_back_requests(elements) if strict else _reject_events(elements),
         elements=F.count("*"),
@@ -171,7 +201,7 @@ def _highest_event_id(stored: Snapshot) -> int:
 
 
 def _event_log_state(stored: Snapshot) -> str:
-    return sha256("\n".join(stored.paths(EVENTS.name)).encode()).hexdigest()
+    return str(stored.version(EVENTS.name))
 
 
 def ingested_events(warehouse: Warehouse) -> DataFrame:

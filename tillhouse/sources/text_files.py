@@ -1,68 +1,82 @@
-"""Whole text files as rows of `file_name` and `content`.
+"""The files of an inbox, each as one row, under any name and byte for byte.
 
-As everywhere in Spark, names that begin with `.` or `_` are hidden. Senders can upload under such
-a name and rename the file when it is complete.
+Spark's file sources hide names that begin with `.` or `_`, give no row for an empty file, and fail
+as a whole on one unreadable file. So tasks list and open these files through Arrow, which also lets
+a job choose the files to open by a join on their names.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import suppress
+from urllib.parse import quote
+
 import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import no_rows
-from tillhouse.sources.arrivals import arriving
 from tillhouse.sources.folders import Location
+from tillhouse.sources.scratch import written
 
-_BINARY_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-
-
-def _as_text(files: DataFrame) -> DataFrame:
-    """The content is null if it is not UTF-8."""
-    return files.selectExpr(
-        "substring_index(path, '/', -1) AS file_name",
-        "try_validate_utf8(CAST(content AS string)) AS content",
-    )
-
-
-def _empty_among(files: DataFrame) -> DataFrame:
-    """Spark lists files of length 0 but gives no row for them, so they come from the listing."""
-    listed = files.sparkSession.createDataFrame(
-        pa.table({"uri": pa.array(files.inputFiles(), pa.string())})
-    )
-    name = "url_decode(replace(substring_index(uri, '/', -1), '+', '%2B'))"
-    return listed.selectExpr(f"{name} AS file_name", "'' AS content").join(
-        _as_text(files), "file_name", "left_anti"
-    )
-
-
-def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
-    """All files directly in `folder`, empty ones too. A missing folder has none."""
-    if not Location(spark, folder).exists():
-        return no_rows(spark, "file_name string, content string")
-    files = spark.read.load(folder, "binaryFile", _BINARY_SCHEMA)
-    return _as_text(files).unionByName(_empty_among(files))
-
-
-def read_empty_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of length 0, which `stream_text_files` cannot show."""
-    return _empty_among(spark.read.load(folder, "binaryFile", _BINARY_SCHEMA))
-
-
-def stream_text_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files that arrive in `folder`, each once."""
-    return _as_text(arriving(spark, folder, _BINARY_SCHEMA, "binaryFile"))
+_BYTES_AT_ONCE = 32 << 20
 
 
-def stream_request_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Request bodies that arrive as one file each, as `batch_id`, `received_at` and `body`.
+def list_files(spark: SparkSession, folder: str, upload_prefix: str | None = None) -> DataFrame:
+    """`name`, `size` and `modified`, in UTC, of the regular files directly in `folder`.
 
-    A file named `<number>.json` has that number as its id; any other has a hash of its name. A
-    file of length 0 is not seen.
+    A missing folder has none. Names that begin with `upload_prefix` are still being written, and
+    are left for a later run.
     """
-    name = "substring_index(path, '/', -1)"
-    number = rf"try_cast(regexp_extract({name}, r'^(0|[1-9]\d*)\.json\z') AS bigint)"
-    return arriving(spark, folder, _BINARY_SCHEMA, "binaryFile").selectExpr(
-        f"coalesce({number}, xxhash64({name})) AS batch_id",
-        "convert_timezone('UTC', CAST(modificationTime AS timestamp_ntz)) AS received_at",
-        "try_validate_utf8(CAST(content AS string)) AS body",
-    )
+    uri = _arrow_uri(spark, folder)
+
+    def list_once(_batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, path = FileSystem.from_uri(uri)
+        names, sizes, times = [], [], []
+        for entry in system.get_file_info(FileSelector(path, allow_not_found=True)):
+            if entry.is_file:
+                try:
+                    names.append(entry.base_name)
+                except UnicodeDecodeError as error:
+                    names.append(error.object.decode(errors="backslashreplace"))
+                sizes.append(entry.size)
+                times.append(entry.mtime_ns // 1000)
+        if names:
+            modified = pa.array(times, pa.timestamp("us"))
+            yield pa.record_batch({"name": names, "size": sizes, "modified": modified})
+
+    schema = "name string, size bigint, modified timestamp_ntz"
+    listed = written(spark.range(1, numPartitions=1).mapInArrow(list_once, schema))
+    return listed.where(~F.col("name").startswith(upload_prefix)) if upload_prefix else listed
+
+
+def with_contents(files: DataFrame, folder: str) -> DataFrame:
+    """Add to rows of `list_files` their bytes as `content`, null for an unreadable file."""
+    spark = files.sparkSession
+    uri = _arrow_uri(spark, folder)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, path = FileSystem.from_uri(uri)
+
+        def content(name: str) -> bytes | None:
+            with suppress(OSError), system.open_input_file(f"{path}/{name}") as file:
+                return file.read()
+            return None
+
+        for batch in batches:
+            contents, held = [], 0
+            for end, name in enumerate(batch["name"].to_pylist(), 1):
+                contents.append(content(name))
+                held += len(contents[-1] or b"")
+                if held >= _BYTES_AT_ONCE or end == len(batch):
+                    rows = batch[end - len(contents) : end]
+                    yield rows.append_column("content", pa.array(contents, pa.binary()))
+                    contents, held = [], 0
+
+    spread = files.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "name")
+    return spread.mapInArrow(read, f"{files.schema.toDDL()}, content binary")
+
+
+def _arrow_uri(spark: SparkSession, folder: str) -> str:
+    scheme, _, rest = str(Location(spark, folder)).partition(":")
+    return f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}"

@@ -9,8 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.plans import feed, ingest
 from tillhouse.plans.feed import FeedOptions
-from tillhouse.sources.folders import Location
-from tillhouse.sources.text_files import read_empty_files, stream_text_files
 from tillhouse.streaming.sink import Sink
 
 
@@ -20,6 +18,14 @@ def follow_event_batches(batches: DataFrame, sink: Sink, strict: bool = False) -
     return sink.start("event_batches", batches, partial(ingest.store_batches, strict=strict))
 
 
+def follow_request_folder(
+    folder: str, sink: Sink, strict: bool = False, upload_prefix: str | None = None
+) -> StreamingQuery:
+    """Answer the request files that arrive in `folder` like `ingest_folder`."""
+    job = partial(ingest.ingest_folder, folder, sink.warehouse, strict, upload_prefix)
+    return sink.start_polling("request_folder", job)
+
+
 def follow_feed(
     files: DataFrame, sink: Sink, options: FeedOptions = FeedOptions()
 ) -> StreamingQuery:
@@ -35,14 +41,6 @@ def follow_feed(
 def follow_feed_folder(
     folder: str, sink: Sink, options: FeedOptions = FeedOptions()
 ) -> StreamingQuery:
-    """Process the text files that arrive in `folder`."""
-    spark = sink.warehouse.spark
-
-    def process(batch: DataFrame, _number: int) -> None:
-        # An empty file starts a micro-batch like any other, but is not among its rows.
-        files = batch.unionByName(read_empty_files(spark, folder))
-        feed.process_files(files, sink.warehouse, options)
-
-    Location(spark, folder).make_folder()
-    sink.warehouse.ensure_tables(feed.SCHEMAS)
-    return sink.start_idempotent("feed_folder", stream_text_files(spark, folder), process)
+    """Process the files that arrive in `folder` like `process_folder`."""
+    job = partial(feed.process_folder, folder, sink.warehouse, options)
+    return sink.start_polling("feed_folder", job)
