@@ -182,6 +182,20 @@ def test_forecast_is_no_worse_than_a_flat_one(spark, sample):
     assert (days.forecast_revenue - actual).abs().mean() <= 1.1 * flat_error
 
 
+def test_with_many_orders_the_forecast_clearly_beats_a_flat_one(spark):
+    random = np.random.default_rng(0)
+    days = pd.date_range("2024-01-01", periods=200)
+    counts = random.poisson(np.where(days.weekday < 5, 180, 260) * np.linspace(0.9, 1.1, len(days)))
+    amounts = random.lognormal(4, 0.8, counts.sum()).round(2)
+    orders = pd.DataFrame({"day": days.repeat(counts).date, "total_amount": amounts})
+    paid = spark.createDataFrame(orders).selectExpr("*", "day AS order_date", "'paid' AS status")
+    forecast = table(revenue_forecast(paid))
+    actual = forecast.actual_revenue.astype(float)
+    flat = orders.groupby("day").total_amount.sum().iloc[-56:-28].mean()
+    assert counts[-28:].sum() >= 5000
+    assert (forecast.forecast_revenue - actual).abs().mean() <= 0.8 * (flat - actual).abs().mean()
+
+
 def test_forecast_repeats_the_weekly_rhythm_whatever_then_happens(spark):
     saturdays = [datetime(2024, 1, 6) + timedelta(weeks=week) for week in range(12)]
     rows = [(n, 1, day, "paid", "70" if n < 8 else "999") for n, day in enumerate(saturdays)]

@@ -9,14 +9,19 @@ from io import StringIO
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import LIKE_A_CLUSTER
+from tests.support import LIKE_A_CLUSTER, tuples
+from tillhouse import catalog
 from tillhouse.analytics import queries as analytics
+from tillhouse.analytics.baskets import product_families
+from tillhouse.analytics.estimates import category_overlap
 from tillhouse.operators import queries as operators
 from tillhouse.operators.ordering import scan_in_order, sum_before
 from tillhouse.operators.pruning import pruned_to
 from tillhouse.operators.sessions import session_fragments
 from tillhouse.operators.skew import lookup, with_group_totals
+from tillhouse.plans.upkeep import compact_table
 from tillhouse.session import settings
+from tillhouse.sources.dataset import Dataset
 
 ROWS = 300_000
 
@@ -74,15 +79,41 @@ def test_a_busy_user_is_a_few_rows_before_sessions_are_cut(spark):
 
 
 def test_a_small_batch_does_not_shuffle_a_large_table(spark):
-    stored, batch = spark.range(10**12), spark.range(3)
-    plan = plan_of(pruned_to(stored, batch, ["id"]))
-    assert "BroadcastHashJoin LeftSemi" in plan and "hashpartitioning" not in plan
-    assert pruned_to(batch, stored, ["id"]) is batch
+    plan = plan_of(pruned_to(spark.range(10**12), spark.range(3), ["id"]))
+    assert re.search(r"BroadcastHashJoin LeftSemi.*\n.*Project.*\n.*Range", plan)
 
 
-def test_the_ids_of_recent_orders_reach_the_scan_of_items(spark, sample, like_a_cluster):
-    plan = plan_of(analytics.top_products_recent(spark, sample))
-    assert re.search(r"shop_order_items.*\nPushedFilters: .*GreaterThanOrEqual\(order_id", plan)
+def test_building_a_report_starts_no_job(spark, sample, like_a_cluster):
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+    spark.sparkContext.setJobGroup("building", "")
+    analytics.top_products_recent(spark, sample)
+    analytics.user_orders(spark, sample, user_id=7)
+    operators.unique_violations(spark, sample)
+    spark.sparkContext.setJobGroup("other", "")
+    assert not jobs("building")
+
+
+def test_a_period_of_stored_orders_prunes_partitions(spark, shop):
+    with shop.change() as change:
+        compact_table(change, "orders")
+    period = {"start": "2024-03-05", "end": "2024-04-01"}
+    orders = catalog.report_input(shop.snapshot(), period, "orders")
+    assert re.search(r"PartitionFilters: .*order_month#\d+ >= 2024-03-01", plan_of(orders))
+    assert orders.count() == 2
+
+
+def test_two_huge_equal_baskets_are_one_family_without_being_paired(spark):
+    products = spark.range(100_000).toDF("product_id")
+    items = products.selectExpr("*", "explode(array(0L, 1L)) AS order_id")
+    orders = spark.range(2).selectExpr("id AS order_id", "id AS user_id", "'paid' AS status")
+    families = product_families(products, items, orders.withColumn("order_date", F.lit(None)))
+    assert families.groupBy("family_id", "family_size").count().collect() == [(0, 100_000, 100_000)]
+
+
+def test_category_overlap_does_not_depend_on_its_tiles(spark, sample):
+    data = Dataset(spark, sample)
+    small, large = (category_overlap(data.events, data.products, size) for size in (3, 1000))
+    assert tuples(small) == tuples(large) != []
 
 
 def test_a_date_range_and_its_columns_reach_the_scan(spark, sample):

@@ -45,21 +45,52 @@ def product_families(
     """Every product with its family: all that it is linked to, directly or through others.
 
     Two products are linked if they share `min_baskets` baskets that are at least `min_percent` of
-    the baskets holding either. A family is named after its lowest product id.
+    the baskets holding either. A family is named after its lowest product id. Products that are in
+    exactly the same baskets are paired as one, so two huge equal orders yield no pairs.
     """
+    baskets = lookup(_baskets(orders, order_items), products, ["product_id"], "left_semi")
+    twins = checkpoint(_twins(baskets, min_baskets).where(F.lit(min_percent <= 100)))
+    represented = twins.selectExpr("source AS product_id")
+    distinct = lookup(baskets, represented, ["product_id"], "left_anti")
     links = (
-        repeated_pairs(_baskets(orders, order_items), min_baskets)
+        repeated_pairs(distinct, min_baskets)
         .where(f"100 * pair_orders >= {int(min_percent)} * (orders_a + orders_b - pair_orders)")
         .selectExpr("product_a AS source", "product_b AS target")
+        .union(twins)
     )
-    for end in ("source", "target"):
-        links = lookup(links, products.selectExpr(f"product_id AS {end}"), [end], "left_semi")
     labelled = products.join(connected_components(links), F.expr("product_id = node"), "left")
     members = labelled.selectExpr("product_id", "coalesce(component, product_id) AS component")
     totals = [F.min("product_id").alias("family_id"), F.count("*").alias("family_size")]
     return with_group_totals(members, ["component"], totals, "product_id").drop("component")
 
 
+def _twins(baskets: DataFrame, min_baskets: int) -> DataFrame:
+    """Links from each product to the lowest one with the very same `min_baskets` or more baskets.
+
+    A checksum of the baskets proposes the twins, and comparing basket by basket confirms them.
+    """
+    signed = (
+        baskets.groupBy("product_id")
+        .agg(F.expr("count(*) AS orders"), F.expr("bit_xor(xxhash64(order_id)) AS checksum"))
+        .where(f"orders >= {min_baskets}")
+    )
+    lowest = [F.min("product_id").alias("target")]
+    proposed = (
+        with_group_totals(signed, ["orders", "checksum"], lowest, "product_id")
+        .where("product_id != target")
+        .drop("checksum")
+    )
+    target_baskets = baskets.withColumnRenamed("product_id", "target")
+    return (
+        lookup(baskets, proposed, ["product_id"])
+        .transform(lookup, target_baskets, ["order_id", "target"])
+        .groupBy("product_id", "target", "orders")
+        .count()
+        .where("count = orders")
+        .selectExpr("product_id AS source", "target")
+    )
+
+
 def frequent_baskets(
     orders: DataFrame,
     order_items: DataFrame,

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.revenue import paid
+from tillhouse.arguments import require_positive
 from tillhouse.functions.clock import day_of, month_label
 from tillhouse.functions.measures import sums
 from tillhouse.operators.ordering import number_rows
@@ -92,31 +93,36 @@ def heavy_hitters(events: DataFrame, min_share: float = 0.005) -> DataFrame:
     )
 
 
-def category_overlap(events: DataFrame, products: DataFrame) -> DataFrame:
+def category_overlap(events: DataFrame, products: DataFrame, tile_size: int = 64) -> DataFrame:
     """For every two categories, the users with an event in either and in both.
 
     Each category's audience is one sketch, so users are never paired. The only pairs are the rows
-    of the result: each category fetches the sketches of those that sort after it.
+    of the result. They are formed in tiles of `tile_size` categories, so a sketch travels once for
+    every other tile and not once for every row.
     """
+    require_positive(tile_size=tile_size)
     categories = products.select("product_id", "category").where("category IS NOT NULL")
     audiences, size = checkpoint_with_totals(
         lookup(events, categories, ["product_id"]).groupBy("category").agg(F.expr(_USER_SKETCH)),
         categories=F.count("*"),
     )
-    numbered = number_rows(audiences.toDF("category", "users"), ["category"], "position")
-    earlier = numbered.where(f"position < {size['categories']}").selectExpr(
-        "category AS category_a",
-        "users AS users_a",
-        f"explode(sequence(position + 1, {size['categories']})) AS position",
+    tiles = (
+        number_rows(audiences.toDF("category", "users"), ["category"], "position", first=0)
+        .selectExpr("*", "hll_sketch_estimate(users) AS size")
+        .groupBy(F.expr(f"position DIV {tile_size} AS tile"))
+        .agg(F.expr("collect_list(struct(category, users, size)) AS members"))
     )
-    separately = "hll_sketch_estimate(users_a) + hll_sketch_estimate(users)"
+    last = max(size["categories"] - 1, 0) // tile_size
+    sides = (
+        ("members AS earlier", "tile AS tile_a", f"explode(sequence(tile, {last})) AS tile_b"),
+        ("members AS later", "tile AS tile_b", "explode(sequence(0, tile)) AS tile_a"),
+    )
+    earlier, later = (tiles.selectExpr(*side).repartition("tile_a", "tile_b") for side in sides)
+    pair = """struct(a.category AS category_a, b.category AS category_b, a.size + b.size AS apart,
+        hll_sketch_estimate(hll_union(a.users, b.users)) AS approx_either)"""
+    partners = f"transform(filter(later, b -> a.category < b.category), b -> {pair})"
     return (
-        lookup(earlier, numbered, ["position"])
-        .withColumn("approx_either", F.expr("hll_sketch_estimate(hll_union(users_a, users))"))
-        .selectExpr(
-            "category_a",
-            "category AS category_b",
-            "approx_either",
-            f"greatest({separately} - approx_either, 0) AS approx_both",
-        )
+        earlier.join(later, ["tile_a", "tile_b"])
+        .selectExpr(f"inline(flatten(transform(earlier, a -> {partners})))")
+        .selectExpr("* EXCEPT (apart)", "greatest(apart - approx_either, 0) AS approx_both")
     )

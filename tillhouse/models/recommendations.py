@@ -1,87 +1,119 @@
-"""Products to suggest to each user, learned from what shoppers look at close together."""
+"""Products to suggest to each user: those most popular among users of similar taste."""
 
 from __future__ import annotations
 
 from datetime import date
+from math import isqrt
 
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.arguments import parse_day, require_positive
 from tillhouse.functions.clock import moment
-from tillhouse.operators.ordering import number_rows, scan_in_order, sum_before, top_per_group
+from tillhouse.operators.frames import computed_once
+from tillhouse.operators.ordering import scan_in_order, sum_before, top_per_group
 from tillhouse.operators.skew import lookup
-from tillhouse.sources.scratch import checkpoint
+from tillhouse.sources.scratch import checkpoint, written, written_with_totals
 
-# Two products are related by a user who first meets them at most this many products apart.
-_REACH = 3
-
-# Votes are whole numbers, so a score does not depend on the order in which they are summed.
-_VOTES_PER_PRODUCT = 1_000_000
+_DIMENSIONS = 32
+_SMOOTHING_STEPS = 3
+# Tastes are summed as whole numbers, so they do not depend on the order of the rows.
+_PRECISION = 1e6
+# The group that all users belong to, whose chart fills up a list that is too short.
+_EVERYONE = -1
 
 
 def recommend_products(
-    events: DataFrame, cutoff: date | str, limit: int = 10, neighbours: int = 10
+    events: DataFrame, cutoff: date | str, limit: int = 10, groups: int | None = None
 ) -> DataFrame:
     """The `limit` best products that each user had no event for before `cutoff`.
 
-    This is an item-based nearest-neighbour model: every product in a user's history votes for its
-    `neighbours` most related ones. Popular products fill up a list that has too few votes. The work
-    grows with the history, not with users times products.
+    Users are clustered by their whole history into `groups`, by default half the square root of
+    their number. A product's `score` is how many users of the group know it. A user who knows n
+    products needs only the first n + `limit` of the group's chart, so the lists are exact while the
+    work grows with the history and not with users times products.
     """
-    require_positive(limit=limit, neighbours=neighbours)
-    first_met = (
+    require_positive(limit=limit, groups=1 if groups is None else groups)
+    pairs = (
         events.where(F.col("event_timestamp") < moment(parse_day(cutoff)))
         .where("product_id IS NOT NULL")
-        .groupBy("user_id", "product_id")
-        .agg(F.min("event_timestamp").alias("time"))
+        .select("user_id", "product_id")
+        .distinct()
     )
-    history = checkpoint(
-        scan_in_order(first_met, ["user_id"], ["time", "product_id"], {"step": sum_before("1")})
+    history = written(scan_in_order(pairs, ["user_id"], ["product_id"], {"step": sum_before("1")}))
+    memberships = lookup(history, _taste_groups(history, groups), ["user_id"]).withColumn(
+        "group", F.expr(f"explode(array(group, {_EVERYONE}))")
     )
-    votes = lookup(history, _related_products(history, neighbours), ["product_id"]).selectExpr(
-        "user_id", "related AS product_id", "votes"
+    charts = scan_in_order(
+        memberships.groupBy("group", "product_id").count(),
+        ["group"],
+        [F.desc("count"), "product_id"],
+        {"place": sum_before("1")},
     )
-    known = history.selectExpr("user_id", "product_id", "true AS is_known")
+    places = f"explode(IF(step = 0, sequence(0L, {limit}), array(step + {limit}))) AS place"
     candidates = (
-        votes.unionByName(_popular_products(history, limit), allowMissingColumns=True)
-        .unionByName(known, allowMissingColumns=True)
+        lookup(memberships.selectExpr("user_id", "group", places), charts, ["group", "place"])
         .groupBy("user_id", "product_id")
         .agg(
-            F.expr(f"coalesce(sum(votes), 0) / {_VOTES_PER_PRODUCT} AS score"),
-            F.expr("min(place) AS place"),
-            F.expr("count(is_known) AS known"),
+            F.expr(f"double(max(IF(group = {_EVERYONE}, 0, count))) AS score"),
+            F.expr("max(count) AS popularity"),
         )
-        .where("known = 0")
+        .join(history, ["user_id", "product_id"], "left_anti")
     )
-    best_first = [F.desc("score"), F.asc_nulls_last("place"), "product_id"]
+    best_first = [F.desc("score"), F.desc("popularity"), "product_id"]
     lists = top_per_group(candidates, ["user_id"], best_first, limit, "list_rank")
     return lists.select("user_id", "list_rank", "product_id", "score")
 
 
-def _related_products(history: DataFrame, neighbours: int) -> DataFrame:
-    """Each product's nearest neighbours, which share its `votes` by how often they meet it."""
-    ahead = history.selectExpr(
-        "user_id", "product_id AS earlier", f"explode(sequence(step + 1, step + {_REACH})) AS step"
-    )
-    encounters = checkpoint(
-        ahead.join(history, ["user_id", "step"])
-        .selectExpr("stack(2, earlier, product_id, product_id, earlier) AS (product_id, related)")
-        .groupBy("product_id", "related")
-        .count()
-    )
-    totals = encounters.groupBy("product_id").agg(F.sum("count").alias("total"))
-    return (
-        top_per_group(encounters, ["product_id"], [F.desc("count"), "related"], neighbours, "place")
-        .join(totals, "product_id")
-        .selectExpr("product_id", "related", f"{_VOTES_PER_PRODUCT} * count DIV total AS votes")
-    )
+def _taste_groups(history: DataFrame, groups: int | None) -> DataFrame:
+    """Every user's k-means `group`.
+
+    Products start with random vectors. Averaging those back and forth between users and products
+    draws together the users who look at the same kind of thing (Chen et al., "FastRP", 2019).
+    """
+    sign = "bit_get(xxhash64(product_id), d) - 0.5D"
+    signs = f"transform(sequence(0, {_DIMENSIONS - 1}), d -> {sign})"
+    products = history.groupBy("product_id").count().withColumn("taste", F.expr(signs))
+    users = _averaged(history, products, "product_id", "user_id")
+    for _ in range(_SMOOTHING_STEPS):
+        products = _averaged(history, users, "user_id", "product_id")
+        users = _averaged(history, products, "product_id", "user_id")
 
+    population = users.count()
+    groups = min(groups or isqrt(population) // 2, population)
+    if groups < 2:
+        return users.selectExpr("user_id", "0 AS group")
+    # K-means draws its start by partition, so the partitions must depend on the history alone.
+    tasks = int(users.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    in_order = users.repartition(tasks, "user_id").sortWithinPartitions("user_id")
+    points = checkpoint(in_order.select("user_id", array_to_vector("taste").alias("features")))
+    model = KMeans(k=groups, seed=0, maxIter=10, solver="row", predictionCol="group").fit(points)
+    return written(model.transform(points).drop("features"))
 
-def _popular_products(history: DataFrame, limit: int) -> DataFrame:
-    """For a user who knows n products, the n + `limit` most popular: enough to hold `limit` new."""
-    by_popularity = [F.desc("count"), "product_id"]
-    chart = number_rows(history.groupBy("product_id").count(), by_popularity, "place")
-    places = f"IF(step = 0, sequence(1, {limit} + 1), array(step + {limit} + 1))"
-    wanted = history.selectExpr("user_id", f"explode({places}) AS place")
-    return lookup(wanted, chart.drop("count"), ["place"])
+
+def _averaged(history: DataFrame, tastes: DataFrame, source: str, target: str) -> DataFrame:
+    """Each `target`'s `count` of partners, and how their mean taste differs from everyone's.
+
+    A partner that has many partners of its own says less about each, and so weighs less.
+    """
+    dimensions = range(_DIMENSIONS)
+    weighted = tastes.selectExpr(
+        source, f"transform(taste, x -> bigint({_PRECISION} * x / sqrt(count))) AS share"
+    )
+    length = "sqrt(aggregate(total, 1D, (squares, x) -> squares + pow(x, 2)))"
+    summed = (
+        lookup(history, weighted, [source])
+        .groupBy(target)
+        .agg(
+            F.expr("count(*) AS count"),
+            F.expr(f"array({', '.join(f'sum(share[{d}])' for d in dimensions)}) AS total"),
+        )
+        .select("*", computed_once(F.expr(f"{length} AS norm")))
+        .selectExpr(target, "count", "transform(total, x -> x / norm) AS taste")
+    )
+    mean = ", ".join(f"avg(bigint({_PRECISION} * taste[{d}])) / {_PRECISION}" for d in dimensions)
+    directions, totals = written_with_totals(summed, mean=F.expr(f"concat_ws(',', {mean})"))
+    centred = f"zip_with(taste, split('{totals['mean']}', ','), (x, mean) -> x - double(mean))"
+    return directions.withColumn("taste", F.expr(centred))
