@@ -37,6 +37,10 @@ def test_load_check_and_report(run, tmp_path):
     again = run("load", folder, "--quarantine", tmp_path, "--strict", exit_code=1)
     assert "nothing was stored" in again
     assert "Trowel" not in run("report", "top_products", "limit=1")
+    assert "Trowel" in run("report", "order_history", "user_id= 001")
+    assert "must be an integer" in run("report", "order_history", "user_id=1.0")
+    assert "No orders found" in run("report", "user_orders_json", "user_id=9")
+    assert "accepted" in run("inspect", "headers", folder)
     assert "Trowel" in run("sql", "SELECT * FROM v_top_products")
 
     run("report", "daily_revenue_range", "start=2024-03-03", "end=2024-12-31", "--export", tmp_path)
@@ -81,4 +85,5 @@ def test_every_listed_function_asks_only_for_stored_tables():
     for function in (*catalog.REPORTS.values(), *catalog.STREAMS.values()):
         parameters = signature(function, eval_str=True).parameters.values()
         tables = {parameter.name for parameter in parameters if parameter.annotation is DataFrame}
-        assert tables and tables <= {"files", "records", "sketches", *(t.name for t in TABLES)}
+        derived = {"files", "routed", "records", "sketches"}
+        assert tables and tables <= derived | {table.name for table in TABLES}

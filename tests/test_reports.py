@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from bisect import bisect_left, bisect_right
 from datetime import date, datetime
 from decimal import Decimal
@@ -94,6 +95,24 @@ def test_documents_hold_exactly_the_order_history(spark, dataset):
         assert row["item_count"] == sum(len(order["items"]) for order in orders)
 
 
+def test_every_request_gets_its_document_or_a_refusal(spark, dataset):
+    documents = {row["user_id"]: row["document"] for row in dicts(user_orders_json(spark, dataset))}
+    answers = {row["line_no"]: row for row in dicts(queries.order_history_requests(spark, dataset))}
+    for request in run_sql(dataset, "FROM raw_orders"):
+        answer, cell = answers.pop(request["line_no"]), request["user_id"]
+        response = json.loads(answer["response"])
+        if not re.fullmatch(" *[+-]?[0-9]+ *", cell or ""):
+            reason = "user_id must be an integer" if cell else "user_id parameter is required"
+            assert (answer["status_code"], response) == (400, {"error": reason})
+            assert answer["order_ids"] is None and answer["item_count"] is None
+            continue
+        assert answer["status_code"] == 200 and ("message" in response) != bool(response["orders"])
+        assert int(cell) not in documents or response == json.loads(documents[int(cell)])
+        assert answer["order_ids"] == [order["order_id"] for order in response["orders"]]
+        assert answer["item_count"] == sum(len(order["items"]) for order in response["orders"])
+    assert not answers
+
+
 def test_active_user_estimates(spark, dataset):
     exact = run_sql(
         dataset,

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.json_values import to_json_text
 from tillhouse.functions.measures import item_amount, or_zero
 from tillhouse.operators.ordering import top_per_group
-from tillhouse.operators.pruning import pruned_to
 from tillhouse.operators.skew import lookup
 
+# What callers are told if there is nothing to list, or their request is refused.
 NO_ORDERS = "No orders found for this user"
+ID_MISSING = "user_id parameter is required"
+ID_NOT_AN_INTEGER = "user_id must be an integer"
 
 
 def user_orders(
@@ -29,7 +31,6 @@ def user_orders(
     newest_first = [F.desc("order_date"), F.desc("order_id")]
     if user_id is not None:
         orders = orders.where(F.col("user_id") == int(user_id))
-        order_items = pruned_to(order_items, orders, ["order_id"])
     newest = top_per_group(orders, ["user_id"], newest_first, limit, "age")
     nested = _nested_items(lookup(order_items, newest, ["order_id"], "left_semi"), products)
     all_null = F.from_json(F.lit("[{}]"), nested.schema["items"].dataType)
@@ -68,28 +69,79 @@ def order_documents(
     order_items: DataFrame,
     products: DataFrame,
     limit: int = 10,
+    user_id: int | None = None,
+) -> DataFrame:
+    """Every user's order history, or one's, as one JSON `document`, newest order first.
+
+    A `user_id` that names nobody gets the document of a user without orders.
+    """
+    if user_id is not None:
+        users = users.sparkSession.range(1).select(F.lit(user_id).cast("bigint").alias("user_id"))
+    histories = _histories(user_orders(orders, order_items, products, user_id, limit))
+    return (
+        users.join(histories, "user_id", "left")
+        .select("user_id", _document(), F.size("order_ids").alias("order_count"), "item_count")
+        .withColumns({"order_count": F.greatest("order_count", F.lit(0)), **or_zero("item_count")})
+    )
+
+
+def answer_requests(
+    requests: DataFrame, orders: DataFrame, order_items: DataFrame, products: DataFrame
 ) -> DataFrame:
-    """Every user's order history as one JSON `document`, newest order first."""
+    """Answer each request for the order history of its `user_id`, given as text.
+
+    Beside the request's other columns stand `status_code`, the JSON `response`, and for status 200
+    its `order_ids` and `item_count`. Status 400 refuses a parameter that is missing or no integer.
+    A document is built once per requested user, however often it is asked for.
+    """
+    refusal = rf"""CASE
+        WHEN coalesce(user_id, '') = '' THEN '{ID_MISSING}'
+        WHEN user_id NOT RLIKE r'^ *[+-]?\d+ *\z' THEN '{ID_NOT_AN_INTEGER}'
+    END"""
+    parsed = requests.withColumn("error", F.expr(refusal)).withColumn(
+        "user_id", F.expr("IF(error IS NULL, try_cast(user_id AS bigint), NULL)")
+    )
+    wanted = lookup(orders, parsed.select("user_id").distinct(), ["user_id"], "left_semi")
+    histories = _histories(user_orders(wanted, order_items, products))
+    granted = F.isnull("error")
+    return lookup(parsed, histories, ["user_id"], "left").select(
+        *requests.drop("user_id").columns,
+        F.when(granted, 200).otherwise(400).alias("status_code"),
+        F.when(granted, _document()).otherwise(to_json_text(F.struct("error"))).alias("response"),
+        F.when(granted, F.coalesce("order_ids", F.array())).alias("order_ids"),
+        F.when(granted, F.coalesce("item_count", F.lit(0))).alias("item_count"),
+    )
+
+
+def order_history(
+    orders: DataFrame, order_items: DataFrame, products: DataFrame, user_id: str | None = None
+) -> DataFrame:
+    """The one row that `answer_requests` gives a single request."""
+    request = orders.sparkSession.range(1).select(F.lit(user_id).cast("string").alias("user_id"))
+    return answer_requests(request, orders, order_items, products)
+
+
+def _histories(listed: DataFrame) -> DataFrame:
     order = "struct(order_id, order_date, status, total_amount, items)"
-    histories = (
-        user_orders(orders, order_items, products, limit=limit)
-        .selectExpr("*", f"struct(order_date, order_id, {order} AS body) AS dated")
+    return (
+        listed.selectExpr("*", f"struct(order_date, order_id, {order} AS body) AS dated")
         .groupBy("user_id")
         .agg(
             F.expr("sort_array(collect_list(dated), false).body AS orders"),
-            F.expr("CAST(count(*) AS int) AS order_count"),
             F.expr("sum(size(items)) AS item_count"),
         )
+        .select(
+            "user_id",
+            to_json_text(F.struct("orders")).alias("history"),
+            F.col("orders.order_id").alias("order_ids"),
+            "item_count",
+        )
     )
+
+
+def _document() -> Column:
     nothing = F.struct(F.array().alias("orders"), F.lit(NO_ORDERS).alias("message"))
-    document = F.when(F.isnull("orders"), to_json_text(nothing)).otherwise(
-        to_json_text(F.struct("orders"))
-    )
-    return (
-        users.join(histories, "user_id", "left")
-        .select("user_id", document.alias("document"), "order_count", "item_count")
-        .withColumns(or_zero("order_count", "item_count"))
-    )
+    return F.coalesce("history", to_json_text(nothing)).alias("document")
 
 
 def total_mismatches(orders: DataFrame, order_items: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from tillhouse.analytics import (
     retention,
     revenue,
 )
+from tillhouse.schema import ORDERS
 from tillhouse.sources.dataset import Dataset
 
 
@@ -91,6 +92,13 @@ def user_orders(spark: SparkSession, data_dir: str, user_id: int | None = None)
     return orders.user_orders(data.orders, data.order_items, data.products, user_id)
 
 
+def order_history_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The answer to a request for the order history of each delivered order's `user_id` cell."""
+    data = Dataset(spark, data_dir)
+    requests = data.delivered(ORDERS).select("line_no", "user_id")
+    return orders.answer_requests(requests, data.orders, data.order_items, data.products)
+
+
 def order_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders whose items do not add up to their total."""
     data = Dataset(spark, data_dir)

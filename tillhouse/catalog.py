@@ -23,9 +23,11 @@ from tillhouse.analytics import (
     retention,
     revenue,
 )
+from tillhouse.arguments import parse_day
 from tillhouse.models import cart_conversion, categories, churn, forecast, recommendations, segments
 from tillhouse.operators import inspection, quality
 from tillhouse.plans import event_log, feed
+from tillhouse.schema import MONTH_PARTITIONS
 from tillhouse.sources.warehouse import Snapshot
 from tillhouse.streaming import events as live_events
 from tillhouse.streaming import revenue as live_revenue
@@ -45,6 +47,7 @@ REPORTS = {
     "category_revenue_rollup": products.category_revenue_rollup,
     "user_orders": orders.user_orders,
     "user_orders_json": orders.order_documents,
+    "order_history": orders.order_history,
     "order_total_reconciliation": orders.total_mismatches,
     "customer_value": customers.customer_value,
     "rfm_scores": customers.rfm_scores,
@@ -68,6 +71,7 @@ REPORTS = {
     "feed_site_daily": payments.site_health,
     "feed_order_match": payments.payment_order_match,
     "feed_latest_transactions": payments.latest_transactions,
+    "feed_file_archive": feed.archive_listing,
     "approx_active_users": estimates.active_user_estimates,
     "approx_order_value_quantiles": estimates.order_value_quantiles,
     "approx_heavy_hitters": estimates.heavy_hitters,
@@ -101,10 +105,15 @@ STREAMS = {
 }
 
 
-def report_input(stored: Snapshot, parameter: str) -> DataFrame:
-    """The stored rows that a report's parameter stands for."""
+def report_input(stored: Snapshot, options: Mapping[str, str], parameter: str) -> DataFrame:
+    """The stored rows that a report's parameter stands for; of a period, only its months."""
     if parameter == "files":
         return feed.processed_files(stored)
+    if parameter == "routed":
+        return feed.routed_files(stored)
+    if parameter in MONTH_PARTITIONS and {"start", "end"} <= options.keys():
+        start, end = parse_day(options["start"]), parse_day(options["end"])
+        return stored.read_between(parameter, start, end)
     tables = {"records": feed.RECORDS, "sketches": event_log.USER_SKETCHES}
     return stored.read(tables.get(parameter, parameter))
 

@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 from tillhouse import catalog
 from tillhouse.operators import quality
 from tillhouse.operators.frames import no_rows
-from tillhouse.plans import database_sync, event_log, exports, feed, orders
+from tillhouse.plans import database_sync, event_log, exports, feed, orders, upkeep
 from tillhouse.plans.load import load_folder
 from tillhouse.plans.refresh import daily_refresh
 from tillhouse.plans.reload import reload_folder
+from tillhouse.plans.replay import replay_quarantine
 from tillhouse.plans.summary import build_summary, rebuild_summary
 from tillhouse.plans.views import publish_views
 from tillhouse.schema import (
@@ -33,12 +34,10 @@ from tillhouse.schema import (
     TABLES,
     USERS,
 )
-from tillhouse.session import build_session
+from tillhouse.session import build_session, fixed_splits
 from tillhouse.sources.arrivals import arriving
-from tillhouse.sources.csv_files import read_lines
 from tillhouse.sources.database import Database
-from tillhouse.sources.delivery import read_delivery
-from tillhouse.sources.text_files import stream_request_files
+from tillhouse.sources.delivery import judge_files, read_delivery, scan_table
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming import intake
 from tillhouse.streaming.sink import Sink
@@ -55,6 +54,8 @@ def _print(outcomes: Sequence[Any]) -> None:
 
 def _print_tables(outcomes: Sequence[Any]) -> None:
     _print(outcomes)
+    if refused := [outcome.table_name for outcome in outcomes if outcome.files_refused]:
+        raise JobFailed(f"files have no header or a wrong one: {', '.join(refused)}")
     if failed := [outcome.table_name for outcome in outcomes if outcome.status == "failed"]:
         raise JobFailed(f"nothing was stored for {', '.join(failed)}")
 
@@ -83,17 +84,25 @@ def _init(warehouse: Warehouse, args: Namespace) -> None:
 
 def _load(warehouse: Warehouse, args: Namespace) -> None:
     """Validate a CSV delivery, append its good lines and quarantine the rest."""
-    _print_tables(load_folder(args.folder, warehouse, args.quarantine, args.strict))
+    loads = load_folder(args.folder, warehouse, args.quarantine, args.strict, args.extra_columns)
+    _print_tables(loads)
+
+
+def _replay(warehouse: Warehouse, args: Namespace) -> None:
+    """Append the quarantined lines that have become acceptable."""
+    replay_quarantine(args.quarantine, warehouse).groupBy("table_name", "outcome").count().show()
 
 
 def _reload(warehouse: Warehouse, args: Namespace) -> None:
     """Replace all tables with a CSV delivery, unless one of its lines is bad."""
-    _print_tables(reload_folder(args.folder, warehouse, args.quarantine))
+    _print_tables(reload_folder(args.folder, warehouse, args.quarantine, args.extra_columns))
 
 
 def _refresh(warehouse: Warehouse, args: Namespace) -> None:
     """Run the daily job: reload, views, quality gate and revenue export."""
-    outcome = daily_refresh(args.folder, warehouse, args.export, args.quarantine)
+    outcome = daily_refresh(
+        args.folder, warehouse, args.export, args.quarantine, args.extra_columns
+    )
     _print(outcome.tables)
     if outcome.failure:
         raise JobFailed(outcome.failure)
@@ -108,7 +117,11 @@ def _check(warehouse: Warehouse, args: Namespace) -> None:
 
 def _merge_orders(warehouse: Warehouse, args: Namespace) -> None:
     """Merge a CSV file of new and corrected orders into the stored ones."""
-    lines = read_lines(warehouse.spark, args.file, ORDERS.columns)
+    with fixed_splits(warehouse.spark):
+        files = scan_table(warehouse.spark, args.file, ORDERS, args.extra_columns)
+        if files.refused_files:
+            raise JobFailed(f"{files.refused_files} files have no header or a wrong one")
+        lines = files.lines()
     orders.merge_orders(lines, warehouse, args.quarantine).groupBy("merge_action").count().show()
 
 
@@ -120,17 +133,20 @@ def _delete_orders(warehouse: Warehouse, args: Namespace) -> None:
 
 def _ingest(warehouse: Warehouse, args: Namespace) -> None:
     """Ingest the event batches that have arrived in a folder since the last run."""
+    sink = Sink(warehouse, args.every)
     if args.format == "bodies":
-        batches = stream_request_files(warehouse.spark, args.folder)
+        stream = intake.follow_request_folder(args.folder, sink, args.strict, args.upload_prefix)
     else:
         batches = arriving(warehouse.spark, args.folder, EVENT_BATCH_SCHEMA, args.format)
-    sink = Sink(warehouse, args.every)
-    intake.follow_event_batches(batches, sink, args.strict).awaitTermination()
+        stream = intake.follow_event_batches(batches, sink, args.strict)
+    stream.awaitTermination()
 
 
 def _feed(warehouse: Warehouse, args: Namespace) -> None:
     """Process the pending payment files of a folder."""
-    options = feed.FeedOptions(args.ok, args.error, args.reverse, args.site, args.escaped_names)
+    options = feed.FeedOptions(
+        args.ok, args.error, args.reverse, args.site, args.escaped_names, args.upload_prefix
+    )
     if args.every:
         sink = Sink(warehouse, args.every)
         intake.follow_feed_folder(args.folder, sink, options).awaitTermination()
@@ -157,12 +173,12 @@ def _compact(warehouse: Warehouse, args: Namespace) -> None:
         event_log.compact_events(warehouse, args.only_new)
     else:
         with warehouse.change() as change:
-            change.replace(args.table, change.read(args.table).hint("rebalance"))
+            upkeep.compact_table(change, args.table)
 
 
 def _unused(warehouse: Warehouse, args: Namespace) -> None:
     """List the data folders that no table uses any more."""
-    for folder in warehouse.unused_folders():
+    for folder in upkeep.unused_folders(warehouse):
         print(folder)
 
 
@@ -176,14 +192,18 @@ def _summarise(warehouse: Warehouse, args: Namespace) -> None:
 def _report(warehouse: Warehouse, args: Namespace) -> None:
     """Run a report or model on the stored tables."""
     options = dict(option.partition("=")[::2] for option in args.options)
-    tables = partial(catalog.report_input, warehouse.snapshot())
+    tables = partial(catalog.report_input, warehouse.snapshot(), options)
     _deliver(catalog.call(catalog.REPORTS[args.name], tables, options), args)
 
 
 def _inspect(warehouse: Warehouse, args: Namespace) -> None:
     """Examine a CSV delivery without loading it."""
+    if args.name == "headers":
+        _deliver(judge_files(warehouse.spark, args.folder, args.extra_columns), args)
+        return
+    delivered = read_delivery(warehouse.spark, args.folder, extra_columns=args.extra_columns)
     nothing = {table: no_rows(warehouse.spark, table.line_schema) for table in TABLES}
-    delivery = nothing | read_delivery(warehouse.spark, args.folder)
+    delivery = nothing | delivered.lines
     _deliver(catalog.INSPECTIONS[args.name](delivery, warehouse.snapshot().shop_tables()), args)
 
 
@@ -233,6 +253,8 @@ def build_parser() -> ArgumentParser:
     refresh.add_argument("--export", required=True, help="folder for the revenue export")
     merge.add_argument("file", help="CSV file, or a folder of them")
 
+    command("replay", _replay).add_argument("quarantine", help="quarantine folder of a load")
+
     chosen = command("delete-orders", _delete_orders).add_mutually_exclusive_group(required=True)
     chosen.add_argument("--ids", type=int, nargs="+")
     chosen.add_argument("--status", choices=ORDER_STATUSES)
@@ -243,6 +265,8 @@ def build_parser() -> ArgumentParser:
     for job in (ingest, payments, follow):
         job.add_argument("folder", help="folder in which the input arrives")
         job.add_argument("--every", help="keep running, and look again this often: '1 minute'")
+    for job in (ingest, payments):
+        job.add_argument("--upload-prefix", help="files named like this are still being written")
     ingest.add_argument("--strict", action="store_true", help="store each request all or nothing")
     ingest.add_argument(
         "--format",
@@ -269,8 +293,10 @@ def build_parser() -> ArgumentParser:
     report.add_argument("options", nargs="*", metavar="option=value")
     sql.add_argument("query")
     inspect = command("inspect", _inspect)
-    inspect.add_argument("name", choices=catalog.INSPECTIONS)
+    inspect.add_argument("name", choices=["headers", *catalog.INSPECTIONS])
     inspect.add_argument("folder", help="folder with users.csv, products.csv and so on")
+    for job in (load, reload, refresh, merge, inspect):
+        job.add_argument("--extra-columns", action="store_true", help="ignore surplus CSV columns")
     for job in (report, sql, inspect):
         job.add_argument("--export", help="write all rows to this folder as JSON lines")
         job.add_argument("--show", type=int, default=20, help="rows to print without --export")
