@@ -18,8 +18,8 @@ from tests.support import arrow_table, frame
 DOCUMENT = "doc_id bigint, text string, lang string, source string"
 # Names that the operators use for columns of their own.
 CLASHING = (
-    "key row size score rate copies target document locator digest fingerprint content length piece "
-    "shard slot host spans label tokens others threshold _metadata _digest a.b"
+    "key row size score rate copies target document locator digest fingerprint content length "
+    "piece shard slot host spans label tokens others threshold _metadata _digest a.b"
 ).split()
 
 

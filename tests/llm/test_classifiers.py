@@ -40,7 +40,10 @@ def test_held_out_accuracy(spark, query, kind):
 @pytest.mark.parametrize(("query", "kind"), CLASSIFIERS)
 def test_scores_ignore_held_out_labels_languages_and_sources(spark, sample, tmp_path, query, kind):
     docs = [(row["doc_id"], row["text"], "xx", None) for row in read_rows(sample, "documents")]
-    labels = [(r["doc_id"], r[kind] ^ is_held_out(r["doc_id"])) for r in read_rows(sample, "labels")]
+    labels = [
+        (row["doc_id"], row[kind] ^ is_held_out(row["doc_id"]))
+        for row in read_rows(sample, "labels")
+    ]
     write_table(tmp_path, "documents", DOCUMENT, docs[::-1])
     altered = write_table(tmp_path, "labels", f"doc_id bigint, {kind} int", labels)
     scores = [dict(tuples(query(spark, folder), "doc_id", "score")) for folder in (sample, altered)]

@@ -45,7 +45,8 @@ def test_signals_of_odd_rows_match_brute_force(spark, like_a_cluster):
 
 
 def test_only_a_host_with_enough_evidence_loses_its_clean_documents(spark):
-    hosts = {"junk": (36, 4), "unlucky": (2, 1), None: (20, 1)} | {f"ok{n}": (n, 25) for n in range(8)}
+    hosts = {"junk": (36, 4), "unlucky": (2, 1), None: (20, 1)}
+    hosts |= {f"ok{n}": (n, 25) for n in range(8)}
     rows = [
         (None, text, "en", host)
         for host, (bad, good) in hosts.items()

@@ -97,7 +97,8 @@ def test_the_optimum_lies_between_the_bound_and_best_fit(capacity, numbers):
 
     optimum = min(map(bins_in_order, permutations(lengths.tolist())))
     openers, _ = best_fit_decreasing(lengths, capacity)
-    assert lengths.sum() / capacity <= lower_bound(lengths, capacity) <= optimum <= len(set(openers))
+    assert lengths.sum() / capacity <= lower_bound(lengths, capacity) <= optimum
+    assert optimum <= len(set(openers))
 
 
 def test_the_bound_sees_more_than_the_total():

@@ -42,7 +42,8 @@ def known_spans(text):
 @settings(max_examples=1000, deadline=None)
 @given(st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join))
 def test_known_kinds_match_the_plain_expressions(text):
-    found = [(m.kind, m.start, m.end) for m in find_mentions(text.encode()) if m.kind in KNOWN_KINDS]
+    mentions = find_mentions(text.encode())
+    found = [(m.kind, m.start, m.end) for m in mentions if m.kind in KNOWN_KINDS]
     assert sorted(found) == sorted(known_spans(text))
 
 

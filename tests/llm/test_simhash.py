@@ -46,7 +46,8 @@ def test_crowded_buckets_lose_no_link(spark):
     rng = random.Random(3)
     # Few bits vary, so buckets overflow their tiles while links stay sparse.
     codes = {rng.getrandbits(24) for _ in range(700)}
-    codes |= {(0xABCDEF << 36) ^ sum(1 << bit for bit in rng.sample(range(63), 3)) for _ in range(200)}
+    centre = 0xABCDEF << 36
+    codes |= {centre ^ sum(1 << bit for bit in rng.sample(range(63), 3)) for _ in range(200)}
     distinct = frame(spark, "fingerprint bigint", [(code,) for code in codes])
     found = defaultdict(set)
     for code, component in tuples(hamming_components(distinct, 4, tile_size=50)):

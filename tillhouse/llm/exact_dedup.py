@@ -21,7 +21,7 @@ from tillhouse.operators.frames import computed_once
 from tillhouse.operators.skew import lookup
 from tillhouse.session import settings
 from tillhouse.sources.folders import Location
-from tillhouse.sources.scratch import scratch_path, written
+from tillhouse.sources.scratch import scratch_path, scratch_step, written
 
 _STORE = "spark.sql.streaming.stateStore"
 _STATE_ON_DISK = {
@@ -128,14 +128,18 @@ class DedupStream:
         return f"{self.root}/sightings"
 
     def _record(self, updates: DataFrame, batch: int) -> None:
-        """Check the hits of one micro-batch byte by byte, and add its rows to the ledger."""
-        path = scratch_path(self.spark, "state-updates")
-        updates.write.parquet(path)
-        target = Location(self.spark, f"{self._ledger}/batch={batch}")
-        if target.exists():
-            return
-        # A stream's own session cannot split skewed joins, so the work goes on in the caller's.
-        updates = self.spark.read.schema(updates.schema).parquet(path)
+        """Add the rows of one micro-batch to the ledger, unless this is a replay."""
+        with scratch_step(self.spark):
+            # A stream's own session cannot split skewed joins, so the work goes on in the caller's.
+            path = scratch_path(self.spark, "state-updates")
+            updates.write.parquet(path)
+            target = Location(self.spark, f"{self._ledger}/batch={batch}")
+            if not target.exists():
+                checked = self._check_hits(self.spark.read.schema(updates.schema).parquet(path))
+                target.publish_folder(checked.write.parquet)
+
+    def _check_hits(self, updates: DataFrame) -> DataFrame:
+        """The rows of a batch, each hit compared byte by byte with what its state locates."""
         digests = updates.where("file IS NULL").selectExpr(
             "digest", "first.doc_id AS first_id", "first.locator AS first_locator", "sightings"
         )
@@ -150,7 +154,7 @@ class DedupStream:
             "digest", "content AS original"
         )
         arrived = lookup(matched.selectExpr("*", "locator.file"), new_files, ["file"], "left_semi")
-        checked = lookup(arrived, originals, ["digest"], "left").selectExpr(
+        return lookup(arrived, originals, ["digest"], "left").selectExpr(
             "doc_id",
             "length",
             "locator",
@@ -159,7 +163,6 @@ class DedupStream:
             "first_locator",
             "IF(content != original, content, NULL) AS other_content",
         )
-        target.publish_folder(checked.write.parquet)
 
     def _read(self, files: DataFrame) -> DataFrame:
         """The rows of the named files. Spark drops the others from its listing unopened."""
@@ -168,7 +171,7 @@ class DedupStream:
         return self._located(stored.where(f"xxhash64({_FILE}) IN ({codes or 'NULL'})"))
 
     def _located(self, stored: DataFrame) -> DataFrame:
-        content = reduce(lambda text, space: F.replace(text, F.lit(space)), WHITE_SPACE, whole_text())
+        content = reduce(F.replace, map(F.lit, WHITE_SPACE), whole_text())
         return stored.select(
             "doc_id",
             F.length(whole_text()).alias("length"),

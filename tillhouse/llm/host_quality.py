@@ -69,7 +69,7 @@ def judge_by_host(
 
 
 def host_verdicts(outcomes: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """From rows of `host` and `failed`: each host's counts, shrunk `failure_rate` and `rejected`."""
+    """From rows of `host` and `failed`: each host's shrunk `failure_rate` and `rejected`."""
     hosts = written(
         outcomes.where("host IS NOT NULL")
         .groupBy("host")

@@ -71,7 +71,8 @@ def plan_mix(
     sources = sources.select("stratum", "source_size", "target").join(tilts, "stratum", "left")
     rate = F.when(F.expr("size > 0 AND target > 0"), _rate(max_copies)).otherwise(0.0)
     rated = written(lookup(rows, sources, ["stratum"]).withColumn("rate", rate))
-    return rated.join(_rounded_up(rated, seed).selectExpr("row", "1 AS up"), "row", "left").selectExpr(
+    rounded_up = _rounded_up(rated, seed).selectExpr("row", "1 AS up")
+    return rated.join(rounded_up, "row", "left").selectExpr(
         "key",
         "key.doc_id",
         "stratum.source",
@@ -191,7 +192,8 @@ def _rounded_up(rated: DataFrame, seed: int) -> DataFrame:
     ahead = {"ahead": sum_before("size")}
     queue = scan_in_order(candidates, ["stratum"], ["turn", "key", "row"], ahead)
     nearest = [F.expr("abs(ahead - owed)"), "ahead"]
-    near_cut = top_per_group(lookup(queue, debts, ["stratum"]), ["stratum"], nearest, _NEAR_CUT, "n")
+    owing = lookup(queue, debts, ["stratum"])
+    near_cut = top_per_group(owing, ["stratum"], nearest, _NEAR_CUT, "nearness")
     cuts = written(_closed_gaps(near_cut))
     before_cut = lookup(queue, cuts.drop("taken"), ["stratum"]).where("ahead < settled")
     return before_cut.select("row").union(cuts.select(F.explode("taken.row")))

@@ -43,10 +43,8 @@ def pack(
     """
     require_positive(capacity=capacity, pieces_per_partition=pieces_per_partition)
     added = ["sequence_id", "offset", "certified"]
-    stored = written(
-        pieces.drop(*added).selectExpr("monotonically_increasing_id() AS row", "struct(*) AS piece"),
-        compression="zstd",
-    )
+    row = F.monotonically_increasing_id().alias("row")
+    stored = written(pieces.drop(*added).select(row, F.struct("*").alias("piece")), "zstd")
     # Every piece starts as a sequence of its own, so the first packing is an exchange too.
     unsettled = stored.where(f"piece.length BETWEEN 1 AND {capacity}").selectExpr(
         "row", "bigint(piece.length) AS length", "row AS sequence_id", "0L AS offset"
@@ -54,8 +52,9 @@ def pack(
     count, settled = stored.count(), []
     for deal in range(1 + exchanges):
         partitions = count // pieces_per_partition + 1
+        dealt = F.expr(f"pmod(xxhash64(sequence_id, {deal}), {partitions})")
         packed, totals = written_with_totals(
-            unsettled.withColumn("hand", F.expr(f"pmod(xxhash64(sequence_id, {deal}), {partitions})"))
+            unsettled.withColumn("hand", dealt)
             .groupBy("hand")
             .applyInArrow(lambda hand: _repack(hand, capacity), _PLACED),
             unsettled=F.expr("count_if(NOT certified)"),

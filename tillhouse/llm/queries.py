@@ -69,7 +69,7 @@ def training_pieces(docs: DataFrame) -> DataFrame:
 
 
 def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's toxicity: `predicted` at the default threshold, `flagged` at its language's."""
+    """Every document's toxicity: `predicted` at 0.5, and `flagged` at its language's threshold."""
     docs = read_table(spark, data_dir, "documents")
     model = train_toxicity_model(docs, training_labels(spark, data_dir, "toxic"))
     return score_toxicity(docs, model).select(
@@ -125,8 +125,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        fields = ("kind", "start", "end")
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", *map(s.getField, fields))), ",")
+        texts = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(texts, ",")
 
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return find_personal_data(docs).documents.select(

@@ -10,8 +10,6 @@ each of which packs its groups into an equal share of what the earlier tiers hav
 
 from __future__ import annotations
 
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -114,14 +112,20 @@ def _place_tiers(
         for shard, *load in placed[-1].groupBy("shard").sum(*_WEIGHTS).collect():
             residual[shard] -= load / scale
         lanes = count // lane_size + 1
-        dealt = groups.where(f"tier = {tier}").withColumn(
-            "lane", F.pmod(F.xxhash64("digest", "part"), F.lit(lanes))
-        )
-        place = partial(_place_lane, scale=scale, residual=residual / lanes)
-        placed.append(written(dealt.groupBy("lane").applyInArrow(lambda rows: place(rows), _PLACED)))
+        placed.append(_place_in_lanes(groups.where(f"tier = {tier}"), lanes, scale, residual))
     return union_all(placed)
 
 
+def _place_in_lanes(
+    groups: DataFrame, lanes: int, scale: np.ndarray, residual: np.ndarray
+) -> DataFrame:
+    return written(
+        groups.withColumn("lane", F.pmod(F.xxhash64("digest", "part"), F.lit(lanes)))
+        .groupBy("lane")
+        .applyInArrow(lambda lane: _place_lane(lane, scale, residual / lanes), _PLACED)
+    )
+
+
 def _place_lane(groups: pa.Table, scale: np.ndarray, residual: np.ndarray) -> pa.Table:
     groups = groups.sort_by([("digest", "ascending"), ("part", "ascending")])
     demands = np.column_stack([groups[name].to_numpy() for name in _WEIGHTS]) / scale

@@ -58,9 +58,8 @@ def train_toxicity_model(
     unseen_scores = docs.sparkSession.createDataFrame(
         pa.table({"doc_id": sample.doc_ids, "unseen_score": unseen})
     )
-    return ToxicityModel(
-        fit_cnn(features, sample.labels), usable_labels(labels).join(unseen_scores, "doc_id", "left")
-    )
+    calibration = usable_labels(labels).join(unseen_scores, "doc_id", "left")
+    return ToxicityModel(fit_cnn(features, sample.labels), calibration)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -91,7 +90,7 @@ def language_thresholds(examples: DataFrame) -> DataFrame:
     steps = _THRESHOLD_STEPS
 
     def count_from(step: str, field: str) -> str:
-        return f"aggregate(bins, 0L, (total, bin) -> total + IF(bin.step >= {step}, bin.{field}, 0))"
+        return f"aggregate(bins, 0L, (n, bin) -> n + IF(bin.step >= {step}, bin.{field}, 0))"
 
     candidate = f"""struct(
         2 * {count_from('cut', 'toxic')} / ({count_from('cut', 'examples')} + all_toxic) AS f1,

@@ -69,7 +69,8 @@ def judge_urls(
 
 def _listed(rules: DataFrame) -> DataFrame:
     """Each rule's `key`, and the `shape` that says how to cut such a key out of a URL."""
-    host, path, verdict = _ascii_lower(F.col("host")), F.coalesce("path", F.lit("")), F.col("verdict")
+    host, path = _ascii_lower(F.col("host")), F.coalesce("path", F.lit(""))
+    verdict = F.col("verdict")
     shape = F.struct(
         F.size(F.split(host, r"\.")).alias("labels"), F.length(path).alias("depth"), verdict
     )
