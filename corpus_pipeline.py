@@ -1,21 +1,24 @@
 """From raw documents to packed training sequences: filter, deduplicate, mix and pack.
 
-Every stage takes `(spark, docs, sf_dir)` and works on all that the stage before it kept. `sf_dir` is
-the folder of the `documents` and `labels` tables. All stages but the last return whole rows of
-`docs`, unchanged, and any of them may be given no rows.
+Every stage takes `(spark, docs, sf_dir)` and works on all that the stage before it kept. `sf_dir`
+is the folder of the `documents` and `labels` tables. All stages but the last return whole rows of
+`docs`, unchanged and with any extra columns, and any stage may be given no rows.
 """
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.llm import queries
 from tillhouse.llm.exact_dedup import drop_exact_duplicates
 from tillhouse.llm.mixing import apply_mix
-from tillhouse.llm.packing import pack
+from tillhouse.llm.packing import assemble_sequences, pack
 from tillhouse.llm.quality_classifier import drop_low_quality
 from tillhouse.llm.simhash import drop_near_duplicates
-from tillhouse.sources.scratch import written
+from tillhouse.session import build_session
+from tillhouse.sources.scratch import scratch_path, scratch_step
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,6 +70,22 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents, storing each result as Parquet for the next."""
     docs = queries.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = written(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        path = scratch_path(spark, name)
+        with scratch_step(spark):
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("folder", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the sequences")
+    args = parser.parse_args()
+    packed = run(build_session("corpus-pipeline"), args.folder)
+    assemble_sequences(packed).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
