@@ -117,8 +117,8 @@ def _open_tiles(members: DataFrame, components: DataFrame, tile_size: int) -> Da
         .where("core.count < size")
         .selectExpr(
             "*",
-            f"ceil((size - core.count) / {tile_size}) AS probes_tiles",
-            f"ceil(size / {tile_size}) AS members_tiles",
+            f"1 + (size - core.count) DIV {tile_size} AS probes_tiles",
+            f"1 + size DIV {tile_size} AS members_tiles",
         )
     )
     return _tile_side(undecided.where("component != core.component"), "probes", "members").join(
