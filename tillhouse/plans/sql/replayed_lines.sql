@@ -42,7 +42,8 @@ back_events AS (
         AND (coalesce(product_id, '') = '' OR product_ref IN (FROM all_products))
         AND id IS NOT NULL AND id NOT IN (FROM event_ids)
     QUALIFY line_no = max(line_no) OVER (PARTITION BY id)
-)
+),
+all_events AS (FROM event_ids UNION ALL SELECT id FROM back_events)
 {{plans/table_replay users}}
 UNION ALL {{plans/table_replay products}}
 UNION ALL {{plans/table_replay orders}}
