@@ -38,6 +38,7 @@ from tillhouse.session import build_session, fixed_splits
 from tillhouse.sources.arrivals import arriving
 from tillhouse.sources.database import Database
 from tillhouse.sources.delivery import judge_files, read_delivery, scan_table
+from tillhouse.sources.scratch import written
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming import intake
 from tillhouse.streaming.sink import Sink
@@ -121,7 +122,7 @@ def _merge_orders(warehouse: Warehouse, args: Namespace) -> None:
         files = scan_table(warehouse.spark, args.file, ORDERS, args.extra_columns)
         if files.refused_files:
             raise JobFailed(f"{files.refused_files} files have no header or a wrong one")
-        lines = files.lines()
+        lines = written(files.lines())
     orders.merge_orders(lines, warehouse, args.quarantine).groupBy("merge_action").count().show()
 
 

@@ -60,7 +60,7 @@ def referenced_parents(
     """The stored keys that the lines may refer to, as `mark_references` takes them."""
     parents = {}
     for field, parent in zip(table.reference_fields, table.parents):
-        named = lines.select(read_id(field.name).alias(parent.key))
+        named = with_values(lines, [field]).selectExpr(f"{field.name}_value AS {parent.key}")
         parents[parent] = pruned_to(read(parent).select(parent.key), named, [parent.key])
     return parents
 

@@ -91,7 +91,11 @@ def _store_unanswered(
     batches: DataFrame, change: Change, strict: bool, loaded_at: datetime | None = None
 ) -> None:
     # Stored, so that looking up their ids does not parse the bodies again.
-    parsed = written(validate_payloads(explode_batches(batches)))
+    parsed = written(
+        validate_payloads(explode_batches(batches)).selectExpr(
+            "* EXCEPT (element, refused_body)", "coalesce(to_json(element), refused_body) AS event"
+        )
+    )
     elements = _with_unknown_ids(parsed, change)
     judged, counts = checkpoint_with_totals(
         _roll_back_requests(elements) if strict else _reject_events(elements),
@@ -122,11 +126,10 @@ def _with_unknown_ids(elements: DataFrame, stored: Snapshot) -> DataFrame:
             Rule("Unknown product_id", F.expr("has_product AND product_id_known IS NULL")),
         ]
     )
-    as_sent = "coalesce(to_json(element), refused_body)"
     return (
         marked.withColumn("is_valid", F.expr("size(errors) = 0"))
         .withColumn("errors", F.when(F.col("is_valid"), unknown).otherwise(F.col("errors")))
-        .withColumn("event", F.expr(f"IF(size(errors) > 0, {as_sent}, NULL)"))
+        .withColumn("event", F.expr("IF(size(errors) > 0, event, NULL)"))
         .select(*_ARRIVAL_ORDER, *EVENT_KEYS, "event", "refusal", "is_valid", "errors")
     )
 

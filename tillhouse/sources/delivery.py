@@ -14,10 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import no_rows, union_all
+from tillhouse.operators.integrity import with_values
 from tillhouse.schema import TABLES, Table
 from tillhouse.session import fixed_splits, side_by_side
 from tillhouse.sources.csv_files import CsvFiles
 from tillhouse.sources.folders import Location
+from tillhouse.sources.scratch import written
 
 VERDICT_SCHEMA = (
     "file_name string, table_name string, status string, missing_columns array<string>, "
@@ -58,12 +60,15 @@ def scan_table(
 def read_delivery(
     spark: SparkSession, folder: str, tables: Sequence[Table] = TABLES, extra_columns: bool = False
 ) -> Delivery:
-    """Judge and read the files of every table that has any in `folder`."""
+    """Judge and read the files of every table that has any in `folder`.
+
+    The lines are stored once, with their typed values, so later checks read only what they need.
+    """
     paths, files, lines = _delivered_paths(spark, folder, tables), {}, {}
 
     def read(table: Table) -> None:
         files[table] = scan_table(spark, paths[table], table, extra_columns)
-        lines[table] = files[table].lines()
+        lines[table] = written(with_values(files[table].lines(), table.fields))
 
     with fixed_splits(spark):
         side_by_side(spark, (partial(read, table) for table in paths))
