@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.arguments import require_positive
 from tillhouse.llm.documents import row_key, with_documents, word_count
-from tillhouse.operators.ordering import number_rows, scan_in_order, sum_before, top_per_group
+from tillhouse.operators.ordering import number_rows, scan_in_order, sum_before
 from tillhouse.operators.skew import lookup
 from tillhouse.sources.scratch import written, written_with_totals
 
@@ -27,8 +27,8 @@ MAX_COPIES = 3
 # Rounding aims at the target itself, and so also makes up what the rates miss by.
 _TOLERANCE = 1e-4
 _MOST_STEPS = 100
-# How many documents around a source's cut may be rearranged to close the gap that it leaves.
-_NEAR_CUT = 64
+# How many documents on either side of a cut may be rearranged to close the gap that it leaves.
+_NEAR_CUT = 32
 
 
 def cycled_weights(docs: DataFrame, pattern: Sequence[float]) -> DataFrame:
@@ -189,18 +189,20 @@ def _rounded_up(rated: DataFrame, seed: int) -> DataFrame:
         .where("chance > 0")
         .selectExpr("row", "key", "stratum", "size", "lot / (1 - lot) * (1 / chance - 1) AS turn")
     )
-    ahead = {"ahead": sum_before("size")}
-    queue = scan_in_order(candidates, ["stratum"], ["turn", "key", "row"], ahead)
-    nearest = [F.expr("abs(ahead - owed)"), "ahead"]
-    owing = lookup(queue, debts, ["stratum"])
-    near_cut = top_per_group(owing, ["stratum"], nearest, _NEAR_CUT, "nearness")
-    cuts = written(_closed_gaps(near_cut))
-    before_cut = lookup(queue, cuts.drop("taken"), ["stratum"]).where("ahead < settled")
-    return before_cut.select("row").union(cuts.select(F.explode("taken.row")))
+    folds = {"ahead": sum_before("size"), "place": sum_before("1")}
+    queue = scan_in_order(candidates, ["stratum"], ["turn", "key", "row"], folds)
+    cuts = written(
+        lookup(queue, debts, ["stratum"])
+        .groupBy("stratum", "owed")
+        .agg(F.expr("count_if(ahead + size <= owed) AS cut"))
+    )
+    placed = lookup(queue, cuts, ["stratum"])
+    near_cut = _closed_gaps(placed.where(f"abs(place - cut) <= {_NEAR_CUT}"))
+    return placed.where(f"place < cut - {_NEAR_CUT}").select("row").union(near_cut)
 
 
 def _closed_gaps(near_cut: DataFrame) -> DataFrame:
-    """Per source, the words `settled` before these documents, and which of them are `taken`.
+    """The `row` of those documents around each source's cut that are taken.
 
     They are taken in turn if they fit. Then the one exchange is made that ends nearest the target.
     """
@@ -215,11 +217,10 @@ def _closed_gaps(near_cut: DataFrame) -> DataFrame:
     return (
         near_cut.groupBy("stratum")
         .agg(
-            F.expr("min(ahead) AS settled"),
             F.expr("max(owed) - min(ahead) AS gap"),
             F.expr("sort_array(collect_list(struct(ahead, size, row))) AS waiting"),
         )
         .selectExpr("*", f"explode(array({first_fit})) AS fill")
         .selectExpr("*", f"explode(array({exchange})) AS exchange")
-        .selectExpr("stratum", "settled", f"array_remove({taken}, {nothing}) AS taken")
+        .selectExpr(f"explode(array_remove({taken}, {nothing}).row) AS row")
     )
