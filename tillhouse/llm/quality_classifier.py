@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
@@ -19,9 +19,10 @@ from xxhash import xxh64_intdigest
 
 from tillhouse.llm.documents import per_text
 from tillhouse.llm.training import (
+    Sample,
     SampleBound,
     class_counts,
-    draw_sample,
+    fit_in_task,
     ngram_hashes,
     out_of_fold_margins,
     sigmoid,
@@ -103,11 +104,14 @@ def train_quality_model(
     `doc_id` and `text` play no part. With only one class every text scores near that class, and
     with no labels at all 0.5.
     """
-    sample = draw_sample(docs, labels, bound)
+    return QualityModel(**fit_in_task(docs, labels, bound, _calibrated_parameters))
+
+
+def _calibrated_parameters(sample: Sample) -> dict[str, np.ndarray | float]:
     features = list(map(ngram_reader(), sample.texts))
     margins = out_of_fold_margins(fit_nbsvm, features, sample.labels, _CALIBRATION_FOLDS)
     slope, intercept = _platt_scaling(margins, sample.labels)
-    return replace(fit_nbsvm(features, sample.labels), slope=slope, intercept=intercept)
+    return vars(fit_nbsvm(features, sample.labels)) | {"slope": slope, "intercept": intercept}
 
 
 def drop_low_quality(

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import pickle
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple, Protocol
+from typing import Any, NamedTuple, Protocol
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,6 +54,32 @@ def draw_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> Sampl
 
     Equal texts with one label count once. If the texts exceed the bound, the longest are left out.
     """
+    return _as_sample(_sample_rows(docs, labels, bound).toArrow())
+
+
+def fit_in_task(
+    docs: DataFrame, labels: DataFrame, bound: SampleBound, fit: Callable[[Sample], dict[str, Any]]
+) -> dict[str, Any]:
+    """Run `fit` on the rows of `draw_sample` in an executor, and fetch only its parameters."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if filled := list(batches):
+            parameters = fit(_as_sample(pa.Table.from_batches(filled)))
+            yield pa.record_batch({"parameters": [pickle.dumps(parameters)]})
+
+    rows = _sample_rows(docs, labels, bound).coalesce(1)
+    if fitted := rows.mapInArrow(run, "parameters binary").collect():
+        return pickle.loads(fitted[0].parameters)
+    return fit(Sample(np.empty(0, np.int64), [], np.empty(0, np.int32)))
+
+
+def _as_sample(rows: pa.Table) -> Sample:
+    order = np.argsort(rows["doc_id"].to_numpy())
+    texts = [rows["text"][at].as_py() for at in order]
+    return Sample(rows["doc_id"].to_numpy()[order], texts, rows["label"].to_numpy()[order])
+
+
+def _sample_rows(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> DataFrame:
     chosen = (
         usable_labels(labels)
         .join(docs.select("doc_id"), "doc_id", "left_semi")
@@ -72,10 +100,7 @@ def draw_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> Sampl
         .selectExpr("doc_id", "sum(size) OVER (ORDER BY size, doc_id) AS total")
         .where(F.col("total") <= bound.text_bytes)
     )
-    fetched = texts.join(F.broadcast(affordable), "doc_id", "left_semi").toArrow().sort_by("doc_id")
-    return Sample(
-        fetched["doc_id"].to_numpy(), fetched["text"].to_pylist(), fetched["label"].to_numpy()
-    )
+    return texts.join(F.broadcast(affordable), "doc_id", "left_semi")
 
 
 def out_of_fold_margins(
