@@ -7,7 +7,7 @@ from hashlib import sha256
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpus import ODD_ROWS, documents, read_rows
+from tests.llm.corpus import ODD_ROWS, documents, prose, read_rows
 from tests.support import dicts, tuples
 from tillhouse.llm import queries
 from tillhouse.llm.mentions import KNOWN_KINDS, find_mentions
@@ -58,7 +58,8 @@ def test_the_sample_matches_brute_force(spark, sample):
         row, spans = found.pop(doc["doc_id"]), known_spans(doc["text"])
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         assert row["base_sha256"] == sha256(listed.encode()).hexdigest()
-        assert ",".join(s for s in row["spans"].split(",") if "identifier" not in s) == listed
+        added = ("identifier:", "credential:")
+        assert ",".join(s for s in row["spans"].split(",") if not s.startswith(added)) == listed
         assert Counter({k: row[f"n_{k}"] for k in KNOWN_KINDS}) == Counter(s[0] for s in spans)
     assert not found
 
@@ -80,6 +81,34 @@ def test_seeds_lead_to_patterns_and_those_to_further_identifiers(spark):
     assert {"reach _", "account: _"} <= {pattern for pattern, _ in tuples(findings.patterns)}
 
 
+def redacted(spark, texts):
+    docs = documents(spark, list(enumerate(texts)))
+    return [text for _, text in tuples(redact(docs, find_personal_data(docs)), "doc_id", "text")]
+
+
+def test_a_learned_spelling_is_found_without_a_telling_context(spark):
+    texts = [f"write to user{n}@example.com soon" for n in range(60)]
+    texts += [f"write to QX{n:06d} soon" for n in range(12)]
+    texts += ["(QX770011)", "(qx-77)", "[QX7700112233]"]
+    assert redacted(spark, texts)[-3:] == ["(<identifier>)", *texts[-2:]]
+
+
+def test_word_shapes_are_trusted_only_where_personal_data_prevails(spark):
+    seeds = [f"{prose(3, n)[:-1]} user{n}@example.com {prose(3, -n).lower()}" for n in range(30)]
+    codes = [f"spare part-{n:04d} available" for n in range(300)]
+    text = "unseen K7Q2M9Z4 words"
+    assert redacted(spark, [*seeds, text])[-1] == "unseen <identifier> words"
+    assert redacted(spark, [*seeds, *codes, text])[len(seeds) :] == [*codes, text]
+
+
+def test_assigned_credentials_are_seeds(spark):
+    texts = [f'Token = "ab{n:010x}"' for n in range(10)]
+    texts += ["password=hunter_22;", "secret: 2024-01-15", "<ab00000000ff>"]
+    found = redacted(spark, texts)
+    assert found[0] == 'Token = "<credential>"'
+    assert found[-3:] == ["password=<credential>;", texts[-2], "<<identifier>>"]
+
+
 def test_redaction_leaves_odd_rows_alone(spark, like_a_cluster):
     docs = documents(spark, ODD_ROWS + [(None, "é 1.2.3.4@example.com, +1 555 010 9999.")] * 2)
     expected = documents(spark, ODD_ROWS + [(None, "é <email>, <phone>.")] * 2)

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import groupby
 from typing import NamedTuple
 
 from xxhash import xxh64_digest
 
 KNOWN_KINDS = ("email", "ip", "card", "phone")
-UNKNOWN, HARMLESS = "unknown", "harmless"
+CREDENTIAL, UNKNOWN, HARMLESS = "credential", "unknown", "harmless"
 
 # The known formats. An address also matches a bare run of its first characters, and an IP address
 # starts only where digits start, so that no long run is searched again from each of its positions.
@@ -29,6 +30,8 @@ _HARMLESS = re.compile(
     r"\d{4}-\d\d-\d\d([T ].*)?|\d\d?[./]\d\d?[./]\d{2,4}|\d\d?:\d\d\S*|[12]\d{3}-[12]\d{3}"
     r"|-?\d+\.\d+|v?\d{1,3}(\.\d{1,3})+|\w+://.*"
 )
+# What stands before such a token if it is assigned to the name of a credential.
+_ASSIGNMENT = re.compile(r"""(?i)(?:passw(?:or)?d|secret|token|api[_-]?key)["']? *[:=] *["']?\Z""")
 _CONTEXT_CHARACTERS = 80
 _DIGITS = re.compile(r"[0-9]+")
 
@@ -47,7 +50,7 @@ MENTION_TYPE = "struct<start int, end int, kind string, instance binary, pattern
 
 
 def find_mentions(utf8: bytes) -> list[Mention]:
-    """All spans of a known kind, and between them the unknown and the harmless tokens."""
+    """All spans of a known kind, and between them credentials, unknown and harmless tokens."""
     if not _MARK.search(utf8):
         return []
     text = utf8.decode(errors="replace")
@@ -59,7 +62,7 @@ def find_mentions(utf8: bytes) -> list[Mention]:
             end,
             kind,
             xxh64_digest(text[start:end].lower().encode()),
-            _patterns(masked, start, end),
+            [*_contexts(masked, start, end), _spelling(text[start:end])],
         )
         for start, end, kind in [*known, *_other_spans(masked)]
     ]
@@ -108,14 +111,42 @@ def _other_spans(text: str) -> Iterator[tuple[int, int, str]]:
     for match in _TOKEN.finditer(text):
         token = match[0].rstrip(".+/:-")
         if len(token) >= _SHORTEST_IDENTIFIER:
-            kind = HARMLESS if _HARMLESS.fullmatch(token) else UNKNOWN
-            yield match.start(), match.start() + len(token), kind
+            start = match.start()
+            yield start, start + len(token), _token_kind(token, _before(text, start))
 
 
-def _patterns(text: str, start: int, end: int) -> list[str]:
-    """The words around a span, with `_` for the span and `^` and `$` where there are none."""
-    before = text[max(start - _CONTEXT_CHARACTERS, 0) : start]
-    after = text[end : end + _CONTEXT_CHARACTERS]
-    *_, second, first = ["^", "^", *_DIGITS.sub("0", before).lower().split()]
-    following, *_ = [*_DIGITS.sub("0", after).lower().split(), "$"]
-    return [f"{first} _", f"{second} {first} _", f"{first} _ {following}"]
+def _token_kind(token: str, before: str) -> str:
+    if _HARMLESS.fullmatch(token):
+        return HARMLESS
+    return CREDENTIAL if _ASSIGNMENT.search(before) else UNKNOWN
+
+
+def _before(text: str, start: int) -> str:
+    return text[max(start - _CONTEXT_CHARACTERS, 0) : start]
+
+
+def _contexts(text: str, start: int, end: int) -> list[str]:
+    """The words around a span, with `_` for the span and `^` and `$` where there are none.
+
+    Most words are too rare to gather evidence, so one more context has only their shapes.
+    """
+    *_, second, first = ["^", "^", *_DIGITS.sub("0", _before(text, start)).split()]
+    following, *_ = [*_DIGITS.sub("0", text[end : end + _CONTEXT_CHARACTERS]).split(), "$"]
+    worded = (f"{first} _", f"{second} {first} _", f"{first} _ {following}")
+    return [*map(str.lower, worded), f"SHAPES {_shape(first)} _ {_shape(following)}"]
+
+
+def _shape(word: str) -> str:
+    """The word's runs of like characters, as in `Xx:` for `Account:`."""
+    return "".join(kind for kind, _ in groupby(map(_character_class, word)))
+
+
+def _spelling(token: str) -> str:
+    """A pattern inside the span: its length and the classes of character that it is made of."""
+    return f"SPELLING {len(token)} {''.join(sorted(set(map(_character_class, set(token)))))}"
+
+
+def _character_class(character: str) -> str:
+    if character.isalpha():
+        return "X" if character.isupper() else "x"
+    return "0" if character.isdigit() else character

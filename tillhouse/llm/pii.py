@@ -1,10 +1,13 @@
 """Finding personal data by bootstrapping from the formats that are known.
 
-Email and IP addresses, card and phone numbers are the seeds. The words around them are patterns,
-and each pattern is linked to every distinct identifier-like token that it surrounds anywhere in the
-corpus. A pattern that mostly surrounds personal data is trusted, and the unknown tokens it
-surrounds are taken for identifiers too. Those vouch for further patterns, and so on (Agichtein and
-Gravano, "Snowball", 2000). Dates, versions and the like are seeds that count against a pattern.
+Email and IP addresses, card and phone numbers and assigned credentials are the seeds. The words
+around them are patterns, and each pattern is linked to every distinct identifier-like token that it
+fits anywhere in the corpus. A pattern that mostly fits personal data is trusted, and the unknown
+tokens it fits are taken for identifiers too. Those vouch for further patterns, and so on (Agichtein
+and Gravano, "Snowball", 2000). Dates, versions and the like are seeds that count against a pattern.
+
+A token's own spelling is a pattern as well (Collins and Singer, 1999). So once contexts have
+revealed most identifiers of some format, the rest are found where no telling word is near.
 """
 
 from __future__ import annotations
@@ -17,11 +20,19 @@ from pyspark.sql import functions as F
 
 from tillhouse.arguments import require_positive
 from tillhouse.llm.documents import per_text, row_key, with_documents
-from tillhouse.llm.mentions import HARMLESS, KNOWN_KINDS, MENTION_TYPE, UNKNOWN, find_mentions
+from tillhouse.llm.mentions import (
+    CREDENTIAL,
+    HARMLESS,
+    KNOWN_KINDS,
+    MENTION_TYPE,
+    UNKNOWN,
+    find_mentions,
+)
 from tillhouse.operators.frames import no_rows
 from tillhouse.operators.skew import lookup
 from tillhouse.sources.scratch import written, written_with_totals
 
+SEED_KINDS = (*KNOWN_KINDS, CREDENTIAL)
 DISCOVERED_KIND = "identifier"
 
 
@@ -48,7 +59,7 @@ def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> F
     """The spans of personal data in every row of `docs`, and the patterns that were trusted.
 
     A span has a `kind`, and a `start` and exclusive `end` in code points. Spans are ordered by
-    start and then as in `KNOWN_KINDS`; those of different known kinds may overlap. A discovered
+    start and then as in `SEED_KINDS`; those of different known kinds may overlap. A discovered
     identifier is marked wherever it occurs, with the kind "identifier".
 
     A null or empty text has no spans. Repeated rows and those without an id each get a row, but add
@@ -62,10 +73,10 @@ def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> F
     mentions = rows.selectExpr("row", "inline(mentions)")
     patterns, discovered = _bootstrap(mentions, bootstrap)
     unknown = mentions.where(F.col("kind") == UNKNOWN).withColumn("kind", F.lit(DISCOVERED_KIND))
-    order = F.array_position(F.lit([*KNOWN_KINDS, DISCOVERED_KIND]), F.col("kind"))
+    order = F.array_position(F.lit([*SEED_KINDS, DISCOVERED_KIND]), F.col("kind"))
     ordered = F.struct("start", order, F.struct("kind", "start", "end").alias("span"))
     spans = (
-        mentions.where(F.col("kind").isin(*KNOWN_KINDS))
+        mentions.where(F.col("kind").isin(*SEED_KINDS))
         .unionByName(lookup(unknown, discovered, ["instance"], "left_semi"))
         .groupBy("row")
         .agg(F.sort_array(F.collect_list(ordered))["span"].alias("spans"))
@@ -93,7 +104,7 @@ def _redacted(text: str | None, spans: list[Row]) -> str | None:
 
 
 def _bootstrap(mentions: DataFrame, settings: Bootstrap) -> tuple[DataFrame, DataFrame]:
-    """The trusted patterns, and the unknown instances that they surround."""
+    """The trusted patterns, and the unknown instances that they fit."""
     require_positive(iterations=settings.iterations)
     edges = written(
         mentions.selectExpr("explode(patterns) AS pattern", "instance", "kind").distinct()
@@ -102,7 +113,7 @@ def _bootstrap(mentions: DataFrame, settings: Bootstrap) -> tuple[DataFrame, Dat
     tallies = written(
         edges.groupBy("pattern")
         .agg(
-            F.count_if(F.col("kind").isin(*KNOWN_KINDS)).alias("seeds"),
+            F.count_if(F.col("kind").isin(*SEED_KINDS)).alias("seeds"),
             F.count_if(F.col("kind") == HARMLESS).alias("harmless"),
             F.count_if(F.col("kind") == UNKNOWN).alias("unknown"),
         )
