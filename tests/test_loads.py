@@ -80,6 +80,24 @@ def test_a_stopped_load_is_completed_by_running_it_again(warehouse, tmp_path, cr
     assert row_counts(warehouse) == ROW_COUNTS
 
 
+def test_a_key_that_another_job_stores_meanwhile_is_rejected(warehouse, tmp_path, monkeypatch):
+    open_change = warehouse.change
+
+    def after_another_job():
+        monkeypatch.undo()
+        with open_change() as change:
+            row = (7, 1, "purchase", 1, datetime(2024, 4, 1), None)
+            change.append("events", warehouse.spark.createDataFrame([row], EVENTS.schema))
+        return open_change()
+
+    monkeypatch.setattr(warehouse, "change", after_another_job)
+    folder = write_delivery(tmp_path / "in", orders=None, order_items=None)
+    load_folder(folder, warehouse, str(tmp_path))
+    assert tuples(warehouse.read("events"), "event_id") == [(1,), (2,), (7,)]
+    rejected = read_quarantine(warehouse.spark, EVENTS, str(tmp_path))
+    assert tuples(rejected, "event_id", ERRORS) == [("7", "Already stored event_id")]
+
+
 def test_a_missing_file_or_table_is_skipped(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
     warehouse.create_tables([USERS, ORDERS, ORDER_ITEMS, EVENTS])
