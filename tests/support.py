@@ -74,8 +74,8 @@ def write_dataset(folder: Path, **tables: Iterable[Sequence[Any]]) -> str:
 def run_sql(folder: str, statement: str) -> list[dict[str, Any]]:
     """The rows of a DuckDB statement over the tables of a dataset folder."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            database.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+        for table in Path(folder).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         result = database.execute(statement)
         names = [column[0] for column in result.description]
         return [dict(zip(names, row)) for row in result.fetchall()]

@@ -35,17 +35,17 @@ def test_order_of_rows(spark, sample, like_a_cluster, query, column, descending)
     assert values == sorted(values, reverse=descending)
 
 
-def test_a_date_range_includes_all_of_its_last_day(tiny_shop):
-    orders = tiny_shop.read("orders")
+def test_a_date_range_includes_all_of_its_last_day(shop):
+    orders = shop.read("orders")
     day = date(2024, 3, 2)
     assert tuples(daily_revenue_between(orders, day, "2024-03-02")) == [(day, 35, 2)]
     assert daily_revenue_between(orders, "2024-12-31", "2024-01-01").isEmpty()
 
 
 @pytest.mark.parametrize("day", [None, "", "2024-3-2", "20240302", "2024-02-30", datetime.min])
-def test_a_bad_date_is_refused(tiny_shop, day):
+def test_a_bad_date_is_refused(shop, day):
     with pytest.raises(ValueError):
-        daily_revenue_between(tiny_shop.read("orders"), "2024-01-01", day)
+        daily_revenue_between(shop.read("orders"), "2024-01-01", day)
 
 
 @pytest.mark.parametrize("limit", [0, -1, 1.5, "5", None])
