@@ -29,6 +29,7 @@ GROUPS_PER_SHARD_AND_LANE = 256
 # The dimensions and their weights in the dot product. Where they conflict, bytes come first.
 _WEIGHTS = {"size": 32.0, "tokens": 1.0, "rows": 1.0}
 _TIER_RATIO = 32.0
+_PASSES = 3
 _PLACED = "digest binary, part bigint, size bigint, tokens bigint, rows bigint, shard int"
 
 
@@ -131,12 +132,27 @@ def _place_lane(groups: pa.Table, scale: np.ndarray, residual: np.ndarray) -> pa
     demands = np.column_stack([groups[name].to_numpy() for name in _WEIGHTS]) / scale
     # Each lane breaks ties from another shard on, so that their remainders do not pile up.
     turn = groups["lane"][0].as_py()
-    shard = (dot_product_fit(demands, np.roll(residual, -turn, axis=0)) + turn) % len(residual)
+    shard = (_corrected_fit(demands, np.roll(residual, -turn, axis=0)) + turn) % len(residual)
     return groups.select(["digest", "part", *_WEIGHTS]).append_column(
         "shard", pa.array(shard, pa.int32())
     )
 
 
+def _corrected_fit(demands: np.ndarray, residual: np.ndarray) -> np.ndarray:
+    """The most even of a few fits, each of which also aims at the room that the last left unused.
+
+    A single greedy pass makes up only part of an imbalance in a lightly weighted dimension.
+    """
+    aim, fits, unevenness = residual, [], []
+    for _ in range(_PASSES):
+        fits.append(dot_product_fit(demands, aim))
+        unused = residual.copy()
+        np.subtract.at(unused, fits[-1], demands)
+        unevenness.append(unused.var(axis=0) @ list(_WEIGHTS.values()))
+        aim = aim + unused - unused.mean(axis=0)
+    return fits[np.argmin(unevenness)]
+
+
 def dot_product_fit(demands: np.ndarray, residual: np.ndarray) -> np.ndarray:
     """The bin of each row of `demands`, largest first, given each bin's `residual` capacity."""
     weighted = demands * list(_WEIGHTS.values())
