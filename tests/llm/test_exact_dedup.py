@@ -48,6 +48,23 @@ def test_state_outlives_a_crash_and_colliding_digests_merge_nothing(spark, tmp_p
     assert tuples(stream.sightings().where("batch = 1"), "first_id") == [(5,)] * 3
 
 
+@pytest.mark.parametrize("bits", [1, 1 << 24], ids=["full sieve", "roomy sieve"])
+def test_every_hit_is_compared_whatever_the_size_of_the_sieve(spark, tmp_path, bits):
+    # Texts that begin alike share a digest. Each of the first 300 has a copy and a collision.
+    texts = [f"{n:04}{end}" for n in range(300) for end in ("a", " a", "b")]
+    texts += [f"{n:04}" for n in range(300, 600)]
+    stream = DedupStream(
+        spark,
+        write_table(tmp_path / "inbox", "documents", DOCUMENT, enumerate(texts)),
+        str(tmp_path / "state"),
+        digest=lambda text: F.hex(F.substring(text, 1, 4)),
+        most_sieve_bits=bits,
+    )
+    assert tuples(stream.catch_up().verdicts(), "doc_id", "keep_id") == [
+        (doc_id, doc_id + (text[4:] == "a")) for doc_id, text in enumerate(texts)
+    ]
+
+
 def test_one_whole_row_stays_of_each_text(spark):
     docs = documents(spark, ODD_ROWS)
     kept = drop_exact_duplicates(docs)

@@ -5,6 +5,9 @@ digest ever seen and without expiry, the id of its first document and a locator
 content: its file and row. A later document with that digest is a hit, and counts as a copy only
 once its bytes have been compared with those behind the locator. So the state stays small, and even
 a digest that collides merges nothing.
+
+Most texts are no hit and have nothing to be compared with. A Bloom filter of each batch's hits
+sieves their bytes out in the scan, so that they cross the network only as digests.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.llm.bloom_cascade import BloomFilter
 from tillhouse.llm.documents import WHITE_SPACE, whole_text
 from tillhouse.operators.frames import computed_once
 from tillhouse.operators.skew import lookup
@@ -33,6 +37,8 @@ _STATE_ON_DISK = {
     f"{_STORE}.rocksdb.allowFAllocate": "false",
     f"{_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
+# At this density the sieve lets through the bytes of about one text in a hundred needlessly.
+_SIEVE_BITS_PER_HIT = 10
 # Streams and batch reads spell the scheme of one and the same file differently.
 _FILE = "regexp_replace(_metadata.file_path, '^[^/]*/+', '/')"
 _DOCUMENT = "doc_id bigint, text string"
@@ -55,6 +61,8 @@ class DedupStream:
     empty, and all texts of only white space are equal. Rows are told apart by their locators, so of
     repeated rows, with or without an id, exactly one stays. Other columns are ignored, and an empty
     inbox gives no rows.
+
+    A batch with more hits than suit `most_sieve_bits` shuffles more texts, to the same result.
     """
 
     spark: SparkSession
@@ -62,6 +70,7 @@ class DedupStream:
     root: str
     files_per_batch: int = 100_000
     digest: Callable[[Column], Column] = sha256
+    most_sieve_bits: int = 1 << 24
 
     def catch_up(self) -> DedupStream:
         """Process the files that have arrived since the last call; safe to repeat after a crash."""
@@ -143,10 +152,11 @@ class DedupStream:
         digests = updates.where("file IS NULL").selectExpr(
             "digest", "first.doc_id AS first_id", "first.locator AS first_locator", "sightings"
         )
-        new_files = updates.where("file IS NOT NULL").select("file")
-        rows = self._read(new_files.union(digests.select("first_locator.file")))
+        new_files = written(updates.where("file IS NOT NULL").select("file"))
+        hits = digests.where("sightings > 1")
+        rows = self._read(new_files.union(hits.select("first_locator.file")))
         matched = written(
-            lookup(rows, digests, ["digest"]).withColumn(
+            lookup(self._sieved(rows, hits), digests, ["digest"]).withColumn(
                 "content", F.when(F.col("sightings") > 1, F.col("content"))
             )
         )
@@ -164,6 +174,13 @@ class DedupStream:
             "IF(content != original, content, NULL) AS other_content",
         )
 
+    def _sieved(self, rows: DataFrame, hits: DataFrame) -> DataFrame:
+        """The `rows`, without the `content` of those whose digest is surely not among `hits`."""
+        bits = min(_SIEVE_BITS_PER_HIT * hits.count(), self.most_sieve_bits)
+        sieve = BloomFilter.of(hits.selectExpr("digest AS key"), bits, seed=0)
+        may_be_hit = sieve.might_contain(F.col("digest"))
+        return rows.withColumn("content", F.when(may_be_hit, F.col("content")))
+
     def _read(self, files: DataFrame) -> DataFrame:
         """The rows of the named files. Spark drops the others from its listing unopened."""
         codes = files.agg(F.expr("array_join(collect_set(string(xxhash64(file))), ',')")).first()[0]
