@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import datetime, timedelta
 
 import numpy as np
@@ -83,6 +84,20 @@ def test_every_list_is_as_full_as_it_can_be(spark, awkward, like_a_cluster, limi
         assert own.score.is_monotonic_decreasing
 
 
+def test_long_histories_read_far_down_the_chart_and_short_charts_are_filled_up(spark):
+    first = {user: range(70 if user == 0 else 66) for user in range(6)}
+    second = {user: range(100, 140) for user in range(6, 10)}
+    rows = [(user, n, "2024-01-01") for user, known in (first | second).items() for n in known]
+    events = frame(spark, "user_id bigint, product_id bigint, event_timestamp timestamp_ntz", rows)
+    overall, expected = Counter(product for _, product, _ in rows), []
+    for group in (first, second):
+        chart = Counter(product for known in group.values() for product in known)
+        for user, known in group.items():
+            best = sorted(set(overall) - set(known), key=lambda n: (-chart[n], -overall[n], n))
+            expected += [(user, rank, n, chart[n]) for rank, n in enumerate(best[:10], 1)]
+    assert sorted(tuples(recommend_products(events, "2024-02-01", groups=2))) == expected
+
+
 def test_segments_are_tight(spark, sample):
     buyers = table(queries.customer_segments(spark, sample))
     points = np.log1p(buyers[["recency_days", "paid_orders", "total_spent"]].astype(float))

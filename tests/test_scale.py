@@ -14,6 +14,7 @@ from tillhouse import catalog
 from tillhouse.analytics import queries as analytics
 from tillhouse.analytics.baskets import product_families
 from tillhouse.analytics.estimates import category_overlap
+from tillhouse.models.recommendations import recommend_products
 from tillhouse.operators import queries as operators
 from tillhouse.operators.ordering import scan_in_order, sum_before
 from tillhouse.operators.pruning import pruned_to
@@ -38,6 +39,20 @@ def largest_share(rows) -> float:
     return max(tasks.value_counts().field("counts").to_pylist()) / len(tasks)
 
 
+def shuffled_rows(rows) -> int:
+    """How many rows all shuffles write together while `rows` are computed."""
+    rows.collect()
+    total, nodes = 0, [rows._jdf.queryExecution().executedPlan().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "Exchange":
+            total += node.longMetric("shuffleRecordsWritten").value()
+        if node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        nodes.extend(node.children().apply(n) for n in range(node.children().size()))
+    return total
+
+
 @pytest.fixture
 def skewed(spark):
     """Rows of which a third have one key, with the size limits scaled down to match."""
@@ -110,6 +125,17 @@ def test_two_huge_equal_baskets_are_one_family_without_being_paired(spark):
     assert families.groupBy("family_id", "family_size").count().collect() == [(0, 100_000, 100_000)]
 
 
+def test_recommendations_shuffle_few_rows_per_candidate(spark, like_a_cluster):
+    users, known, limit = 1000, 20, 10
+    events = spark.range(users * known).selectExpr(
+        f"id DIV {known} AS user_id",
+        "pmod(xxhash64(id), 500) AS product_id",
+        "TIMESTAMP_NTZ '2024-01-01' AS event_timestamp",
+    )
+    lists = recommend_products(events, "2024-02-01", limit, groups=2)
+    assert users * limit <= shuffled_rows(lists) < 3 * users * (known + limit)
+
+
 def test_category_overlap_does_not_depend_on_its_tiles(spark, sample):
     data = Dataset(spark, sample)
     small, large = (category_overlap(data.events, data.products, size) for size in (3, 1000))

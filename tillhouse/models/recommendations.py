@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 from math import isqrt
 
@@ -12,17 +13,24 @@ from pyspark.sql import functions as F
 
 from tillhouse.arguments import parse_day, require_positive
 from tillhouse.functions.clock import moment
-from tillhouse.operators.frames import computed_once
 from tillhouse.operators.ordering import scan_in_order, sum_before, top_per_group
+from tillhouse.operators.partners import partner_lists, partner_sums
 from tillhouse.operators.skew import lookup
-from tillhouse.sources.scratch import checkpoint, written, written_with_totals
+from tillhouse.session import settings
+from tillhouse.sources.scratch import checkpoint, written
 
 _DIMENSIONS = 32
+# A column per dimension, because Spark compiles no code for functions over an array's elements.
+_TASTE = [f"taste_{d}" for d in range(_DIMENSIONS)]
+# Code over that many columns must be split for the JVM to optimise it. Their values rarely repeat.
+_WIDE_ROWS = {"spark.sql.codegen.hugeMethodLimit": "8000", "parquet.enable.dictionary": "false"}
 _SMOOTHING_STEPS = 3
 # Tastes are summed as whole numbers, so they do not depend on the order of the rows.
 _PRECISION = 1e6
 # The group that all users belong to, whose chart fills up a list that is too short.
 _EVERYONE = -1
+# Users are joined to a chart in pages of this many places, as many pages as each of them needs.
+_PAGE = 32
 
 
 def recommend_products(
@@ -33,7 +41,8 @@ def recommend_products(
     Users are clustered by their whole history into `groups`, by default half the square root of
     their number. A product's `score` is how many users of the group know it. A user who knows n
     products needs only the first n + `limit` of the group's chart, so the lists are exact while the
-    work grows with the history and not with users times products.
+    work grows with the history and not with users times products. Only k-means costs more: users
+    times `groups`.
     """
     require_positive(limit=limit, groups=1 if groups is None else groups)
     pairs = (
@@ -42,78 +51,105 @@ def recommend_products(
         .select("user_id", "product_id")
         .distinct()
     )
-    history = written(scan_in_order(pairs, ["user_id"], ["product_id"], {"step": sum_before("1")}))
-    memberships = lookup(history, _taste_groups(history, groups), ["user_id"]).withColumn(
-        "group", F.expr(f"explode(array(group, {_EVERYONE}))")
-    )
+    history = written(pairs)
+    counts = [F.expr("count(*) AS count"), F.expr("count(user_id) AS users")]
+    products = written(history.groupBy("product_id").agg(*counts))
+    with settings(events.sparkSession, _WIDE_ROWS):
+        grouped = _taste_groups(_tastes(history, products), groups).where("user_id IS NOT NULL")
+    users = grouped.selectExpr("user_id", "group", f"count + {limit} AS reach")
+    candidates = _candidates(users, _charts(history, products, users))
+    unknown = candidates.join(history, ["user_id", "product_id"], "left_anti")
+    best_first = [F.desc("score"), F.desc("popularity"), "product_id"]
+    lists = top_per_group(unknown, ["user_id"], best_first, limit, "list_rank")
+    return lists.select("user_id", "list_rank", "product_id", "score")
+
+
+def _charts(history: DataFrame, products: DataFrame, users: DataFrame) -> DataFrame:
+    """Each group's products with their `count` and `place`, as far as any of its users `reach`."""
+    counts = lookup(history, users, ["user_id"]).groupBy("group", "product_id").count()
+    overall = products.selectExpr(f"{_EVERYONE} AS group", "product_id", "users AS count")
     charts = scan_in_order(
-        memberships.groupBy("group", "product_id").count(),
+        counts.unionByName(overall.where("count > 0")),
         ["group"],
         [F.desc("count"), "product_id"],
         {"place": sum_before("1")},
     )
-    places = f"explode(IF(step = 0, sequence(0L, {limit}), array(step + {limit}))) AS place"
-    candidates = (
-        lookup(memberships.selectExpr("user_id", "group", places), charts, ["group", "place"])
-        .groupBy("user_id", "product_id")
-        .agg(
-            F.expr(f"double(max(IF(group = {_EVERYONE}, 0, count))) AS score"),
-            F.expr("max(count) AS popularity"),
-        )
-        .join(history, ["user_id", "product_id"], "left_anti")
+    memberships = users.withColumn("group", F.expr(f"explode(array(group, {_EVERYONE}))"))
+    reaches = memberships.groupBy("group").agg(F.expr("max(reach) AS reach"))
+    return written(lookup(charts, reaches, ["group"]).where("place < reach").drop("reach"))
+
+
+def _candidates(users: DataFrame, charts: DataFrame) -> DataFrame:
+    """The products within each user's reach, once each, with their `score` and `popularity`."""
+    overall = charts.where(f"group = {_EVERYONE}")
+    standings = overall.selectExpr("product_id", "place AS overall_place", "count AS overall_count")
+    own = lookup(charts.where(f"group != {_EVERYONE}"), standings, ["product_id"], "left")
+    liked = _within_reach(users, own, ["group"]).selectExpr(
+        "user_id",
+        "product_id",
+        "double(count) AS score",
+        "IF(overall_place < reach, overall_count, count) AS popularity",
+    )
+    lengths = charts.groupBy("group").agg(F.expr("count(*) AS length"))
+    running_short = lookup(users, lengths, ["group"]).where("length < reach")
+    popular = _within_reach(running_short, overall.drop("group"), [])
+    fillers = lookup(popular, charts, ["group", "product_id"], "left_anti")
+    return liked.unionByName(
+        fillers.selectExpr("user_id", "product_id", "0D AS score", "count AS popularity")
     )
-    best_first = [F.desc("score"), F.desc("popularity"), "product_id"]
-    lists = top_per_group(candidates, ["user_id"], best_first, limit, "list_rank")
-    return lists.select("user_id", "list_rank", "product_id", "score")
 
 
-def _taste_groups(history: DataFrame, groups: int | None) -> DataFrame:
-    """Every user's k-means `group`.
+def _within_reach(users: DataFrame, charts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Pair every user with the first `reach` places of the chart that has the same `keys`."""
+    pages = charts.groupBy(*keys, F.expr(f"place DIV {_PAGE} AS page")).agg(
+        F.collect_list(F.struct(*charts.drop(*keys).columns)).alias("entries")
+    )
+    wanted = users.selectExpr("*", f"explode(sequence(0L, (reach - 1) DIV {_PAGE})) AS page")
+    opened = lookup(wanted, pages, [*keys, "page"])
+    return opened.selectExpr(*users.columns, "inline(entries)").where("place < reach")
 
-    Products start with random vectors. Averaging those back and forth between users and products
-    draws together the users who look at the same kind of thing (Chen et al., "FastRP", 2019).
-    """
-    sign = "bit_get(xxhash64(product_id), d) - 0.5D"
-    signs = f"transform(sequence(0, {_DIMENSIONS - 1}), d -> {sign})"
-    products = history.groupBy("product_id").count().withColumn("taste", F.expr(signs))
-    users = _averaged(history, products, "product_id", "user_id")
-    for _ in range(_SMOOTHING_STEPS):
-        products = _averaged(history, users, "user_id", "product_id")
-        users = _averaged(history, products, "product_id", "user_id")
 
+def _taste_groups(users: DataFrame, groups: int | None) -> DataFrame:
+    """Every user's `count` of products and k-means `group`."""
     population = users.count()
     groups = min(groups or isqrt(population) // 2, population)
     if groups < 2:
-        return users.selectExpr("user_id", "0 AS group")
+        return users.selectExpr("user_id", "count", "0 AS group")
     # K-means draws its start by partition, so the partitions must depend on the history alone.
     tasks = int(users.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     in_order = users.repartition(tasks, "user_id").sortWithinPartitions("user_id")
-    points = checkpoint(in_order.select("user_id", array_to_vector("taste").alias("features")))
+    features = array_to_vector(F.array(*_TASTE)).alias("features")
+    points = checkpoint(in_order.select("user_id", "count", features))
     model = KMeans(k=groups, seed=0, maxIter=10, solver="row", predictionCol="group").fit(points)
     return written(model.transform(points).drop("features"))
 
 
-def _averaged(history: DataFrame, tastes: DataFrame, source: str, target: str) -> DataFrame:
+def _tastes(history: DataFrame, products: DataFrame) -> DataFrame:
+    """Every user's `count` of products and taste.
+
+    Products start with random vectors. Averaging those back and forth between users and products
+    draws together the users who look at the same kind of thing (Chen et al., "FastRP", 2019).
+    """
+    signs = (f"bit_get(xxhash64(product_id), {d}) - 0.5D AS {x}" for d, x in enumerate(_TASTE))
+    known_by = partner_lists(history, products, "product_id", "user_id")
+    users = _averaged(known_by, products.selectExpr("*", *signs), "product_id", "user_id")
+    knows = partner_lists(history, users, "user_id", "product_id")
+    for _ in range(_SMOOTHING_STEPS):
+        products = _averaged(knows, users, "user_id", "product_id")
+        users = _averaged(known_by, products, "product_id", "user_id")
+    return users
+
+
+def _averaged(lists: DataFrame, tastes: DataFrame, source: str, target: str) -> DataFrame:
     """Each `target`'s `count` of partners, and how their mean taste differs from everyone's.
 
     A partner that has many partners of its own says less about each, and so weighs less.
     """
-    dimensions = range(_DIMENSIONS)
-    weighted = tastes.selectExpr(
-        source, f"transform(taste, x -> bigint({_PRECISION} * x / sqrt(count))) AS share"
-    )
-    length = "sqrt(aggregate(total, 1D, (squares, x) -> squares + pow(x, 2)))"
-    summed = (
-        lookup(history, weighted, [source])
-        .groupBy(target)
-        .agg(
-            F.expr("count(*) AS count"),
-            F.expr(f"array({', '.join(f'sum(share[{d}])' for d in dimensions)}) AS total"),
-        )
-        .select("*", computed_once(F.expr(f"{length} AS norm")))
-        .selectExpr(target, "count", "transform(total, x -> x / norm) AS taste")
-    )
-    mean = ", ".join(f"avg(bigint({_PRECISION} * taste[{d}])) / {_PRECISION}" for d in dimensions)
-    directions, totals = written_with_totals(summed, mean=F.expr(f"concat_ws(',', {mean})"))
-    centred = f"zip_with(taste, split('{totals['mean']}', ','), (x, mean) -> x - double(mean))"
-    return directions.withColumn("taste", F.expr(centred))
+    shares = (f"int({_PRECISION} * {x} / sqrt(count)) AS {x}" for x in _TASTE)
+    summed = partner_sums(lists, tastes.selectExpr(source, *shares), source, target)
+    length = f"sqrt(1D + {' + '.join(f'pow({x}, 2)' for x in _TASTE)})"
+    totals = written(summed.withColumn("norm", F.expr(length)))
+    means = (f"avg(bigint({_PRECISION} * ({x} / norm))) / {_PRECISION} AS {x}" for x in _TASTE)
+    mean = totals.selectExpr(*means).first()
+    centred = (f"{x} / norm - double('{mean[x] or 0}') AS {x}" for x in _TASTE)
+    return totals.selectExpr(target, "count", *centred)
