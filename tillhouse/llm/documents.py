@@ -7,6 +7,7 @@ their own making, so other columns may have any name, and texts are moved only t
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import wraps
 from typing import Any
 
 import pyarrow as pa
@@ -49,6 +50,30 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda once: use(once))[0]
 
 
+def releasing_memory(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """Make a function over a task's batches hand freed memory back, before and after its work.
+
+    Spark reuses Python workers, whose allocators keep what was freed. Each worker would stay as
+    large as its hungriest task made it, beside all later stages, even those that run no Python.
+    """
+
+    @wraps(task)
+    def run(batches: Iterator) -> Iterator:
+        _release_unused()
+        try:
+            yield from task(batches)
+        finally:
+            _release_unused()
+
+    return run
+
+
+def _release_unused() -> None:
+    pa.default_memory_pool().release_unused()
+    # This one is the C library's heap, which numpy and the tokenizer use too.
+    pa.system_memory_pool().release_unused()
+
+
 def per_text(prepare: Callable[[], Callable[[bytes], Any]], result: str) -> Column:
     """Apply a Python function to the UTF-8 bytes of every whole text, in Arrow batches.
 
@@ -58,6 +83,7 @@ def per_text(prepare: Callable[[], Callable[[bytes], Any]], result: str) -> Colu
     sql_type = DataType.fromDDL(result)
     arrow_type = to_arrow_type(sql_type)
 
+    @releasing_memory
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         function = prepare()
         for texts in batches:

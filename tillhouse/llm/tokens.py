@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tillhouse.arguments import require_positive
-from tillhouse.llm.documents import whole_text
+from tillhouse.llm.documents import releasing_memory, whole_text
 
 _PIECE = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _IDS = pa.list_(pa.uint32())
@@ -49,6 +49,7 @@ def token_pieces(
     # A Python worker keeps a broadcast value from task to task, and with it the encoder's memo.
     shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
+    @releasing_memory
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if "encoder" not in shared.value:
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.documents import whole_text
+from tillhouse.llm.documents import releasing_memory, whole_text
 from tillhouse.sources.scratch import written
 
 # 2**64 over the golden ratio, the usual multiplier for hashing.
@@ -62,6 +62,7 @@ def fit_in_task(
 ) -> dict[str, Any]:
     """Run `fit` on the rows of `draw_sample` in an executor, and fetch only its parameters."""
 
+    @releasing_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if filled := list(batches):
             parameters = fit(_as_sample(pa.Table.from_batches(filled)))
