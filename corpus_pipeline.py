@@ -8,6 +8,8 @@ is the folder of the `documents` and `labels` tables. All stages but the last re
 from __future__ import annotations
 
 from argparse import ArgumentParser
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,10 +19,26 @@ from tillhouse.llm.mixing import apply_mix
 from tillhouse.llm.packing import assemble_sequences, pack
 from tillhouse.llm.quality_classifier import drop_low_quality
 from tillhouse.llm.simhash import drop_near_duplicates
-from tillhouse.session import build_session
+from tillhouse.session import build_session, release_native_memory
 from tillhouse.sources.scratch import scratch_path, scratch_step
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
+
+def _releasing_native_memory(stage: Stage) -> Stage:
+    """Release what earlier jobs freed, before a stage's own jobs and before its result's."""
+
+    @wraps(stage)
+    def apply(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        release_native_memory(spark)
+        result = stage(spark, docs, sf_dir)
+        release_native_memory(spark)
+        return result
+
+    return apply
+
+
+@_releasing_native_memory
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows that a classifier, fitted on the folder's labelled documents, rejects.
 
@@ -29,6 +47,7 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return drop_low_quality(docs, queries.quality_model(spark, sf_dir))
 
 
+@_releasing_native_memory
 def deduplicate_exactly(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of those whose texts differ only in white space: the longest, then the first id.
 
@@ -37,11 +56,13 @@ def deduplicate_exactly(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return drop_exact_duplicates(docs)
 
 
+@_releasing_native_memory
 def deduplicate_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of every group of linked SimHash fingerprints: the first id, a null one last."""
     return drop_near_duplicates(docs)
 
 
+@_releasing_native_memory
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop or repeat rows until each source, a null one too, has its share of the words.
 
@@ -50,6 +71,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return apply_mix(docs, queries.source_mix(docs))
 
 
+@_releasing_native_memory
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per token piece, with its `ids` and its place in a sequence.
 
