@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections import Counter
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
 from typing import Any
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -107,6 +110,26 @@ def assert_matches_sql(rows: DataFrame, folder: str, statement: str) -> None:
     assert_same_rows(dicts(rows), run_sql(folder, statement))
 
 
+@contextmanager
+def work_done(spark: SparkSession) -> Iterator[Counter[str]]:
+    """After the block: the `rows_read`, `rows_shuffled` and `bytes_shuffled` of all its jobs."""
+    context, group, totals = spark.sparkContext, uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield totals
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    # In a long session Spark soon forgets the stages that it skipped.
+    for number in filter(tracker.getStageInfo, {number for job in jobs for number in job.stageIds}):
+        stage = context._jsc.sc().statusStore().lastStageAttempt(number)
+        totals["rows_read"] += stage.inputRecords()
+        totals["rows_shuffled"] += stage.shuffleWriteRecords()
+        totals["bytes_shuffled"] += stage.shuffleWriteBytes()
+
+
 def _sort_key(value: Any) -> Any:
     if isinstance(value, dict):
         value = list(value.values())

@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 
 from tests.shop import CSV, ROW_COUNTS, write_delivery
-from tests.support import assert_matches_sql, tuples
+from tests.support import assert_matches_sql, tuples, work_done, write_dataset
 from tillhouse.analytics.products import product_revenue
 from tillhouse.analytics.revenue import daily_revenue
 from tillhouse.operators.validation import ERRORS
@@ -20,7 +20,7 @@ from tillhouse.plans.load import load_delivery, load_folder
 from tillhouse.plans.orders import delete_orders
 from tillhouse.plans.quarantine import read_quarantine, read_refusals
 from tillhouse.plans.refresh import daily_refresh
-from tillhouse.plans.reload import reload_folder
+from tillhouse.plans.reload import reload_delivery, reload_folder
 from tillhouse.plans.replay import OUTVOTED, replay_quarantine
 from tillhouse.plans.reports import table_report
 from tillhouse.plans.views import publish_views
@@ -36,11 +36,36 @@ BAD_LINES = {
     "events": "8,1,purchase,1,2024-03-05,surplus\n",
 }
 
+# Made up: missing, unreadable, repeated and unknown ids, some of them equal across columns.
+ODD_EVENTS = [
+    (line, event_id, user_id, "page_view", product_id, "2024-03-02")
+    for line, event_id, user_id, product_id in [
+        (1, "1", "1", None),
+        (2, "01", "1", "1"),
+        (3, None, "1", None),
+        (4, None, None, "x"),
+        (5, "9", "1", "1"),
+        (6, "1", "9", "9"),
+        (7, "7", "1", "9"),
+    ]
+]
+
 
 def row_counts(warehouse):
     return [rows.count() for rows in warehouse.snapshot().shop_tables().values()]
 
 
+def delivery_of_events(spark, folder, events):
+    """A dataset that delivers these event lines, with one made-up user and one product."""
+    user, product = (1, "1", "ann@x.example", "Ann", "2024-03-01"), (1, "1", "Pan", None, "2")
+    tables = {"raw_users": [user], "raw_products": [product], "raw_events": events}
+    return Dataset(spark, write_dataset(folder, **tables))
+
+
+def page_views(count):
+    return [(line, str(line), "1", "page_view", "1", "2024-03-02") for line in range(1, count + 1)]
+
+
 def test_the_load_report_equals_its_sql(spark, awkward, tmp_path):
     data = Dataset(spark, awkward)
     warehouse = data.new_warehouse()
@@ -161,6 +186,43 @@ def test_a_bad_delivery_replaces_nothing(spark, shop, tmp_path):
     assert shop.snapshot().version("users") == before
 
 
+def test_a_clean_reload_scans_its_lines_once_to_write_and_once_to_audit(spark, warehouse, tmp_path):
+    data = delivery_of_events(spark, tmp_path / "data", page_views(2000))
+    with work_done(spark) as work:
+        events = reload_delivery(data.delivery(), warehouse)[-1]
+    assert (events.status, events.rows_read, events.rows_bad) == ("loaded", 2000, 0)
+    assert 2000 <= work["rows_read"] < 2.1 * 2000
+    assert work["rows_shuffled"] < 1.1 * 2000
+
+
+def test_a_reload_explains_odd_ids(spark, warehouse, tmp_path, like_a_cluster):
+    data = delivery_of_events(spark, tmp_path / "data", ODD_EVENTS)
+    reloads = reload_delivery(data.delivery(), warehouse, str(tmp_path))
+    counts = [(reload.rows_read, reload.rows_bad) for reload in reloads]
+    assert counts == [(1, 0), (1, 0), (0, 0), (0, 0), (7, 5)]
+    unfit = [f"Missing or unstorable {name}" for name in ("event_id", "user_id", "product_id")]
+    assert tuples(read_quarantine(spark, EVENTS, str(tmp_path)), "line_no", ERRORS) == [
+        (2, "Duplicate event_id"),
+        (3, unfit[0]),
+        (4, "; ".join(unfit)),
+        (6, "Duplicate event_id; Unknown user_id; Unknown product_id"),
+        (7, "Unknown product_id"),
+    ]
+
+
+def test_one_fault_in_lines_with_sound_cells_fails_a_reload(warehouse, tmp_path):
+    # Made up: a repeated address, a repeated id, and three references to ids of other tables.
+    faults = {
+        "users": "5,bo@x.example,Cy,2024-03-01\n",
+        "products": "1,2,Pot,\n",
+        "orders": "5,4,2024-03-05,paid,1\n",
+        "order_items": "5,1,4,1,1\n",
+        "events": "8,7,purchase,1,2024-03-05\n",
+    }
+    reloads = reload_folder(write_delivery(tmp_path / "in", **faults), warehouse)
+    assert [(reload.status, reload.rows_bad) for reload in reloads] == [("failed", 1)] * 5
+
+
 def test_a_file_without_a_sound_header_erases_nothing(spark, shop, tmp_path):
     folder, exports = write_delivery(tmp_path / "in"), tmp_path / "exports"
     Path(folder, "events.csv").write_text("")

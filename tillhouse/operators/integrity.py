@@ -21,6 +21,8 @@ from tillhouse.operators.pruning import pruned_to
 from tillhouse.operators.skew import group_totals, join_totals, lookup
 from tillhouse.schema import Field, Kind, Table
 
+_LINE_TOTALS = ("_first_line", "_lines", "_salts")
+
 
 def with_values(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Add `<column>_value` unless it is there: the cell as its stored type, or null."""
@@ -65,15 +67,20 @@ def referenced_parents(
     return parents
 
 
-def mark_keys(lines: DataFrame, table: Table, stored: DataFrame | None = None) -> DataFrame:
+def mark_keys(
+    lines: DataFrame, table: Table, stored: DataFrame | None = None, faults: DataFrame | None = None
+) -> DataFrame:
     """For unique columns, add the lowest line with the same value and whether it is `stored`.
 
     These are `<column>_first_line` and `<column>_stored`. A value counts from its first line on,
-    even if that line is rejected. Missing and unreadable values never match.
+    even if that line is rejected. Missing and unreadable values never match. Where nothing is
+    `stored`, passing the lines' `faulty_values` as `faults` saves counting their values again.
     """
+    if stored is not None and faults is not None:
+        raise ValueError("faults hold only repeated keys, so they cannot be checked against stored")
     marked = lines
     for field in table.unique_fields:
-        colliding = _colliding_values(lines, field, table, stored)
+        colliding = _colliding_values(lines, field, table, stored, faults)
         marked = join_totals(
             with_values(marked, [field]), colliding, [f"{field.name}_value"], "line_no", "left"
         ).selectExpr(
@@ -85,12 +92,14 @@ def mark_keys(lines: DataFrame, table: Table, stored: DataFrame | None = None) -
 
 
 def _colliding_values(
-    lines: DataFrame, field: Field, table: Table, stored: DataFrame | None
+    lines: DataFrame, field: Field, table: Table, stored: DataFrame | None, faults: DataFrame | None
 ) -> DataFrame:
     """Of the distinct delivered values, the few that are repeated or taken."""
     value = f"{field.name}_value"
-    totals = [F.expr("min(line_no) AS _first_line"), F.expr("count(*) AS _lines")]
-    values = group_totals(with_values(lines, [field]), [value], totals, salt_by="line_no")
+    if faults is None:
+        values = _line_totals(with_values(lines, [field]), [value])
+    else:
+        values = faults.select(value, *_LINE_TOTALS)
     if stored is None:
         return values.where("_lines > 1").withColumn("_stored", F.lit(False))
     taken = stored.selectExpr(f"{field.name} AS {value}", "true AS _stored")
@@ -100,6 +109,11 @@ def _colliding_values(
     return values.join(taken, value, "left").where("_lines > 1 OR _stored")
 
 
+def _line_totals(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
+    totals = [F.expr("min(line_no) AS _first_line"), F.expr("count(*) AS _lines")]
+    return group_totals(lines, keys, totals, salt_by="line_no")
+
+
 def mark_references(
     lines: DataFrame, table: Table, parents: Mapping[Table, DataFrame]
 ) -> DataFrame:
@@ -114,6 +128,50 @@ def mark_references(
     return lines
 
 
+def faulty_values(lines: DataFrame, table: Table, parents: Mapping[Table, DataFrame]) -> DataFrame:
+    """The distinct values that repeat in a unique column or name none of the `parents`.
+
+    Each row has one `<column>_value` filled. The key and the references are counted in the same
+    scan, and a reference is looked up once, however many lines hold it.
+    """
+    key, *other_unique = table.unique_fields
+    ids = [key, *table.reference_fields]
+    names = [f"{field.name}_value" for field in ids]
+    known = (f"_at = {at} AND {field.name}_known" for at, field in enumerate(ids) if at)
+    faults = (
+        with_values(lines, ids)
+        .selectExpr("line_no", f"posexplode(array({', '.join(names)})) AS (_at, _id)")
+        .where("_id IS NOT NULL")
+        .transform(_line_totals, ["_at", "_id"])
+        .where("_at > 0 OR _lines > 1")
+        # Until it is looked up, an id stands in every column: null would be a hot key in the joins.
+        .withColumns(dict.fromkeys(names, F.col("_id")))
+        .transform(mark_references, table, parents)
+        .where(f"NOT ({' OR '.join(known) or 'false'})")
+        .selectExpr(
+            *(f"IF(_at = {at}, _id, NULL) AS {name}" for at, name in enumerate(names)),
+            *_LINE_TOTALS,
+        )
+    )
+    for field in other_unique:
+        values = _line_totals(with_values(lines, [field]), [f"{field.name}_value"])
+        repeated = values.where(f"_lines > 1 AND {field.name}_value IS NOT NULL")
+        faults = faults.unionByName(repeated, allowMissingColumns=True)
+    return faults
+
+
+def mark_faults(lines: DataFrame, table: Table, faults: DataFrame) -> DataFrame:
+    """Give lines the marks of `mark_keys` and `mark_references` from their `faulty_values`."""
+    marked = mark_keys(lines, table, faults=faults)
+    for field in table.reference_fields:
+        value = f"{field.name}_value"
+        unknown = faults.selectExpr(value, "true AS _unknown")
+        marked = lookup(with_values(marked, [field]), unknown, [value], "left").selectExpr(
+            "* EXCEPT (_unknown)", f"{value} IS NOT NULL AND _unknown IS NULL AS {field.name}_known"
+        )
+    return marked
+
+
 def cell_problem(field: Field) -> Column:
     """`missing`, `too_long` or `wrong_type` if the cell cannot be stored, else null."""
     missing = "'missing'" if field.required else "NULL"

@@ -2,7 +2,8 @@
 
 Only the stored constraints apply, not the validation rules, and one bad line fails the whole
 delivery. The new tables are written first, audited where they lie and only then published. That way
-whole rows are never shuffled; the checks of keys and references read just those columns.
+whole rows are never shuffled; the checks of keys and references read just those columns, and go
+back to the lines only if something is wrong.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillhouse.functions.clock import now
@@ -23,7 +24,7 @@ from tillhouse.plans.summary import rebuild_summary
 from tillhouse.schema import TABLES, Table
 from tillhouse.session import side_by_side
 from tillhouse.sources.delivery import read_delivery
-from tillhouse.sources.scratch import checkpoint_with_totals
+from tillhouse.sources.scratch import checkpoint_with_totals, written_with_totals
 from tillhouse.sources.warehouse import Change, Snapshot, Warehouse
 
 
@@ -66,43 +67,61 @@ def reload_delivery(
     loaded_at = loaded_at or now()
     with warehouse.change() as change:
         drafts = (partial(_draft, change, table, delivery[table], loaded_at) for table in TABLES)
-        side_by_side(change.spark, drafts)
-        audits = (partial(_audit, change, table, delivery[table], quarantine) for table in TABLES)
-        counts = side_by_side(change.spark, audits)
-        failed = any(rows_bad for _, rows_bad in counts)
+        rows_read, rows_unfit = zip(*side_by_side(change.spark, drafts))
+        audits = (
+            partial(_audit, change, table, delivery[table], unfit, quarantine)
+            for table, unfit in zip(TABLES, rows_unfit)
+        )
+        rows_bad = side_by_side(change.spark, audits)
+        failed = any(rows_bad)
         if failed:
             change.discard()
         else:
             _adopt_drafts(change)
     status = "failed" if failed else "loaded"
-    return [TableReload(table.name, status, *count) for table, count in zip(TABLES, counts)]
+    return [
+        TableReload(table.name, status, read, bad)
+        for table, read, bad in zip(TABLES, rows_read, rows_bad)
+    ]
+
 
+def _draft(change: Change, table: Table, lines: DataFrame, loaded_at: datetime) -> tuple[int, int]:
+    """Write the typed rows, each with its line number and what is wrong with its own cells.
 
-def _draft(change: Change, table: Table, lines: DataFrame, loaded_at: datetime) -> None:
-    """Write the typed rows, each with its line number and what is wrong with its own cells."""
+    Returns how many there are, and how many of them have such an unfit cell.
+    """
     typed = integrity.with_values(lines, table.fields)
     judged = validation.with_errors(typed, validation.column_rules(table))
     change.create(table.name, f"{table.schema}, line_no bigint, {ERRORS} string")
-    change.append(table.name, integrity.to_stored_rows(judged, table, loaded_at))
+    totals = Observation()
+    rows = (
+        integrity.to_stored_rows(judged, table, loaded_at)
+        .select(change.schema(table.name).names)
+        .observe(totals, F.expr("count(*) AS lines"), F.expr(f"count({ERRORS}) AS unfit"))
+    )
+    change.append(table.name, rows)
+    return totals.get["lines"], totals.get["unfit"]
 
 
 def _audit(
-    drafts: Snapshot, table: Table, lines: DataFrame, quarantine: str | None
-) -> tuple[int, int]:
-    """Count a draft's lines and its bad ones. A reference must name a line of the delivery."""
-    draft = drafts.read(table.name)
+    drafts: Snapshot, table: Table, lines: DataFrame, unfit: int, quarantine: str | None
+) -> int:
+    """Count a draft's bad lines. A reference must name a line of the delivery."""
+    draft = integrity.as_lines(drafts.read(table.name), table)
     parents = {
         parent: drafts.read(parent.name).select(parent.key).distinct() for parent in table.parents
     }
+    faults, found = written_with_totals(
+        integrity.faulty_values(draft, table, parents), values=F.count("*")
+    )
     rules = [
         *validation.repeat_rules(table),
         Rule(F.col(ERRORS), F.isnotnull(ERRORS)),
         *validation.reference_rules(table),
     ]
     bad, counts = checkpoint_with_totals(
-        integrity.as_lines(draft, table)
-        .transform(integrity.mark_keys, table)
-        .transform(integrity.mark_references, table, parents)
+        draft.where(F.lit(unfit > 0 or found["values"] > 0))
+        .transform(integrity.mark_faults, table, faults)
         .transform(validation.with_errors, rules)
         .where(f"{ERRORS} IS NOT NULL")
         .select("line_no", ERRORS),
@@ -110,7 +129,7 @@ def _audit(
     )
     if quarantine:
         write_quarantine(lines.join(bad, "line_no"), table, quarantine)
-    return draft.count(), counts["lines"]
+    return counts["lines"]
 
 
 def _adopt_drafts(change: Change) -> None:
