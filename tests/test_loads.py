@@ -26,6 +26,7 @@ from tillhouse.plans.reports import table_report
 from tillhouse.plans.views import publish_views
 from tillhouse.schema import EVENTS, ORDER_ITEMS, ORDERS, PRODUCTS, TABLES, USERS
 from tillhouse.sources.dataset import Dataset
+from tillhouse.sources.delivery import read_delivery
 from tillhouse.sources.warehouse import Warehouse
 
 # Made up: a user with a bad address, their order, an item of that order and a damaged event.
@@ -95,6 +96,47 @@ def test_rejections_carry_on_to_children(spark, warehouse, tmp_path):
     assert all(read_quarantine(spark, table, quarantine).isEmpty() for table in TABLES)
 
 
+def test_a_load_shares_its_scans_of_the_lines(spark, shop, tmp_path):
+    events = "".join(f"{number},1,page_view,1,2024-03-02\n" for number in range(10, 2010))
+    left_out = dict.fromkeys(["users", "products", "orders", "order_items"])
+    folder = write_delivery(tmp_path / "in", events=events, **left_out)
+    with work_done(spark) as work:
+        load = load_folder(folder, shop, str(tmp_path))[-1]
+    assert (load.rows_read, load.rows_rejected, load.rows_inserted) == (2003, 3, 2000)
+    scans = {"CSV": 2, "cells and keys": 3, "references": 2, "quarantine": 1, "append": 1}
+    assert 0 < work["rows_read"] // load.rows_read <= sum(scans.values())
+
+
+def test_a_load_explains_odd_ids(spark, warehouse, tmp_path, like_a_cluster):
+    data = delivery_of_events(spark, tmp_path / "data", ODD_EVENTS)
+    load = load_delivery(data.delivery(), warehouse, str(tmp_path))[-1]
+    assert (load.rows_read, load.rows_invalid, load.rows_breaking) == (7, 2, 3)
+    assert tuples(warehouse.read("events"), "event_id", "product_id") == [(1, None), (9, 1)]
+    unfit = [f"Missing or unstorable {name}" for name in ("event_id", "user_id", "product_id")]
+    assert tuples(read_quarantine(spark, EVENTS, str(tmp_path)), "line_no", ERRORS) == [
+        (2, "Duplicate event_id"),
+        (3, unfit[0]),
+        (4, "; ".join(unfit)),
+        (6, "Duplicate event_id"),
+        (7, "Unknown product_id"),
+    ]
+
+
+def test_a_load_counts_the_rows_of_odd_files(spark, warehouse, tmp_path):
+    # Made up: blank lines, a line break in a cell, an unclosed quote, refused and empty files.
+    header = "product_id,product_name,price\n"
+    (tmp_path / "products_a.csv").write_text(f'\n{header}1,"Pan\n\nlid",2\r\n\r\n2,Pot,3\n')
+    (tmp_path / "products_b.csv").write_text("product_id,name\n3,Jug\n")
+    (tmp_path / "products_c.csv").write_text(f'{header}4,"Cup,1\n5,Mug,1')
+    (tmp_path / "users.csv").write_text(",".join(USERS.columns))
+    (tmp_path / "orders.csv").write_text("")
+    loads = load_folder(str(tmp_path), warehouse, str(tmp_path))
+    lines = read_delivery(spark, str(tmp_path)).lines
+    counted = [lines[table].count() for table in (USERS, PRODUCTS, ORDERS)]
+    assert [load.rows_read for load in loads[:3]] == counted == [0, 3, 0]
+    assert [load.rows_inserted for load in loads] == row_counts(warehouse) == [0, 2, 0, 0, 0]
+
+
 def test_a_stopped_load_is_completed_by_running_it_again(warehouse, tmp_path, crash):
     folder, quarantine = write_delivery(tmp_path / "in"), str(tmp_path / "quarantine")
     with crash(2):
