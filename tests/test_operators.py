@@ -9,7 +9,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, dicts, frame, tuples
+from tests.support import assert_same_rows, dicts, frame, tuples, work_done
 from tillhouse.operators.graph import connected_components, page_rank
 from tillhouse.operators.ordering import (
     as_of_join,
@@ -19,7 +19,7 @@ from tillhouse.operators.ordering import (
     scan_in_order,
     sum_before,
 )
-from tillhouse.operators.pairs import repeated_pairs
+from tillhouse.operators.pairs import SMALL_BASKET, repeated_pairs
 from tillhouse.operators.skew import lookup
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
@@ -86,6 +86,29 @@ def test_a_huge_basket_counts_without_being_paired_up(spark):
     assert tuples(repeated_pairs(huge.union(small), 2)) == [(7, 9, 2, 3, 2)]
 
 
+def test_small_baskets_are_paired_without_shuffling_them_over_and_over(spark):
+    baskets = spark.range(30_000).selectExpr("id DIV 3 AS order_id", "id % 30 AS product_id")
+    with work_done(spark) as work:
+        pairs = tuples(repeated_pairs(baskets, 2), "pair_orders", "orders_a", "orders_b")
+    assert pairs == [(1000, 1000, 1000)] * 30
+    assert 0 < work["rows_shuffled"] < 4.5 * 30_000
+
+
+@pytest.mark.parametrize("min_baskets", [2, 3])
+def test_pairs_add_up_over_small_and_large_baskets_and_ignore_nulls(spark, min_baskets):
+    random = Random(4)
+    sizes = [SMALL_BASKET, SMALL_BASKET + 1, SMALL_BASKET + 1, 30, *[2, 9] * 8]
+    baskets = [random.sample(range(60), size) for size in sizes]
+    rows = [(order, product) for order, basket in enumerate(baskets) for product in [*basket, None]]
+    rows += [(None, product) for product in range(5)]
+    own = Counter(product for basket in baskets for product in basket)
+    shared = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
+    found = repeated_pairs(frame(spark, "order_id bigint, product_id bigint", rows), min_baskets)
+    assert tuples(found) == sorted(
+        (a, b, count, own[a], own[b]) for (a, b), count in shared.items() if count >= min_baskets
+    )
+
+
 def test_a_lookup_matches_keys_of_different_widths(spark):
     narrow = frame(spark, "id int", [(7,), (None,)])
     wide = frame(spark, "id bigint", [(7,), (2**40,), (None,)])

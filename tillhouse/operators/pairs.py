products_bought_together: pair small baskets directly

Symptom: Counting the products that share orders shuffled about four times the size of the input.
Evidence: On 0.01 GB it wrote and read 57 MB of shuffle; every basket, however small, went through the size, product and tile joins that only large baskets need.
Fix: Baskets of up to 16 products are gathered once and paired there, larger ones keep prefix filtering and tiles, and pairs are counted on their two ids alone; no broadcast is forced.
Effect: at 1 GB of input CPU 308 -> 290 s, shuffle 0.63 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 130 -> 140 MB; at 6 GB of input CPU 774 -> 584 s, shuffle 3.81 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.29 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 570 -> 369 MB; with hot keys, at 1 GB of input CPU 301 -> 281 s, shuffle 0.48 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.05 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 177 -> 188 MB.

@@ -1,4 +1,4 @@
-"""Exact counts of the products that share baskets, without pairing up whole baskets."""
+"""Exact counts of the products that share baskets, without pairing up huge baskets."""
 
 from __future__ import annotations
 
@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.skew import lookup, with_group_totals
-from tillhouse.sources.scratch import checkpoint
+from tillhouse.sources.scratch import checkpoint, written
 
-# Products of a basket are paired in tiles of about this many on each side.
+# Up to this many products, listing a basket's pairs shuffles no more than filtering them would.
+SMALL_BASKET = 16
+
+# Products of a larger basket are paired in tiles of about this many on each side.
 TILE_SIZE = 256
 
 
@@ -18,67 +21,101 @@ def repeated_pairs(baskets: DataFrame, min_baskets: int, tile_size: int = TILE_S
     `baskets` has distinct rows of `order_id` and `product_id`. The result has `product_a` below
     `product_b`, their shared baskets as `pair_orders`, and their own as `orders_a` and `orders_b`.
 
-    This is prefix filtering (Chaudhuri, Ganti and Kaushik, 2006). Two products that share two
-    baskets share one that is the largest basket of neither. So every product sits out its largest
-    basket, candidates come from the others, and one lookup per candidate adds the basket that was
-    sat out. A huge one-off order yields no pairs at all, yet it counts for every pair found.
+    A small basket is shuffled once and paired where it lands. Large ones go through prefix
+    filtering (Chaudhuri, Ganti and Kaushik, 2006): every product sits out the largest of them that
+    it is in. That costs a pair at most one of its baskets, so candidates come from the others, and
+    one lookup per candidate adds the basket that was sat out. A huge one-off order yields no pairs
+    at all, yet it counts for every pair found.
     """
     if min_baskets < 2:
         raise ValueError(f"min_baskets must be 2 or more, got {min_baskets!r}")
-    sized = checkpoint(
-        with_group_totals(baskets, ["order_id"], [F.expr("count(*) AS size")], "product_id")
-    )
-    products = (
-        sized.groupBy("product_id")
-        .agg(
-            F.expr("count(*) AS orders"),
-            F.expr("max(struct(size, order_id)) AS largest"),
-        )
+    baskets = baskets.dropna(subset=["order_id", "product_id"])
+    products = written(
+        baskets.groupBy("product_id")
+        .agg(F.expr("count(*) AS orders"))
         .where(f"orders >= {min_baskets}")
     )
-    members = checkpoint(
-        lookup(sized.where("size > 1"), products, ["product_id"])
-        .where("order_id != largest.order_id")
-        .selectExpr(
-            "order_id",
-            f"CAST(ceil(size / {tile_size}) AS int) AS tiles",
-            "struct(product_id, orders, largest) AS product",
-        )
+    # Only a higher minimum rules out enough products to be worth a join.
+    if min_baskets > 2:
+        baskets = checkpoint(baskets.join(products, "product_id", "left_semi"))
+    large_orders = written(
+        baskets.groupBy("order_id").count().where(f"count > {SMALL_BASKET}").select("order_id")
+    )
+    small = lookup(baskets, large_orders, ["order_id"], "left_anti")
+    large = lookup(baskets, large_orders, ["order_id"], "left_semi")
+    sized = checkpoint(
+        with_group_totals(large, ["order_id"], [F.expr("count(*) AS size")], "product_id")
+    )
+    largest = written(
+        sized.groupBy("product_id").agg(F.expr("max(struct(size, order_id)) AS largest"))
     )
     candidates = (
-        _tiles(members, "a", "b")
-        .join(_tiles(members, "b", "a"), ["order_id", "tile_a", "tile_b"])
-        .where("a.product_id < b.product_id")
-        .groupBy("a", "b")
+        _small_basket_pairs(small)
+        .union(_large_basket_pairs(sized, largest, tile_size))
+        .groupBy("product_a", "product_b")
         .count()
         .where(f"count + 1 >= {min_baskets}")
     )
 
     # Of the two baskets that were sat out, only the smaller can hold both products.
-    probes = candidates.selectExpr(
-        "*",
-        "least(a.largest, b.largest).order_id AS order_id",
-        "IF(a.largest < b.largest, b.product_id, a.product_id) AS product_id",
+    both_sat_out = "largest_a IS NOT NULL AND largest_b IS NOT NULL"
+    probes = (
+        _for_both_products(candidates, largest, "largest")
+        .where(f"count >= {min_baskets} OR {both_sat_out}")
+        .selectExpr(
+            *candidates.columns,
+            f"IF({both_sat_out}, least(largest_a, largest_b).order_id, NULL) AS order_id",
+            "IF(largest_a < largest_b, product_b, product_a) AS product_id",
+        )
     )
     contents = sized.selectExpr("order_id", "product_id", "1 AS sat_out")
     return (
         probes.join(contents, ["order_id", "product_id"], "left")
-        .selectExpr(
-            "a.product_id AS product_a",
-            "b.product_id AS product_b",
-            "count + coalesce(sat_out, 0) AS pair_orders",
-            "a.orders AS orders_a",
-            "b.orders AS orders_b",
-        )
+        .selectExpr("product_a", "product_b", "count + coalesce(sat_out, 0) AS pair_orders")
         .where(f"pair_orders >= {min_baskets}")
+        .transform(_for_both_products, products, "orders")
+    )
+
+
+def _small_basket_pairs(baskets: DataFrame) -> DataFrame:
+    return (
+        baskets.groupBy("order_id")
+        .agg(F.collect_list("product_id").alias("products"))
+        .selectExpr("products", "explode(products) AS product_a")
+        .selectExpr("product_a", "explode(products) AS product_b")
+        .where("product_a < product_b")
+    )
+
+
+def _large_basket_pairs(sized: DataFrame, largest: DataFrame, tile_size: int) -> DataFrame:
+    """Every basket's pairs among the products that do not sit it out."""
+    members = checkpoint(
+        lookup(sized, largest, ["product_id"])
+        .where("order_id != largest.order_id")
+        .selectExpr("order_id", "product_id", f"CAST(ceil(size / {tile_size}) AS int) AS tiles")
+    )
+    return (
+        _tiles(members, "a", "b")
+        .join(_tiles(members, "b", "a"), ["order_id", "tile_a", "tile_b"])
+        .where("product_a < product_b")
+        .select("product_a", "product_b")
     )
 
 
+def _for_both_products(pairs: DataFrame, products: DataFrame, column: str) -> DataFrame:
+    """Add a column of `products` as `<column>_a` and `<column>_b`, null for an unlisted product."""
+    joined = pairs
+    for side in "ab":
+        own = products.selectExpr(f"product_id AS product_{side}", f"{column} AS {column}_{side}")
+        joined = joined.join(own, f"product_{side}", "left")
+    return joined.select(*pairs.columns, f"{column}_a", f"{column}_b")
+
+
 def _tiles(members: DataFrame, own: str, other: str) -> DataFrame:
     """Each product in its own tile, once for every tile of the basket that it has to meet."""
     return members.selectExpr(
         "order_id",
-        f"product AS {own}",
-        f"pmod(hash(product.product_id), tiles) AS tile_{own}",
+        f"product_id AS product_{own}",
+        f"pmod(hash(product_id), tiles) AS tile_{own}",
         f"explode(sequence(0, tiles - 1)) AS tile_{other}",
     ).repartition("order_id", "tile_a", "tile_b")
